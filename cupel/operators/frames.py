@@ -8,7 +8,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -44,6 +44,16 @@ def with_absent_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(absent)
 
 
+def with_fixed(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed exactly once per row, for expressions as costly as parsing a line.
+
+    After ``withColumns``, Spark copies an expression into every later filter that uses the column. It
+    leaves the output of a generator alone.
+    """
+    together = F.struct(*(value.alias(name) for name, value in values.items()))
+    return rows.select("*", F.inline(F.array(together))) if values else rows
+
+
 def stamp(rows: DataFrame, name: str, run_time: datetime | None = None) -> DataFrame:
     """Record in a column when the rows were written: at ``run_time``, by default now."""
     return rows.withColumn(name, time_literal(run_time or utc_now()))

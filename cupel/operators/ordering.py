@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from cupel.functions.columns import column
 from cupel.functions.draws import uniform
 from cupel.functions.times import time_literal
-from cupel.operators.frames import materialize
+from cupel.operators.frames import local_frame, materialize
 
 # One task sorts at most this many values when a single rank is looked up.
 SORT_LIMIT = 100_000
@@ -108,30 +108,27 @@ def running_totals(
     values; each slice is walked by itself, and one row per slice carries over what the others add.
     If ``rows`` is an aggregate, pass its input as ``sample_from`` so that it isn't computed for the sample.
     """
-    group, position = F.struct(*map(column, keys)), column(order)
-    point = F.struct(group.alias("group"), position.alias("position"))
-    cuts = _draw_cuts(rows if sample_from is None else sample_from, point, rows_per_slice)
-    if cuts is None:
+    cuts = _draw_cuts(rows if sample_from is None else sample_from, keys, order, rows_per_slice)
+    if not cuts:
         return _walk(rows, keys, order, counts)
 
-    sliced = rows.withColumn("_slice", _count_at_most(cuts, point))
-    hot_groups = rows.sparkSession.range(1).select(F.explode(cuts["group"]).alias("_group"))
-    # Both broadcasts are bounded: MAX_CUTS cuts, and a slice after each of them and before a group's first.
-    slices = (
-        sliced.join(F.broadcast(hot_groups), group == F.col("_group"), "left_semi")
-        .groupBy(group.alias("_group"), F.col("_slice").alias("_number"))
-        .agg(F.min(position).alias("_first"), *(F.sum(name).alias(f"_{name}") for name in counts))
+    sliced = _with_slices(rows, keys, order, cuts)
+    per_slice = (
+        sliced.where(F.isnotnull("_hot_group"))
+        .groupBy("_hot_group", "_slice")
+        .agg(F.min(column(order)).alias("_first"), *(F.sum(name).alias(f"_{name}") for name in counts))
     )
-    carried = _walk(slices, ["_group"], "_first", [f"_{name}" for name in counts])
-    walked = _walk(sliced, [*keys, "_slice"], order, counts)
-    same_slice = (group == F.col("_group")) & (F.col("_slice") == F.col("_number"))
+    carried = _walk(per_slice, ["_hot_group"], "_first", [f"_{name}" for name in counts])
     corrected = {f"next_{order}": F.coalesce(column(f"next_{order}"), "next__first")}
     for name in counts:
         earlier_slices = F.coalesce(F.col(f"_{name}_through") - F.col(f"_{name}"), F.lit(0))
         corrected[f"{name}_through"] = F.col(f"{name}_through") + earlier_slices
         corrected[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
-    joined = walked.join(F.broadcast(carried), same_slice, "left")
-    return joined.withColumns(corrected).drop("_slice", *carried.columns)
+    # There are fewer than two slices for each of at most MAX_CUTS cuts.
+    joined = _walk(sliced, [*keys, "_slice"], order, counts).join(
+        F.broadcast(carried), ["_hot_group", "_slice"], "left"
+    )
+    return joined.withColumns(corrected).drop(*carried.columns)
 
 
 def _walk(rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
@@ -144,32 +141,41 @@ def _walk(rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str
     return rows.withColumns(added)
 
 
-def _draw_cuts(rows: DataFrame, point: Column, rows_per_slice: int) -> Column | None:
-    """A sorted literal array of points at which to cut the hot groups, or None if no group is hot."""
-    draw = uniform(["point"], 0, "cuts")
-    points = rows.select(point.alias("point"))
-    drawn = points.where(draw < 1 / rows_per_slice).distinct().orderBy(draw).limit(MAX_CUTS)
-    # The cuts travel as one JSON text; building thousands of literals one by one takes seconds.
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    (text,) = (
-        drawn.groupBy("point.group")
-        .agg(F.collect_list("point").alias("cuts"))
-        .where(F.size("cuts") >= _MIN_CUTS_PER_GROUP)
-        .agg(F.to_json(F.sort_array(F.flatten(F.collect_list("cuts"))), exact_times))
-        .first()
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: str, rows_per_slice: int) -> list[Row]:
+    """Each hot group's keys and the sorted order values at which to cut it; at most MAX_CUTS in all."""
+    draw = uniform([*keys, order], 0, "cuts")
+    drawn = rows.select(*map(column, (*keys, order))).where(draw < 1 / rows_per_slice).distinct()
+    return (
+        drawn.orderBy(draw)
+        .limit(MAX_CUTS)
+        .groupBy(*map(column, keys))
+        .agg(F.sort_array(F.collect_list(column(order))).alias("_cuts"))
+        .where(F.size("_cuts") >= _MIN_CUTS_PER_GROUP)
+        .collect()
     )
-    if text == "[]":
-        return None
-    return F.from_json(F.lit(text), T.ArrayType(points.schema["point"].dataType), exact_times)
-
-
-def _count_at_most(cuts: Column, point: Column) -> Column:
-    """Binary search: how many of the sorted cuts are at or before the point."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(MAX_CUTS.bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) <= point, found + step).otherwise(found),
+
+
+def _with_slices(rows: DataFrame, keys: Sequence[str], order: str, cuts: Sequence[Row]) -> DataFrame:
+    """Number each row's ``_hot_group`` and, by binary search, its ``_slice``. Both are null in other groups."""
+    all_cuts, spans = [], []
+    for number, (*group, group_cuts) in enumerate(cuts):
+        spans.append((tuple(group), number, len(all_cuts), len(all_cuts) + len(group_cuts)))
+        all_cuts += group_cuts
+    group_type = T.StructType([rows.schema[key] for key in keys])
+    schema = T.StructType.fromDDL("_hot_group int, _start int, _end int")
+    hot_groups = local_frame(rows.sparkSession, spans, T.StructType([T.StructField("_group", group_type), *schema]))
+    # The cuts enter the plan as one text, since building thousands of literals one by one takes seconds.
+    cut_list = F.split(F.lit(",".join(map(str, all_cuts))), ",").cast(T.ArrayType(rows.schema[order].dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        can_pass = (passed + step <= F.col("_end")) & (F.get(cut_list, passed + step - 1) <= column(order))
+        return F.when(can_pass, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range(len(all_cuts).bit_length()))])
+    return (
+        rows.join(F.broadcast(hot_groups), F.struct(*map(column, keys)) == F.col("_group"), "left")
+        .withColumn("_slice", F.when(F.isnotnull("_start"), F.aggregate(steps, F.col("_start"), advance)))
+        .drop("_group", "_start", "_end")
     )
 
 

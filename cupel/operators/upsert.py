@@ -68,6 +68,21 @@ def upsert(table: Table, batch: DataFrame, rule: MatchRule) -> Snapshot:
     return table.publish(lambda base: upsert_staged(table, base, staged, rule).snapshot)
 
 
+def insert_missing(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Insert the rows whose key the table lacks, null agreeing with null, and return them as stored."""
+    same_key = MatchRule(keys, null_keys_match=F.lit(True)).matches()
+    inserted = None
+
+    def change(base: Snapshot | None) -> Snapshot:
+        nonlocal inserted
+        base = base or Snapshot(batch.schema.toNullable())
+        inserted = table.stage(batch.alias(INCOMING).join(table.read(base).alias(STORED), same_key, "left_anti"))
+        return base.plus(inserted)
+
+    table.publish(change)
+    return table.read(inserted)
+
+
 def upsert_staged(table: Table, base: Snapshot | None, batch: Snapshot, rule: MatchRule) -> Upserted:
     """Work out what ``base`` becomes with a staged batch, for the caller to publish."""
     base = replace(base, schema=widen(base.schema, batch.schema)) if base else Snapshot(batch.schema)

@@ -16,7 +16,7 @@ from cupel.functions.columns import all_present, column
 from cupel.functions.times import time_literal, utc_now
 from cupel.operators.dedupe import Cleaning, Precedence, best_per_key
 from cupel.operators.frames import require_columns, stamp
-from cupel.operators.upsert import STORED, MatchRule, Upserted, not_older, upsert, upsert_staged
+from cupel.operators.upsert import INCOMING, STORED, MatchRule, Upserted, insert_missing, not_older, upsert, upsert_staged
 from cupel.plans import watermarks
 from cupel.plans.watermarks import BEGINNING, Watermarks
 from cupel.sources.landing import INGESTION_TS
@@ -95,10 +95,8 @@ class SilverLoad:
         A file that lands late with an old time is never read by ``run``. Stored rows and the mark stay.
         """
         passed_over = bronze.where(~is_after(self.marks.of(self.job)))
-        run_time = utc_now()
-        batch = stamp(self.cleaning.requiring(*self.cleaning.keys).apply(passed_over), SILVER_TS, run_time)
-        merged = upsert(self.target, batch, MatchRule(self.cleaning.keys, replaces=F.lit(False)))
-        return self.target.read(merged).where(written_at(run_time))
+        best = self.cleaning.requiring(*self.cleaning.keys).apply(passed_over)
+        return insert_missing(self.target, stamp(best, SILVER_TS), self.cleaning.keys)
 
     def _last_written(self, waiting: DataFrame) -> DataFrame:
         """Per key, the row that successive loads would leave; without a key, the row of each delivery."""
@@ -158,6 +156,16 @@ def merge_batch(target: Table, rows: DataFrame, cleaning: Cleaning = CLEANING) -
     return target.read(upsert(target, stamp(cleaning.apply(rows), SILVER_TS), MatchRule(cleaning.keys)))
 
 
+def merge_if_better(target: Table, rows: DataFrame, cleaning: Cleaning = CLEANING) -> None:
+    """Like ``merge_batch``, but a row replaces only a strictly worse one, and null is one key.
+
+    The table then holds the best rows of all batches so far, in whatever order and however often they came.
+    """
+    is_better = cleaning.precedence.rank(INCOMING) < cleaning.precedence.rank(STORED)
+    rule = MatchRule(cleaning.keys, replaces=is_better, null_keys_match=F.lit(True))
+    upsert(target, stamp(cleaning.apply(rows), SILVER_TS), rule)
+
+
 @dataclass(frozen=True)
 class SilverJob:
     """A silver load as a control row describes it."""

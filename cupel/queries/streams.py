@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -18,19 +19,27 @@ from cupel.sources.datasets import empty_lake, read_archive, read_table
 from cupel.sources.landing import INGESTION_TS, SOURCE_FILE, LandingSource
 from cupel.streaming import jobs
 from cupel.streaming.replay import Replay
+from cupel.streaming.runner import StreamJob
 from cupel.transactions import CORE_COLUMNS, LAYOUT, REQUIRED, VERSION_COLUMNS
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str, stopped_at: datetime = datetime(2024, 7, 1)) -> DataFrame:
-    """Stream the card feed into bronze: the early files, and after a stop the others, each exactly once."""
-    files, bronze = Redelivery(read_archive(spark, data_dir, [CARD_FOLDER])), empty_lake(spark).table("card_feed")
+def _stream_card_feed(
+    spark: SparkSession, data_dir: str, job_for: Callable[[LandingSource], StreamJob], stopped_at: datetime
+) -> None:
+    """Let the files from before the stop land and be worked off, and after it the others."""
+    files, checkpoint = Redelivery(read_archive(spark, data_dir, [CARD_FOLDER])), work_folder(spark, "checkpoint")
     layout = replace(LAYOUT, types={**LAYOUT.types, "channel": "string"})
-    job = jobs.ingest_files(LandingSource(spark, files.zone, CARD_FOLDER, "csv", layout), bronze)
-    checkpoint = work_folder(spark, "checkpoint")
+    job = job_for(LandingSource(spark, files.zone, CARD_FOLDER, "csv", layout))
     files.land(lambda file: file.modified_ts < stopped_at)
     job.drain(checkpoint)
     files.land()
     job.drain(checkpoint)
+
+
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, stopped_at: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """Stream the card feed into bronze: the early files, and after a stop the others, each exactly once."""
+    bronze = empty_lake(spark).table("card_feed")
+    _stream_card_feed(spark, data_dir, lambda source: jobs.ingest_files(source, bronze), stopped_at)
     values = ("id", "trans_num", "merchant", "category", "amt", "is_fraud", "event_ts", "channel")
     return bronze.read().select(SOURCE_FILE, INGESTION_TS, *values)
 
@@ -41,6 +50,16 @@ CARD_FEED_ROWS_SQL = f"""
     FROM card_feed"""
 
 
+def stream_files_to_gold(spark: SparkSession, data_dir: str, stopped_at: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """Stream the card feed through bronze and silver to the fraud metrics, across a stop and without a mark."""
+    bronze, silver, gold = map(empty_lake(spark).table, ("card_feed", "card_txns", "fraud_metrics"))
+    _stream_card_feed(spark, data_dir, lambda source: jobs.refine_files(source, bronze, silver, gold), stopped_at)
+    return gold.read().drop(GOLD_TS)
+
+
+BEST_LANDED_METRICS_SQL = f"WITH {sql.LANDED_ROWS} {sql.fraud_metrics(sql.cleaned('card_feed'))}"
+
+
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into an empty silver table, which ends up as a single load of all rows would leave it."""
     replay, silver = Replay(read_table(spark, data_dir, "bronze_txns")), empty_lake(spark).table("silver_txns")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from cupel.functions.columns import column
 from cupel.functions.parsing import inferred_kind, parse_as, parse_kind
 from cupel.functions.records import csv_record, json_value
-from cupel.operators.frames import collect_bounded
+from cupel.operators.frames import collect_bounded, with_fixed
 
 # A feed with more different headers or JSON keys than this is not a table; reading it is refused.
 MAX_HEADERS = 1_000
@@ -81,9 +81,7 @@ def per_header(values: Mapping[str, Column]) -> Column:
 
 def with_field_list(lines: DataFrame, width: int) -> DataFrame:
     """Add ``_fields``: the first ``width`` fields of the CSV ``line`` as an array."""
-    return lines.withColumn("_record", csv_record(F.col("line"), width)).withColumn(
-        "_fields", F.array("_record.*")
-    )
+    return with_fixed(lines, {"_record": csv_record(F.col("line"), width)}).withColumn("_fields", F.array("_record.*"))
 
 
 def csv_fields(lines: DataFrame, headers: Sequence[str], layout: Layout) -> Fields:
@@ -106,8 +104,8 @@ def csv_fields(lines: DataFrame, headers: Sequence[str], layout: Layout) -> Fiel
     split = with_field_list(lines, max(map(len, names.values()))).withColumn(
         "_positions", per_header({header: positions(found) for header, found in names.items()})
     )
-    texts = {name: F.expr(f"get(_fields, _positions[{number}])") for number, name in enumerate(sources)}
-    return Fields(split, texts, layout)
+    picked = {f"_text_{number}": F.expr(f"get(_fields, _positions[{number}])") for number in range(len(sources))}
+    return Fields(with_fixed(split, picked), dict(zip(sources, map(F.col, picked), strict=True)), layout)
 
 
 def json_fields(lines: DataFrame, layout: Layout) -> Fields:
@@ -117,7 +115,7 @@ def json_fields(lines: DataFrame, layout: Layout) -> Fields:
     schema = T.StructType([T.StructField(key, T.StringType()) for key in found or ["none"]])
     # Fields are renamed by position, since keys that differ in case alone could not be told apart.
     numbered = T.StructType([T.StructField(f"field_{n}", T.StringType()) for n in range(len(schema))])
-    split = lines.withColumn("_record", json_value(F.col("line"), schema).cast(numbered))
+    split = with_fixed(lines, {"_record": json_value(F.col("line"), schema).cast(numbered)})
     texts = {
         name: F.coalesce(
             *(column(f"field_{found.index(key)}", "_record") for key in keys), F.lit(None).cast("string")

@@ -15,9 +15,9 @@ from cupel.model.features import is_scorable
 from cupel.model.scoring import FraudModel
 from cupel.operators.dedupe import Cleaning
 from cupel.operators.frames import stamp
-from cupel.operators.upsert import INCOMING, STORED, MatchRule, upsert
+from cupel.operators.upsert import MatchRule, insert_missing, upsert
 from cupel.plans.gold import FRAUD_METRICS, GOLD_TS, Metrics, refresh
-from cupel.plans.silver import SILVER_TS
+from cupel.plans.silver import SILVER_TS, merge_if_better
 from cupel.sources.landing import INGESTION_TS, LandingSource
 from cupel.sources.tables import Table
 from cupel.streaming.runner import Batch, StreamJob, append_once
@@ -37,17 +37,10 @@ def ingest_files(source: LandingSource, bronze: Table, files_per_batch: int = FI
 
 
 def maintain_silver(bronze: DataFrame, silver: Table, cleaning: Cleaning = CLEANING) -> StreamJob:
-    """Keep in silver the best row that the stream has brought for each key, null being one key.
-
-    The table is the only state. A row replaces only a strictly worse one, so a repeated batch does nothing.
-    """
+    """Keep in silver the best row that the stream has brought for each key. The table is the only state."""
     silver.create(stamp(bronze, SILVER_TS).schema)
-    is_better = cleaning.precedence.rank(INCOMING) < cleaning.precedence.rank(STORED)
-    rule = MatchRule(cleaning.keys, replaces=is_better, null_keys_match=F.lit(True))
-    return StreamJob(
-        bronze.where(cleaning.is_complete()),
-        lambda batch: upsert(silver, stamp(cleaning.apply(batch.rows), SILVER_TS), rule),
-    )
+    complete = bronze.where(cleaning.is_complete())
+    return StreamJob(complete, lambda batch: merge_if_better(silver, batch.rows, cleaning))
 
 
 def maintain_gold(
@@ -64,11 +57,33 @@ def maintain_gold(
     return StreamJob(to_silver.rows, to_gold)
 
 
+def refine_files(
+    source: LandingSource,
+    bronze: Table,
+    silver: Table,
+    gold: Table,
+    metrics: Metrics = FRAUD_METRICS,
+    cleaning: Cleaning = CLEANING,
+) -> StreamJob:
+    """The whole chain as one stream: each landed file goes to bronze once, and on into silver and gold.
+
+    Spark's own record of the files that it has read takes the place of the watermark. Unlike the batch chain,
+    this neither repeats a file in bronze nor passes over one that lands late with an old modification time.
+    """
+    to_bronze = ingest_files(source, bronze)
+    to_gold = maintain_gold(bronze.read(), silver, gold, metrics, cleaning)
+    return StreamJob(to_bronze.rows, lambda batch: to_gold.sink(batch._replace(rows=to_bronze.sink(batch))))
+
+
 def drop_repeats(bronze: DataFrame, target: Table, columns: Sequence[str]) -> StreamJob:
-    """Append each different combination of the columns once, however far apart its repeats arrive."""
-    firsts = bronze.select(*columns).dropDuplicates()
-    target.create(firsts.schema)
-    return StreamJob(firsts, lambda batch: append_once(target, batch), has_large_state=True)
+    """Append each different combination of the columns once, however far apart its repeats arrive.
+
+    The table itself is the record of what has been seen. A stream's ``dropDuplicates`` would keep a second
+    copy of it for ever, and send all repeats of a row to one task; ``distinct`` thins them out where they are.
+    """
+    versions = bronze.select(*columns)
+    target.create(versions.schema)
+    return StreamJob(versions, lambda batch: insert_missing(target, batch.rows.distinct(), columns))
 
 
 def monitor_daily_quality(bronze: DataFrame, target: Table, cleaning: Cleaning = CLEANING) -> StreamJob:

@@ -66,11 +66,12 @@ class StreamJob:
         self.start(checkpoint, availableNow=True).awaitTermination()
 
 
-def append_once(table: Table, batch: Batch) -> None:
-    """Append a batch unless the table has it. Its number is published together with its rows."""
-    note = f"stream {batch.stream_id}"
-    # A repeated batch is computed all the same, because that is what restores the stream's state.
-    staged = table.stage(batch.rows)
+def append_once(table: Table, batch: Batch) -> DataFrame:
+    """Append a batch unless the table has it, and return its rows from storage either way.
+
+    The batch's number is published together with its rows, so no stop can come between the two.
+    """
+    note, staged = f"stream {batch.stream_id}", table.stage(batch.rows)
 
     def change(base: Snapshot | None) -> Snapshot:
         if base and base.notes.get(note, -1) >= batch.number:
@@ -78,3 +79,4 @@ def append_once(table: Table, batch: Batch) -> None:
         return (base.plus(staged) if base else staged).noting({note: batch.number})
 
     table.publish(change)
+    return table.read(staged)
