@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_of
+from cupel.functions.times import time_literal
 from cupel.operators.frames import local_frame
 from cupel.operators.ordering import value_at_rank
 
@@ -114,12 +115,19 @@ class ModelData:
     def is_training(self) -> Column:
         """True for exactly the first share of the rows, rounded down, by time (nulls last) and then key.
 
-        Only the last training row has to be found; the split is then a filter, and nothing is sorted.
+        Only the last training row has to be found. The split is then a filter that reaches the scan.
         """
         total = self.scaler.row_count
         size = total * self._train_percent // 100
-        place = F.struct(F.isnull("event_ts").alias("untimed"), "event_ts", "trans_num")
-        return place <= value_at_rank(self.rows, place, size, total) if size else F.lit(False)
+        if size == 0:
+            return F.lit(False)
+        time, key = F.col("event_ts"), F.col("trans_num")
+        last = value_at_rank(self.rows, F.struct(time.isNull().alias("untimed"), time, key), size, total)
+        through_key = key.isNull() if last.trans_num is None else key.isNull() | (key <= last.trans_num)
+        if last.untimed:
+            return time.isNotNull() | through_key
+        cutoff = time_literal(last.event_ts)
+        return time.isNotNull() & ((time < cutoff) | ((time == cutoff) & through_key))
 
     @cached_property
     def counts(self) -> ClassCounts:

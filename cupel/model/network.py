@@ -52,25 +52,31 @@ def _activations(parameters: np.ndarray, inputs: np.ndarray) -> list[np.ndarray]
 
 
 def logits(parameters: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    padded = np.zeros((len(inputs) // BLOCK_ROWS + 1, BLOCK_ROWS, LAYER_SIZES[0]))
+    """The network's output for each row, computed in the precision of the inputs."""
+    parameters = parameters.astype(inputs.dtype, copy=False)
+    padded = np.zeros((len(inputs) // BLOCK_ROWS + 1, BLOCK_ROWS, LAYER_SIZES[0]), inputs.dtype)
     padded.reshape(-1, LAYER_SIZES[0])[: len(inputs)] = inputs
     return np.concatenate([_activations(parameters, block)[-1] for block in padded])[: len(inputs)]
 
 
 def loss_sum(logit: np.ndarray, labels: np.ndarray, pos_weight: float) -> float:
     """The rows' summed log loss, the terms of frauds multiplied by ``pos_weight``."""
-    return np.where(labels == 1, pos_weight * np.logaddexp(0, -logit), np.logaddexp(0, logit)).sum()
+    is_fraud = labels == 1
+    return np.where(is_fraud, pos_weight, 1.0) @ np.logaddexp(0, np.where(is_fraud, -logit, logit))
 
 
 def gradient_sum(parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray, pos_weight: float) -> np.ndarray:
     """The gradient of ``loss_sum`` with respect to all parameters. The slope of ReLU at 0 is 0."""
+    parameters = parameters.astype(inputs.dtype, copy=False)
     *values, logit = _activations(parameters, inputs)
     score = np.exp(-np.logaddexp(0, -logit))
     slope = np.where(labels == 1, pos_weight * (score - 1), score)[:, None]
     parts = []
     for (weights, _), below in zip(reversed(layers(parameters)), reversed(values), strict=True):
         parts[:0] = [(slope.T @ below).ravel(), slope.sum(axis=0)]
-        slope = (slope @ weights) * (below > 0)
+        if below is not inputs:
+            slope = slope.dot(weights)
+            slope *= below > 0
     return np.concatenate(parts)
 
 

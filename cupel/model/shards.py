@@ -12,10 +12,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.model.features import LABEL, ModelData, Scaler
+from cupel.model.features import FEATURES, LABEL, ModelData, Scaler
 from cupel.model.network import Shard
+from cupel.operators.frames import cached
 
-# Small tables are shared among the cores; large ones are cut into shards of about 70 MB in memory.
+# Small tables are shared among the cores; large ones are cut into shards of at most about 70 MB in memory.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_024, 1_000_000
 # The results of more shards than this are added up by a shuffle before they are fetched.
 MAX_FETCHED_SHARDS = 32
@@ -44,8 +45,8 @@ class Shards:
 
 
 @contextmanager
-def sharded(data: ModelData, scaler: Scaler, count: int | None = None) -> Iterator[Shards]:
-    """Deal the rows out by the hash of their key and keep them cached while the block runs.
+def sharded(data: ModelData, scaler: Scaler, precision: str, count: int | None = None) -> Iterator[Shards]:
+    """Deal the rows out by the hash of their key and keep them cached, as ``float`` or ``double``.
 
     A shard's rows and their order depend on the keys alone, so one that is lost with its executor is
     rebuilt exactly as it was.
@@ -53,10 +54,9 @@ def sharded(data: ModelData, scaler: Scaler, count: int | None = None) -> Iterat
     if count is None:
         total, cores = data.counts.train_rows + data.counts.val_rows, data.spark.sparkContext.defaultParallelism
         count = max(min(cores, math.ceil(total / MIN_SHARD_ROWS)), math.ceil(total / MAX_SHARD_ROWS))
-    numbers = (*scaler.standardized(), F.col(LABEL).cast("double"), data.is_training.cast("double").alias("trains"))
-    dealt = data.rows.select(*numbers, F.xxhash64("trans_num").alias("draw")).repartition(count, "draw")
-    rows = dealt.sortWithinPartitions("draw").drop("draw").persist()
-    try:
+    numbers = zip((*FEATURES, LABEL, "trains"), (*scaler.standardized(), F.col(LABEL), data.is_training), strict=True)
+    dealt = data.rows.select(
+        *(value.cast(precision).alias(name) for name, value in numbers), F.xxhash64("trans_num").alias("draw")
+    )
+    with cached(dealt.repartition(count, "draw").sortWithinPartitions("draw").drop("draw")) as rows:
         yield Shards(rows, count)
-    finally:
-        rows.unpersist()

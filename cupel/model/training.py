@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 EPOCHS, BATCH_ROWS, SEED = 10, 256, 42
 
 _PROGRESS_SCHEMA = f"""{MODEL_SCHEMA}, first_moment array<double>, second_moment array<double>, steps bigint,
-    losses array<struct<epoch: int, train_loss: double, val_loss: double>>"""
+    epoch int, losses array<struct<epoch: int, train_loss: double, val_loss: double>>"""
 
 
 class EpochLoss(NamedTuple):
@@ -34,10 +34,11 @@ class EpochLoss(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Progress:
-    """Where a training stands: all that it needs to go on as if it had never stopped."""
+    """Where a training stands after ``epoch`` epochs: all that it needs to go on as if it had never stopped."""
 
     scaler: Scaler
     optimizer: Adam
+    epoch: int = 0
     losses: tuple[EpochLoss, ...] = ()
 
     @classmethod
@@ -54,20 +55,16 @@ class Progress:
         row = table.read().first()
         model = FraudModel.from_row(row)
         optimizer = Adam(model.parameters, np.array(row.first_moment), np.array(row.second_moment), row.steps)
-        return cls(model.scaler, optimizer, tuple(EpochLoss(*loss) for loss in row.losses))
+        return cls(model.scaler, optimizer, row.epoch, tuple(EpochLoss(*loss) for loss in row.losses))
 
     def store(self, table: Table) -> None:
-        row = (*self.model.to_row(), *self.optimizer[1:], [loss._asdict() for loss in self.losses])
+        row = (*self.model.to_row(), *self.optimizer[1:], self.epoch, [loss._asdict() for loss in self.losses])
         table.overwrite(local_frame(table.spark, [row], _PROGRESS_SCHEMA))
 
     @property
     def model(self) -> FraudModel:
         return FraudModel(self.scaler, self.optimizer.parameters)
 
-    @property
-    def epoch(self) -> int:
-        return self.losses[-1].epoch if self.losses else 0
-
 
 def train(
     data: ModelData,
@@ -78,34 +75,39 @@ def train(
     rate: float = LEARNING_RATE,
     seed: int = SEED,
     shard_count: int | None = None,
+    progress_table: Table | None = None,
 ) -> Progress:
     """Train a new network, or go on from ``start``. Every epoch uses every training row and no other.
 
     With ``batch_rows``, each shard runs Adam over its own shuffled batches and the shards' results are
     averaged after the epoch (Zinkevich et al., 2010). With None, an epoch is one exact update from the
     gradient of the whole training loss. Each pass also measures the losses of the weights it starts from.
+    A ``progress_table`` is rewritten after every epoch, for ``Progress.load`` to go on from after a stop.
     """
     counts = data.counts
     if not counts.can_train:
         raise JobError("the training rows must include both frauds and other transactions")
     start = start or Progress.from_scratch(data.scaler, seed)
-    optimizer, losses = start.optimizer, list(start.losses[:-1])
+    optimizer, losses = start.optimizer, list(start.losses[: start.epoch])
 
     def record(loss_sums: np.ndarray) -> None:
         train_loss, val_loss = (loss_sums / (counts.train_rows, counts.val_rows or np.nan)).tolist()
         losses.append(EpochLoss(len(losses), train_loss, val_loss))
         log.info("after epoch %d: training loss %.4f, validation loss %.4f", *losses[-1])
 
-    with sharded(data, start.scaler, shard_count) as shards:
+    # The noise of small batches is far greater than the rounding of single precision, which is much faster.
+    with sharded(data, start.scaler, "float" if batch_rows else "double", shard_count) as shards:
         for epoch in range(start.epoch, until_epoch):
             if batch_rows:
                 loss_sums, optimizer = _averaged_epoch(shards, counts, optimizer, rate, batch_rows, (seed, epoch))
             else:
                 loss_sums, optimizer = _full_batch_epoch(shards, counts, optimizer, rate)
             record(loss_sums)
+            if progress_table:
+                Progress(start.scaler, optimizer, epoch + 1, tuple(losses)).store(progress_table)
         parameters, pos_weight = optimizer.parameters, counts.pos_weight
         record(shards.sum(lambda shard: shard.loss_sums(parameters, pos_weight)))
-    return Progress(start.scaler, optimizer, tuple(losses))
+    return Progress(start.scaler, optimizer, losses[-1].epoch, tuple(losses))
 
 
 def _averaged_epoch(

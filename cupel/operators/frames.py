@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -14,9 +15,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cupel.errors import JobError
-from cupel.functions.times import time_literal, utc_now
+from cupel.functions.columns import column
+from cupel.functions.times import as_utc, time_literal, utc_now
 from cupel.session import work_folder
 
+MAX_ROWS_IN_PLAN = 100_000
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow puts them in the plan, with no Python task to run."""
@@ -44,6 +48,11 @@ def with_absent_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(absent)
 
 
+def with_utc_times(rows: DataFrame) -> DataFrame:
+    """Turn the zoned timestamps of a table from elsewhere into UTC times without a zone."""
+    return rows.withColumns({name: as_utc(column(name)) for name, kind in rows.dtypes if kind == "timestamp"})
+
+
 def with_fixed(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Add columns that are computed exactly once per row, for expressions as costly as parsing a line.
 
@@ -67,6 +76,15 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors while the block runs. A lost part is computed again from its lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives the loss of any executor."""
     path = str(work_folder(rows.sparkSession, "rows") / "parquet")
@@ -75,22 +93,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Pinned(NamedTuple):
-    """Rows that have been computed, and whether they were found few enough to broadcast."""
+    """Rows that have been computed, and how many they are."""
 
     rows: DataFrame
-    is_small: bool
+    count: int
 
-    @property
-    def join_side(self) -> DataFrame:
-        return F.broadcast(self.rows) if self.is_small else self.rows
+    def join_side(self, max_broadcast_rows: int) -> DataFrame:
+        """The rows, marked for broadcast if they are few enough."""
+        return F.broadcast(self.rows) if self.count <= max_broadcast_rows else self.rows
 
 
-def pin(rows: DataFrame, max_small_rows: int) -> Pinned:
+def pin(rows: DataFrame) -> Pinned:
     """Compute a join side of unknown size: into the plan if it is small, else into the shared folder."""
-    fetched = rows.limit(max_small_rows + 1).toArrow()
-    if fetched.num_rows > max_small_rows:
-        return Pinned(materialize(rows), is_small=False)
-    return Pinned(rows.sparkSession.createDataFrame(fetched, rows.schema), is_small=True)
+    fetched = rows.limit(MAX_ROWS_IN_PLAN + 1).toArrow()
+    if fetched.num_rows <= MAX_ROWS_IN_PLAN:
+        return Pinned(rows.sparkSession.createDataFrame(fetched, rows.schema), fetched.num_rows)
+    stored = materialize(rows)
+    return Pinned(stored, stored.count())
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

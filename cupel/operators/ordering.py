@@ -6,6 +6,7 @@ import itertools
 import math
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -33,10 +34,8 @@ def top_per_group(
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= limit)
 
 
-def value_at_rank(
-    rows: DataFrame, value: Column, rank: int, total: int, *, sort_limit: int = SORT_LIMIT
-) -> Column:
-    """The ``rank``-th smallest value (from 1) among ``total`` rows, as a literal. Values may be structs.
+def value_at_rank(rows: DataFrame, value: Column, rank: int, total: int, *, sort_limit: int = SORT_LIMIT) -> Any:
+    """The ``rank``-th smallest value (from 1) among ``total`` rows. Values may be structs, but not null.
 
     A sample brackets the rank, an exact count tells where the rank really lies, and the search goes on
     among those values alone until they are few enough to sort (Floyd and Rivest, 1975). The sample only
@@ -48,7 +47,7 @@ def value_at_rank(
     data_type = values.schema["value"].dataType
     for attempt in itertools.count():
         if total <= sort_limit:
-            return _literal(values.orderBy(value).offset(rank - 1).first().value, data_type)
+            return values.orderBy(value).offset(rank - 1).first().value
         bracket = _bracket(values, rank, total, sample_size=sort_limit, seed=attempt)
         if bracket.low is None:
             continue
@@ -59,11 +58,11 @@ def value_at_rank(
         if rank <= below_low:
             remaining, total = value < low, below_low
         elif rank <= through_low:
-            return low
+            return bracket.low
         elif rank <= below_high:
             remaining, rank, total = (value > low) & (value < high), rank - through_low, below_high - through_low
         elif rank <= through_high:
-            return high
+            return bracket.high
         else:
             remaining, rank, total = value > high, rank - through_high, total - through_high
         values = values.where(remaining)

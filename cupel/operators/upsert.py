@@ -1,29 +1,34 @@
 """Update or insert whole rows of a stored table by key.
 
-The batch is computed and written once, and those files become part of the table as they are. A join on
-the key columns alone then finds the stored files that hold a replaced row, and only these are written
-again, without such rows. A batch of new keys therefore rewrites nothing, however large the table is. Both
+The batch is computed and written once, and its files join the table as they are. A join on the key columns
+alone then finds the rows that lose to another with their key, and only the files that hold such a row are
+written again, without it. A batch of new keys therefore rewrites nothing, however large the table is. Both
 sides have one row per key, so no join here can be skewed.
 """
 
 from __future__ import annotations
 
 import posixpath
-import zlib
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_of, all_present, column
-from cupel.operators.frames import union_all
+from cupel.operators.frames import cached, local_frame
 from cupel.sources.storage import path_of_uri
-from cupel.sources.tables import Snapshot, Table, widen
+from cupel.sources.tables import Snapshot, Table
 
 # The aliases under which conditions see the two rows that share a key.
 STORED, INCOMING = "stored", "incoming"
 
+# Up to this many losing rows, of two numbers each, are broadcast. The rewritten rows then need no shuffle.
+MAX_BROADCAST_LOSERS = 2_000_000
+
+_PLACE = ["_file", "_row"]
+
 
 @dataclass(frozen=True, eq=False)
 class MatchRule:
@@ -85,53 +90,47 @@ def insert_missing(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataF
 
 def upsert_staged(table: Table, base: Snapshot | None, batch: Snapshot, rule: MatchRule) -> Upserted:
     """Work out what ``base`` becomes with a staged batch, for the caller to publish."""
-    base = replace(base, schema=widen(base.schema, batch.schema)) if base else Snapshot(batch.schema)
-    if not base.paths:
-        return Upserted(base.plus(batch))
-
-    stored, incoming = table.read(base), table.read(batch).alias(INCOMING)
-    matches, wins = rule.matches(), rule.incoming_wins()
-    files = stored.inputFiles()
-    updated, protected = _matches_per_file(stored, incoming, matches, wins)
-
-    def rows_of(paths: Sequence[str]) -> DataFrame:
-        return table.read(replace(base, paths=tuple(paths))).alias(STORED)
-
-    outdated = _files_among(files, updated)
-    result = replace(base, paths=_without(base.paths, files, set(outdated)))
-    to_write = [rows_of(outdated).join(incoming, matches & wins, "left_anti")] if updated else []
-    if protected:
-        to_write.append(incoming.join(rows_of(_files_among(files, protected)), matches & ~wins, "left_anti"))
-    else:
-        result = result.plus(batch)
-    if to_write:
-        result = result.plus(table.stage(union_all(to_write)))
-    return Upserted(result, sum(updated.values()), sum(protected.values()))
-
-
-def _matches_per_file(
-    stored: DataFrame, incoming: DataFrame, matches: Column, wins: Column
-) -> tuple[dict[int, int], dict[int, int]]:
-    """The replaced and the protected rows per stored file: at most one entry for each file of the table.
-
-    A file goes by the checksum of its name, which keeps the join narrow. Should two names share one, a
-    file is rewritten needlessly, and nothing worse.
-    """
-    counts = (
-        stored.withColumn("_file", F.crc32(F.col("_metadata.file_name").cast("binary")))
-        .alias(STORED)
-        .join(incoming, matches)
-        .groupBy("_file")
-        .agg(F.count_if(wins), F.count_if(~wins))
-        .collect()
-    )
-    updated = {file: won for file, won, _ in counts if won}
-    protected = {file: lost for file, _, lost in counts if lost}
-    return updated, protected
-
-
-def _files_among(uris: Sequence[str], checksums: Collection[int]) -> list[str]:
-    return [path_of_uri(uri) for uri in uris if zlib.crc32(posixpath.basename(uri).encode()) in checksums]
+    both = base.plus(batch) if base else batch
+    if base is None or not base.paths:
+        return Upserted(both)
+
+    stored, incoming = table.read(replace(base, schema=both.schema)), table.read(batch)
+    with cached(_losers(stored, incoming, rule)) as losers:
+        # At most one row for each file, of which Spark holds the list in memory anyway.
+        per_file = losers.groupBy("_file", "side").agg(F.count("*").alias("rows")).collect()
+        if not per_file:
+            return Upserted(both)
+        lost = Counter()
+        for entry in per_file:
+            lost[entry.side] += entry.rows
+
+        files = stored.inputFiles() + incoming.inputFiles()
+        outdated = _files_among(table.spark, files, {entry["_file"] for entry in per_file})
+        dropped = F.broadcast(losers) if lost.total() <= MAX_BROADCAST_LOSERS else losers
+        survivors = _with_place(table.read(replace(both, paths=outdated))).join(dropped, _PLACE, "left_anti")
+        rewritten = table.stage(survivors.drop(*_PLACE))
+
+    untouched = replace(both, paths=_without(both.paths, files, set(outdated)))
+    return Upserted(untouched.plus(rewritten), updated=lost[STORED], protected=lost[INCOMING])
+
+
+def _with_place(scan: DataFrame) -> DataFrame:
+    """Add where each row is stored. A file goes by the hash of its name, which keeps the join narrow."""
+    return scan.withColumns({"_file": F.xxhash64("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
+
+
+def _losers(stored: DataFrame, incoming: DataFrame, rule: MatchRule) -> DataFrame:
+    """For every pair of rows that meet, the ``side`` and the place of the one that has to go."""
+    pairs = _with_place(stored).alias(STORED).join(_with_place(incoming).alias(INCOMING), rule.matches())
+    wins = rule.incoming_wins()
+    place = (F.when(wins, column(name, STORED)).otherwise(column(name, INCOMING)).alias(name) for name in _PLACE)
+    return pairs.select(F.when(wins, STORED).otherwise(INCOMING).alias("side"), *place)
+
+
+def _files_among(spark: SparkSession, uris: Sequence[str], wanted: Collection[int]) -> tuple[str, ...]:
+    """The paths of the files that go by one of the wanted hashes."""
+    names = local_frame(spark, [(uri, posixpath.basename(uri)) for uri in uris], "uri string, name string")
+    return tuple(path_of_uri(uri) for uri, file in names.select("uri", F.xxhash64("name")).collect() if file in wanted)
 
 
 def _without(paths: Sequence[str], uris: Sequence[str], outdated: set[str]) -> tuple[str, ...]:

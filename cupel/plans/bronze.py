@@ -14,20 +14,13 @@ from cupel.errors import JobError
 from cupel.functions.columns import broken_rules, column
 from cupel.functions.parsing import inferred_kind
 from cupel.functions.records import csv_field_count
-from cupel.operators.frames import local_frame, require_columns, union_all
+from cupel.operators.frames import local_frame, require_columns, union_all, with_fixed
 from cupel.sources.archive import Archive
+from cupel.sources.lake import Lake, TableName
 from cupel.sources.landing import INGESTION_TS, SOURCE_FILE, LandingSource, is_stamp
-from cupel.sources.layouts import (
-    Fields,
-    Layout,
-    csv_fields,
-    header_fields,
-    json_fields,
-    per_header,
-    with_field_list,
-)
+from cupel.sources.layouts import Fields, Layout, csv_fields, header_fields, json_fields, per_header, with_field_list
 from cupel.sources.storage import StoragePath
-from cupel.sources.tables import Lake, Snapshot, Table, TableName
+from cupel.sources.tables import Snapshot, Table
 from cupel.transactions import LAYOUT
 
 _QUARANTINE_COLUMNS = ("line_id", SOURCE_FILE, "reason", "bad_column", "line")
@@ -104,7 +97,7 @@ def _judge(fields: Fields, malformed_as: str, is_malformed: Column) -> DataFrame
     values = {name: value for name, value in fields.values().items() if not is_stamp(name)}
     if reserved := [name for name in values if name.lower() in _QUARANTINE_COLUMNS]:
         raise JobError(f"field {reserved[0]!r} has the name of a quarantine column; rename it in the layout")
-    typed = fields.rows.withColumn("_values", F.struct(*(value.alias(name) for name, value in values.items())))
+    typed = with_fixed(fields.rows, {"_values": F.struct(*(value.alias(name) for name, value in values.items()))})
     misfits = (
         F.when((fields.texts[name] != "") & column(name, "_values").isNull(), name)
         for name in values
@@ -132,11 +125,12 @@ def infer_file_schemas(archive: Archive) -> DataFrame:
         [(header, number, name) for header, found in names.items() for number, name in enumerate(found, 1)],
         "header_line string, column_no int, column_name string",
     )
+    text = F.col("text")
     found = (
         with_field_list(archive.lines_of("csv"), max(map(len, names.values()), default=1))
         .select("file_id", F.posexplode_outer("_fields").alias("position", "text"))
         .groupBy("file_id", (F.col("position") + 1).alias("column_no"))
-        .agg(inferred_kind(F.col("text")).alias("inferred_type"), F.count("text").alias("value_count"))
+        .agg(inferred_kind(text).alias("inferred_type"), F.count_if(text != "").alias("value_count"))
     )
     return (
         archive.file_table.where(F.col("file_format") == "csv")

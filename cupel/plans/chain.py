@@ -10,9 +10,9 @@ from cupel.operators.frames import local_frame
 from cupel.plans.control import Control, active, feeds, gold_jobs, silver_jobs
 from cupel.plans.jobs import Outcome, run_stage, side_by_side
 from cupel.plans.silver import seed_marks
+from cupel.sources.lake import Lake
 from cupel.sources.layouts import Layout
 from cupel.sources.storage import StoragePath
-from cupel.sources.tables import Lake
 from cupel.transactions import LAYOUT, REQUIRED
 
 STAGES = ("bronze", "seed", "silver", "gold")

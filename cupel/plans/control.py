@@ -18,7 +18,8 @@ from cupel.plans.bronze import Feed
 from cupel.plans.gold import FRAUD_METRICS, GoldJob, Metrics
 from cupel.plans.jobs import side_by_side
 from cupel.plans.silver import LATEST_EVENT, SCD_TYPE_1, SilverJob
-from cupel.sources.tables import WRITE_MODES, Lake, TableName
+from cupel.sources.lake import Lake, TableName
+from cupel.sources.tables import WRITE_MODES
 
 NAMESPACE = "config"
 MAX_JOBS = 100_000

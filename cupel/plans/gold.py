@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +14,16 @@ from cupel.errors import JobError
 from cupel.functions.columns import column
 from cupel.operators.frames import pin, require_columns, stamp
 from cupel.plans.silver import SILVER_TS
+from cupel.sources.lake import Lake, TableName
 from cupel.sources.storage import path_of_uri
-from cupel.sources.tables import Lake, Snapshot, Table, TableName
+from cupel.sources.tables import Snapshot, Table
 
 GOLD_TS = "gold_ingestion_ts"
 MAX_BROADCAST_GROUPS = 500_000
 
 _SOURCE_NOTE = "computed from"
+# The class of SQL states for values that an expression cannot take, such as text in a sum.
+_DATA_EXCEPTION = "22"
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,13 @@ class GoldJob:
     def run(self, lake: Lake) -> DataFrame:
         if self.metrics is None:
             raise JobError("grouping and metrics must be a JSON list and a non-empty JSON object of strings")
-        return publish(lake.table(self.target), self.metrics.over(lake.table(self.source).read()))
+        rows = lake.read(self.source)
+        try:
+            return publish(lake.table(self.target), self.metrics.over(rows))
+        except PySparkException as error:
+            if isinstance(error, AnalysisException) or (error.getSqlState() or "").startswith(_DATA_EXCEPTION):
+                raise JobError(f"the metrics cannot be computed: {error}") from error
+            raise
 
 
 def refresh(gold: Table, silver: Table, metrics: Metrics = FRAUD_METRICS) -> DataFrame:
@@ -95,14 +105,14 @@ def refresh(gold: Table, silver: Table, metrics: Metrics = FRAUD_METRICS) -> Dat
         return rows.select(*groups).limit(0)
 
     changed = _changed_groups(silver, silver.at(shown_version), source, metrics.group_by)
-    touched = pin(changed.select(F.struct(*groups).alias("_touched")), MAX_BROADCAST_GROUPS)
-    is_touched = F.struct(*groups) == F.col("_touched")
-    if touched.is_small:
-        fresh = metrics.over(rows.join(touched.join_side, is_touched, "left_semi"))
+    touched = pin(changed.select(F.struct(*groups).alias("_touched")))
+    side, is_touched = touched.join_side(MAX_BROADCAST_GROUPS), F.struct(*groups) == F.col("_touched")
+    if touched.count <= MAX_BROADCAST_GROUPS:
+        fresh = metrics.over(rows.join(side, is_touched, "left_semi"))
     else:
         # Aggregating first keeps the rows of a hot group out of the join's shuffle.
-        fresh = metrics.over(rows).join(touched.join_side, is_touched, "left_semi")
-    unchanged = gold.read(shown).join(touched.join_side, is_touched, "left_anti")
+        fresh = metrics.over(rows).join(side, is_touched, "left_semi")
+    unchanged = gold.read(shown).join(side, is_touched, "left_anti")
     replace_gold(unchanged.unionByName(stamp(fresh, GOLD_TS)))
     return touched.rows.select("_touched.*")
 

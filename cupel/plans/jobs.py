@@ -9,12 +9,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import ClassVar, Protocol, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.errors import JobError
-from cupel.sources.tables import Lake, TableName
+from cupel.sources.lake import Lake, TableName
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,10 @@ class Job(Protocol):
 
 @dataclass(frozen=True, eq=False)
 class Outcome:
-    """What became of a job: the rows that it wrote, as stored, or the error that stopped it, or neither."""
+    """What became of a job: the rows that it wrote, as stored, or the error that stopped it, or neither.
+
+    A job is ``refused`` if its own settings are at fault, and has ``failed`` if Spark or the storage is.
+    """
 
     job: Job
     rows: DataFrame | None = None
@@ -67,7 +71,7 @@ def attempt(job: Job, run: Callable[[Job], DataFrame | None]) -> Outcome:
     """Run one job. ``run`` returns the rows that it wrote, or None if there was nothing to do."""
     try:
         return Outcome(job, run(job))
-    except (JobError, PySparkException) as error:
+    except (JobError, PySparkException, Py4JJavaError) as error:
         outcome = Outcome(job, error=error)
         log.warning("%s job %s %s: %s", job.stage, job.name, outcome.status, outcome.reason)
         return outcome
@@ -80,6 +84,12 @@ def raise_first_failure(outcomes: Iterable[Outcome]) -> None:
             raise outcome.error
 
 
+def unless_failed(outcomes: Sequence[Outcome]) -> Sequence[Outcome]:
+    """For callers who can do without a refused job, but must not take a breakdown for a job without rows."""
+    raise_first_failure(outcome for outcome in outcomes if outcome.status == FAILED)
+    return outcomes
+
+
 def run_stage(lake: Lake, jobs: Sequence[Job], run: Callable[[Job], DataFrame | None]) -> list[Outcome]:
     """Run all jobs with the effect of running them in order, and return their outcomes in that order.
 

@@ -6,21 +6,32 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cache, cached_property
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cupel.errors import JobError
 from cupel.functions.columns import all_present, column
 from cupel.functions.times import time_literal, utc_now
 from cupel.operators.dedupe import Cleaning, Precedence, best_per_key
 from cupel.operators.frames import require_columns, stamp
-from cupel.operators.upsert import INCOMING, STORED, MatchRule, Upserted, insert_missing, not_older, upsert, upsert_staged
+from cupel.operators.upsert import (
+    INCOMING,
+    STORED,
+    MatchRule,
+    Upserted,
+    insert_missing,
+    not_older,
+    upsert,
+    upsert_staged,
+)
 from cupel.plans import watermarks
 from cupel.plans.watermarks import BEGINNING, Watermarks
+from cupel.sources.lake import Lake, TableName
 from cupel.sources.landing import INGESTION_TS
-from cupel.sources.tables import Lake, Snapshot, Table, TableName
+from cupel.sources.tables import Snapshot, Table
 from cupel.transactions import CLEANING, REQUIRED, TIE_BREAKS
 
 SILVER_TS = "silver_ingestion_ts"
@@ -56,6 +67,27 @@ class LoadReport:
         return 0 if self.batch is None else self.batch.count() - self.rows_updated - self.rows_protected
 
 
+class _LastMerge(NamedTuple):
+    """What a load notes in its target, in the same step as its rows.
+
+    ``through`` is its newest file time, and ``last_write`` the last write to the bronze table that it read.
+    """
+
+    through: datetime
+    run_time: datetime
+    last_write: str | None
+
+    @classmethod
+    def of(cls, job: str, target: Snapshot | None) -> _LastMerge:
+        if target is None or f"silver job {job}" not in target.notes:
+            return cls(datetime.min, datetime.min, None)
+        *times, last_write = target.notes[f"silver job {job}"]
+        return cls(*map(datetime.fromisoformat, times), last_write)
+
+    def as_note(self, job: str) -> dict[str, list]:
+        return {f"silver job {job}": [self.through.isoformat(), self.run_time.isoformat(), self.last_write]}
+
+
 @dataclass(frozen=True)
 class SilverLoad:
     """The incremental load of one job into one table.
@@ -71,11 +103,14 @@ class SilverLoad:
     cleaning: Cleaning = CLEANING
     keep_newer: bool = False
 
-    def run(self, bronze: DataFrame) -> LoadReport:
-        """Merge the rows behind the mark as one batch, then advance the mark."""
+    def run(self, bronze: DataFrame | Table) -> LoadReport:
+        """Merge the rows behind the mark as one batch, then advance the mark.
+
+        Given a table, the load opens only the files that were added to it since the job's last load.
+        """
         return self.store_mark(self.merge(bronze))
 
-    def merge(self, bronze: DataFrame) -> LoadReport:
+    def merge(self, bronze: DataFrame | Table) -> LoadReport:
         """The first half of ``run``, which leaves the mark as it is."""
         return self._merge(bronze, self.cleaning.apply)
 
@@ -85,7 +120,7 @@ class SilverLoad:
             self.marks.advance(self.job, report.mark_after)
         return report
 
-    def catch_up(self, bronze: DataFrame) -> LoadReport:
+    def catch_up(self, bronze: DataFrame | Table) -> LoadReport:
         """Leave silver as one ``run`` per waiting delivery would, at the cost of a single merge."""
         return self.store_mark(self._merge(bronze, self._last_written))
 
@@ -107,9 +142,15 @@ class SilverLoad:
         apart = complete.withColumn("_delivery", F.when(~all_present(keys), F.col(INGESTION_TS)))
         return best_per_key(apart, (*keys, "_delivery"), precedence).drop("_delivery")
 
-    def _merge(self, bronze: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> LoadReport:
-        require_columns(bronze, (*self.cleaning.columns, INGESTION_TS))
+    def _unread(self, bronze: Table, mark: datetime) -> tuple[DataFrame, str | None]:
+        """The rows that may wait behind the mark, and the table's last write. A mark set back rereads all."""
+        earlier = _LastMerge.of(self.job, self.target.current())
+        return bronze.read_after(earlier.last_write if earlier.through <= mark else None)
+
+    def _merge(self, source: DataFrame | Table, reduce: Callable[[DataFrame], DataFrame]) -> LoadReport:
         run_time, mark = utc_now(), self.marks.of(self.job)
+        bronze, last_write = self._unread(source, mark) if isinstance(source, Table) else (source, None)
+        require_columns(bronze, (*self.cleaning.columns, INGESTION_TS))
         self.target.create(stamp(bronze, SILVER_TS).schema)
 
         waiting, complete = bronze.where(is_after(mark)), self.cleaning.is_complete()
@@ -121,31 +162,28 @@ class SilverLoad:
             return report
 
         batch = self.target.stage(stamp(reduce(waiting), SILVER_TS, run_time))
-        merged = self._publish(batch, report)
+        merged = self._publish(batch, mark, _LastMerge(through, run_time, last_write))
         if merged is None:
             return report
         counts = {"rows_updated": merged.updated, "rows_protected": merged.protected}
         return replace(report, **counts, batch=self.target.read(batch))
 
-    def _publish(self, batch: Snapshot, report: LoadReport) -> Upserted | None:
+    def _publish(self, batch: Snapshot, mark: datetime, this: _LastMerge) -> Upserted | None:
         """Upsert the batch, noting in the same step how far the job has merged. None if it was overtaken."""
-        note, merged = f"silver job {self.job}", None
+        guard = not_older(self.cleaning.precedence.latest[0]) if self.keep_newer else None
+        merged = None
 
         def change(base: Snapshot) -> Snapshot:
             nonlocal merged
-            merged, repeated = None, None
-            if note in base.notes:
-                through, run_time = map(datetime.fromisoformat, base.notes[note])
-                if through > report.mark_after:
-                    # An overlapping load has merged these rows and later ones, which must not be undone.
-                    return base
-                if through > report.mark_before:
-                    # Some of these rows were merged before. Their keyless ones are replaced, not doubled.
-                    was_waiting = column(INGESTION_TS, STORED) > time_literal(report.mark_before)
-                    repeated = written_at(run_time, STORED) & was_waiting
-            guard = not_older(self.cleaning.precedence.latest[0]) if self.keep_newer else None
+            merged, repeated, earlier = None, None, _LastMerge.of(self.job, base)
+            if earlier.through > this.through:
+                # An overlapping load has merged these rows and later ones, which must not be undone.
+                return base
+            if earlier.through > mark:
+                # Some of these rows were merged before. Their keyless ones are replaced, not doubled.
+                repeated = written_at(earlier.run_time, STORED) & (column(INGESTION_TS, STORED) > time_literal(mark))
             merged = upsert_staged(self.target, base, batch, MatchRule(self.cleaning.keys, guard, repeated))
-            return merged.snapshot.noting({note: [report.mark_after.isoformat(), report.run_time.isoformat()]})
+            return merged.snapshot.noting(this.as_note(self.job))
 
         self.target.publish(change)
         return merged
@@ -188,17 +226,16 @@ class SilverJob:
             raise JobError(f"dedupe strategy {self.dedupe_strategy!r} is not {LATEST_EVENT}")
         if self.scd_type != SCD_TYPE_1:
             raise JobError(f"dimension type {self.scd_type!r} is not {SCD_TYPE_1}")
-        bronze = lake.table(self.source).read()
-        marks = Watermarks(lake.table(watermarks.TABLE_NAME))
-        return SilverLoad(self.name, lake.table(self.target), marks, self._cleaning(bronze, required)).run(bronze)
-
-    def _cleaning(self, bronze: DataFrame, required: Sequence[str]) -> Cleaning:
-        require_columns(bronze, (self.business_key, self.order_column))
-        types = dict(bronze.dtypes)
-        if types[self.business_key] not in ("string", "bigint", "int", "smallint", "tinyint"):
-            raise JobError(f"business key {self.business_key!r} is neither an integer nor text")
-        if types[self.order_column] != "timestamp_ntz":
-            raise JobError(f"ordering column {self.order_column!r} is not a timestamp")
+        bronze, marks = lake.source(self.source), Watermarks(lake.table(watermarks.TABLE_NAME))
+        cleaning = self._cleaning(bronze.schema, required)
+        return SilverLoad(self.name, lake.table(self.target), marks, cleaning).run(bronze)
+
+    def _cleaning(self, bronze: T.StructType, required: Sequence[str]) -> Cleaning:
+        types = {field.name: field.dataType.simpleString() for field in bronze}
+        if types.get(self.business_key) not in ("string", "bigint", "int", "smallint", "tinyint"):
+            raise JobError(f"business key {self.business_key!r} is no integer or text column of the source")
+        if types.get(self.order_column) != "timestamp_ntz":
+            raise JobError(f"ordering column {self.order_column!r} is no timestamp column of the source")
         precedence = Precedence(tuple(dict.fromkeys((self.order_column, INGESTION_TS))), smallest=TIE_BREAKS)
         return Cleaning((self.business_key,), precedence.within(types), tuple(required))
 

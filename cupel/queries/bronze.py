@@ -16,7 +16,7 @@ from cupel.functions.times import seconds_between, time_literal
 from cupel.operators.frames import local_frame, union_all
 from cupel.plans.bronze import append_deliveries, infer_file_schemas, load_with_quarantine, split_by_required
 from cupel.plans.control import active, feeds
-from cupel.plans.jobs import REFUSED, SKIPPED, WRITTEN, Outcome, run_stage, side_by_side
+from cupel.plans.jobs import REFUSED, SKIPPED, WRITTEN, Outcome, run_stage, side_by_side, unless_failed
 from cupel.queries import sql_parts as sql
 from cupel.sources.archive import Redelivery
 from cupel.sources.datasets import empty_lake, read_archive, read_table
@@ -51,7 +51,7 @@ def bronze_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = outcome.job.source(lake, zone).read() if outcome.rows is None else outcome.rows
         return rows.withColumn("target_table", F.lit(outcome.job.target.table))
 
-    outcomes = run_stage(lake, jobs, lambda feed: feed.run(lake, zone))
+    outcomes = unless_failed(run_stage(lake, jobs, lambda feed: feed.run(lake, zone)))
     nothing = local_frame(spark, [], _INGESTED_SCHEMA)
     return union_all([nothing, *map(delivered, outcomes)]).select(*nothing.columns)
 

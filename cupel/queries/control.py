@@ -12,7 +12,7 @@ from cupel.queries import sql_parts as sql
 from cupel.reports.loads import backlog
 from cupel.session import work_folder
 from cupel.sources.datasets import lake_with_copies, read_table
-from cupel.sources.tables import Lake
+from cupel.sources.lake import Lake
 
 
 def read_control(spark: SparkSession, data_dir: str) -> Control:

@@ -9,7 +9,7 @@ from cupel.functions.columns import column
 from cupel.operators.frames import local_frame, union_all
 from cupel.plans.control import active, gold_jobs
 from cupel.plans.gold import FRAUD_METRICS, GOLD_TS, Metrics, publish, refresh
-from cupel.plans.jobs import WRITTEN, Outcome, run_stage
+from cupel.plans.jobs import WRITTEN, Outcome, run_stage, unless_failed
 from cupel.queries import sql_parts as sql
 from cupel.queries.silver import main_load
 from cupel.reports.fraud import card_metrics, daily_trend, top_fraud_merchants
@@ -53,7 +53,7 @@ def gold_run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every active gold job that can run, and list the tables as one row per group and metric."""
     lake = lake_with_copies(spark, data_dir, "silver_txns", "bronze_txns")
     jobs = gold_jobs(active(read_table(spark, data_dir, "silver_to_gold_config")))
-    outcomes = run_stage(lake, jobs, lambda job: job.run(lake))
+    outcomes = unless_failed(run_stage(lake, jobs, lambda job: job.run(lake)))
     nothing = local_frame(spark, [], "pipeline_id bigint, group_key string, metric string, metric_value double")
     return union_all([nothing, *(_long_form(outcome) for outcome in outcomes if outcome.status == WRITTEN)])
 

@@ -15,7 +15,7 @@ from cupel.operators.frames import local_frame, materialize, union_all, with_abs
 from cupel.operators.history import version_history
 from cupel.plans import watermarks
 from cupel.plans.control import silver_jobs
-from cupel.plans.jobs import WRITTEN, run_stage
+from cupel.plans.jobs import WRITTEN, run_stage, unless_failed
 from cupel.plans.silver import SILVER_TS, SilverJob, SilverLoad, is_after, merge_batch, written_at
 from cupel.plans.watermarks import Watermarks
 from cupel.queries import sql_parts as sql
@@ -23,9 +23,9 @@ from cupel.queries.bronze import land_card_feed
 from cupel.reports.loads import delivery_log, with_presence, writes_per_delivery
 from cupel.session import work_folder
 from cupel.sources.datasets import empty_lake, lake_with_copies, read_table
-from cupel.sources.exports import read_export, write_export
+from cupel.sources.exports import read_export, replace_export
+from cupel.sources.lake import Lake, TableName
 from cupel.sources.landing import INGESTION_TS, SOURCE_FILE
-from cupel.sources.tables import Lake, TableName
 from cupel.transactions import CLEANING, CORE_COLUMNS
 
 # The job that loads bronze_txns into silver_txns.
@@ -194,7 +194,7 @@ def silver_run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         SilverJob(job.name, job.source, TableName.parse(f"job_{job.name}"), job.business_key, job.order_column)
         for job in silver_jobs(read_table(spark, data_dir, "bronze_to_silver_config"))
     ]
-    outcomes = run_stage(lake, jobs, lambda job: job.run(lake).batch)
+    outcomes = unless_failed(run_stage(lake, jobs, lambda job: job.run(lake).batch))
     loaded = [outcome.job for outcome in outcomes if outcome.status == WRITTEN]
     marks = Watermarks(lake.table(watermarks.TABLE_NAME)).of_each([job.name for job in loaded])
 
@@ -280,8 +280,8 @@ _DETAILS = ("card_id", "lat", "long", "city_pop", "unix_time", "merch_lat", "mer
 
 def silver_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export silver as CSV for training elsewhere, and return what the files give back."""
-    silver, folder = read_table(spark, data_dir, "silver_txns"), work_folder(spark, "export") / "silver_txns"
-    write_export(silver, folder, mode="overwrite")
+    silver = read_table(spark, data_dir, "silver_txns")
+    folder = replace_export(silver, work_folder(spark, "exports"))
     return read_export(spark, folder, silver.schema).select(*CORE_COLUMNS, *_DETAILS)
 
 

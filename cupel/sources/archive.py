@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from cupel.errors import JobError
 from cupel.operators.frames import collect_bounded, local_frame, spread
 from cupel.session import work_folder
-from cupel.sources.landing import MAX_BROADCAST_FILES, PIECE_PREFIX
+from cupel.sources.landing import PIECE_PREFIX
 from cupel.sources.storage import StoragePath
 
+MAX_ARCHIVED_FILES = 250_000
+
 _STORAGE_THREADS = 16
 
 
@@ -27,7 +29,7 @@ class Archive:
 
     def __init__(self, files: DataFrame, lines: DataFrame):
         self.spark = lines.sparkSession
-        self.files: Sequence[Row] = collect_bounded(files, MAX_BROADCAST_FILES, "archived files")
+        self.files: Sequence[Row] = collect_bounded(files, MAX_ARCHIVED_FILES, "archived files")
         self.file_table = local_frame(self.spark, self.files, files.schema)
         self._lines = lines
 

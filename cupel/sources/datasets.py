@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.session import work_folder
 from cupel.sources.archive import Archive
-from cupel.sources.tables import Lake
+from cupel.sources.lake import Lake
 
 
 def _table_path(data_dir: str, name: str) -> str:

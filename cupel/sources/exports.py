@@ -15,6 +15,7 @@ from cupel.sources.storage import StoragePath
 # Values may hold line breaks, so a file cannot be split for reading and must not grow too large.
 ROWS_PER_FILE = 500_000
 
+_NUMBER_DIGITS = 8
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -26,9 +27,29 @@ _DIALECT = {
 }
 
 
-def write_export(rows: DataFrame, folder: str | StoragePath, *, mode: str = "error") -> None:
-    """Write a folder of CSV files. ``mode="overwrite"`` has Spark replace an earlier export."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode(mode).csv(str(folder))
+def write_export(rows: DataFrame, folder: str | StoragePath) -> None:
+    """Write a new folder of CSV files."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(str(folder))
+
+
+def replace_export(rows: DataFrame, home: str | StoragePath) -> StoragePath:
+    """Write the export that takes the place of the earlier ones in ``home``, and return its folder.
+
+    It gets the next number once it is complete, so whoever reads the earlier one is not disturbed, and a
+    write that fails leaves that one the newest.
+    """
+    home = StoragePath.of(rows.sparkSession, home)
+    draft = home / f"draft-{uuid.uuid4().hex}"
+    write_export(rows, draft)
+    earlier = newest_export(rows.sparkSession, home)
+    folder = home / f"{int(earlier.name) + 1 if earlier else 1:0{_NUMBER_DIGITS}d}"
+    draft.move_to(folder)
+    return folder
+
+
+def newest_export(spark: SparkSession, home: str | StoragePath) -> StoragePath | None:
+    """The folder that ``replace_export`` wrote last."""
+    return StoragePath.of(spark, home).last_match("[0-9]" * _NUMBER_DIGITS)
 
 
 def read_export(spark: SparkSession, folder: str | StoragePath, schema: T.StructType) -> DataFrame:

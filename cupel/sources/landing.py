@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from cupel.errors import JobError
 from cupel.functions.columns import column
@@ -27,17 +28,18 @@ FILE_PATTERNS = {
 }
 LINE_FORMATS = ("csv", "json")
 
-MAX_BROADCAST_FILES = 250_000
+# A file is broadcast as two numbers: the hash of its path and which header it has.
+MAX_BROADCAST_FILES = 5_000_000
 MAX_DELIVERIES = 10_000
 
 
 def file_stamps(zone: StoragePath) -> dict[str, Column]:
     """The modification time and the path, relative to the zone if inside it, of a scanned row's file."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    zone_or_piece = rf"\A\Q{str(zone).rstrip('/')}/\E|/{PIECE_PREFIX}[0-9]+\.[a-z]+\z"
+    relative = F.replace(F.col("_metadata.file_path"), F.lit(f"{zone.uri.rstrip('/')}/"))
+    whole_file = F.regexp_replace(relative, rf"/{PIECE_PREFIX}[0-9]+\.[a-z]+\z", "")
     return {
         INGESTION_TS: as_utc(F.col("_metadata.file_modification_time")),
-        SOURCE_FILE: F.regexp_replace(path, zone_or_piece, ""),
+        SOURCE_FILE: F.url_decode(F.replace(whole_file, F.lit("+"), F.lit("%2B"))),
     }
 
 
@@ -49,9 +51,7 @@ class LandingSource:
     gives a row of nulls.
     """
 
-    def __init__(
-        self, spark: SparkSession, zone: str | StoragePath, path: str, file_format: str, layout: Layout
-    ):
+    def __init__(self, spark: SparkSession, zone: str | StoragePath, path: str, file_format: str, layout: Layout):
         if file_format not in FILE_PATTERNS:
             raise JobError(f"unknown file format {file_format!r}; use one of {', '.join(FILE_PATTERNS)}")
         self.spark, self.file_format, self.layout = spark, file_format, layout
@@ -102,7 +102,7 @@ class LandingSource:
             *(value.alias(name) for name, value in values.items()), INGESTION_TS, SOURCE_FILE
         )
 
-    def _load(self, reader, spark_format: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, spark_format: str) -> DataFrame:
         if self.path.is_file():
             return reader.format(spark_format).load(str(self.path))
         matching = reader.format(spark_format).option("pathGlobFilter", FILE_PATTERNS[self.file_format])
@@ -111,7 +111,7 @@ class LandingSource:
     def _lines(self, text: DataFrame) -> DataFrame:
         return text.select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_file"),
+            F.xxhash64("_metadata.file_path").alias("_file"),
             (F.col("_metadata.file_block_start") == 0).alias("_in_first_split"),
             *(value.alias(name) for name, value in file_stamps(self.zone).items()),
         )
@@ -125,10 +125,17 @@ class LandingSource:
             .groupBy("_file")
             .agg(F.min_by("line", "_line_no").alias("header_line"))
         )
-        headers = pin(first_lines, MAX_BROADCAST_FILES)
-        different = collect_bounded(headers.rows.select("header_line").distinct(), MAX_HEADERS, "headers")
-        records = filled.join(headers.join_side, "_file").where(F.col("line") != F.col("header_line"))
-        return csv_fields(records, [row.header_line for row in different], self.layout)
+        files = pin(first_lines)
+        found = collect_bounded(files.rows.select("header_line").coalesce(1).distinct(), MAX_HEADERS, "headers")
+        headers = sorted(row.header_line for row in found)
+        listed = F.lit(headers).cast("array<string>")
+        numbered = files.rows.select("_file", F.array_position(listed, F.col("header_line")).alias("_header_no"))
+        records = (
+            filled.join(files._replace(rows=numbered).join_side(MAX_BROADCAST_FILES), "_file")
+            .withColumn("header_line", listed[F.col("_header_no") - 1])
+            .where(F.col("line") != F.col("header_line"))
+        )
+        return csv_fields(records, headers, self.layout)
 
     def _read_columnar(self) -> DataFrame:
         """Files that carry their own types are only renamed, brought to the declared types and stamped."""

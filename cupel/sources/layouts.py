@@ -80,8 +80,14 @@ def per_header(values: Mapping[str, Column]) -> Column:
 
 
 def with_field_list(lines: DataFrame, width: int) -> DataFrame:
-    """Add ``_fields``: the first ``width`` fields of the CSV ``line`` as an array."""
-    return with_fixed(lines, {"_record": csv_record(F.col("line"), width)}).withColumn("_fields", F.array("_record.*"))
+    """Add ``_fields``: an array that starts with the first ``width`` fields of the CSV ``line``.
+
+    An empty field is empty or null. Most lines have no quotes, and cutting them at the commas takes a third
+    of the time that the parser needs.
+    """
+    line = F.col("line")
+    parsed = with_fixed(lines, {"_record": F.when(line.contains('"'), csv_record(line, width))})
+    return parsed.withColumn("_fields", F.when(F.isnull("_record"), F.split(line, ",")).otherwise(F.array("_record.*")))
 
 
 def csv_fields(lines: DataFrame, headers: Sequence[str], layout: Layout) -> Fields:

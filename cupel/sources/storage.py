@@ -47,6 +47,11 @@ class StoragePath:
     def parent(self) -> StoragePath:
         return replace(self, text=self.text.rpartition("/")[0])
 
+    @property
+    def uri(self) -> str:
+        """The path as a scan reports it in ``_metadata.file_path``."""
+        return self._handle.toUri().toString()
+
     @property
     def _handle(self) -> Any:
         return getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.text)

@@ -9,11 +9,10 @@ removed. Overlapping writers need a file system that renames a folder atomically
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ _SNAPSHOT_FILE = "snapshot.json"
 _SIDE = "split_side"
 
 
-def widen(schema: T.StructType, other: T.StructType) -> T.StructType:
+def _widen(schema: T.StructType, other: T.StructType) -> T.StructType:
     """The schema followed by the columns that only ``other`` has. A column never changes its type."""
     known = {known.name.lower(): known.dataType.simpleString() for known in schema}
     for new in other:
@@ -53,7 +52,7 @@ class Snapshot:
 
     def plus(self, other: Snapshot) -> Snapshot:
         """These rows and the other's. Columns that either lacks read as null."""
-        return replace(self, schema=widen(self.schema, other.schema), paths=self.paths + other.paths)
+        return replace(self, schema=_widen(self.schema, other.schema), paths=self.paths + other.paths)
 
     def noting(self, notes: Mapping[str, Any]) -> Snapshot:
         return replace(self, notes={**self.notes, **notes})
@@ -80,15 +79,27 @@ class Table:
         schema = T.StructType.fromJson(stored["schema"])
         return Snapshot(schema, tuple(stored["paths"]), stored["notes"], version)
 
+    @property
+    def schema(self) -> T.StructType:
+        return self._newest().schema
+
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default the newest. Later writes do not affect the result."""
-        snapshot = snapshot or self.current()
-        if snapshot is None:
-            raise JobError(f"table {self.location.name!r} does not exist")
+        snapshot = snapshot or self._newest()
         if not snapshot.paths:
             return local_frame(self.spark, [], snapshot.schema)
         return self.spark.read.schema(snapshot.schema).parquet(*snapshot.paths)
 
+    def read_after(self, write: str | None) -> tuple[DataFrame, str | None]:
+        """The rows that were written after an earlier write, and the last write, to be passed next time.
+
+        If the table no longer holds that write, or there is none, these are all its rows.
+        """
+        snapshot = self._newest()
+        start = snapshot.paths.index(write) + 1 if write in snapshot.paths else 0
+        own = [path for path in snapshot.paths if path.startswith(f"{self.location}/")]
+        return self.read(replace(snapshot, paths=snapshot.paths[start:])), own[-1] if own else None
+
     def stage(self, rows: DataFrame) -> Snapshot:
         """Write rows into the table's folder without making them part of the table yet."""
         folder = str(self._new_data_folder())
@@ -170,6 +181,11 @@ class Table:
     def append_staged(self, staged: Snapshot) -> Snapshot:
         return self.publish(lambda base: base.plus(staged) if base else staged)
 
+    def _newest(self) -> Snapshot:
+        if (snapshot := self.current()) is None:
+            raise JobError(f"table {self.location.name!r} does not exist")
+        return snapshot
+
     def _new_data_folder(self) -> StoragePath:
         return self.location / "data" / uuid.uuid4().hex
 
@@ -189,50 +205,3 @@ class Table:
             if not final.exists():
                 raise
         return (final / _SNAPSHOT_FILE).read_text() == text
-
-
-class TableName(NamedTuple):
-    """A three-part name as control rows give it. Any part may be missing."""
-
-    catalog: str | None
-    schema: str | None
-    table: str | None
-
-    @classmethod
-    def parse(cls, dotted: str) -> TableName:
-        parts = dotted.split(".", 2)
-        return cls(*[None] * (3 - len(parts)), *parts)
-
-    def __str__(self) -> str:
-        return ".".join(part for part in self if part is not None)
-
-
-class Lake:
-    """Tables by name, stored as ``root/catalog/schema/table``. Namespaces appear with their first table.
-
-    With ``namespaces=False`` a table is known by its last name alone, whatever catalog and schema say.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | StoragePath, *, namespaces: bool = True):
-        self.spark = spark
-        self.root = StoragePath.of(spark, root)
-        self._namespaces = namespaces
-
-    def path_of(self, name: TableName) -> str:
-        """The table's folder relative to the root; equal for two names of the same table."""
-        return "/".join(part for part in (name if self._namespaces else [name.table]) if part)
-
-    def has(self, name: TableName) -> bool:
-        return self._is_usable(name) and self.table(name).exists()
-
-    def table(self, name: TableName | str) -> Table:
-        """The table of this name, which need not exist yet."""
-        if isinstance(name, str):
-            name = TableName.parse(name)
-        if not self._is_usable(name):
-            raise JobError(f"{str(name)!r} is not a usable table name")
-        return Table(self.spark, self.root / self.path_of(name))
-
-    def _is_usable(self, name: TableName) -> bool:
-        """Names come from control rows, so they must not be able to point outside the lake."""
-        return bool(name.table and re.fullmatch(r"[\w-]+(/[\w-]+){0,2}", self.path_of(name)))

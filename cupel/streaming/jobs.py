@@ -103,14 +103,22 @@ def monitor_daily_quality(bronze: DataFrame, target: Table, cleaning: Cleaning =
 def raise_alerts(
     bronze: DataFrame, model: FraudModel, alerts: Table, threshold: float = ALERT_SCORE, cleaning: Cleaning = CLEANING
 ) -> StreamJob:
-    """Keep one alert per transaction of which any version scores at least ``threshold``."""
-    candidates = bronze.where(cleaning.requiring(*cleaning.keys).is_complete() & is_scorable())
-    suspicious = (
-        model.score(candidates)
-        .where(F.col("score") >= threshold)
-        .groupBy(*cleaning.keys)
-        .agg(F.max("score").alias("max_score"), F.min(INGESTION_TS).alias("first_ingestion_ts"))
-    )
-    alerts.create(suspicious.schema)
-    rule = MatchRule(cleaning.keys)
-    return StreamJob(suspicious, lambda batch: upsert(alerts, batch.rows, rule), has_large_state=True)
+    """Keep one alert per transaction of which any version scores at least ``threshold``.
+
+    The table is the only state. A maximum and a minimum come out the same if a batch is seen twice.
+    """
+    keys = list(cleaning.keys)
+    candidates = bronze.where(cleaning.requiring(*keys).is_complete() & is_scorable())
+    suspicious = model.score(candidates).where(F.col("score") >= threshold).select(*keys, "score", INGESTION_TS)
+    alerts.create(suspicious.toDF(*keys, "max_score", "first_ingestion_ts").schema)
+
+    def to_alerts(batch: Batch) -> None:
+        found = batch.rows.groupBy(*keys).agg(F.max("score").alias("score"), F.min(INGESTION_TS).alias(INGESTION_TS))
+        combined = found.join(alerts.read(), keys, "left").select(
+            *keys,
+            F.greatest("score", "max_score").alias("max_score"),
+            F.least(INGESTION_TS, "first_ingestion_ts").alias("first_ingestion_ts"),
+        )
+        upsert(alerts, combined, MatchRule(keys))
+
+    return StreamJob(suspicious, to_alerts)

@@ -13,14 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.sources.storage import StoragePath
 from cupel.sources.tables import Snapshot, Table
 
-# For state that grows with the data: keep it on disk, and upload only its changes after each batch.
-_LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class Batch(NamedTuple):
     """A micro-batch. One that Spark repeats after a failure has the same stream id and number."""
@@ -37,12 +29,10 @@ class StreamJob:
     rows: DataFrame
     sink: Callable[[Batch], object]
     output_mode: str = "update"
-    has_large_state: bool = False
 
     def start(self, checkpoint: str | StoragePath, **trigger: object) -> StreamingQuery:
         """Start, or resume from the progress in ``checkpoint``; ``trigger`` is passed on to Spark."""
-        spark = self.rows.sparkSession
-        folder = StoragePath.of(spark, checkpoint)
+        folder = StoragePath.of(self.rows.sparkSession, checkpoint)
 
         def write(rows: DataFrame, number: int) -> None:
             self.sink(Batch(rows, json.loads((folder / "metadata").read_text())["id"], number))
@@ -50,16 +40,7 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(write)
         if trigger:
             writer = writer.trigger(**trigger)
-        # A stream copies the session's settings as it starts. Those that the session has made itself stay.
-        wanted = _LARGE_STATE_SETTINGS if self.has_large_state else {}
-        borrowed = [name for name in wanted if spark.conf.get(name, None) is None]
-        try:
-            for name in borrowed:
-                spark.conf.set(name, wanted[name])
-            return writer.start(checkpointLocation=str(folder))
-        finally:
-            for name in borrowed:
-                spark.conf.unset(name)
+        return writer.start(checkpointLocation=str(folder))
 
     def drain(self, checkpoint: str | StoragePath) -> None:
         """Work off all that has arrived, batch by batch, and stop."""
