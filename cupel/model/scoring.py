@@ -86,6 +86,11 @@ class FraudModel:
         """Add ``logit`` and ``score``, the probability of fraud, to a table or a stream."""
         return rows.withColumn("logit", self.logit()).withColumn("score", probability(F.col("logit")))
 
+    def score_table(self, rows: DataFrame) -> DataFrame:
+        """Each row's key with its logit and score, and the version of the model that gave them."""
+        version = F.lit(self.version).cast("bigint").alias("model_version")
+        return self.score(rows).select("trans_num", version, "logit", "score")
+
 
 def newest_model(models: DataFrame) -> FraudModel:
     row = models.orderBy(F.desc("model_version")).first()

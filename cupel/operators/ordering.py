@@ -73,7 +73,7 @@ def value_at_rank(rows: DataFrame, value: Column, rank: int, total: int, *, sort
 def _bracket(values: DataFrame, rank: int, total: int, sample_size: int, seed: int) -> Row:
     """The sampled values three standard deviations to either side of where the rank is expected."""
     rate = sample_size / total
-    sample = values.where(uniform(["value"], seed, "bracket") < rate).distinct()
+    sample = values.where(F.rand(seed) < rate)
     ordered = F.sort_array(F.collect_list("value"))
 
     def near(position: float) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,21 @@ _TARGET = ("target_catalog", "target_schema", "target_table_name")
 _FEED_TARGET = ("target_catalog", "target_schema", "target_table")
 
 
+class ChainTables(NamedTuple):
+    """The three tables that one feed passes through."""
+
+    bronze: TableName
+    silver: TableName
+    gold: TableName
+
+    @classmethod
+    def named(cls, *dotted: str) -> ChainTables:
+        return cls(*map(TableName.parse, dotted))
+
+
+STANDARD_TABLES = ChainTables.named("bronze.card_feed", "silver.card_txns", "gold.fraud_metrics")
+
+
 def active(config: DataFrame) -> DataFrame:
     """The rows that are switched on. A null switch is off."""
     return config.where(F.col("is_active") == 1)
@@ -124,17 +141,29 @@ class Control:
         return cls(*(lake.table(f"{NAMESPACE}.{name}").read() for name in SCHEMAS))
 
     @classmethod
-    def for_card_feed(
-        cls, spark: SparkSession, path: str, *, bronze_table: str = "card_feed", silver_table: str = "card_txns"
-    ) -> Control:
-        """The standard chain: CSV files of card transactions, cleaned by trans_num, to ``fraud_metrics``."""
-        feed = ("cards", "csv", path, None, "bronze", bronze_table, "append", 1)
-        silver = (1, bronze_table, None, "bronze", None, "silver", silver_table)
-        gold = (1, silver_table, None, "silver", None, "gold", "fraud_metrics")
+    def from_records(cls, spark: SparkSession, tables: Mapping[str, Sequence[Mapping[str, Any]]]) -> Control:
+        """From each table's rows as dictionaries. Absent settings are null; lists and objects become JSON."""
+        if unknown := sorted(tables.keys() - SCHEMAS.keys()):
+            raise JobError(f"{unknown[0]!r} is not one of the control tables {', '.join(SCHEMAS)}")
+
+        def frame(name: str) -> DataFrame:
+            schema = T.StructType.fromDDL(SCHEMAS[name]).toNullable()
+            return local_frame(spark, [_as_row(record, schema.names) for record in tables.get(name, ())], schema)
+
+        return cls(*map(frame, SCHEMAS))
+
+    @classmethod
+    def for_card_feed(cls, spark: SparkSession, path: str, tables: ChainTables = STANDARD_TABLES) -> Control:
+        """The standard chain: CSV files of card transactions, cleaned by trans_num, to the fraud metrics."""
+
+        def route(source: TableName, target: TableName) -> tuple:
+            return 1, source.table, source.catalog, source.schema, *target
+
+        definition = map(json.dumps, (FRAUD_METRICS.group_by, FRAUD_METRICS.aggregates))
         rows = (
-            feed,
-            (*silver, "trans_num", LATEST_EVENT, "event_ts", SCD_TYPE_1, 1),
-            (*gold, json.dumps(FRAUD_METRICS.group_by), json.dumps(FRAUD_METRICS.aggregates), 1),
+            ("cards", "csv", path, *tables.bronze, "append", 1),
+            (*route(tables.bronze, tables.silver), "trans_num", LATEST_EVENT, "event_ts", SCD_TYPE_1, 1),
+            (*route(tables.silver, tables.gold), *definition, 1),
         )
         return cls(*(local_frame(spark, [row], ddl) for row, ddl in zip(rows, SCHEMAS.values(), strict=True)))
 
@@ -147,7 +176,7 @@ class Control:
     def active_jobs(self) -> DataFrame:
         """The stage, id, source and target of every active row."""
 
-        def listing(stage: str, config: DataFrame, job: Column, source: Column, target: Sequence[str]):
+        def listing(stage: str, config: DataFrame, job: Column, source: Column, target: Sequence[str]) -> DataFrame:
             return active(config).select(
                 F.lit(stage).alias("stage"),
                 job.alias("job"),
@@ -163,6 +192,14 @@ class Control:
             ]
         )
 
+    def source_columns(self, lake: Lake) -> dict[str, list[str]]:
+        """The columns of those of the jobs' source tables that exist."""
+        columns = {}
+        for source in {job.source for job in (*silver_jobs(self.silver), *gold_jobs(self.gold))}:
+            with suppress(JobError):
+                columns[source.table] = lake.source(source).schema.names
+        return columns
+
     def faulty_settings(self, source_columns: Mapping[str, Sequence[str]]) -> DataFrame:
         """The stage, job and name of every setting, active or not, that cannot be carried out.
 
@@ -200,6 +237,12 @@ class Control:
         return union_all([bronze, silver, gold])
 
 
+def _as_row(record: Mapping[str, Any], names: Sequence[str]) -> list:
+    if unknown := sorted(record.keys() - set(names)):
+        raise JobError(f"{unknown[0]!r} is not one of the settings {', '.join(names)}")
+    return [json.dumps(value) if isinstance(value, list | dict) else value for value in map(record.get, names)]
+
+
 def _under_declared_schema(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns in their declared types. The id column may be left out."""
     declared = T.StructType.fromDDL(SCHEMAS[name])

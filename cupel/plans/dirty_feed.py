@@ -18,7 +18,7 @@ def write_dirty_feed(export: DataFrame, folder: str | StoragePath, seed: int = S
     The export must have one row per ``id``. The feed is about five times its size.
     """
     require_columns(export, ("id", "trans_date_trans_time", "merchant", "category", "amt"))
-    timed = spread(export, "id").withColumn("event_ts", parse_loose_timestamp(F.col("trans_date_trans_time")))
-    dirty = inject_faults(timed, ["id"], seed=seed)
+    purchased_at = parse_loose_timestamp(F.col("trans_date_trans_time").cast("string"))
+    dirty = inject_faults(spread(export, "id").withColumn("event_ts", purchased_at), ["id"], seed=seed)
     write_export(dirty, folder)
     return read_export(export.sparkSession, folder, dirty.schema)

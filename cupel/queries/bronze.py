@@ -23,7 +23,7 @@ from cupel.sources.datasets import empty_lake, read_archive, read_table
 from cupel.sources.landing import INGESTION_TS, LINE_FORMATS, SOURCE_FILE, LandingSource, is_stamp
 from cupel.sources.layouts import Layout
 from cupel.sources.tables import WRITE_MODES
-from cupel.transactions import LAYOUT, REQUIRED
+from cupel.transactions import INFERRED_LAYOUT, LAYOUT, REQUIRED
 
 CARD_FOLDER = "landing/cards"
 
@@ -134,19 +134,42 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_file_schemas(read_archive(spark, data_dir))
 
 
+def _narrowest_type(integer: str, timestamp: str) -> str:
+    return f"""CASE WHEN count(text) = 0 THEN 'string'
+                    WHEN count({sql.integer("text")}) = count(text) THEN '{integer}'
+                    WHEN bool_and(regexp_full_match(text, '{sql.DECIMAL}')) THEN 'double'
+                    WHEN count({sql.loose_timestamp("text")}) = count(text) THEN '{timestamp}'
+                    ELSE 'string' END"""
+
+
 INFERRED_TYPES_SQL = f"""
     WITH {sql.LANDED_CELLS}
     SELECT source_file, position::INTEGER AS column_no, header.name AS column_name,
-           CASE WHEN count(text) = 0 THEN 'string'
-                WHEN count({sql.integer("text")}) = count(text) THEN 'integer'
-                WHEN bool_and(regexp_full_match(text, '{sql.DECIMAL}')) THEN 'double'
-                WHEN count({sql.loose_timestamp("text")}) = count(text) THEN 'timestamp'
-                ELSE 'string' END AS inferred_type,
-           count(text) AS value_count
+           {_narrowest_type("integer", "timestamp")} AS inferred_type, count(text) AS value_count
     FROM {sql.HEADER_NAMES} AS header LEFT JOIN cells USING (file_id, position)
     GROUP BY source_file, position, header.name"""
 
 
+def bronze_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the card feed without declaring its columns; list the stored table's types and filled values."""
+    table = empty_lake(spark).table("card_feed")
+    stored = table.append(land_card_feed(spark, data_dir, INFERRED_LAYOUT).read())
+    described = (F.struct(F.lit(name), F.lit(kind), F.count(column(name))) for name, kind in stored.dtypes)
+    return (
+        stored.agg(F.array(*described).alias("described"))
+        .select(F.inline("described").alias("column_name", "data_type", "filled_count"))
+        .where(~F.col("column_name").isin(INGESTION_TS, SOURCE_FILE))
+    )
+
+
+STORED_TYPES_SQL = f"""
+    WITH {sql.LANDED_CELLS}
+    SELECT if(header.name = 'Unnamed: 0', 'id', header.name) AS column_name,
+           {_narrowest_type("bigint", "timestamp_ntz")} AS data_type, count(text) AS filled_count
+    FROM {sql.HEADER_NAMES} AS header LEFT JOIN cells USING (file_id, position)
+    WHERE folder = '{CARD_FOLDER}' GROUP BY column_name"""
+
+
 def landing_bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every sound landed line into bronze, and return the quarantine table that holds the others."""
     lake = empty_lake(spark)

@@ -12,7 +12,7 @@ from cupel.functions.times import time_literal
 from cupel.operators.frames import local_frame
 from cupel.plans import watermarks
 from cupel.plans.chain import run_chain, run_report
-from cupel.plans.control import Control
+from cupel.plans.control import ChainTables, Control
 from cupel.plans.gold import FRAUD_METRICS, GOLD_TS, publish
 from cupel.plans.jobs import raise_first_failure, side_by_side
 from cupel.plans.watermarks import Watermarks
@@ -95,7 +95,8 @@ def run_all_configured_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_gold_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after silver, then run it again: silver finds nothing new, and gold still catches up."""
     lake = lake_with_copies(spark, data_dir, "bronze_txns", "silver_txns", "watermark_table")
-    control = Control.for_card_feed(spark, CARD_FOLDER, bronze_table="bronze_txns", silver_table="silver_txns")
+    tables = ChainTables.named("bronze_txns", "silver_txns", "fraud_metrics")
+    control = Control.for_card_feed(spark, CARD_FOLDER, tables)
     earlier_run, stopped_run, restart = ["gold"], ["silver"], ["silver", "gold"]
     for stages in (earlier_run, stopped_run, restart):
         raise_first_failure(run_chain(lake, control, stages=stages))

@@ -78,9 +78,7 @@ def bronze_to_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest saved network's score of every silver row; null where a feature is not valid."""
     model = newest_model(read_table(spark, data_dir, "saved_models"))
-    scores = model.score(read_table(spark, data_dir, "silver_txns")).select(
-        "trans_num", F.lit(model.version).cast("bigint").alias("model_version"), "logit", "score"
-    )
+    scores = model.score_table(read_table(spark, data_dir, "silver_txns"))
     return empty_lake(spark).table("fraud_scores").overwrite(scores)
 
 

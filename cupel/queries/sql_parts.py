@@ -113,7 +113,8 @@ LANDED_ROWS = f"""{LANDED_CELLS},
         GROUP BY line_id, folder, file_format, source_file, modified_ts),
     card_feed AS (SELECT * FROM landed WHERE folder = 'landing/cards')"""
 
-SCORABLE = """amt > 0 AND NOT isnan(amt) AND unix_time > 0 AND city_pop >= 0
+# NaN is ruled out by name: DuckDB skips a range check that a file's statistics, which omit NaN, satisfy.
+SCORABLE = """amt > 0 AND unix_time > 0 AND city_pop >= 0 AND NOT isnan(amt + lat + "long" + merch_lat + merch_long)
     AND lat BETWEEN -90 AND 90 AND merch_lat BETWEEN -90 AND 90
     AND "long" BETWEEN -180 AND 180 AND merch_long BETWEEN -180 AND 180"""
 

@@ -12,13 +12,20 @@ from cupel.sources.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording where each expression was written takes several calls into the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Jobs work in any session; they depend on none of these settings."""
-    builder = SparkSession.builder.appName("cupel").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("cupel")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:

@@ -28,6 +28,8 @@ EXPORT_TYPES = {
 
 # Landed files add the time of the version, and carry the row number under an index column's default name.
 LAYOUT = Layout(types={**EXPORT_TYPES, "event_ts": "timestamp_ntz"}, renames={"Unnamed: 0": "id"})
+# For exports with other columns: nothing is declared, and each column gets the type that fits its values.
+INFERRED_LAYOUT = Layout(renames=LAYOUT.renames, infer_others=True)
 
 # A row that lacks one of these never reaches silver.
 REQUIRED = ("merchant", "category", "id")
