@@ -19,7 +19,7 @@ from cupel.operators.faults import SEED
 from cupel.plans.chain import STAGES, run_chain, run_report
 from cupel.plans.control import MAX_JOBS, STANDARD_TABLES, Control
 from cupel.plans.dirty_feed import write_dirty_feed
-from cupel.plans.jobs import raise_first_failure
+from cupel.plans.jobs import WRITTEN, raise_first_failure
 from cupel.session import build_session
 from cupel.sources.exports import replace_export
 from cupel.sources.lake import Lake, TableName
@@ -56,6 +56,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.lake)
     control = Control.load(lake)
     outcomes = run_chain(lake, control, args.zone, stages=args.stages, layout=args.layout, required=args.required)
+    for outcome in outcomes:
+        if args.views and outcome.job.stage == "gold" and outcome.status == WRITTEN:
+            lake.expose(outcome.job.target)
     _print(run_report(spark, outcomes))
     raise_first_failure(outcomes)
 
@@ -148,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--zone", help="the folder in which relative feed paths lie (default: the lake)")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
     run.add_argument("--required", nargs="*", default=REQUIRED, metavar="COLUMN", help="the columns silver insists on")
+    run.add_argument("--views", action="store_true", help="show the gold tables as views in Spark's catalog")
 
     add("stream", _stream, lake, files, option("--checkpoint", required=True, help="the folder for the progress"))
     corrupt = add("corrupt", _corrupt, files, infer, option("--to", required=True, help="a new folder for the feed"))

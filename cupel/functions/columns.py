@@ -10,10 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A name as SQL text, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str, side: str | None = None) -> Column:
     """The column with exactly this name, dots and spaces included; ``side`` is a DataFrame's alias."""
-    quoted = "`" + name.replace("`", "``") + "`"
-    return F.col(f"{side}.{quoted}" if side else quoted)
+    return F.col(f"{side}.{quoted(name)}" if side else quoted(name))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

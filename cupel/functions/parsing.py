@@ -57,7 +57,9 @@ def parse_as(text: Column, data_type: str) -> Column:
 def inferred_kind(text: Column) -> Column:
     """Aggregate: the first of ``integer``, ``double``, ``timestamp`` and ``string`` that fits every value."""
     fits = (
-        F.when(parse_integer(text).isNotNull(), _FITS_INTEGER | _FITS_DOUBLE)
+        # Numbers and times start with a character that sorts before the colon, so words need no pattern.
+        F.when(text >= ":", 0)
+        .when(parse_integer(text).isNotNull(), _FITS_INTEGER | _FITS_DOUBLE)
         .when(text.rlike(_DECIMAL), _FITS_DOUBLE)
         .when(parse_loose_timestamp(text).isNotNull(), _FITS_TIMESTAMP)
         .when(text != "", 0)

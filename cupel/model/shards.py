@@ -16,7 +16,7 @@ from cupel.model.features import FEATURES, LABEL, ModelData, Scaler
 from cupel.model.network import Shard
 from cupel.operators.frames import cached
 
-# Small tables are shared among the cores; large ones are cut into shards of at most about 70 MB in memory.
+# The largest shard takes about 70 MB in memory.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_024, 1_000_000
 # The results of more shards than this are added up by a shuffle before they are fetched.
 MAX_FETCHED_SHARDS = 32
@@ -44,6 +44,15 @@ class Shards:
         return np.bincount(fetched["position"].to_numpy(), weights=fetched["value"].to_numpy())
 
 
+def shard_count(rows: int, cores: int) -> int:
+    """How many shards to train on.
+
+    More shards finish an epoch sooner, but each takes fewer steps in it and so learns less. Their number
+    therefore grows only with the root of the rows, however many cores there are, until they are full.
+    """
+    return max(min(cores, math.ceil(math.sqrt(rows / MIN_SHARD_ROWS))), math.ceil(rows / MAX_SHARD_ROWS))
+
+
 @contextmanager
 def sharded(data: ModelData, scaler: Scaler, precision: str, count: int | None = None) -> Iterator[Shards]:
     """Deal the rows out by the hash of their key and keep them cached, as ``float`` or ``double``.
@@ -52,8 +61,7 @@ def sharded(data: ModelData, scaler: Scaler, precision: str, count: int | None =
     rebuilt exactly as it was.
     """
     if count is None:
-        total, cores = data.counts.train_rows + data.counts.val_rows, data.spark.sparkContext.defaultParallelism
-        count = max(min(cores, math.ceil(total / MIN_SHARD_ROWS)), math.ceil(total / MAX_SHARD_ROWS))
+        count = shard_count(data.counts.train_rows + data.counts.val_rows, data.spark.sparkContext.defaultParallelism)
     numbers = zip((*FEATURES, LABEL, "trains"), (*scaler.standardized(), F.col(LABEL), data.is_training), strict=True)
     dealt = data.rows.select(
         *(value.cast(precision).alias(name) for name, value in numbers), F.xxhash64("trans_num").alias("draw")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.columns import column
+from cupel.functions.columns import column, count_weighted
 from cupel.functions.draws import uniform
 from cupel.functions.times import time_literal
 from cupel.operators.frames import local_frame, materialize
@@ -37,9 +37,9 @@ def top_per_group(
 def value_at_rank(rows: DataFrame, value: Column, rank: int, total: int, *, sort_limit: int = SORT_LIMIT) -> Any:
     """The ``rank``-th smallest value (from 1) among ``total`` rows. Values may be structs, but not null.
 
-    A sample brackets the rank, an exact count tells where the rank really lies, and the search goes on
-    among those values alone until they are few enough to sort (Floyd and Rivest, 1975). The sample only
-    decides how fast that is; the result is exact, and the table is never shuffled.
+    A sample brackets the rank. One scan then counts the values below the bracket and sets aside those inside
+    it, among which the search goes on until they are few enough to sort (Floyd and Rivest, 1975). The sample
+    only decides how fast that is; the result is exact, and only about one value in fifty is shuffled.
     """
     if not 1 <= rank <= total:
         raise ValueError(f"rank {rank} is not among {total} rows")
@@ -52,22 +52,27 @@ def value_at_rank(rows: DataFrame, value: Column, rank: int, total: int, *, sort
         if bracket.low is None:
             continue
         low, high = _literal(bracket.low, data_type), _literal(bracket.high, data_type)
-        below_low, through_low, below_high, through_high = values.agg(
-            *map(F.count_if, (value < low, value <= low, value < high, value <= high))
-        ).first()
+        inside, (below_low, through_low, below_high, through_high) = _narrow(values, low, high)
         if rank <= below_low:
-            remaining, total = value < low, below_low
+            values, total = values.where(value < low), below_low
         elif rank <= through_low:
             return bracket.low
         elif rank <= below_high:
-            remaining, rank, total = (value > low) & (value < high), rank - through_low, below_high - through_low
+            values, rank, total = inside, rank - through_low, below_high - through_low
         elif rank <= through_high:
             return bracket.high
         else:
-            remaining, rank, total = value > high, rank - through_high, total - through_high
-        values = values.where(remaining)
-        if total > sort_limit:
-            values = materialize(values)
+            values, rank, total = values.where(value > high), rank - through_high, total - through_high
+
+
+def _narrow(values: DataFrame, low: Column, high: Column) -> tuple[DataFrame, Row]:
+    """From one scan: the values strictly inside the bracket, and how many lie below and up to each end."""
+    value = F.col("value")
+    sides = F.array(value < low, value <= low, value < high, value <= high).alias("sides")
+    tally = materialize(values.groupBy(sides, F.when((value > low) & (value < high), value).alias("value")).count())
+    counts = tally.agg(*(count_weighted(F.col("sides")[side], "count") for side in range(4))).first()
+    repeats = F.array_repeat(value, F.col("count").cast("int"))
+    return tally.where(value.isNotNull()).select(F.explode(repeats).alias("value")), counts
 
 
 def _bracket(values: DataFrame, rank: int, total: int, sample_size: int, seed: int) -> Row:

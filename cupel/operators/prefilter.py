@@ -1,0 +1,36 @@
+"""Keeping most of a large table out of its join with a batch that is too large to broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cupel.functions.columns import column
+
+# The filter has at most this many 64-bit words. With 30 million keys it lets 3% of all other keys through.
+FILTER_WORDS = 2**22
+# The join with a table of fewer files costs less than building the filter.
+MIN_FILES = 256
+
+
+def may_match(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All stored rows whose key the batch has, null agreeing with null, and as few others as is cheap.
+
+    The batch's keys are folded into a Bloom filter of fixed size (Putze, Sanders and Singler, 2007), which is
+    broadcast and applied as the table is scanned. The join that follows then shuffles about as many stored
+    rows as the batch has, and its result is the same.
+    """
+    if len(stored.inputFiles()) < MIN_FILES:
+        return stored
+    digest = F.xxhash64(*map(column, keys))
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    # A shift uses the lowest six bits of its distance, so each of these picks one of the word's 64 bits.
+    picked = (F.shiftrightunsigned(digest, start).cast("int") for start in (40, 46, 52, 58))
+    bits = F.lit(0)
+    for distance in picked:
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), distance))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_all_bits = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(words), has_all_bits, "left_semi")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_of, all_present, column
 from cupel.operators.frames import cached, local_frame
+from cupel.operators.prefilter import may_match
 from cupel.sources.storage import path_of_uri
 from cupel.sources.tables import Snapshot, Table
 
@@ -81,7 +82,8 @@ def insert_missing(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataF
     def change(base: Snapshot | None) -> Snapshot:
         nonlocal inserted
         base = base or Snapshot(batch.schema.toNullable())
-        inserted = table.stage(batch.alias(INCOMING).join(table.read(base).alias(STORED), same_key, "left_anti"))
+        candidates = may_match(table.read(base), batch, keys)
+        inserted = table.stage(batch.alias(INCOMING).join(candidates.alias(STORED), same_key, "left_anti"))
         return base.plus(inserted)
 
     table.publish(change)
@@ -121,7 +123,8 @@ def _with_place(scan: DataFrame) -> DataFrame:
 
 def _losers(stored: DataFrame, incoming: DataFrame, rule: MatchRule) -> DataFrame:
     """For every pair of rows that meet, the ``side`` and the place of the one that has to go."""
-    pairs = _with_place(stored).alias(STORED).join(_with_place(incoming).alias(INCOMING), rule.matches())
+    candidates = may_match(_with_place(stored), incoming, rule.keys)
+    pairs = candidates.alias(STORED).join(_with_place(incoming).alias(INCOMING), rule.matches())
     wins = rule.incoming_wins()
     place = (F.when(wins, column(name, STORED)).otherwise(column(name, INCOMING)).alias(name) for name in _PLACE)
     return pairs.select(F.when(wins, STORED).otherwise(INCOMING).alias("side"), *place)

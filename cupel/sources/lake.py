@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.errors import JobError
+from cupel.functions.columns import quoted
 from cupel.operators.frames import with_utc_times
 from cupel.sources.storage import StoragePath
 from cupel.sources.tables import Table
@@ -61,9 +62,8 @@ class Lake:
         table = self.table(name)
         if table.exists():
             return table
-        in_catalog = ".".join(f"`{part}`" for part in name if part)
-        if self._namespaces and _catalog_has(self.spark, in_catalog):
-            return with_utc_times(self.spark.table(in_catalog))
+        if self._namespaces and _catalog_has(self.spark, _identifier(*name)):
+            return with_utc_times(self.spark.table(_identifier(*name)))
         raise JobError(f"table {str(name)!r} does not exist")
 
     def read(self, name: TableName) -> DataFrame:
@@ -71,11 +71,28 @@ class Lake:
         source = self.source(name)
         return source.read() if isinstance(source, Table) else source
 
+    def expose(self, name: TableName) -> None:
+        """Let SQL users read a table as it is now, through a view of the same name in Spark's catalog.
+
+        This is for tables that are replaced as a whole, as gold tables are.
+        """
+        snapshot = self.table(name).current()
+        if snapshot is None or len(snapshot.paths) != 1:
+            raise JobError(f"table {str(name)!r} was not written as a whole")
+        if name.schema:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name.catalog, name.schema)}")
+        files = _identifier("parquet", *snapshot.paths)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_identifier(*name)} AS SELECT * FROM {files}")
+
     def _is_usable(self, name: TableName) -> bool:
         """Names come from control rows, so they must not be able to point outside the lake."""
         return bool(name.table and re.fullmatch(r"[\w-]+(/[\w-]+){0,2}", self.path_of(name)))
 
 
+def _identifier(*parts: str | None) -> str:
+    return ".".join(quoted(part) for part in parts if part)
+
+
 def _catalog_has(spark: SparkSession, name: str) -> bool:
     try:
         return spark.catalog.tableExists(name)

@@ -44,7 +44,7 @@ def file_stamps(zone: StoragePath) -> dict[str, Column]:
 
 
 class LandingSource:
-    """One file, or the files of one format in a folder and directly below it.
+    """The files that a path or pattern names, or those of one format in a folder and directly below it.
 
     A relative ``path`` lies inside the landing ``zone``. CSV and JSON hold one record per line. Empty
     lines are skipped, a line that repeats its file's header is taken for a header, and a broken JSON line
@@ -65,7 +65,7 @@ class LandingSource:
 
     def has_files(self) -> bool:
         pattern = FILE_PATTERNS[self.file_format]
-        return self.path.is_file() or any(map(self.path.last_match, (pattern, f"*/{pattern}")))
+        return self.path.names_files() or any(map(self.path.last_match, (pattern, f"*/{pattern}")))
 
     def read(self, delivered_at: datetime | None = None) -> DataFrame:
         """The typed rows of all files, or of those modified at one time."""
@@ -103,7 +103,7 @@ class LandingSource:
         )
 
     def _load(self, reader: DataFrameReader | DataStreamReader, spark_format: str) -> DataFrame:
-        if self.path.is_file():
+        if self.path.names_files():
             return reader.format(spark_format).load(str(self.path))
         matching = reader.format(spark_format).option("pathGlobFilter", FILE_PATTERNS[self.file_format])
         return matching.load(str(self.path / "*"))

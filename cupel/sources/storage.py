@@ -59,8 +59,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
-    def is_file(self) -> bool:
-        return self._fs.isFile(self._handle)
+    def names_files(self) -> bool:
+        """Whether this is a file, or a pattern such as ``cards_*.txt`` whose first match is one."""
+        matches = self._fs.globStatus(self._handle)
+        return bool(matches) and matches[0].isFile()
 
     def glob(self, pattern: str) -> list[StoragePath]:
         """The paths below this folder that match the pattern, in order."""

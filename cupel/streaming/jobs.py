@@ -15,6 +15,7 @@ from cupel.model.features import is_scorable
 from cupel.model.scoring import FraudModel
 from cupel.operators.dedupe import Cleaning
 from cupel.operators.frames import stamp
+from cupel.operators.prefilter import may_match
 from cupel.operators.upsert import MatchRule, insert_missing, upsert
 from cupel.plans.gold import FRAUD_METRICS, GOLD_TS, Metrics, refresh
 from cupel.plans.silver import SILVER_TS, merge_if_better
@@ -114,7 +115,7 @@ def raise_alerts(
 
     def to_alerts(batch: Batch) -> None:
         found = batch.rows.groupBy(*keys).agg(F.max("score").alias("score"), F.min(INGESTION_TS).alias(INGESTION_TS))
-        combined = found.join(alerts.read(), keys, "left").select(
+        combined = found.join(may_match(alerts.read(), found, keys), keys, "left").select(
             *keys,
             F.greatest("score", "max_score").alias("max_score"),
             F.least(INGESTION_TS, "first_ingestion_ts").alias("first_ingestion_ts"),

@@ -63,6 +63,14 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "the lake"))
 
 
+@pytest.fixture(params=["few files", "many files"])
+def any_table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test as it is, and again with the joins that merges use for very large tables."""
+    if request.param == "many files":
+        monkeypatch.setattr("cupel.operators.prefilter.MIN_FILES", 0)
+        monkeypatch.setattr("cupel.operators.upsert.MAX_BROADCAST_LOSERS", 0)
+
+
 def _dataset(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

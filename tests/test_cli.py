@@ -25,10 +25,10 @@ def test_the_chain_undoes_the_faults_of_a_corrupted_export(spark, lake, cupel, s
     write_export(read_table(spark, small_data, "source_txns").drop("memo"), str(tmp_path / "clean"))
     assert main(["corrupt", "--files", str(tmp_path / "clean"), "--to", str(tmp_path / "zone/cards"), *typing]) == 0
     assert cupel("setup", "--card-feed", "cards") == 0
-    assert cupel("run", "--zone", tmp_path / "zone", *typing) == 0
+    assert cupel("run", "--zone", tmp_path / "zone", "--views", *typing) == 0
     assert cupel("check") == 0
     assert lake.table("bronze.card_feed").read().where("event_ts IS NULL").isEmpty()
-    assert_matches_sql(lake.table("gold.fraud_metrics").read().drop(GOLD_TS), CLEAN_METRICS_SQL, small_data)
+    assert_matches_sql(spark.table("gold.fraud_metrics").drop(GOLD_TS), CLEAN_METRICS_SQL, small_data)
 
 
 def test_faulty_settings_end_in_status_one(cupel, spark, tmp_path, capsys):

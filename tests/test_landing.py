@@ -97,6 +97,12 @@ def test_a_single_columnar_file_is_renamed_and_typed(spark, zone):
     assert_same_rows(rows, [(1, None, datetime(2024, 1, 1), "one.parquet")])
 
 
+def test_a_pattern_picks_files_whatever_their_extension(spark, zone):
+    land(spark, zone / "feed/cards_1.txt", "id\n1\n")
+    land(spark, zone / "feed/kiosk_1.csv", "id\n2\n")
+    assert_same_rows(read(spark, zone, path="feed/cards_*").select("id", "source_file"), [(1, "feed/cards_1.txt")])
+
+
 def test_a_folder_without_files_has_the_declared_columns(spark, zone):
     rows = read(spark, zone)
     assert (rows.columns, rows.count()) == (["id", "amt", "ingestion_ts", "source_file"], 0)

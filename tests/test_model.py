@@ -128,6 +128,13 @@ def test_validation_labels_never_reach_the_weights(spark, small_data):
     assert usual.losses[-1].val_loss != flipped.losses[-1].val_loss
 
 
+@pytest.mark.parametrize(
+    ("rows", "cores", "count"), [(400, 8, 1), (40_000, 4_000, 7), (2_000_000, 8, 8), (10**12, 4_000, 10**6)]
+)
+def test_shards_stay_large_enough_to_learn_and_small_enough_to_hold(rows, cores, count):
+    assert shards.shard_count(rows, cores) == count
+
+
 def test_many_shards_are_added_up_to_the_same_gradient(spark, small_data, monkeypatch):
     data = model_data(spark, small_data)
     whole = train(data, until_epoch=1, batch_rows=None, shard_count=1)

@@ -33,12 +33,14 @@ def test_silver_and_gold_are_the_same_for_any_order_and_repetition(spark, lake,
     assert_matches_sql(gold.read().drop(GOLD_TS), streams.BEST_ROW_METRICS_SQL, awkward_data)
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_a_repeated_batch_passes_on_no_repeats(spark, lake, awkward_data):
     versions = lake.table("versions")
     feed_twice(jobs.drop_repeats(read_table(spark, awkward_data, "bronze_txns"), versions, VERSION_COLUMNS))
     assert_matches_sql(versions.read(), streams.DIFFERENT_VERSIONS_SQL, awkward_data)
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_a_repeated_batch_changes_no_alert(spark, lake, awkward_data):
     alerts, model = lake.table("alerts"), newest_model(read_table(spark, awkward_data, "saved_models"))
     feed_twice(jobs.raise_alerts(read_table(spark, awkward_data, "bronze_txns"), model, alerts))

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cupel.operators import upsert as upserts
+from cupel.operators import prefilter
 from cupel.operators.dedupe import Precedence
 from cupel.operators.frames import local_frame
 from cupel.operators.upsert import MatchRule, insert_missing, not_older, upsert, upsert_staged
@@ -84,9 +84,8 @@ def test_only_files_with_a_replaced_row_are_written_again(spark, lake):
     assert_same_rows(table.read().drop("time"), [("a", "old"), ("b", "new"), ("c", "old"), ("d", "new")])
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, upserts.MAX_BROADCAST_LOSERS])
-def test_rows_are_found_in_every_split_of_a_file(spark, lake, configure, monkeypatch, tmp_path, broadcast_limit):
-    monkeypatch.setattr(upserts, "MAX_BROADCAST_LOSERS", broadcast_limit)
+@pytest.mark.usefixtures("any_table_size")
+def test_rows_are_found_in_every_split_of_a_file(spark, lake, configure, tmp_path):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.files.maxPartitionBytes", "8000")
     original, table = str(tmp_path / "original"), lake.table("t")
@@ -102,6 +101,16 @@ def test_rows_are_found_in_every_split_of_a_file(spark, lake, configure, monkeyp
     assert spark.read.parquet(original).where("time = 1").count() == 6_000
 
 
+def test_the_prefilter_keeps_every_match_and_few_other_rows(spark, lake, monkeypatch):
+    monkeypatch.setattr(prefilter, "MIN_FILES", 0)
+    monkeypatch.setattr(prefilter, "FILTER_WORDS", 256)
+    stored = lake.table("t").append(spark.range(50_000).selectExpr("nullif(id, 0) AS key"))
+    wanted = stored.where("key IS NULL OR key < 1800")
+    kept = {row.key for row in prefilter.may_match(stored, wanted, ["key"]).collect()}
+    assert kept >= {None, *range(1, 1_800)}
+    assert len(kept) < 1_800 + 0.04 * 50_000
+
+
 def test_a_replaced_row_is_replaced_whole(spark, lake):
     table = lake.table("t")
     upsert(table, batch(spark, ("a", 1, "old"), ("b", 1, "old")).coalesce(1), BY_KEY)
@@ -109,6 +118,7 @@ def test_a_replaced_row_is_replaced_whole(spark, lake):
     assert_same_rows(table.read(), [("a", None, None, "web"), ("b", 1, "old", None)])
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_null_keys_can_be_made_to_match(spark, lake):
     table, rule = lake.table("t"), MatchRule(["key", "time"], null_keys_match=F.lit(True))
     upsert(table, batch(spark, (None, 1, "old"), ("", 1, "old"), (None, None, "old")), rule)
@@ -116,6 +126,7 @@ def test_null_keys_can_be_made_to_match(spark, lake):
     assert_same_rows(table.read(), [(None, 1, "new"), ("", 1, "old"), (None, None, "old")])
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_inserting_the_missing_rows_twice_adds_nothing(spark, lake):
     table, rows = lake.table("t"), batch(spark, ("a", 2, "new"), (None, 2, "new"))
     table.append(batch(spark, ("a", 1, "old")))
