@@ -97,20 +97,22 @@ def _judge(fields: Fields, malformed_as: str, is_malformed: Column) -> DataFrame
     values = {name: value for name, value in fields.values().items() if not is_stamp(name)}
     if reserved := [name for name in values if name.lower() in _QUARANTINE_COLUMNS]:
         raise JobError(f"field {reserved[0]!r} has the name of a quarantine column; rename it in the layout")
-    typed = with_fixed(fields.rows, {"_values": F.struct(*(value.alias(name) for name, value in values.items()))})
+    typed = {name: f"_value_{number}" for number, name in enumerate(values)}
     misfits = (
-        F.when((fields.texts[name] != "") & column(name, "_values").isNull(), name)
+        F.when((fields.texts[name] != "") & F.isnull(typed[name]), name)
         for name in values
         if fields.layout.types.get(name, "string") != "string"
     )
     shape = F.when(F.col("line") == "", "empty").when(is_malformed, malformed_as)
     judged = (
-        typed.withColumn("_shape", shape)
+        with_fixed(fields.rows, {"_shape": shape})
+        .withColumns({typed[name]: value for name, value in values.items()})
         .withColumn("bad_column", F.when(F.isnull("_shape"), F.coalesce(*misfits, F.lit(None).cast("string"))))
         .withColumn("reason", F.coalesce("_shape", F.when(F.isnotnull("bad_column"), "mistyped")))
         .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
     )
-    return judged.select("_values.*", F.col("modified_ts").alias(INGESTION_TS), *_QUARANTINE_COLUMNS)
+    named = (F.col(typed[name]).alias(name) for name in values)
+    return judged.select(*named, F.col("modified_ts").alias(INGESTION_TS), *_QUARANTINE_COLUMNS)
 
 
 def _showing(staged: Snapshot, names: Sequence[str]) -> Snapshot:

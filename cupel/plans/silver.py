@@ -161,7 +161,8 @@ class SilverLoad:
         if through is None:
             return report
 
-        batch = self.target.stage(stamp(reduce(waiting), SILVER_TS, run_time))
+        # A table that others write may have grown since. Its newer rows are left to the next load.
+        batch = self.target.stage(stamp(reduce(waiting.where(~is_after(through))), SILVER_TS, run_time))
         merged = self._publish(batch, mark, _LastMerge(through, run_time, last_write))
         if merged is None:
             return report

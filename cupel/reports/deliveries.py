@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column, count_weighted
+from cupel.operators.frames import union_all
 from cupel.sources.landing import INGESTION_TS, SOURCE_FILE
 
 # The rows of one key in one delivery are divided among this many join keys.
@@ -71,34 +72,36 @@ def duplicate_profile(bronze: DataFrame, key: str) -> DataFrame:
 
 
 def lateness_profile(bronze: DataFrame, key: str, time_column: str) -> DataFrame:
-    """Per delivery and age in days: the rows, and those that an earlier delivery had already overtaken.
+    """Per delivery and age in days: the rows, and those that an earlier delivery had already overtaken."""
+    arrivals = bronze.select(column(key).alias("key"), INGESTION_TS, column(time_column).alias("time"))
+    age_days = F.datediff(F.col(INGESTION_TS).cast("date"), F.col("time").cast("date"))
+    return (
+        union_all([arrivals.withColumn("arrived", F.lit(1)), _overtaken(arrivals)])
+        .groupBy(INGESTION_TS, age_days.alias("age_days"))
+        .agg(F.sum("arrived").alias("row_count"), F.zeroifnull(F.sum("copies")).alias("out_of_order_rows"))
+    )
 
-    A row is out of order if its key had a later time in an earlier delivery. That time is found on one row
-    per key and delivery and joined back. The join is salted by the row's own time, and a key is offered
-    only under the salts that it has, so a hot key is spread out while the others cost nothing extra.
+
+def _overtaken(arrivals: DataFrame) -> DataFrame:
+    """The arrivals whose key had a later time in an earlier delivery, each once with its number of ``copies``.
+
+    That time is found on a few rows per key and delivery and joined back. The join is salted by the row's own
+    time, and a key is offered only under the salts that it has, so a hot key is spread out while the others
+    cost nothing extra.
     """
-    arrivals = bronze.select(
-        column(key).alias("key"),
-        INGESTION_TS,
-        column(time_column).alias("time"),
-        F.pmod(F.xxhash64(column(time_column)), F.lit(SALTS)).cast("smallint").alias("salt"),
+    versions = (
+        arrivals.dropna(subset=["key", "time"])
+        .groupBy("key", INGESTION_TS, "time")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("salt", F.pmod(F.xxhash64("time"), F.lit(SALTS)).cast("smallint"))
     )
     earlier_deliveries = Window.partitionBy("key").orderBy("delivery_no").rangeBetween(Window.unboundedPreceding, -1)
     overtaking = (
-        arrivals.dropna(subset=["key", "time"])
-        .groupBy("key", INGESTION_TS, "salt")
+        versions.groupBy("key", INGESTION_TS, "salt")
         .agg(F.min("time").alias("earliest"), F.max("time").alias("latest"))
         .withColumn("delivery_no", F.dense_rank().over(Window.partitionBy("key").orderBy(INGESTION_TS)))
         .withColumn("known_before", F.max("latest").over(earlier_deliveries))
         .where(F.col("known_before") > F.col("earliest"))
         .select("key", INGESTION_TS, "salt", "known_before")
     )
-    age_days = F.datediff(F.col(INGESTION_TS).cast("date"), F.col("time").cast("date"))
-    return (
-        arrivals.join(overtaking, ["key", INGESTION_TS, "salt"], "left")
-        .groupBy(INGESTION_TS, age_days.alias("age_days"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("known_before") > F.col("time")).alias("out_of_order_rows"),
-        )
-    )
+    return versions.join(overtaking, ["key", INGESTION_TS, "salt"]).where(F.col("known_before") > F.col("time"))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.columns import column
 from cupel.functions.parsing import inferred_kind, parse_as, parse_kind
 from cupel.functions.records import csv_record, json_value
 from cupel.operators.frames import collect_bounded, with_fixed
@@ -59,6 +58,12 @@ class Fields:
     texts: Mapping[str, Column]
     layout: Layout
 
+    @classmethod
+    def of(cls, lines: DataFrame, texts: Mapping[str, Column], layout: Layout) -> Fields:
+        """Pick each text out once. Converting it then takes little enough code for the JVM to compile."""
+        picked = {f"_text_{number}": text for number, text in enumerate(texts.values())}
+        return cls(with_fixed(lines, picked), dict(zip(texts, map(F.col, picked), strict=True)), layout)
+
     def values(self) -> dict[str, Column]:
         """Each column's typed value. Empty, absent and mistyped values are null."""
         declared = self.layout.types
@@ -110,22 +115,21 @@ def csv_fields(lines: DataFrame, headers: Sequence[str], layout: Layout) -> Fiel
     split = with_field_list(lines, max(map(len, names.values()))).withColumn(
         "_positions", per_header({header: positions(found) for header, found in names.items()})
     )
-    picked = {f"_text_{number}": F.expr(f"get(_fields, _positions[{number}])") for number in range(len(sources))}
-    return Fields(with_fixed(split, picked), dict(zip(sources, map(F.col, picked), strict=True)), layout)
+    texts = {name: F.expr(f"get(_fields, _positions[{number}])") for number, name in enumerate(sources)}
+    return Fields.of(split, texts, layout)
 
 
 def json_fields(lines: DataFrame, layout: Layout) -> Fields:
     """Take apart rows of ``line``. ``_record`` is null where a line is not one complete JSON object."""
-    keys = lines.select(F.explode(F.json_object_keys("line")).alias("key")).distinct()
-    found = sorted(row.key for row in collect_bounded(keys, MAX_COLUMNS, "different JSON keys"))
+    different = lines.select(F.explode(F.json_object_keys("line")).alias("key")).distinct()
+    found = sorted(row.key for row in collect_bounded(different, MAX_COLUMNS, "different JSON keys"))
     schema = T.StructType([T.StructField(key, T.StringType()) for key in found or ["none"]])
     # Fields are renamed by position, since keys that differ in case alone could not be told apart.
     numbered = T.StructType([T.StructField(f"field_{n}", T.StringType()) for n in range(len(schema))])
     split = with_fixed(lines, {"_record": json_value(F.col("line"), schema).cast(numbered)})
-    texts = {
-        name: F.coalesce(
-            *(column(f"field_{found.index(key)}", "_record") for key in keys), F.lit(None).cast("string")
-        )
-        for name, keys in layout.sources_by_column(found).items()
-    }
-    return Fields(split, texts, layout)
+
+    def first_of(keys: Sequence[str]) -> Column:
+        fields = [f"_record.field_{found.index(key)}" for key in keys]
+        return F.expr(f"coalesce({', '.join(fields or ['string(NULL)'])})")
+
+    return Fields.of(split, {name: first_of(keys) for name, keys in layout.sources_by_column(found).items()}, layout)

@@ -12,6 +12,12 @@ from cupel.session import SHARED_FOLDER_SETTING, build_session
 from cupel.sources.lake import Lake
 from tests.awkward import write_awkward_dataset
 
+# These events hold whole plans, and would make up most of the event log.
+PLAN_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 # Every example runs Spark jobs, so there are few of them and a failing one is not shrunk.
 settings.register_profile(
     "spark",
@@ -26,11 +32,22 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def event_log(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """The folder in which the session records its tasks."""
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory, event_log: Path) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, on which no result may depend."""
     session = build_session(
         "local[*]",
         {
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_log),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -50,13 +50,6 @@ def test_running_totals_carry_over_between_slices(spark, rows_per_slice):
     assert_same_rows(walked, expected)
 
 
-def test_no_task_walks_a_whole_hot_group(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(20_000).selectExpr("string(id DIV 19000) AS key", "id AS at", "1 AS n")
-    walked = running_totals(rows, ["key"], "at", ["n"], rows_per_slice=200).where("n_through > 0")
-    assert walked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6_000
-
-
 @pytest.mark.parametrize("rows_per_slice", SLICE_SIZES)
 def test_medians_are_exact(spark, rows_per_slice):
     draw = random.Random(1)
