@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -99,6 +100,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(Lake(spark, args.lake).read(args.table), args.rows)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made job on a dataset and print some rows of its result."""
+    _print(args.job(spark, args.data), args.rows)
+
+
 def _csv_files(spark: SparkSession, args: argparse.Namespace) -> LandingSource:
     files = StoragePath.of(spark, args.files)
     return LandingSource(spark, files.parent, files.name, "csv", args.layout)
@@ -115,6 +121,13 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _ready_made_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"cupel.queries.{name.replace('.', ':')}")
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no job {name!r}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cupel", description="Refine card transactions on Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
@@ -162,7 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--epochs", type=int, default=EPOCHS, help="the number of passes over the training rows")
     training.add_argument("--progress", metavar="TABLE", help="store each epoch here, and go on from what is there")
     add("score", _score, lake, source, models, table("--to", "gold.fraud_scores", "the table to replace"))
-    add("show", _show, lake, source, option("--rows", type=int, default=20, help="how many rows to print"))
+
+    rows = option("--rows", type=int, default=20, help="how many rows to print")
+    add("show", _show, lake, source, rows)
+    query = add("query", _query, option("--data", required=True, help="the dataset's folder"), rows)
+    query.add_argument("job", type=_ready_made_job, help="module and name, such as quality.hot_key_report")
     return parser
 
 

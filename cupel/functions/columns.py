@@ -10,14 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quoted(name: str) -> str:
-    """A name as SQL text, whatever characters it has."""
-    return "`" + name.replace("`", "``") + "`"
+def quoted(name: str, side: str | None = None) -> str:
+    """A name as SQL text, dots and spaces included; ``side`` is the alias of a DataFrame or a struct."""
+    return (f"{side}.`" if side else "`") + name.replace("`", "``") + "`"
 
 
 def column(name: str, side: str | None = None) -> Column:
-    """The column with exactly this name, dots and spaces included; ``side`` is a DataFrame's alias."""
-    return F.col(f"{side}.{quoted(name)}" if side else quoted(name))
+    """The column with exactly this name."""
+    return F.col(quoted(name, side))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

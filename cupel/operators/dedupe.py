@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import all_present, column
-from cupel.functions.times import EPOCH, time_literal
+from cupel.functions.columns import all_present, quoted
+from cupel.functions.times import EPOCH
 from cupel.operators.frames import require_columns
 
 
@@ -35,14 +35,15 @@ class Precedence:
     def rank(self, side: str | None = None) -> Column:
         """A value that is smaller for the better version."""
         criteria = [
-            *(time_literal(EPOCH) - column(name, side) for name in self.latest),
-            *(F.abs(column(name, side)) for name in self.nearest_zero),
-            *(column(name, side) for name in self.smallest),
+            *(f"TIMESTAMP_NTZ '{EPOCH}' - {quoted(name, side)}" for name in self.latest),
+            *(f"abs({quoted(name, side)})" for name in self.nearest_zero),
+            *(quoted(name, side) for name in self.smallest),
         ]
-        fields = []
-        for number, (name, criterion) in enumerate(zip(self.columns, criteria, strict=True)):
-            fields += [column(name, side).isNull().alias(f"null_{number}"), criterion.alias(f"by_{number}")]
-        return F.struct(*fields)
+        fields = (
+            f"{quoted(name, side)} IS NULL AS null_{number}, {criterion} AS by_{number}"
+            for number, (name, criterion) in enumerate(zip(self.columns, criteria, strict=True))
+        )
+        return F.expr(f"struct({', '.join(fields)})")
 
 
 def best_per_key(
@@ -55,11 +56,11 @@ def best_per_key(
     """
     values = [name for name in rows.columns if name not in keys]
     counts = [count_as] if count_as else []
-    best = rows.groupBy(*map(column, keys)).agg(
-        F.min_by(F.struct(*map(column, values)), precedence.rank()).alias("_best"),
+    best = rows.groupBy(*map(quoted, keys)).agg(
+        F.min_by(F.struct(*map(quoted, values)), precedence.rank()).alias("_best"),
         *(F.count("*").alias(name) for name in counts),
     )
-    kept = (column(name) if name in keys else column(name, "_best") for name in rows.columns)
+    kept = (quoted(name) if name in keys else quoted(name, "_best") for name in rows.columns)
     return best.select(*kept, *counts)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
@@ -24,7 +24,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 def distinct_per_delivery(bronze: DataFrame) -> DataFrame:
     """Per delivery, about how many transactions and cards it has, and how many transactions came so far."""
 
-    def sketch(name: str):
+    def sketch(name: str) -> Column:
         # The sketch ignores empty text, which is a key like any other; its hash is counted.
         return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), HLL_PRECISION)
 

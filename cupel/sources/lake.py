@@ -43,18 +43,22 @@ class Lake:
         self._namespaces = namespaces
 
     def path_of(self, name: TableName) -> str:
-        """The table's folder relative to the root; equal for two names of the same table."""
-        return "/".join(part for part in (name if self._namespaces else [name.table]) if part)
+        """The table's folder relative to the root; equal for two names of the same table.
+
+        Names come from control rows. Escaping their special characters keeps them from pointing elsewhere.
+        """
+        parts = name if self._namespaces else [name.table]
+        return "/".join(re.sub(r"[^A-Za-z0-9_-]", lambda odd: f"~{ord(odd[0]):x}~", part) for part in parts if part)
 
     def has(self, name: TableName) -> bool:
-        return self._is_usable(name) and self.table(name).exists()
+        return bool(name.table) and self.table(name).exists()
 
     def table(self, name: TableName | str) -> Table:
         """The table of this name, which need not exist yet."""
         if isinstance(name, str):
             name = TableName.parse(name)
-        if not self._is_usable(name):
-            raise JobError(f"{str(name)!r} is not a usable table name")
+        if not name.table:
+            raise JobError("the table has no name")
         return Table(self.spark, self.root / self.path_of(name))
 
     def source(self, name: TableName) -> Table | DataFrame:
@@ -84,10 +88,6 @@ class Lake:
         files = _identifier("parquet", *snapshot.paths)
         self.spark.sql(f"CREATE OR REPLACE VIEW {_identifier(*name)} AS SELECT * FROM {files}")
 
-    def _is_usable(self, name: TableName) -> bool:
-        """Names come from control rows, so they must not be able to point outside the lake."""
-        return bool(name.table and re.fullmatch(r"[\w-]+(/[\w-]+){0,2}", self.path_of(name)))
-
 
 def _identifier(*parts: str | None) -> str:
     return ".".join(quoted(part) for part in parts if part)

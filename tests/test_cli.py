@@ -56,6 +56,15 @@ def test_export_prints_the_folder_with_the_files(cupel, spark, lake, tmp_path, c
     assert_same_rows(read_export(spark, capsys.readouterr().out.strip(), silver.schema), silver)
 
 
+@pytest.mark.usefixtures("cupel")
+def test_a_ready_made_job_runs_by_name(small_data, capsys):
+    assert main(["query", "quality.hot_key_report", "--data", small_data]) == 0
+    assert "row_share" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["query", "quality.unknown", "--data", small_data])
+    assert "there is no job" in capsys.readouterr().err
+
+
 def test_scores_come_from_the_model_that_was_trained_last(cupel, lake, small_data):
     silver = lake.table("silver.card_txns")
     silver.copy_from(f"{small_data}/silver_txns.parquet")

@@ -117,10 +117,17 @@ def test_a_split_may_leave_one_side_empty(spark, lake):
     assert_same_rows(there.read(handed_over), [(1,), (None,)])
 
 
-@pytest.mark.parametrize("name", [(None, None, None), (None, "..", "t"), (None, None, "/etc"), (None, None, "t*")])
-def test_a_name_cannot_point_outside_the_lake(lake, name):
-    with pytest.raises(JobError, match="not a usable table name"):
-        lake.table(TableName(*name))
+def test_no_name_points_outside_the_lake_or_at_another_table(spark, lake, tmp_path):
+    names = [TableName(None, "..", "t"), TableName(None, None, "../t"), *map(TableName.parse, ("t*", "t", "é t"))]
+    for number, name in enumerate(names):
+        lake.table(name).append(numbers(spark, number))
+    assert [stored(lake.table(name)) for name in names] == [[0], [1], [2], [3], [4]]
+    assert [folder.name for folder in tmp_path.iterdir()] == [lake.root.name]
+
+
+def test_a_table_needs_a_name(lake):
+    with pytest.raises(JobError, match="no name"):
+        lake.table(TableName("cards", "gold", None))
 
 
 def test_a_source_that_the_lake_lacks_is_taken_from_the_catalog(spark, lake):

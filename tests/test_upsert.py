@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -101,6 +102,14 @@ def test_rows_are_found_in_every_split_of_a_file(spark, lake, configure, tmp_pat
     assert spark.read.parquet(original).where("time = 1").count() == 6_000
 
 
+def test_a_row_is_replaced_in_a_copied_file_of_any_name(spark, lake, tmp_path):
+    original, table = tmp_path / "100% é+ old.parquet", lake.table("t")
+    pq.write_table(batch(spark, ("a", 1, "old"), ("b", 1, "old")).toArrow(), original)
+    table.copy_from(str(original))
+    upsert(table, batch(spark, ("a", 1, "new")), BY_KEY)
+    assert_same_rows(table.read().drop("time"), [("a", "new"), ("b", "old")])
+
+
 def test_the_prefilter_keeps_every_match_and_few_other_rows(spark, lake, monkeypatch):
     monkeypatch.setattr(prefilter, "MIN_FILES", 0)
     monkeypatch.setattr(prefilter, "FILTER_WORDS", 256)
