@@ -70,10 +70,11 @@ class GoldJob:
     def reads(self) -> Sequence[TableName]:
         return (self.source,)
 
-    def run(self, lake: Lake) -> DataFrame:
+    def run(self, lake: Lake, sources: Lake | None = None) -> DataFrame:
+        """Replace the target in ``lake``, reading from the same lake unless ``sources`` is another."""
         if self.metrics is None:
             raise JobError("grouping and metrics must be a JSON list and a non-empty JSON object of strings")
-        rows = lake.read(self.source)
+        rows = (sources or lake).read(self.source)
         try:
             return publish(lake.table(self.target), self.metrics.over(rows))
         except PySparkException as error:

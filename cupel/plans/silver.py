@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -34,6 +35,8 @@ from cupel.sources.landing import INGESTION_TS
 from cupel.sources.tables import Snapshot, Table
 from cupel.transactions import CLEANING, REQUIRED, TIE_BREAKS
 
+log = logging.getLogger(__name__)
+
 SILVER_TS = "silver_ingestion_ts"
 # The dedupe strategy and the kind of dimension that a silver job can carry out.
 LATEST_EVENT, SCD_TYPE_1 = "latest_event_ts", "scd_type_1"
@@ -133,6 +136,18 @@ class SilverLoad:
         best = self.cleaning.requiring(*self.cleaning.keys).apply(passed_over)
         return insert_missing(self.target, stamp(best, SILVER_TS), self.cleaning.keys)
 
+    def rewind(self, mark: datetime) -> None:
+        """Have the next load merge everything after ``mark`` again. No load of the job may be running."""
+
+        def as_unfinished(base: Snapshot) -> Snapshot:
+            earlier = _LastMerge.of(self.job, base)
+            through = min(earlier.through, mark + datetime.resolution)
+            return base.noting(_LastMerge(through, earlier.run_time, None).as_note(self.job))
+
+        if self.target.exists():
+            self.target.publish(as_unfinished)
+        self.marks.reset(self.job, mark)
+
     def _last_written(self, waiting: DataFrame) -> DataFrame:
         """Per key, the row that successive loads would leave; without a key, the row of each delivery."""
         keys, precedence = self.cleaning.keys, self.cleaning.precedence
@@ -165,7 +180,8 @@ class SilverLoad:
         batch = self.target.stage(stamp(reduce(waiting.where(~is_after(through))), SILVER_TS, run_time))
         merged = self._publish(batch, mark, _LastMerge(through, run_time, last_write))
         if merged is None:
-            return report
+            log.warning("silver job %s has already merged files later than %s; nothing was loaded", self.job, through)
+            return replace(report, mark_after=mark)
         counts = {"rows_updated": merged.updated, "rows_protected": merged.protected}
         return replace(report, **counts, batch=self.target.read(batch))
 
@@ -251,7 +267,7 @@ def seed_marks(lake: Lake, jobs: Sequence[SilverJob], from_column: str = INGESTI
 
     @cache
     def start(target: TableName) -> datetime:
-        if not lake.has(target):
+        if not lake.has(target) or from_column not in lake.table(target).schema.names:
             return BEGINNING
         return lake.table(target).read().agg(F.max(from_column)).first()[0] or BEGINNING
 

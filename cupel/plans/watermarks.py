@@ -51,11 +51,12 @@ class Watermarks:
         return {job: mark or BEGINNING for job, mark in newest.collect()}
 
     def advance(self, job: str, mark: datetime) -> None:
-        """Store a mark in place of the job's earlier ones. A later one stays, so no mark ever moves back."""
-        is_later = F.col("last_ingestion_ts") > time_literal(mark)
-        stays = ~F.col("pipeline_id").eqNullSafe(job) | is_later
-        new_row = local_frame(self.table.spark, [(job, mark)], SCHEMA)
-        self.table.publish(lambda base: self._stage(self._rows(base).where(stays).union(new_row)))
+        """Store a mark in place of the job's earlier ones. A later one stays, so no load moves a mark back."""
+        self._store(job, mark, keeping=F.col("last_ingestion_ts") > time_literal(mark))
+
+    def reset(self, job: str, mark: datetime) -> None:
+        """Store a mark in place of all of the job's marks, later ones too."""
+        self._store(job, mark, keeping=F.lit(False))
 
     def seed(self, starts: Mapping[str, datetime]) -> None:
         """Store starting marks, except for jobs that have a row by the time of the write."""
@@ -69,6 +70,11 @@ class Watermarks:
 
         self.table.publish(with_missing)
 
+    def _store(self, job: str, mark: datetime, keeping: Column) -> None:
+        stays = ~F.col("pipeline_id").eqNullSafe(job) | keeping
+        new_row = local_frame(self.table.spark, [(job, mark)], SCHEMA)
+        self.table.publish(lambda base: self._stage(self._rows(base).where(stays).union(new_row)))
+
     def _rows(self, snapshot: Snapshot | None) -> DataFrame:
         if snapshot is None:
             return local_frame(self.table.spark, [], SCHEMA)

@@ -20,7 +20,7 @@ from cupel.plans.jobs import REFUSED, SKIPPED, WRITTEN, Outcome, run_stage, side
 from cupel.queries import sql_parts as sql
 from cupel.sources.archive import Redelivery
 from cupel.sources.datasets import empty_lake, read_archive, read_table
-from cupel.sources.landing import INGESTION_TS, LINE_FORMATS, SOURCE_FILE, LandingSource, is_stamp
+from cupel.sources.landing import INGESTION_TS, SOURCE_FILE, LandingSource, is_stamp
 from cupel.sources.layouts import Layout
 from cupel.sources.tables import WRITE_MODES
 from cupel.transactions import INFERRED_LAYOUT, LAYOUT, REQUIRED
@@ -43,9 +43,11 @@ def bronze_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result has each feed's own rows, also where its write mode or a later feed kept them out of the table.
     """
-    config = active(read_table(spark, data_dir, "bronze_ingestion_config")).dropna()
-    jobs = feeds(config.where(F.col("source_format").isin(*LINE_FORMATS)))
-    lake, zone = empty_lake(spark), Redelivery(read_archive(spark, data_dir, [job.path for job in jobs])).land()
+    configured = feeds(active(read_table(spark, data_dir, "bronze_ingestion_config")).dropna())
+    archive = read_archive(spark, data_dir, [feed.path for feed in configured])
+    archived = {(file.folder, file.file_format) for file in archive.files}
+    jobs = [feed for feed in configured if (feed.path, feed.file_format) in archived]
+    lake, zone = empty_lake(spark), Redelivery(archive).land()
 
     def delivered(outcome: Outcome) -> DataFrame:
         rows = outcome.job.source(lake, zone).read() if outcome.rows is None else outcome.rows

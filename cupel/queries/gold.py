@@ -51,9 +51,9 @@ CATEGORY_METRICS_SQL = """
 
 def gold_run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every active gold job that can run, and list the tables as one row per group and metric."""
-    lake = lake_with_copies(spark, data_dir, "silver_txns", "bronze_txns")
+    sources, lake = lake_with_copies(spark, data_dir, "silver_txns", "bronze_txns"), empty_lake(spark)
     jobs = gold_jobs(active(read_table(spark, data_dir, "silver_to_gold_config")))
-    outcomes = unless_failed(run_stage(lake, jobs, lambda job: job.run(lake)))
+    outcomes = unless_failed(run_stage(lake, jobs, lambda job: job.run(lake, sources)))
     nothing = local_frame(spark, [], "pipeline_id bigint, group_key string, metric string, metric_value double")
     return union_all([nothing, *(_long_form(outcome) for outcome in outcomes if outcome.status == WRITTEN)])
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cupel.errors import JobError
 from cupel.functions.columns import column
 from cupel.functions.times import as_utc, time_literal
-from cupel.operators.frames import collect_bounded, local_frame, pin
+from cupel.operators.frames import collect_bounded, local_frame, pin, with_utc_times
 from cupel.sources.layouts import MAX_HEADERS, Fields, Layout, csv_fields, json_fields
 from cupel.sources.storage import StoragePath
 
@@ -98,15 +98,16 @@ class LandingSource:
         else:
             fields = json_fields(lines.where(F.col("line") != ""), self.layout)
         values = {name: value for name, value in fields.values().items() if not is_stamp(name)}
-        return fields.rows.select(
-            *(value.alias(name) for name, value in values.items()), INGESTION_TS, SOURCE_FILE
-        )
+        return fields.rows.select(*(value.alias(name) for name, value in values.items()), INGESTION_TS, SOURCE_FILE)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, spark_format: str) -> DataFrame:
         if self.path.names_files():
             return reader.format(spark_format).load(str(self.path))
         matching = reader.format(spark_format).option("pathGlobFilter", FILE_PATTERNS[self.file_format])
-        return matching.load(str(self.path / "*"))
+        # Listing is faster than a pattern, but only a pattern leaves out deeper folders or waits for an absent one.
+        if isinstance(reader, DataStreamReader) or self.path.last_match("*/*/*"):
+            return matching.load(str(self.path / "*"))
+        return matching.option("recursiveFileLookup", True).load(str(self.path))
 
     def _lines(self, text: DataFrame) -> DataFrame:
         return text.select(
@@ -139,11 +140,10 @@ class LandingSource:
 
     def _read_columnar(self) -> DataFrame:
         """Files that carry their own types are only renamed, brought to the declared types and stamped."""
-        files = self._load(self.spark.read.option("mergeSchema", True), self.file_format)
-        zoned = {name for name, kind in files.dtypes if kind == "timestamp"}
+        files = with_utc_times(self._load(self.spark.read.option("mergeSchema", True), self.file_format))
         values = {}
         for name, sources in self.layout.sources_by_column(files.columns).items():
-            value = F.coalesce(*(as_utc(column(n)) if n in zoned else column(n) for n in sources), F.lit(None))
+            value = F.coalesce(*map(column, sources), F.lit(None))
             if not is_stamp(name):
                 values[name] = value.try_cast(self.layout.types[name]) if name in self.layout.types else value
         return files.select(*(value.alias(name) for name, value in (values | file_stamps(self.zone)).items()))

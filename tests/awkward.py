@@ -14,7 +14,39 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-COPIED_TABLES = ("bronze_ingestion_config", "bronze_to_silver_config", "silver_to_gold_config", "saved_models")
+# Each of these changes the first row of a control table into one more job.
+ODD_JOBS = {
+    "bronze_ingestion_config": [
+        {},
+        {"source_path": ""},
+        {"source_path": "landing"},
+        {"source_path": "landing/cards/"},
+        {"source_format": "CSV"},
+        {"source_format": "json"},
+        {"target_schema": None},
+        {"source_path": "landing/kiosk", "write_mode": "error"},
+        {"source_path": "landing/kiosk", "write_mode": "Append"},
+        {"source_path": "landing/kiosk", "target_table": "kiosk feed/é"},
+    ],
+    "bronze_to_silver_config": [
+        {"business_key": "memo", "target_table_name": None},
+        {"business_key": "is_fraud", "source_catalog": "", "is_active": 2},
+        {"business_key": "amt"},
+        {"business_key": "Trans_Num"},
+        {"event_ts_column": "unix_time", "target_table_name": "Silver_Txns"},
+        {"source_table_name": "silver_txns", "target_table_name": "watermark_table"},
+        {"source_table_name": None},
+    ],
+    "silver_to_gold_config": [
+        {"group_by_columns": '["card_id", "card_id"]', "metrics": '{"a.b c": "count(memo)"}', "target_table_name": ""},
+        {"group_by_columns": "[]", "metrics": '{"none": "sum(amt) FILTER (WHERE false)"}', "target_table_name": None},
+        {"group_by_columns": '["category"]', "target_table_name": "silver_txns"},
+        {"source_catalog": None},
+        {"source_table_name": "merchant_fraud", "metrics": '{"groups": "count(*)"}'},
+        {"metrics": "{}"},
+        {"metrics": '{"amount": "amt"}'},
+    ],
+}
 
 MARK = datetime(2024, 4, 29, 3, 0, 0, 1)
 # No row of these deliveries has a merchant. One of them is the last of all.
@@ -149,7 +181,7 @@ def _landing(draw: random.Random) -> tuple[list[dict], list[dict]]:
 
 
 def write_awkward_dataset(folder: Path, control_from: Path, seed: int = 0) -> None:
-    """Write all tables. The schemas, the control tables and the models come from another dataset."""
+    """Write all tables. The schemas, the usual jobs and the models come from another dataset."""
     draw = random.Random(seed)
     files, lines = _landing(draw)
     loaded = {"ingestion_ts": datetime(2024, 4, 22), "silver_ingestion_ts": datetime(2024, 4, 23)}
@@ -165,8 +197,10 @@ def write_awkward_dataset(folder: Path, control_from: Path, seed: int = 0) -> No
         "landing_lines": lines,
         "watermark_table": [{"pipeline_id": job, "last_ingestion_ts": time} for job, time in marks],
     }
+    for name, changes in ODD_JOBS.items():
+        usual = pq.read_table(control_from / f"{name}.parquet").to_pylist()
+        tables[name] = usual + [usual[0] | {"pipeline_id": job} | change for job, change in enumerate(changes, 100)]
     for name, rows in tables.items():
         schema = pq.read_schema(control_from / f"{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    for name in COPIED_TABLES:
-        shutil.copyfile(control_from / f"{name}.parquet", folder / f"{name}.parquet")
+    shutil.copyfile(control_from / "saved_models.parquet", folder / "saved_models.parquet")

@@ -28,7 +28,7 @@ def test_configured_jobs_give_what_their_own_sql_gives(spark, request, dataset):
             group = ", ".join(f"coalesce({name}::VARCHAR, '<null>')" for name in json.loads(columns)) or "''"
             for name, aggregate in json.loads(metrics).items():
                 selected = f"{job}, concat_ws('|', {group}), '{name}', ({aggregate})::DOUBLE"
-                expected += fetch(data_dir, f"SELECT {selected} FROM {source} GROUP BY ALL")
+                expected += fetch(data_dir, f"SELECT {selected} FROM {source} GROUP BY 2")
         except (json.JSONDecodeError, duckdb.BinderException, duckdb.CatalogException):
             continue
     assert expected

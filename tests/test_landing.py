@@ -97,6 +97,12 @@ def test_a_single_columnar_file_is_renamed_and_typed(spark, zone):
     assert_same_rows(rows, [(1, None, datetime(2024, 1, 1), "one.parquet")])
 
 
+def test_a_feed_ends_one_level_below_its_folder(spark, zone):
+    for number, path in enumerate(("feed/a.csv", "feed/b.csv/piece-00000.csv", "feed/old/c.csv/piece-00000.csv")):
+        land(spark, zone / path, f"id\n{number}\n")
+    assert_same_rows(read(spark, zone).select("id", "source_file"), [(0, "feed/a.csv"), (1, "feed/b.csv")])
+
+
 def test_a_pattern_picks_files_whatever_their_extension(spark, zone):
     land(spark, zone / "feed/cards_1.txt", "id\n1\n")
     land(spark, zone / "feed/kiosk_1.csv", "id\n2\n")

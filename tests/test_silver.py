@@ -122,14 +122,23 @@ def test_a_load_does_not_open_the_bronze_files_of_earlier_loads(spark, lake, loa
     assert load.run(bronze).rows_read == 0
 
 
-def test_setting_the_mark_back_has_bronze_read_again(spark, lake, load):
+def test_after_a_rewind_bronze_is_read_again_and_nothing_is_doubled(spark, lake, load):
     bronze = lake.table("bronze.feed")
     bronze.append(frame(spark, FIRST))
     load.run(bronze)
-    load.marks.table.overwrite(load.marks.read().limit(0))
+    load.rewind(BEGINNING)
     assert load.run(bronze).rows_read == load.target.read().count() == len(FIRST)
 
 
+def test_only_a_rewind_frees_a_job_from_a_file_time_in_the_future(spark, load):
+    load.run(frame(spark, [txn("a", delivery=9_999)]))
+    load.marks.reset("1", day(1))
+    assert (load.run(frame(spark, SECOND)).batch, load.marks.of("1")) == (None, day(1))
+    load.rewind(day(1))
+    assert load.run(frame(spark, SECOND)).mark_after == load.marks.of("1") == day(2)
+    assert_same_rows(amounts(load), [("a", 2.0), ("c", 2.0), (None, 2.0)])
+
+
 def test_seeding_starts_a_job_where_its_target_stands(spark, lake, load):
     load.run(frame(spark, SECOND))
     targets = {"1": "silver.absent", "2": "silver.txns", "3": "silver.absent"}
