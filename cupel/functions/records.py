@@ -23,15 +23,18 @@ def csv_field_count(line: Column) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
-def json_value(text: Column, data_type: T.DataType) -> Column:
-    """The text as one complete JSON value of the type, else null.
+def json_values(text: Column, data_type: T.DataType) -> Column:
+    """The text as a list of complete JSON values of the type, else null. Sound text has exactly one.
 
     ``from_json`` stops reading after the first value. Reading the text as the content of a list makes
     it notice whatever follows.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(data_type), _STANDARD_JSON)
-    # Passing the list through a lambda has it parsed once, although it is used twice.
-    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(data_type), _STANDARD_JSON)
+
+
+def only_item(items: Column) -> Column:
+    """The item of a list that has exactly one, else null."""
+    return F.when(F.size(items) == 1, F.get(items, 0))
 
 
 def _is_json_string(value: Column) -> Column:
@@ -40,12 +43,12 @@ def _is_json_string(value: Column) -> Column:
 
 def json_string_list(text: Column) -> Column:
     """A JSON list of strings as ``array<string>``; null for anything else."""
-    items = json_value(text, T.ArrayType(T.VariantType()))
+    items = only_item(json_values(text, T.ArrayType(T.VariantType())))
     return F.when(F.forall(items, _is_json_string), items.cast("array<string>"))
 
 
 def json_string_entries(text: Column) -> Column:
     """A JSON object of strings as ``array<struct<key, value>>`` in written order; null for anything else."""
-    members = json_value(text, T.MapType(T.StringType(), T.VariantType()))
+    members = only_item(json_values(text, T.MapType(T.StringType(), T.VariantType())))
     entries = F.map_entries(members.cast("map<string, string>"))
     return F.when(F.forall(F.map_values(members), _is_json_string), entries)

@@ -65,8 +65,8 @@ def loss_sum(logit: np.ndarray, labels: np.ndarray, pos_weight: float) -> float:
     return np.where(is_fraud, pos_weight, 1.0) @ np.logaddexp(0, np.where(is_fraud, -logit, logit))
 
 
-def gradient_sum(parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray, pos_weight: float) -> np.ndarray:
-    """The gradient of ``loss_sum`` with respect to all parameters. The slope of ReLU at 0 is 0."""
+def loss_and_gradient(parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray, pos_weight: float) -> np.ndarray:
+    """``loss_sum``, followed by its gradient with respect to all parameters. The slope of ReLU at 0 is 0."""
     parameters = parameters.astype(inputs.dtype, copy=False)
     *values, logit = _activations(parameters, inputs)
     score = np.exp(-np.logaddexp(0, -logit))
@@ -77,7 +77,7 @@ def gradient_sum(parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray,
         if below is not inputs:
             slope = slope.dot(weights)
             slope *= below > 0
-    return np.concatenate(parts)
+    return np.concatenate([[loss_sum(logit, labels, pos_weight)], *parts])
 
 
 class Adam(NamedTuple):
@@ -115,10 +115,13 @@ class Shard(NamedTuple):
         training, validation = rows[rows[:, -1] == 1], rows[rows[:, -1] == 0]
         return cls(number, training[:, :-2], training[:, -2], validation[:, :-2], validation[:, -2])
 
+    def val_loss_sum(self, parameters: np.ndarray, pos_weight: float) -> float:
+        return loss_sum(logits(parameters, self.val_inputs), self.val_labels, pos_weight)
+
     def loss_sums(self, parameters: np.ndarray, pos_weight: float) -> np.ndarray:
         """The summed loss of the training rows and that of the validation rows."""
-        sets = ((self.train_inputs, self.train_labels), (self.val_inputs, self.val_labels))
-        return np.array([loss_sum(logits(parameters, inputs), labels, pos_weight) for inputs, labels in sets])
+        train_loss = loss_sum(logits(parameters, self.train_inputs), self.train_labels, pos_weight)
+        return np.array([train_loss, self.val_loss_sum(parameters, pos_weight)])
 
     def batches(self, size: int, shuffle_seed: Sequence[int] = ()) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every training row once, as inputs and labels; in random order if there is a seed."""

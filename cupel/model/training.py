@@ -10,7 +10,7 @@ import numpy as np
 
 from cupel.errors import JobError
 from cupel.model.features import ClassCounts, ModelData, Scaler
-from cupel.model.network import BLOCK_ROWS, LEARNING_RATE, Adam, Shard, gradient_sum, initial_parameters
+from cupel.model.network import BLOCK_ROWS, LEARNING_RATE, Adam, Shard, initial_parameters, loss_and_gradient
 from cupel.model.scoring import MODEL_SCHEMA, FraudModel
 from cupel.model.shards import Shards, sharded
 from cupel.operators.frames import local_frame
@@ -118,7 +118,8 @@ def _averaged_epoch(
     def work(shard: Shard) -> np.ndarray:
         local = start
         for inputs, labels in shard.batches(batch_rows, seed):
-            local = local.step(gradient_sum(local.parameters, inputs, labels, pos_weight) / len(labels), rate)
+            gradient = loss_and_gradient(local.parameters, inputs, labels, pos_weight)[1:]
+            local = local.step(gradient / len(labels), rate)
         share = len(shard.train_labels) / train_rows
         return np.hstack([shard.loss_sums(start.parameters, pos_weight), share * np.hstack(local)])
 
@@ -130,8 +131,9 @@ def _full_batch_epoch(shards: Shards, counts: ClassCounts, start: Adam, rate: fl
     parameters, pos_weight = start.parameters, counts.pos_weight
 
     def work(shard: Shard) -> np.ndarray:
-        gradients = (gradient_sum(parameters, *block, pos_weight) for block in shard.batches(BLOCK_ROWS))
-        return np.hstack([shard.loss_sums(parameters, pos_weight), sum(gradients, np.zeros_like(parameters))])
+        blocks = (loss_and_gradient(parameters, *block, pos_weight) for block in shard.batches(BLOCK_ROWS))
+        summed = sum(blocks, np.zeros(1 + len(parameters)))
+        return np.hstack([summed[0], shard.val_loss_sum(parameters, pos_weight), summed[1:]])
 
     total = shards.sum(work)
     return total[:2], start.step(total[2:] / counts.train_rows, rate)

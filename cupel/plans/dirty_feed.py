@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from cupel.functions.parsing import parse_loose_timestamp
 from cupel.operators.faults import SEED, inject_faults
 from cupel.operators.frames import require_columns, spread
-from cupel.sources.exports import read_export, write_export
+from cupel.sources.exports import SECONDS, read_export, write_export
 from cupel.sources.storage import StoragePath
 
 
 def write_dirty_feed(export: DataFrame, folder: str | StoragePath, seed: int = SEED) -> DataFrame:
     """Write the export, with ``event_ts``, all faults and their ``stage``, to a new CSV folder; read it back.
 
-    The export must have one row per ``id``. The feed is about five times its size.
+    The export must have one row per ``id``. The feed is about five times its size and, like any landed feed,
+    gives times in whole seconds.
     """
     require_columns(export, ("id", "trans_date_trans_time", "merchant", "category", "amt"))
     purchased_at = parse_loose_timestamp(F.col("trans_date_trans_time").cast("string"))
     dirty = inject_faults(spread(export, "id").withColumn("event_ts", purchased_at), ["id"], seed=seed)
-    write_export(dirty, folder)
+    write_export(dirty, folder, time_format=SECONDS)
     return read_export(export.sparkSession, folder, dirty.schema)

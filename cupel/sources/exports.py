@@ -10,12 +10,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cupel.functions.columns import column
 from cupel.sources.storage import StoragePath
 
 # Values may hold line breaks, so a file cannot be split for reading and must not grow too large.
 ROWS_PER_FILE = 500_000
 
+SECONDS, MICROSECONDS = "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 _NUMBER_DIGITS = 8
 _DIALECT = {
     "header": True,
@@ -27,10 +28,9 @@ _DIALECT = {
 }
 
 
-def write_export(rows: DataFrame, folder: str | StoragePath) -> None:
-    """Write a new folder of CSV files. A time shows a fraction of a second only if it has one."""
-    times = {name: column(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(times).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(str(folder))
+def write_export(rows: DataFrame, folder: str | StoragePath, time_format: str = MICROSECONDS) -> None:
+    """Write a new folder of CSV files."""
+    rows.write.options(**_DIALECT, timestampNTZFormat=time_format, maxRecordsPerFile=ROWS_PER_FILE).csv(str(folder))
 
 
 def replace_export(rows: DataFrame, home: str | StoragePath) -> StoragePath:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cupel.functions.parsing import inferred_kind, parse_as, parse_kind
-from cupel.functions.records import csv_record, json_value
+from cupel.functions.records import csv_record, json_values, only_item
 from cupel.operators.frames import collect_bounded, with_fixed
 
 # A feed with more different headers or JSON keys than this is not a table; reading it is refused.
@@ -126,7 +126,8 @@ def json_fields(lines: DataFrame, layout: Layout) -> Fields:
     schema = T.StructType([T.StructField(key, T.StringType()) for key in found or ["none"]])
     # Fields are renamed by position, since keys that differ in case alone could not be told apart.
     numbered = T.StructType([T.StructField(f"field_{n}", T.StringType()) for n in range(len(schema))])
-    split = with_fixed(lines, {"_record": json_value(F.col("line"), schema).cast(numbered)})
+    parsed = with_fixed(lines, {"_records": json_values(F.col("line"), schema)})
+    split = with_fixed(parsed, {"_record": only_item(F.col("_records")).cast(numbered)})
 
     def first_of(keys: Sequence[str]) -> Column:
         fields = [f"_record.field_{found.index(key)}" for key in keys]

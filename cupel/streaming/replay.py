@@ -15,14 +15,15 @@ PARTS = 3
 class Replay:
     """The table, or some of its columns, cut into parts that arrive one by one.
 
-    The rows of a landed file stay together. Which files share a part is arbitrary, so rows arrive out of
-    order, as they may in a real stream.
+    A transaction's rows from one landed file stay together. Which part they are in is arbitrary, so its
+    versions arrive out of order, as they may in a real stream, and even a huge file is shared among all parts.
     """
 
     def __init__(self, bronze: DataFrame, *columns: str, parts: int = PARTS):
         spark = bronze.sparkSession
         self._folder = work_folder(spark, "replay")
-        parted = bronze.select(*(columns or ["*"]), F.pmod(F.xxhash64(SOURCE_FILE), F.lit(parts)).alias("part"))
+        part = F.pmod(F.xxhash64(SOURCE_FILE, "trans_num"), F.lit(parts))
+        parted = bronze.select(*(columns or ["*"]), part.alias("part"))
         parted.write.partitionBy("part").parquet(str(self._folder / "waiting"))
         self._waiting = (self._folder / "waiting").glob("part=*")
         self.stream = spark.readStream.schema(parted.drop("part").schema).parquet(str(self._folder / "arrived/*"))

@@ -44,7 +44,7 @@ def with_features(rows):
 def test_the_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     parameters, inputs, labels = network.initial_parameters(0), draw.normal(size=(40, 7)), draw.integers(0, 2, 40)
-    gradient = network.gradient_sum(parameters, inputs, labels, 3.0)
+    gradient = network.loss_and_gradient(parameters, inputs, labels, 3.0)[1:]
     for position in [*range(0, network.PARAMETER_COUNT, 37), -1]:
         step = np.zeros_like(parameters)
         step[position] = 1e-6
