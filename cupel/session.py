@@ -15,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One run of the chain generates more classes than the default of 100, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where each expression was written takes several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

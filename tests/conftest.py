@@ -18,6 +18,14 @@ PLAN_EVENTS = (
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
 )
 
+# The tests run thousands of tiny jobs, which are over before the JVM's optimizing compiler pays off.
+TINY_JOB_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.memory": "4g",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 # Every example runs Spark jobs, so there are few of them and a failing one is not shrunk.
 settings.register_profile(
     "spark",
@@ -43,6 +51,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory, event_log: Path) -> Iterator
     session = build_session(
         "local[*]",
         {
+            **TINY_JOB_SETTINGS,
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(event_log),
             "spark.eventLog.compress": "false",
