@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import column
 from cupel.operators.frames import Pinned, materialize
 
 # Join sides of a few short columns are broadcast up to this many rows. Larger ones are shuffled, and since they
@@ -42,6 +43,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash, to break ties the same way in every run."""
+    return F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def source_key() -> Column:
     """The source as a join key under which null is a source like any other."""
     return F.struct(F.col("source").alias("source"))

@@ -1,6 +1,6 @@
 """Ready-made jobs ``(spark, data_dir)`` over the tables ``documents`` and ``benchmark``.
 
-Each returns one short row per document, with digests in place of texts and lists, so that runs can be compared.
+Each returns one row per document, most with digests in place of lists, so that runs are easy to compare.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from cupel.llm.credentials import find_secrets
 from cupel.llm.decontamination import contamination_report
 from cupel.llm.language import fit_language_model
+from cupel.llm.lines import remove_repeated_lines
+from cupel.llm.minhash import Resemblance, near_duplicate_groups
 from cupel.llm.mixing import cyclic_weights, plan_mix, word_count
 from cupel.llm.sharding import assign_shards
 from cupel.operators.frames import materialize, spread
@@ -77,3 +79,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = plan_mix(sized, cyclic_weights(sized, WEIGHT_CYCLE), F.col("size")).with_copies(sized)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked if they share 85% of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Resemblance(shingle_words=3, threshold=0.85))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, exactly or nearly, and their number."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column
-from cupel.llm.frames import pack, quotient, shuffle_partitions, source_key, unit_draw, unpack, with_offsets
+from cupel.llm.frames import pack, quotient, row_hash, shuffle_partitions, source_key, unit_draw, unpack, with_offsets
 from cupel.operators.frames import materialize
 
 # A source is ranked in this many pieces per shuffle partition, so that even a dominant one fills them evenly.
@@ -27,8 +26,7 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     slices = shuffle_partitions(docs)
-    hashable = (column(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind)
-    rows = pack(docs, stratum=source_key(), draw=unit_draw(seed, "shuffle", F.col("doc_id")), tie=F.xxhash64(*hashable))
+    rows = pack(docs, stratum=source_key(), draw=unit_draw(seed, "shuffle", F.col("doc_id")), tie=row_hash(docs))
     rows = rows.withColumn("bucket", F.floor(F.col("draw") * slices * BUCKETS_PER_PARTITION))
     buckets = materialize(with_offsets(rows.groupBy("stratum", "bucket").count(), "bucket", "stratum"))
 
@@ -65,6 +63,6 @@ def _fractional_rank(piles: int, seed: int) -> Column:
     return (dealt + unit_draw(seed, "phase", F.col("stratum"))) / total
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, *, seed: int = 0) -> None:
-    """Write one folder ``shard=N`` of Parquet files per shard. By name, its files hold the rows in slot order."""
-    assign_shards(docs, shards, seed=seed).sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write a folder ``shard=N`` of Parquet files per shard. By name, its files hold the rows in slot order."""
+    assigned.orderBy("shard", "slot").write.parquet(path, partitionBy="shard")
