@@ -32,10 +32,11 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The columns that were packed, and then the added ones, which replace any of the same name."""
-    kept = (name for name in packed.schema["row"].dataType.names if name.lower() not in added)
-    return packed.select(
-        *(F.col("row")[name].alias(name) for name in kept), *(value.alias(name) for name, value in added.items())
-    )
+    replaced = {name.lower() for name in added}
+    kept = (F.col("row")[name].alias(name) for name in packed.schema["row"].dataType.names if name.lower() not in replaced)
+    # In a single projection, a name inside a lambda would refer to the caller's column of that name.
+    computed = packed.select("row", *(value.alias(f"added_{number}") for number, value in enumerate(added.values())))
+    return computed.select(*kept, *(F.col(f"added_{number}").alias(name) for number, name in enumerate(added)))
 
 
 def document_key() -> Column:

@@ -8,6 +8,7 @@ differ in fewer than n bits must agree on a block (Manku et al., 2007), and many
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -61,7 +62,7 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: i
         raise ValueError(f"similarity must lie between 0 and 1, and blocks must divide {FINGERPRINT_BYTES}")
     rows = pack(docs, key=document_key(), text=F.col("text"))
     lines = F.split("text", "\n")
-    fingerprint = per_text(_fingerprint_lines, "array<struct<line int, content long, sketch binary>>")
+    fingerprint = per_text(fingerprint_lines, "array<struct<line int, content long, sketch binary>>")
     occurrences = materialize(spread(rows.select("key", "text"), "key").select("key", F.inline(fingerprint("text"))))
     items = occurrences.select(
         F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "line").alias("place"),
@@ -108,7 +109,7 @@ def _normal(character: str) -> str:
     return character.lower()[0] if kind in "LM" else "0" if kind == "N" else " "
 
 
-def _fingerprint_lines(texts: pa.Array) -> pa.Array:
+def fingerprint_lines(texts: pa.Array) -> pa.Array:
     """For each text, the number, a hash of the content and the SimHash of each line that has a letter."""
     split = [text.split("\n") for text in texts.to_pylist()]
     lines_per_text = np.array([len(lines) for lines in split])
@@ -156,7 +157,7 @@ def _simhashes(features: Ragged) -> np.ndarray:
     return np.packbits(2 * votes > features.counts[:, None], axis=1)
 
 
-def within_edits(one: list[int], other: list[int], limit: int) -> bool:
+def within_edits(one: Sequence, other: Sequence, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn one sequence into the other.
 
     Follows each diagonal as far as it gets with so many edits (Ukkonen, 1985), so long sequences that differ

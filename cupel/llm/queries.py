@@ -1,10 +1,13 @@
 """Ready-made jobs ``(spark, data_dir)`` over the tables ``documents`` and ``benchmark``.
 
 Each returns one row per document, most with digests in place of lists, so that runs are easy to compare.
+Where plain SQL can state a result or part of it, a constant in DuckDB's dialect stands beside the job.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from cupel.sources.datasets import read_table
 SHARDS = 16
 WEIGHT_CYCLE = (1, 2, 3)
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of equal row counts, with its size in bytes, a separator included."""
@@ -32,6 +37,9 @@ def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
+DOCUMENT_BYTES_SQL = "SELECT doc_id, coalesce(strlen(text), 0) + 1 AS size FROM documents"
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the third of them that is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -54,6 +62,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)
+), probes AS (
+    SELECT item_id, least(len(words), 10) AS width, array_to_string(words[place:place + 9], ' ') AS run
+    FROM texts, unnest(range(1, greatest(len(words) - 8, 2))) AS starts(place) WHERE doc_id IS NULL AND len(words) > 0
+), runs AS (
+    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
+           unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS run
+    FROM texts, (SELECT DISTINCT width FROM probes) WHERE doc_id IS NOT NULL
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    FROM (SELECT *, unnest(range(place, place + width)) AS word FROM runs JOIN probes USING (run)) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
+
 def linked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the strong findings, and the spans of all."""
     findings = F.col("findings")
@@ -81,11 +110,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+SOURCE_TARGETS_SQL = r"""
+WITH sizes AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size, (row_number() OVER (ORDER BY source) - 1) % 3 + 1 AS weight
+    FROM sizes GROUP BY source
+), levels AS (
+    SELECT (3 * sum(source_size) OVER roomier - 2 * sum(source_size) OVER ()) / sum(weight) OVER roomier AS level
+    FROM sources WINDOW roomier AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents are linked if they share 85% of their three-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Resemblance(shingle_words=3, threshold=0.85))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct([array_to_string(words[n:n + 2], ' ')
+                                  FOR n IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0]) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), members AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS member FROM sets UNION SELECT doc_id, other FROM reached JOIN links ON member = one
+)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(member) AS component_id, doc_id = min(member) AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+"""
+
+
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, exactly or nearly, and their number."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
