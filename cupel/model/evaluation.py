@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.model.features import LABEL
 from cupel.model.scoring import FraudModel, probability
-from cupel.operators.frames import local_frame, materialize
+from cupel.operators.frames import local_frame, materialize, union_all
 from cupel.operators.ordering import ROWS_PER_SLICE, running_totals
 
 THRESHOLD_PERCENTS = tuple(range(10, 100, 10))
+# Each model adds about 75 kB to the scan that scores with it.
+MODELS_PER_SCAN = 100
 
 
 def weighted_log_loss(pos_weight: float | None) -> Column:
@@ -23,17 +26,25 @@ def weighted_log_loss(pos_weight: float | None) -> Column:
     return cost * F.when(is_fraud, pos_weight).otherwise(1.0)
 
 
+def _logits(rows: DataFrame, models: Sequence[FraudModel]) -> DataFrame:
+    logits = F.array(*(model.logit() for model in models)).cast("array<double>")
+    version = F.lit([model.version for model in models]).cast("array<bigint>")[F.col("model")]
+    scored = rows.select(LABEL, F.posexplode(logits).alias("model", "logit"))
+    return scored.select(version.alias("model_version"), LABEL, "logit")
+
+
 class Comparison:
-    """Several models on the same labelled rows, all scored in one scan."""
-
-    def __init__(self, rows: DataFrame, models: Sequence[FraudModel]):
-        self._spark = rows.sparkSession
-        self._versions = [model.version for model in models]
-        logits = F.array(*(model.logit() for model in models)).cast("array<double>")
-        version = F.lit(self._versions).cast("array<bigint>")[F.col("model")]
-        self._scored = rows.select(LABEL, F.posexplode(logits).alias("model", "logit")).select(
-            version.alias("model_version"), LABEL, "logit"
-        )
+    """Any number of models on the same labelled rows, a hundred of them scored in each scan."""
+
+    def __init__(self, rows: DataFrame, models: Iterable[FraudModel]):
+        self._spark, self._versions, scans, models = rows.sparkSession, [], [], iter(models)
+        while True:
+            some = list(islice(models, MODELS_PER_SCAN))
+            self._versions += [model.version for model in some]
+            if len(some) < MODELS_PER_SCAN:
+                break
+            scans.append(materialize(_logits(rows, some)))
+        self._scored = union_all([*scans, _logits(rows, some)])
 
     def loss(self, pos_weight: float | None) -> DataFrame:
         """The summed class-weighted cost divided by the number of rows."""

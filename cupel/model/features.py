@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -64,6 +65,15 @@ class Scaler:
         means = tuple(mean if deviation else least or 0.0 for mean, deviation, least in found)
         return cls(means, tuple(deviation or 1.0 for _, deviation, _ in found), count)
 
+    def rounded(self) -> Scaler:
+        """Rounded to about a ten-millionth of each scale. The last bits depend on the order of the rows."""
+        steps = [2.0 ** (math.frexp(scale)[1] - 24) for scale in self.scales]
+        means, scales = (
+            tuple(round(value / step) * step for value, step in zip(values, steps, strict=True))
+            for values in (self.means, self.scales)
+        )
+        return replace(self, means=means, scales=scales)
+
     def standardized(self) -> list[Column]:
         """The columns ``z_<feature>``, from a raw row."""
         parts = zip(FEATURES, unscaled_features(), self.means, self.scales, strict=True)

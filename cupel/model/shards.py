@@ -17,16 +17,23 @@ from cupel.model.network import Shard
 from cupel.operators.frames import cached
 
 # The largest shard takes about 70 MB in memory.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_024, 1_000_000
-# The results of more shards than this are added up by a shuffle before they are fetched.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4_096, 1_000_000
+# The results of more shards than this are added up by a shuffle before they are fetched. As decimals, they give
+# the same sum in whatever order they arrive.
 MAX_FETCHED_SHARDS = 32
+_SUMMED_AS = "decimal(38, 22)"
 
 
 class Shards:
     """Cached rows of standardized features, label and set, with one random shard per partition."""
 
     def __init__(self, rows: DataFrame, count: int):
-        self._rows, self._count = rows, count
+        self._rows, self.count = rows, count
+
+    def portion(self, number: int, portions: int, seed: tuple[int, ...]) -> Shards:
+        """One of so many random portions of every shard."""
+        drawn = F.pmod(F.xxhash64(F.lit(str(seed)), "draw"), F.lit(portions))
+        return Shards(self._rows.where(drawn == number), self.count) if portions > 1 else self
 
     def sum(self, work: Callable[[Shard], np.ndarray]) -> np.ndarray:
         """Run ``work`` on every shard and add up the vectors that it returns."""
@@ -37,34 +44,33 @@ class Shards:
                 vector = work(Shard.of(TaskContext.get().partitionId(), np.concatenate(blocks)))
                 yield pa.record_batch({"position": np.arange(len(vector), dtype=np.int32), "value": vector})
 
-        entries = self._rows.mapInArrow(run, "position int, value double")
-        if self._count > MAX_FETCHED_SHARDS:
-            entries = entries.groupBy("position").agg(F.sum("value").alias("value"))
+        entries = self._rows.drop("draw").mapInArrow(run, "position int, value double")
+        if self.count > MAX_FETCHED_SHARDS:
+            total = F.sum(F.col("value").cast(_SUMMED_AS)).cast("double")
+            entries = entries.groupBy("position").agg(total.alias("value"))
         fetched = entries.toArrow()
         return np.bincount(fetched["position"].to_numpy(), weights=fetched["value"].to_numpy())
 
 
-def shard_count(rows: int, cores: int) -> int:
-    """How many shards to train on.
+def shard_count(train_rows: int) -> int:
+    """How many shards to train on. The cluster has no say in it, so that it has none in the model.
 
     More shards finish an epoch sooner, but each takes fewer steps in it and so learns less. Their number
-    therefore grows only with the root of the rows, however many cores there are, until they are full.
+    therefore grows only with the root of the rows, until they are full.
     """
-    return max(min(cores, math.ceil(math.sqrt(rows / MIN_SHARD_ROWS))), math.ceil(rows / MAX_SHARD_ROWS))
+    return max(round(math.sqrt(train_rows / MIN_SHARD_ROWS)), math.ceil(train_rows / MAX_SHARD_ROWS))
 
 
 @contextmanager
 def sharded(data: ModelData, scaler: Scaler, precision: str, count: int | None = None) -> Iterator[Shards]:
-    """Deal the rows out by the hash of their key and keep them cached, as ``float`` or ``double``.
+    """Deal the rows out by a hash of their values and keep them cached, as ``float`` or ``double``.
 
-    A shard's rows and their order depend on the keys alone, so one that is lost with its executor is
-    rebuilt exactly as it was.
+    A shard's rows and their order do not depend on how the input is split, and one that is lost with its
+    executor is rebuilt exactly as it was.
     """
-    if count is None:
-        count = shard_count(data.counts.train_rows + data.counts.val_rows, data.spark.sparkContext.defaultParallelism)
+    count = count or shard_count(data.counts.train_rows)
     numbers = zip((*FEATURES, LABEL, "trains"), (*scaler.standardized(), F.col(LABEL), data.is_training), strict=True)
-    dealt = data.rows.select(
-        *(value.cast(precision).alias(name) for name, value in numbers), F.xxhash64("trans_num").alias("draw")
-    )
-    with cached(dealt.repartition(count, "draw").sortWithinPartitions("draw").drop("draw")) as rows:
+    draw = F.xxhash64("trans_num", *FEATURES).alias("draw")
+    dealt = data.rows.select(draw, *(value.cast(precision).alias(name) for name, value in numbers))
+    with cached(dealt.repartition(count, "draw").sortWithinPartitions("draw", LABEL)) as rows:
         yield Shards(rows, count)

@@ -1,8 +1,9 @@
-"""Training the class-weighted fraud network on all executors, with one Spark job per epoch."""
+"""Training the class-weighted fraud network on all executors. The rows and the seed alone decide the result."""
 
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from cupel.sources.tables import Table
 log = logging.getLogger(__name__)
 
 EPOCHS, BATCH_ROWS, SEED = 10, 256, 42
+# The shards are averaged whenever each has taken about this many steps, and at the end of an epoch.
+SYNC_BATCHES = 256
 
 _PROGRESS_SCHEMA = f"""{MODEL_SCHEMA}, first_moment array<double>, second_moment array<double>, steps bigint,
     epoch int, losses array<struct<epoch: int, train_loss: double, val_loss: double>>"""
@@ -43,7 +46,7 @@ class Progress:
 
     @classmethod
     def from_scratch(cls, scaler: Scaler, seed: int = SEED) -> Progress:
-        return cls(scaler, Adam.start(initial_parameters(seed)))
+        return cls(scaler.rounded(), Adam.start(initial_parameters(seed)))
 
     @classmethod
     def from_model(cls, model: FraudModel) -> Progress:
@@ -51,8 +54,10 @@ class Progress:
         return cls(model.scaler, Adam.start(model.parameters))
 
     @classmethod
-    def load(cls, table: Table) -> Progress:
-        row = table.read().first()
+    def load(cls, table: Table) -> Progress | None:
+        """The progress of a training that did not finish, if the table holds any."""
+        if not table.exists() or (row := table.read().first()) is None:
+            return None
         model = FraudModel.from_row(row)
         optimizer = Adam(model.parameters, np.array(row.first_moment), np.array(row.second_moment), row.steps)
         return cls(model.scaler, optimizer, row.epoch, tuple(EpochLoss(*loss) for loss in row.losses))
@@ -61,6 +66,11 @@ class Progress:
         row = (*self.model.to_row(), *self.optimizer[1:], self.epoch, [loss._asdict() for loss in self.losses])
         table.overwrite(local_frame(table.spark, [row], _PROGRESS_SCHEMA))
 
+    @staticmethod
+    def clear(table: Table) -> None:
+        """Call this once the model is saved, so that the next training starts afresh."""
+        table.overwrite(local_frame(table.spark, [], _PROGRESS_SCHEMA))
+
     @property
     def model(self) -> FraudModel:
         return FraudModel(self.scaler, self.optimizer.parameters)
@@ -80,7 +90,7 @@ def train(
     """Train a new network, or go on from ``start``. Every epoch uses every training row and no other.
 
     With ``batch_rows``, each shard runs Adam over its own shuffled batches and the shards' results are
-    averaged after the epoch (Zinkevich et al., 2010). With None, an epoch is one exact update from the
+    averaged every ``SYNC_BATCHES`` of them (Stich, 2019). With None, an epoch is one exact update from the
     gradient of the whole training loss. Each pass also measures the losses of the weights it starts from.
     A ``progress_table`` is rewritten after every epoch, for ``Progress.load`` to go on from after a stop.
     """
@@ -113,18 +123,23 @@ def train(
 def _averaged_epoch(
     shards: Shards, counts: ClassCounts, start: Adam, rate: float, batch_rows: int, seed: tuple[int, int]
 ) -> tuple[np.ndarray, Adam]:
-    pos_weight, train_rows = counts.pos_weight, counts.train_rows
+    pos_weight, optimizer, loss_sums = counts.pos_weight, start, np.zeros(2)
+    portions = math.ceil(counts.train_rows / (shards.count * batch_rows * SYNC_BATCHES))
 
     def work(shard: Shard) -> np.ndarray:
-        local = start
+        local = optimizer
         for inputs, labels in shard.batches(batch_rows, seed):
             gradient = loss_and_gradient(local.parameters, inputs, labels, pos_weight)[1:]
             local = local.step(gradient / len(labels), rate)
-        share = len(shard.train_labels) / train_rows
-        return np.hstack([shard.loss_sums(start.parameters, pos_weight), share * np.hstack(local)])
-
-    total = shards.sum(work)
-    return total[:2], Adam(*np.split(total[2:-1], 3), steps=round(total[-1]))
+        weighted = len(shard.train_labels) * np.hstack([1, *local])
+        return np.hstack([shard.loss_sums(start.parameters, pos_weight), weighted])
+
+    for portion in range(portions):
+        losses, rows, weighted = np.split(shards.portion(portion, portions, seed).sum(work), [2, 3])
+        loss_sums[: len(losses)] += losses
+        if rows.any():
+            optimizer = Adam(*np.split(weighted[:-1] / rows, 3), steps=round(weighted[-1] / rows[0]))
+    return loss_sums, optimizer
 
 
 def _full_batch_epoch(shards: Shards, counts: ClassCounts, start: Adam, rate: float) -> tuple[np.ndarray, Adam]:
