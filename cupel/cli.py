@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,13 @@ from cupel.operators.faults import SEED
 from cupel.plans.chain import STAGES, run_chain, run_report
 from cupel.plans.control import MAX_JOBS, STANDARD_TABLES, Control
 from cupel.plans.dirty_feed import write_dirty_feed
-from cupel.plans.jobs import WRITTEN, raise_first_failure
+from cupel.plans.jobs import raise_first_failure
 from cupel.session import build_session
 from cupel.sources.exports import replace_export
 from cupel.sources.lake import Lake, TableName
 from cupel.sources.landing import INGESTION_TS, SOURCE_FILE, LandingSource
 from cupel.sources.storage import StoragePath
+from cupel.sources.tables import KEPT_TIME, KEPT_WRITES
 from cupel.streaming.jobs import refine_files
 from cupel.transactions import INFERRED_LAYOUT, LAYOUT, REQUIRED
 
@@ -38,13 +40,13 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
         control = Control.from_records(spark, json.loads(args.config.read_text(encoding="utf-8")))
     else:
         control = Control.for_card_feed(spark, args.card_feed)
-    control.store(Lake(spark, args.lake))
+    control.store(_lake(spark, args))
     _print(control.active_jobs())
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the settings in the control tables that cannot be carried out."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     control = Control.load(lake)
     faults = control.faulty_settings(control.source_columns(lake))
     if not faults.isEmpty():
@@ -54,19 +56,16 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the active jobs of the control tables, from landed files to gold."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     control = Control.load(lake)
     outcomes = run_chain(lake, control, args.zone, stages=args.stages, layout=args.layout, required=args.required)
-    for outcome in outcomes:
-        if args.views and outcome.job.stage == "gold" and outcome.status == WRITTEN:
-            lake.expose(outcome.job.target)
     _print(run_report(spark, outcomes))
     raise_first_failure(outcomes)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the card feed's new files, each exactly once, through bronze and silver to gold."""
-    tables = map(Lake(spark, args.lake).table, STANDARD_TABLES)
+    tables = map(_lake(spark, args).table, STANDARD_TABLES)
     refine_files(_csv_files(spark, args), *tables).drain(args.checkpoint)
 
 
@@ -77,27 +76,36 @@ def _corrupt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a table as CSV, and print the folder that holds the files."""
-    print(replace_export(Lake(spark, args.lake).read(args.table), args.to))
+    print(replace_export(_lake(spark, args).read(args.table), args.to))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the fraud network on a silver table and save it as the newest model."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     progress = lake.table(args.progress) if args.progress else None
-    start = Progress.load(progress) if progress and progress.exists() else None
+    start = Progress.load(progress) if progress else None
     trained = train(ModelData(lake.read(args.table)), start, until_epoch=args.epochs, progress_table=progress)
     print(f"saved model version {trained.model.save(lake.table(args.models)).version}")
+    if progress:
+        Progress.clear(progress)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score every row of a table with the newest saved model, and store the scores."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     lake.table(args.to).overwrite(newest_model(lake.read(args.models)).score_table(lake.read(args.table)))
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print some rows of a table."""
-    _print(Lake(spark, args.lake).read(args.table), args.rows)
+    _print(_lake(spark, args).read(args.table), args.rows)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that no table uses any more and whose retention has passed. They are safe to delete."""
+    for table in _lake(spark, args).tables():
+        for folder in table.superseded(args.writes, timedelta(hours=args.hours)):
+            print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,9 +113,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(args.job(spark, args.data), args.rows)
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, args.format)
+
+
 def _csv_files(spark: SparkSession, args: argparse.Namespace) -> LandingSource:
     files = StoragePath.of(spark, args.files)
-    return LandingSource(spark, files.parent, files.name, "csv", args.layout)
+    return LandingSource(spark, files.parent, files.name, "csv", args.layout, dict(args.option))
 
 
 def _print(rows: DataFrame, limit: int = MAX_JOBS) -> None:
@@ -148,7 +160,9 @@ def _parser() -> argparse.ArgumentParser:
         return option(flag, type=TableName.parse, default=str(default), help=f"{purpose} (default: {default})")
 
     lake = option("--lake", required=True, help="the folder that holds the tables")
+    lake.add_argument("--format", default="parquet", help="the file format of the tables (default: parquet)")
     files = option("--files", required=True, help="the CSV files to read")
+    files.add_argument("--option", type=_setting, action="append", default=[], help="a reader option, NAME=VALUE")
     source = table("--table", STANDARD_TABLES.silver, "the table to read")
     models = table("--models", "models.saved_models", "the table of saved models")
     infer = option(
@@ -164,18 +178,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--zone", help="the folder in which relative feed paths lie (default: the lake)")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
     run.add_argument("--required", nargs="*", default=REQUIRED, metavar="COLUMN", help="the columns silver insists on")
-    run.add_argument("--views", action="store_true", help="show the gold tables as views in Spark's catalog")
 
     add("stream", _stream, lake, files, option("--checkpoint", required=True, help="the folder for the progress"))
     corrupt = add("corrupt", _corrupt, files, infer, option("--to", required=True, help="a new folder for the feed"))
     corrupt.add_argument("--seed", type=int, default=SEED, help="decides which rows are copied")
-    add("export", _export, lake, source, option("--to", required=True, help="the folder that keeps the exports"))
+    add("export", _export, lake, source, option("--to", required=True, help="the folder that gets current/"))
 
     training = add("train", _train, lake, source, models)
     training.add_argument("--epochs", type=int, default=EPOCHS, help="the number of passes over the training rows")
-    training.add_argument("--progress", metavar="TABLE", help="store each epoch here, and go on from what is there")
+    training.add_argument("--progress", metavar="TABLE", help="store each epoch here, to go on from after a stop")
     add("score", _score, lake, source, models, table("--to", "gold.fraud_scores", "the table to replace"))
 
+    retention = add("superseded", _superseded, lake)
+    retention.add_argument("--writes", type=int, default=KEPT_WRITES, help="keep data for so many further writes")
+    retention.add_argument("--hours", type=float, default=KEPT_TIME / timedelta(hours=1), help="and for so long")
+
     rows = option("--rows", type=int, default=20, help="how many rows to print")
     add("show", _show, lake, source, rows)
     query = add("query", _query, option("--data", required=True, help="the dataset's folder"), rows)

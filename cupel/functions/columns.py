@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,19 @@ def broken_rules(rules: Mapping[str, Column]) -> Column:
 def count_weighted(condition: Column, weight: str) -> Column:
     """``count_if`` over pre-aggregated rows, each of which stands for ``weight`` original rows."""
     return F.sum(F.when(condition, column(weight)).otherwise(0))
+
+
+def is_first_in_task(key: Column) -> Column:
+    """True for the first row that a task meets with each non-null key. A window would need a shuffle for that."""
+
+    def mark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = np.zeros(0, np.int64)
+        for keys in batches:
+            present = np.flatnonzero(keys.is_valid().to_numpy(zero_copy_only=False))
+            values, firsts = np.unique(keys.drop_null().to_numpy(), return_index=True)
+            flags = np.zeros(len(keys), bool)
+            flags[present[firsts[~np.isin(values, seen)]]] = True
+            seen = np.union1d(seen, values)
+            yield pa.array(flags)
+
+    return F.arrow_udf(mark, "boolean").asNondeterministic()(key.cast("long"))

@@ -73,6 +73,14 @@ def inferred_kind(text: Column) -> Column:
     )
 
 
+def kind_for_stored(text: Column, stored_type: str) -> Column:
+    """Aggregate: the kind that a stored column's further values get. Integers turn double once a decimal comes."""
+    if stored_type != "bigint":
+        return F.lit("timestamp" if stored_type == "timestamp_ntz" else stored_type)
+    is_decimal = parse_integer(text).isNull() & parse_double(text).isNotNull()
+    return F.when(F.bool_or(is_decimal), "double").otherwise("integer")
+
+
 def parse_kind(text: Column, kind: str) -> Column:
     """The text as a value of a kind that ``inferred_kind`` found."""
     match kind:

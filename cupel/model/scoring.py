@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,16 +13,14 @@ from pyspark.sql import functions as F
 from cupel.errors import JobError
 from cupel.model import network
 from cupel.model.features import FEATURES, Scaler, is_scorable
-from cupel.operators.frames import collect_bounded, local_frame
-from cupel.sources.tables import Snapshot, Table
+from cupel.operators.frames import local_frame
+from cupel.sources.catalog import Version
+from cupel.sources.tables import Draft, Table
 
 MODEL_SCHEMA = """model_version bigint, features array<string>, scaler_mean array<double>,
     scaler_scale array<double>, w1 array<array<double>>, b1 array<double>, w2 array<array<double>>,
     b2 array<double>, w3 array<double>, b3 double"""
 
-# Models are loaded all together only to be compared; each takes about 75 kB.
-MAX_COMPARED_MODELS = 500
-
 
 def probability(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
@@ -61,12 +60,11 @@ class FraudModel:
         """Add the model to a table of models under the next free version, and return it with that version."""
         saved = self
 
-        def with_new_row(base: Snapshot | None) -> Snapshot:
+        def with_new_row(base: Version | None) -> Draft:
             nonlocal saved
             newest = models.read(base).agg(F.max("model_version")).first()[0] if base else None
             saved = replace(self, version=(newest or 0) + 1)
-            staged = models.stage(local_frame(models.spark, [saved.to_row()], MODEL_SCHEMA))
-            return base.plus(staged) if base else staged
+            return models.stage(local_frame(models.spark, [saved.to_row()], MODEL_SCHEMA))
 
         models.publish(with_new_row)
         return saved
@@ -99,5 +97,5 @@ def newest_model(models: DataFrame) -> FraudModel:
     return FraudModel.from_row(row)
 
 
-def all_models(models: DataFrame) -> list[FraudModel]:
-    return [FraudModel.from_row(row) for row in collect_bounded(models, MAX_COMPARED_MODELS, "saved models")]
+def all_models(models: DataFrame) -> Iterator[FraudModel]:
+    return map(FraudModel.from_row, models.toLocalIterator())

@@ -7,7 +7,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cupel.errors import JobError
 from cupel.functions.columns import all_present, quoted
 from cupel.functions.times import EPOCH
 from cupel.operators.frames import require_columns
@@ -15,7 +17,7 @@ from cupel.operators.frames import require_columns
 
 @dataclass(frozen=True)
 class Precedence:
-    """Which of two versions wins: ``latest`` times, then values ``nearest_zero``, then the ``smallest``.
+    """Which of two versions wins: the ``latest`` (greatest), then those ``nearest_zero``, then the ``smallest``.
 
     A null loses at every step. Naming enough columns makes the winner independent of the input's order.
     """
@@ -32,10 +34,10 @@ class Precedence:
         """The same precedence for a table that has only some of the tie-break columns."""
         return replace(self, smallest=tuple(name for name in self.smallest if name in names))
 
-    def rank(self, side: str | None = None) -> Column:
+    def rank(self, schema: T.StructType, side: str | None = None) -> Column:
         """A value that is smaller for the better version."""
         criteria = [
-            *(f"TIMESTAMP_NTZ '{EPOCH}' - {quoted(name, side)}" for name in self.latest),
+            *(_reversed(quoted(name, side), schema[name].dataType) for name in self.latest),
             *(f"abs({quoted(name, side)})" for name in self.nearest_zero),
             *(quoted(name, side) for name in self.smallest),
         ]
@@ -46,6 +48,30 @@ class Precedence:
         return F.expr(f"struct({', '.join(fields)})")
 
 
+def _reversed(value: str, data_type: T.DataType) -> str:
+    """SQL for something that sorts in the opposite order of the value."""
+    match data_type:
+        case T.TimestampNTZType():
+            return f"TIMESTAMP_NTZ '{EPOCH}' - {value}"
+        case T.TimestampType():
+            return f"~unix_micros({value})"
+        case T.DateType():
+            return f"~unix_date({value})"
+        case T.IntegralType():
+            return f"~{value}"
+        case T.BooleanType():
+            return f"NOT {value}"
+        case T.DecimalType():
+            # Negating a decimal rounds it to 34 digits, and subtracting does not.
+            return f"0 - {value}"
+        case T.FractionalType() | T.AnsiIntervalType():
+            return f"-{value}"
+        case T.StringType() | T.BinaryType():
+            # The last letter puts a text before its own beginning.
+            return f"translate(hex({value}), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'"
+    raise JobError(f"{value} is {data_type.simpleString()}, by which versions cannot be ordered")
+
+
 def best_per_key(
     rows: DataFrame, keys: Sequence[str], precedence: Precedence, *, count_as: str | None = None
 ) -> DataFrame:
@@ -57,7 +83,7 @@ def best_per_key(
     values = [name for name in rows.columns if name not in keys]
     counts = [count_as] if count_as else []
     best = rows.groupBy(*map(quoted, keys)).agg(
-        F.min_by(F.struct(*map(quoted, values)), precedence.rank()).alias("_best"),
+        F.min_by(F.struct(*map(quoted, values)), precedence.rank(rows.schema)).alias("_best"),
         *(F.count("*").alias(name) for name in counts),
     )
     kept = (quoted(name) if name in keys else quoted(name, "_best") for name in rows.columns)

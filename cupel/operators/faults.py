@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
 from cupel.functions.draws import uniform
+from cupel.operators.frames import cached
 from cupel.operators.ordering import top_per_group
 
 # The standard mix of faults: how many rows are drawn, how often each is copied, and what changes.
@@ -40,10 +41,11 @@ def append_sampled_duplicates(
 
     A sample is the rows with the smallest draws, so all that has to be found is one limit per sample.
     """
-    total = rows.count()
-    size = size if total >= size else total // 2
     draws = F.array(*(uniform(identity, seed, f"sample {number}") for number in range(samples)))
-    limits = _draw_limits(rows.select(F.posexplode(draws).alias("sample", "draw")), samples, size, total)
+    with cached(rows.select(*map(column, identity))) as identities:
+        total = identities.count()
+        size = size if total >= size else total // 2
+        limits = _draw_limits(identities.select(F.posexplode(draws).alias("sample", "draw")), samples, size, total)
     holders = (F.when(draws[sample] <= limit, sample + 1) for sample, limit in sorted(limits.items()))
     numbered = rows.withColumn(number_as, F.explode(F.array(F.lit(0), *holders)))
     return numbered.where(column(number_as).isNotNull())

@@ -1,34 +1,31 @@
 """Update or insert whole rows of a stored table by key.
 
-The batch is computed and written once, and its files join the table as they are. A join on the key columns
-alone then finds the rows that lose to another with their key, and only the files that hold such a row are
-written again, without it. A batch of new keys therefore rewrites nothing, however large the table is. Both
-sides have one row per key, so no join here can be skewed.
+A join on the key columns alone finds the partitions that hold a replaced row. Those, and the ones that gain a
+row, are written again by anti-join and union; all others stay as they are. Both sides have one row per key, so
+no join here can be skewed.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.errors import JobError
 from cupel.functions.columns import all_of, all_present, column
-from cupel.operators.frames import cached, local_frame
-from cupel.operators.prefilter import may_match
-from cupel.sources.storage import path_of_uri
-from cupel.sources.tables import Snapshot, Table
+from cupel.operators.frames import union_all
+from cupel.sources.catalog import PART, Version
+from cupel.sources.schemas import conformed, keeps_types, widened
+from cupel.sources.tables import Draft, Table, part_name, stored_part
 
 # The aliases under which conditions see the two rows that share a key.
 STORED, INCOMING = "stored", "incoming"
 
-# Up to this many losing rows, of two numbers each, are broadcast. The rewritten rows then need no shuffle.
-MAX_BROADCAST_LOSERS = 2_000_000
-
-_PLACE = ["_file", "_row"]
+# How much of YYYY-MM-DD names a period.
+_PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,91 +50,99 @@ class MatchRule:
         return F.lit(True) if self.replaces is None else F.coalesce(self.replaces, F.lit(False))
 
 
-@dataclass(frozen=True)
-class Upserted:
-    """The table after an upsert, and how many stored rows gave way or stood their ground."""
+@dataclass(frozen=True, eq=False)
+class Merge:
+    """An upsert on top of the write numbered ``base``, with a ``draft`` unless it changes nothing.
+
+    ``changed`` has the rows that it writes and those that they replace. ``updated`` and ``protected`` count the
+    stored rows that gave way or stood their ground.
+    """
 
-    snapshot: Snapshot
+    base: int
+    draft: Draft | None
+    changed: DataFrame
     updated: int = 0
     protected: int = 0
 
 
+def period_of(time_column: str, period: str = "month") -> Column:
+    """Partition by the year, month or day of a time that a correction seldom moves."""
+    day = column(time_column).cast("date").cast("string")
+    return F.coalesce(F.substring(day, 1, _PERIOD_LENGTHS[period]), F.lit("undated"))
+
+
 def not_older(time_column: str) -> Column:
     """A ``replaces`` condition that never moves a key's time backwards. Null is older than any time."""
     stored, incoming = column(time_column, STORED), column(time_column, INCOMING)
     return stored.isNull() | (incoming >= stored)
 
 
-def upsert(table: Table, batch: DataFrame, rule: MatchRule) -> Snapshot:
-    """Merge a batch with one row per key into the table, creating it or adding columns as needed."""
-    staged = table.stage(batch)
-    return table.publish(lambda base: upsert_staged(table, base, staged, rule).snapshot)
+def upsert(table: Table, batch: DataFrame, rule: MatchRule, part: Column) -> Merge:
+    """Merge a batch with one row per key into the table, creating it and adding or widening columns as needed."""
+    incoming, merge = table.read_draft(table.stage(batch)), None
 
-
-def insert_missing(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert the rows whose key the table lacks, null agreeing with null, and return them as stored."""
-    same_key = MatchRule(keys, null_keys_match=F.lit(True)).matches()
-    inserted = None
-
-    def change(base: Snapshot | None) -> Snapshot:
-        nonlocal inserted
-        base = base or Snapshot(batch.schema.toNullable())
-        candidates = may_match(table.read(base), batch, keys)
-        inserted = table.stage(batch.alias(INCOMING).join(candidates.alias(STORED), same_key, "left_anti"))
-        return base.plus(inserted)
+    def change(base: Version | None) -> Draft | None:
+        nonlocal merge
+        merge = prepare_merge(table, base, incoming, rule, part)
+        return merge.draft
 
     table.publish(change)
-    return table.read(inserted)
-
-
-def upsert_staged(table: Table, base: Snapshot | None, batch: Snapshot, rule: MatchRule) -> Upserted:
-    """Work out what ``base`` becomes with a staged batch, for the caller to publish."""
-    both = base.plus(batch) if base else batch
-    if base is None or not base.paths:
-        return Upserted(both)
+    return merge
 
-    stored, incoming = table.read(replace(base, schema=both.schema)), table.read(batch)
-    with cached(_losers(stored, incoming, rule)) as losers:
-        # At most one row for each file, of which Spark holds the list in memory anyway.
-        per_file = losers.groupBy("_file", "side").agg(F.count("*").alias("rows")).collect()
-        if not per_file:
-            return Upserted(both)
-        lost = Counter()
-        for entry in per_file:
-            lost[entry.side] += entry.rows
 
-        files = stored.inputFiles() + incoming.inputFiles()
-        outdated = _files_among(table.spark, files, {entry["_file"] for entry in per_file})
-        dropped = F.broadcast(losers) if lost.total() <= MAX_BROADCAST_LOSERS else losers
-        survivors = _with_place(table.read(replace(both, paths=outdated))).join(dropped, _PLACE, "left_anti")
-        rewritten = table.stage(survivors.drop(*_PLACE))
-
-    untouched = replace(both, paths=_without(both.paths, files, set(outdated)))
-    return Upserted(untouched.plus(rewritten), updated=lost[STORED], protected=lost[INCOMING])
-
-
-def _with_place(scan: DataFrame) -> DataFrame:
-    """Add where each row is stored. A file goes by the hash of its name, which keeps the join narrow."""
-    return scan.withColumns({"_file": F.xxhash64("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
-
-
-def _losers(stored: DataFrame, incoming: DataFrame, rule: MatchRule) -> DataFrame:
-    """For every pair of rows that meet, the ``side`` and the place of the one that has to go."""
-    candidates = may_match(_with_place(stored), incoming, rule.keys)
-    pairs = candidates.alias(STORED).join(_with_place(incoming).alias(INCOMING), rule.matches())
-    wins = rule.incoming_wins()
-    place = (F.when(wins, column(name, STORED)).otherwise(column(name, INCOMING)).alias(name) for name in _PLACE)
-    return pairs.select(F.when(wins, STORED).otherwise(INCOMING).alias("side"), *place)
-
-
-def _files_among(spark: SparkSession, uris: Sequence[str], wanted: Collection[int]) -> tuple[str, ...]:
-    """The paths of the files that go by one of the wanted hashes."""
-    names = local_frame(spark, [(uri, posixpath.basename(uri)) for uri in uris], "uri string, name string")
-    return tuple(path_of_uri(uri) for uri, file in names.select("uri", F.xxhash64("name")).collect() if file in wanted)
-
-
-def _without(paths: Sequence[str], uris: Sequence[str], outdated: set[str]) -> tuple[str, ...]:
-    """The paths less the outdated files. A folder that loses a file is replaced by its other files."""
-    opened = {posixpath.dirname(file) for file in outdated}.intersection(paths)
-    uncovered = (file for file in map(path_of_uri, uris) if posixpath.dirname(file) in opened)
-    return tuple(path for path in (*paths, *uncovered) if path not in opened and path not in outdated)
+def insert_missing(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Insert the rows whose key the table lacks, null agreeing with null, and return them as stored."""
+    same_key = MatchRule(keys, null_keys_match=F.lit(True)).matches()
+    names = []
+
+    def change(base: Version | None) -> Draft:
+        stored = table.read(base) if base else batch.limit(0)
+        schema = widened(stored.schema, batch.schema)
+        if not keeps_types(stored.schema, schema):
+            raise JobError("rows that are only inserted cannot widen a column")
+        draft = table.stage(conformed(batch, schema).alias(INCOMING).join(stored.alias(STORED), same_key, "left_anti"))
+        names[:] = map(part_name, draft.parts())
+        return replace(draft, schema=schema)
+
+    return table.read(table.publish(change), names)
+
+
+def prepare_merge(table: Table, base: Version | None, incoming: DataFrame, rule: MatchRule, part: Column) -> Merge:
+    """Write what ``base`` becomes with the stored rows ``incoming``, for the caller to publish."""
+    schema = widened(base.schema, incoming.schema) if base else incoming.schema
+    incoming = conformed(incoming, schema).select(*map(column, schema.names))
+    if base is None or not base.parts:
+        return Merge(base.number if base else 0, table.stage(incoming, part), incoming)
+
+    def stored(parts: Sequence[str]) -> DataFrame:
+        rows = table.read(base, parts)
+        return conformed(rows.withColumn(PART, stored_part() if parts else F.lit("")), schema).alias(STORED)
+
+    offered, wins = incoming.withColumn(PART, part).alias(INCOMING), rule.incoming_wins()
+    fates = stored(list(base.parts)).join(offered, rule.matches())
+    fates = fates.select(F.when(wins, "updated").otherwise("protected").alias("fate"), column(PART, STORED))
+    tally = defaultdict(Counter)
+    for fate, name, rows in fates.union(offered.select(F.lit("offered"), PART)).groupBy("fate", PART).count().collect():
+        tally[fate][name] = rows
+    updated, protected, gaining = tally["updated"], tally["protected"], tally["offered"]
+
+    winners = offered
+    if protected:
+        winning = offered.join(stored(list(protected)), rule.matches() & ~wins, "left_anti").drop(PART)
+        winners = table.read_draft(table.stage(winning)).withColumn(PART, part)
+        gaining = [name for (name,) in winners.select(PART).distinct().collect()]
+    gives_way = rule.matches() & wins
+    changed = union_all([winners, stored(list(updated)).join(offered, gives_way, "left_semi")]).drop(PART)
+    merge = Merge(base.number, None, changed, updated.total(), protected.total())
+    if not gaining:
+        return merge
+
+    retyped = not keeps_types(base.schema, schema)
+    touched = [name for name in base.parts if retyped or name in updated or name in gaining]
+    rows = union_all([winners, stored(touched).join(offered, gives_way, "left_anti")])
+    # A row that stays may change its partition only if all are written, as when a table is first divided.
+    draft = table.stage(rows.drop(PART), part) if len(touched) == len(base.parts) else table.stage_partitions(rows)
+    for name in touched:
+        if not (emptied := draft.folder / f"{PART}={name}").exists():
+            emptied.make_new_folder()
+    return replace(merge, draft=draft)

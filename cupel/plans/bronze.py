@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -15,20 +15,25 @@ from cupel.functions.columns import broken_rules, column
 from cupel.functions.parsing import inferred_kind
 from cupel.functions.records import csv_field_count
 from cupel.operators.frames import local_frame, require_columns, union_all, with_fixed
+from cupel.session import side_by_side
 from cupel.sources.archive import Archive
 from cupel.sources.lake import Lake, TableName
 from cupel.sources.landing import INGESTION_TS, SOURCE_FILE, LandingSource, is_stamp
-from cupel.sources.layouts import Fields, Layout, csv_fields, header_fields, json_fields, per_header, with_field_list
+from cupel.sources.layouts import Fields, Layout, csv_fields, header_fields, json_fields, with_field_list
 from cupel.sources.storage import StoragePath
-from cupel.sources.tables import Snapshot, Table
+from cupel.sources.tables import Draft, Table
 from cupel.transactions import LAYOUT
 
-_QUARANTINE_COLUMNS = ("line_id", SOURCE_FILE, "reason", "bad_column", "line")
+# The working column that holds a bad line's row for the quarantine.
+_FAULT = "_quarantined_line"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Files of one format under one path, and the bronze table that they are written to."""
+    """Files of one format under one path, and the bronze table that they are written to.
+
+    A feed that declares ``types`` or asks to ``infer_types`` has a layout of its own; others take the run's.
+    """
 
     stage: ClassVar[str] = "bronze"
 
@@ -37,28 +42,38 @@ class Feed:
     file_format: str | None
     target: TableName
     write_mode: str | None = "append"
+    options: Mapping[str, str] | None = None
+    types: Mapping[str, str] | None = None
+    infer_types: bool = False
+    unreadable: str | None = None
 
     def reads(self) -> Sequence[TableName]:
         return ()
 
     def source(self, lake: Lake, zone: str | StoragePath, layout: Layout = LAYOUT) -> LandingSource:
-        if not self.path:
-            raise JobError("the feed has no source path")
-        return LandingSource(lake.spark, zone, self.path, self.file_format, layout)
+        if not self.path or not self.file_format:
+            raise JobError("the feed needs a source path and a format")
+        if self.unreadable:
+            raise JobError(f"{self.unreadable} must be a JSON object of strings")
+        if self.types is not None or self.infer_types:
+            layout = replace(layout, types=self.types or {}, infer_others=self.infer_types)
+        if layout.infer_others and self.write_mode == "append" and (stored := lake.table(self.target).current()):
+            layout = replace(layout, stored={field.name: field.dataType.simpleString() for field in stored.schema})
+        return LandingSource(lake.spark, zone, self.path, self.file_format, layout, self.options)
 
     def run(self, lake: Lake, zone: str | StoragePath, layout: Layout = LAYOUT) -> DataFrame | None:
         """Write all files that are there now. Without files, even an overwriting feed keeps its table.
 
         Appending the same files again repeats their rows; silver's watermark passes over those.
         """
-        source, target = self.source(lake, zone, layout), lake.table(self.target)
-        return target.write(source.read(), self.write_mode) if source.has_files() else None
+        files, target = self.source(lake, zone, layout).files(), lake.table(self.target)
+        return files and target.write(files.read(), self.write_mode)
 
 
 def append_deliveries(source: LandingSource, table: Table) -> None:
-    """Append a feed one delivery at a time, oldest first, so that each becomes a version of the table."""
-    for delivered_at in source.delivery_times():
-        table.append(source.read(delivered_at))
+    """Append each delivery of a feed by itself. They are written side by side, and published oldest first."""
+    for draft in side_by_side(table.spark, lambda files: table.stage(files.read()), source.deliveries()):
+        table.append_draft(draft)
 
 
 def split_by_required(rows: DataFrame, required: Sequence[str], accepted: Table, rejected: Table) -> None:
@@ -66,8 +81,8 @@ def split_by_required(rows: DataFrame, required: Sequence[str], accepted: Table,
     require_columns(rows, required)
     checked = rows.withColumn("missing", broken_rules({name: column(name).isNotNull() for name in required}))
     complete, incomplete = accepted.stage_split(checked, F.col("missing").isNull(), rejected)
-    rejected.append_staged(incomplete)
-    accepted.append_staged(_showing(complete, rows.columns))
+    rejected.append_draft(incomplete)
+    accepted.append_draft(_showing(complete, rows.columns))
 
 
 def load_with_quarantine(archive: Archive, bronze: Table, quarantine: Table, layout: Layout = LAYOUT) -> None:
@@ -76,27 +91,22 @@ def load_with_quarantine(archive: Archive, bronze: Table, quarantine: Table, lay
     The reasons, of which the first that applies is given: ``empty``, ``broken_json``, ``field_count`` and
     ``mistyped``; for the last, ``bad_column`` names the first declared column whose value does not fit.
     """
-    headers = archive.csv_headers() or [""]
-    declared_count = per_header({header: F.lit(len(header_fields(header))) for header in headers})
-    csv_lines = csv_fields(archive.lines_of("csv"), headers, layout)
+    csv_lines = csv_fields(archive.lines_of("csv"), archive.csv_headers(), layout)
     json_lines = json_fields(archive.lines_of("json"), layout)
     judged = union_all(
         [
-            _judge(csv_lines, "field_count", csv_field_count(F.col("line")) != declared_count),
+            _judge(csv_lines, "field_count", csv_field_count(F.col("line")) != F.col("_width")),
             _judge(json_lines, "broken_json", F.col("_record").isNull()),
         ]
     )
-    sound, bad = bronze.stage_split(judged, F.col("reason").isNull(), quarantine)
-    quarantine.append_staged(_showing(bad, _QUARANTINE_COLUMNS))
-    values = [name for name in judged.columns if name not in _QUARANTINE_COLUMNS]
-    bronze.append_staged(_showing(sound, [*values, SOURCE_FILE]))
+    sound, bad = bronze.stage_split(judged, F.isnull(_FAULT), quarantine)
+    quarantine.append(quarantine.read_draft(bad).select(f"{_FAULT}.*"))
+    bronze.append_draft(_showing(sound, judged.drop(_FAULT).columns))
 
 
 def _judge(fields: Fields, malformed_as: str, is_malformed: Column) -> DataFrame:
-    """Each line's typed values together with the quarantine's columns, so that it is parsed only once."""
+    """Each line's typed values together with its fault, if any, so that it is parsed only once."""
     values = {name: value for name, value in fields.values().items() if not is_stamp(name)}
-    if reserved := [name for name in values if name.lower() in _QUARANTINE_COLUMNS]:
-        raise JobError(f"field {reserved[0]!r} has the name of a quarantine column; rename it in the layout")
     typed = {name: f"_value_{number}" for number, name in enumerate(values)}
     misfits = (
         F.when((fields.texts[name] != "") & F.isnull(typed[name]), name)
@@ -109,14 +119,16 @@ def _judge(fields: Fields, malformed_as: str, is_malformed: Column) -> DataFrame
         .withColumns({typed[name]: value for name, value in values.items()})
         .withColumn("bad_column", F.when(F.isnull("_shape"), F.coalesce(*misfits, F.lit(None).cast("string"))))
         .withColumn("reason", F.coalesce("_shape", F.when(F.isnotnull("bad_column"), "mistyped")))
-        .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+        .withColumn(
+            _FAULT, F.when(F.isnotnull("reason"), F.struct("line_id", SOURCE_FILE, "reason", "bad_column", "line"))
+        )
     )
     named = (F.col(typed[name]).alias(name) for name in values)
-    return judged.select(*named, F.col("modified_ts").alias(INGESTION_TS), *_QUARANTINE_COLUMNS)
+    return judged.select(*named, F.col("modified_ts").alias(INGESTION_TS), SOURCE_FILE, _FAULT)
 
 
-def _showing(staged: Snapshot, names: Sequence[str]) -> Snapshot:
-    return Snapshot(T.StructType([staged.schema[name] for name in names]), staged.paths)
+def _showing(draft: Draft, names: Sequence[str]) -> Draft:
+    return replace(draft, schema=T.StructType([draft.schema[name] for name in names]))
 
 
 def infer_file_schemas(archive: Archive) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.frames import local_frame
 from cupel.plans.control import Control, active, feeds, gold_jobs, silver_jobs
-from cupel.plans.jobs import Outcome, run_stage, side_by_side
+from cupel.plans.jobs import Outcome, run_stage
 from cupel.plans.silver import seed_marks
+from cupel.session import side_by_side
 from cupel.sources.lake import Lake
 from cupel.sources.layouts import Layout
 from cupel.sources.storage import StoragePath

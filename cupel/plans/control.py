@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 from cupel.errors import JobError
 from cupel.functions.columns import broken_rules
 from cupel.functions.records import json_string_entries, json_string_list
-from cupel.operators.frames import collect_bounded, local_frame, require_columns, union_all
+from cupel.operators.frames import collect_bounded, local_frame, require_columns, union_all, with_absent_columns
 from cupel.plans.bronze import Feed
 from cupel.plans.gold import FRAUD_METRICS, GoldJob, Metrics
-from cupel.plans.jobs import side_by_side
 from cupel.plans.silver import LATEST_EVENT, SCD_TYPE_1, SilverJob
+from cupel.session import side_by_side
 from cupel.sources.lake import Lake, TableName
 from cupel.sources.tables import WRITE_MODES
 
@@ -39,6 +39,13 @@ SCHEMAS = {
         is_active int not null""",
 }
 
+# Settings that a table may have besides, for feeds of another shape than the run's. The texts hold JSON.
+OPTIONAL_SETTINGS = {
+    "bronze_ingestion_config": {"reader_options": "string", "column_types": "string", "infer_types": "int"},
+    "bronze_to_silver_config": {"required_columns": "string", "tie_breaks": "string"},
+    "silver_to_gold_config": {},
+}
+
 _SOURCE = ("source_catalog", "source_schema", "source_table_name")
 _TARGET = ("target_catalog", "target_schema", "target_table_name")
 _FEED_TARGET = ("target_catalog", "target_schema", "target_table")
@@ -81,12 +88,32 @@ def _jobs_in_order(config: DataFrame) -> list[Row]:
     return sorted(rows, key=lambda row: (len(row.job), row.job))
 
 
+def _with_settings(config: DataFrame, table: str, parse: Callable[[Column], Column]) -> DataFrame:
+    """Rows with their optional settings, the JSON read, and the names of those that are ``unreadable``."""
+    texts = [name for name, kind in OPTIONAL_SETTINGS[table].items() if kind == "string"]
+    unreadable = broken_rules({name: F.isnull(name) | parse(F.col(name)).isNotNull() for name in texts})
+    filled = with_absent_columns(config, OPTIONAL_SETTINGS[table]).withColumn("unreadable", unreadable)
+    return filled.withColumns({name: parse(F.col(name)) for name in texts})
+
+
 def feeds(config: DataFrame) -> list[Feed]:
     """The feeds that rows of ``bronze_ingestion_config`` describe, by name."""
-    rows = sorted(collect_bounded(config, MAX_JOBS, "control rows"), key=lambda row: row.table_name or "")
+    rows = collect_bounded(
+        _with_settings(config, "bronze_ingestion_config", json_string_entries), MAX_JOBS, "control rows"
+    )
     return [
-        Feed(row.table_name, row.source_path, row.source_format, _name(row, _FEED_TARGET), row.write_mode)
-        for row in rows
+        Feed(
+            name=row.table_name,
+            path=row.source_path,
+            file_format=row.source_format,
+            target=_name(row, _FEED_TARGET),
+            write_mode=row.write_mode,
+            options=dict(row.reader_options or ()),
+            types=None if row.column_types is None else dict(row.column_types),
+            infer_types=row.infer_types == 1,
+            unreadable=row.unreadable,
+        )
+        for row in sorted(rows, key=lambda row: row.table_name or "")
     ]
 
 
@@ -101,8 +128,11 @@ def silver_jobs(config: DataFrame) -> list[SilverJob]:
             order_column=row.event_ts_column,
             dedupe_strategy=row.dedupe_strategy,
             scd_type=row.scd_type,
+            required=row.required_columns,
+            tie_breaks=row.tie_breaks,
+            unreadable=row.unreadable,
         )
-        for row in _jobs_in_order(config)
+        for row in _jobs_in_order(_with_settings(config, "bronze_to_silver_config", json_string_list))
     ]
 
 
@@ -147,7 +177,7 @@ class Control:
             raise JobError(f"{unknown[0]!r} is not one of the control tables {', '.join(SCHEMAS)}")
 
         def frame(name: str) -> DataFrame:
-            schema = T.StructType.fromDDL(SCHEMAS[name]).toNullable()
+            schema = _declared_schema(name).toNullable()
             return local_frame(spark, [_as_row(record, schema.names) for record in tables.get(name, ())], schema)
 
         return cls(*map(frame, SCHEMAS))
@@ -243,10 +273,14 @@ def _as_row(record: Mapping[str, Any], names: Sequence[str]) -> list:
     return [json.dumps(value) if isinstance(value, list | dict) else value for value in map(record.get, names)]
 
 
+def _declared_schema(name: str) -> T.StructType:
+    return T.StructType.fromDDL(", ".join([SCHEMAS[name], *map(" ".join, OPTIONAL_SETTINGS[name].items())]))
+
+
 def _under_declared_schema(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns in their declared types. The id column may be left out."""
-    declared = T.StructType.fromDDL(SCHEMAS[name])
-    fields = [field for field in declared if field.name != "pipeline_id" or field.name in rows.columns]
+    """The declared columns in their declared types. The id column and the optional settings may be left out."""
+    absent = {"pipeline_id", *OPTIONAL_SETTINGS[name]}.difference(rows.columns)
+    fields = [field for field in _declared_schema(name) if field.name not in absent]
     require_columns(rows, (field.name for field in fields))
     mandatory = {field.name: F.col(field.name).isNotNull() for field in fields if not field.nullable}
     if mandatory and (lacking := rows.select(broken_rules(mandatory).alias("names")).dropna().first()):

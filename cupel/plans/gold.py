@@ -7,16 +7,15 @@ from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import JobError
-from cupel.functions.columns import column
-from cupel.operators.frames import pin, require_columns, stamp
-from cupel.plans.silver import SILVER_TS
+from cupel.functions.columns import all_of, column
+from cupel.operators.frames import pin, require_columns, stamp, union_all
+from cupel.operators.upsert import Merge
 from cupel.sources.lake import Lake, TableName
-from cupel.sources.storage import path_of_uri
-from cupel.sources.tables import Snapshot, Table
+from cupel.sources.tables import Table
 
 GOLD_TS = "gold_ingestion_ts"
 MAX_BROADCAST_GROUPS = 500_000
@@ -28,7 +27,10 @@ _DATA_EXCEPTION = "22"
 
 @dataclass(frozen=True)
 class Metrics:
-    """Grouping columns, and for each output name an aggregate in Spark SQL. No columns make one group."""
+    """Grouping columns, and for each output name an aggregate in Spark SQL. No columns make one group.
+
+    Dividing by zero fails a job, so write a ratio as ``try_divide(sum(amt), sum(is_fraud))``.
+    """
 
     group_by: tuple[str, ...]
     aggregates: Mapping[str, str]
@@ -38,6 +40,18 @@ class Metrics:
         groups = rows.groupBy(*map(column, dict.fromkeys(self.group_by)))
         return groups.agg(*(F.expr(sql).alias(name) for name, sql in self.aggregates.items()))
 
+    def differences(self, one: DataFrame, other: DataFrame) -> DataFrame:
+        """The groups that only one of two results has, or whose numbers differ by more than rounding."""
+
+        def agrees(value: Column) -> Column:
+            is_close = F.max(value) - F.min(value) <= 1e-9 * (1 + F.abs(F.max(value)))
+            return (F.count(value) == 0) | ((F.count(value) == 2) & is_close)
+
+        groups = [column(name) for name in self.group_by]
+        is_same = (F.count("*") == 2) & all_of(agrees(column(name)) for name in self.aggregates)
+        compared = one.unionByName(other).groupBy(*groups).agg(is_same.alias("_same"))
+        return compared.where(~F.col("_same")).select(*groups)
+
 
 # The standard gold table: transactions and frauds per merchant and category.
 FRAUD_METRICS = Metrics(
@@ -83,29 +97,31 @@ class GoldJob:
             raise
 
 
-def refresh(gold: Table, silver: Table, metrics: Metrics = FRAUD_METRICS) -> DataFrame:
+def refresh(gold: Table, silver: Table, metrics: Metrics = FRAUD_METRICS, merges: Sequence[Merge] = ()) -> DataFrame:
     """Bring gold up to date with silver, and return the groups that had to be computed.
 
-    Gold notes which version of silver it shows, so it catches up after any number of loads and after a
-    stop at any point. Only groups that gained or lost a row since are computed again and stamped, and those
-    left without rows vanish. They are computed from their rows rather than adjusted, which is right for
-    any aggregate. A table that is absent or was defined differently is computed in full.
+    Gold notes after which write to silver it was computed. If ``merges`` are all the writes since, only the
+    groups of their new and replaced rows are computed again and stamped, and those left without rows vanish.
+    They are computed from their rows rather than adjusted, which is right for any aggregate. After any other
+    write, and for a table that is absent or was defined differently, all groups are computed.
     """
     source, shown = silver.current(), gold.current()
     rows, groups = silver.read(source), [column(name) for name in metrics.group_by]
     definition = [str(silver.location), list(metrics.group_by), dict(metrics.aggregates)]
-    *shown_definition, shown_version = shown.notes.get(_SOURCE_NOTE, [None]) if shown else [None]
+    *shown_definition, shown_number = shown.notes.get(_SOURCE_NOTE, [None]) if shown else [None]
+    merges = [merge for merge in merges if merge.draft]
 
     def replace_gold(result: DataFrame) -> DataFrame:
-        staged = gold.stage(result).noting({_SOURCE_NOTE: [*definition, source.version]})
-        return gold.read(gold.publish(lambda base: staged))
+        draft = replace(gold.stage_all(result), notes={_SOURCE_NOTE: [*definition, source.number]})
+        return gold.read(gold.publish(lambda base: draft))
 
-    if shown_definition != definition or not groups:
-        return replace_gold(stamp(metrics.over(rows), GOLD_TS)).select(*groups)
-    if shown_version == source.version:
+    unseen = source.number - shown_number if shown_definition == definition else -1
+    if unseen == 0:
         return rows.select(*groups).limit(0)
+    if not groups or unseen < 0 or {merge.base for merge in merges} != set(range(shown_number, source.number)):
+        return replace_gold(stamp(metrics.over(rows), GOLD_TS)).select(*groups)
 
-    changed = _changed_groups(silver, silver.at(shown_version), source, metrics.group_by)
+    changed = union_all(merge.changed.select(*groups) for merge in merges).distinct()
     touched = pin(changed.select(F.struct(*groups).alias("_touched")))
     side, is_touched = touched.join_side(MAX_BROADCAST_GROUPS), F.struct(*groups) == F.col("_touched")
     if touched.count <= MAX_BROADCAST_GROUPS:
@@ -116,26 +132,3 @@ def refresh(gold: Table, silver: Table, metrics: Metrics = FRAUD_METRICS) -> Dat
     unchanged = gold.read(shown).join(side, is_touched, "left_anti")
     replace_gold(unchanged.unionByName(stamp(fresh, GOLD_TS)))
     return touched.rows.select("_touched.*")
-
-
-def _changed_groups(silver: Table, before: Snapshot, after: Snapshot, group_by: Sequence[str]) -> DataFrame:
-    """The groups of the rows that were written or replaced between two versions.
-
-    Only files that came or went are read. A row that merely moved to another file keeps its load stamp and
-    cancels out, so counting by group and stamp finds the changes without comparing rows.
-    """
-    old_files, new_files = (set(silver.read(snapshot).inputFiles()) for snapshot in (before, after))
-
-    def counted(uris: set[str], sign: int) -> DataFrame:
-        rows = silver.read(replace(after, paths=tuple(map(path_of_uri, sorted(uris)))))
-        return rows.withColumn("_sign", F.lit(sign))
-
-    return (
-        counted(new_files - old_files, 1)
-        .union(counted(old_files - new_files, -1))
-        .groupBy(*map(column, dict.fromkeys((*group_by, SILVER_TS))))
-        .agg(F.sum("_sign").alias("_balance"))
-        .where(F.col("_balance") != 0)
-        .select(*map(column, group_by))
-        .distinct()
-    )

@@ -5,26 +5,21 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import ClassVar, Protocol, TypeVar
+from typing import ClassVar, Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cupel.errors import JobError
+from cupel.session import side_by_side
 from cupel.sources.lake import Lake, TableName
 
 log = logging.getLogger(__name__)
 
-MAX_CONCURRENT_JOBS = 8
 WRITTEN, SKIPPED, REFUSED, FAILED = "written", "skipped", "refused", "failed"
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 class Job(Protocol):
     """One control row, ready to run."""
@@ -59,14 +54,6 @@ class Outcome:
         return str(self.error).strip().partition("\n")[0] if self.error else None
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark work from several threads, which keeps executors busy between stages."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Each task gets its own copy of the caller's job group and tags; threads must not share one.
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in started]
-
-
 def attempt(job: Job, run: Callable[[Job], DataFrame | None]) -> Outcome:
     """Run one job. ``run`` returns the rows that it wrote, or None if there was nothing to do."""
     try:

@@ -9,7 +9,7 @@ from datetime import datetime
 from functools import cache, cached_property
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,17 +22,19 @@ from cupel.operators.upsert import (
     INCOMING,
     STORED,
     MatchRule,
-    Upserted,
+    Merge,
     insert_missing,
     not_older,
+    period_of,
+    prepare_merge,
     upsert,
-    upsert_staged,
 )
 from cupel.plans import watermarks
 from cupel.plans.watermarks import BEGINNING, Watermarks
+from cupel.sources.catalog import Version
 from cupel.sources.lake import Lake, TableName
 from cupel.sources.landing import INGESTION_TS
-from cupel.sources.tables import Snapshot, Table
+from cupel.sources.tables import Draft, Table
 from cupel.transactions import CLEANING, REQUIRED, TIE_BREAKS
 
 log = logging.getLogger(__name__)
@@ -52,18 +54,33 @@ def written_at(run_time: datetime, side: str | None = None) -> Column:
     return column(SILVER_TS, side).eqNullSafe(time_literal(run_time))
 
 
+def partition_of(schema: T.StructType, cleaning: Cleaning = CLEANING, period: str = "month") -> Column:
+    """Silver is partitioned by the time that orders its versions or, if that is no time, by that of delivery."""
+    order = cleaning.precedence.latest[0]
+    is_time = isinstance(schema[order].dataType, T.TimestampNTZType | T.DateType)
+    return period_of(order if is_time else INGESTION_TS, period)
+
+
 @dataclass(frozen=True, eq=False)
 class LoadReport:
-    """What a load did. ``batch`` holds the rows that it offered to silver; None if there were none."""
+    """What a load did: the ``batch`` that it offered, its ``merge`` and silver's ``version`` after that, if any."""
 
     run_time: datetime
     mark_before: datetime
     mark_after: datetime
     rows_read: int
     rows_dropped: int
-    rows_updated: int = 0
-    rows_protected: int = 0
     batch: DataFrame | None = None
+    merge: Merge | None = None
+    version: Version | None = None
+
+    @property
+    def rows_updated(self) -> int:
+        return self.merge.updated if self.merge else 0
+
+    @property
+    def rows_protected(self) -> int:
+        return self.merge.protected if self.merge else 0
 
     @cached_property
     def rows_inserted(self) -> int:
@@ -81,7 +98,7 @@ class _LastMerge(NamedTuple):
     last_write: str | None
 
     @classmethod
-    def of(cls, job: str, target: Snapshot | None) -> _LastMerge:
+    def of(cls, job: str, target: Version | None) -> _LastMerge:
         if target is None or f"silver job {job}" not in target.notes:
             return cls(datetime.min, datetime.min, None)
         *times, last_write = target.notes[f"silver job {job}"]
@@ -98,6 +115,8 @@ class SilverLoad:
     An incoming row replaces the stored row with its key, even a newer one, unless ``keep_newer`` is set.
     A row with a null key matches nothing and is inserted. The mark is stored only after the rows, so a
     load that stops in between is simply run again; loads of the same job may also overlap.
+
+    The table has a partition for each ``period``, and a load writes only those in which it changes a row.
     """
 
     job: str
@@ -105,6 +124,7 @@ class SilverLoad:
     marks: Watermarks
     cleaning: Cleaning = CLEANING
     keep_newer: bool = False
+    period: str = "month"
 
     def run(self, bronze: DataFrame | Table) -> LoadReport:
         """Merge the rows behind the mark as one batch, then advance the mark.
@@ -139,10 +159,11 @@ class SilverLoad:
     def rewind(self, mark: datetime) -> None:
         """Have the next load merge everything after ``mark`` again. No load of the job may be running."""
 
-        def as_unfinished(base: Snapshot) -> Snapshot:
+        def as_unfinished(base: Version) -> Draft:
             earlier = _LastMerge.of(self.job, base)
             through = min(earlier.through, mark + datetime.resolution)
-            return base.noting(_LastMerge(through, earlier.run_time, None).as_note(self.job))
+            note = _LastMerge(through, earlier.run_time, None).as_note(self.job)
+            return replace(self.target.empty_draft(base.schema), notes=note)
 
         if self.target.exists():
             self.target.publish(as_unfinished)
@@ -166,64 +187,70 @@ class SilverLoad:
         run_time, mark = utc_now(), self.marks.of(self.job)
         bronze, last_write = self._unread(source, mark) if isinstance(source, Table) else (source, None)
         require_columns(bronze, (*self.cleaning.columns, INGESTION_TS))
-        self.target.create(stamp(bronze, SILVER_TS).schema)
 
         waiting, complete = bronze.where(is_after(mark)), self.cleaning.is_complete()
-        read, dropped, through = waiting.agg(
-            F.count("*"), F.count_if(~complete), F.max(F.when(complete, F.col(INGESTION_TS)))
-        ).first()
-        report = LoadReport(run_time, mark, through or mark, read, dropped)
-        if through is None:
-            return report
-
-        # A table that others write may have grown since. Its newer rows are left to the next load.
-        batch = self.target.stage(stamp(reduce(waiting.where(~is_after(through))), SILVER_TS, run_time))
-        merged = self._publish(batch, mark, _LastMerge(through, run_time, last_write))
-        if merged is None:
+        newest = F.max(F.when(complete, F.col(INGESTION_TS))).cast("string")
+        figures = F.count("*").alias("read"), F.count_if(~complete).alias("dropped"), newest.alias("through")
+        scanned, kept = Observation(), Observation()
+        reduced = stamp(reduce(waiting.observe(scanned, *figures)), SILVER_TS, run_time)
+        batch = self.target.read_draft(self.target.stage(reduced.observe(kept, F.count("*").alias("rows"))))
+        if not kept.get["rows"]:
+            # Spark drops what it observed along with a branch that turned out to be empty.
+            self.target.create(batch.schema)
+            return LoadReport(run_time, mark, mark, *waiting.agg(*figures[:2]).first())
+
+        through = datetime.fromisoformat(scanned.get["through"])
+        report = LoadReport(run_time, mark, mark, scanned.get["read"], scanned.get["dropped"])
+        merge, version = self._publish(batch, mark, _LastMerge(through, run_time, last_write))
+        if merge is None:
             log.warning("silver job %s has already merged files later than %s; nothing was loaded", self.job, through)
-            return replace(report, mark_after=mark)
-        counts = {"rows_updated": merged.updated, "rows_protected": merged.protected}
-        return replace(report, **counts, batch=self.target.read(batch))
+            return report
+        return replace(report, mark_after=through, batch=batch, merge=merge, version=version)
 
-    def _publish(self, batch: Snapshot, mark: datetime, this: _LastMerge) -> Upserted | None:
-        """Upsert the batch, noting in the same step how far the job has merged. None if it was overtaken."""
+    def _publish(self, batch: DataFrame, mark: datetime, this: _LastMerge) -> tuple[Merge | None, Version]:
+        """Upsert the batch, noting in the same step how far the job has merged. No merge if overtaken."""
         guard = not_older(self.cleaning.precedence.latest[0]) if self.keep_newer else None
-        merged = None
+        part, note, merge = partition_of(batch.schema, self.cleaning, self.period), this.as_note(self.job), None
 
-        def change(base: Snapshot) -> Snapshot:
-            nonlocal merged
-            merged, repeated, earlier = None, None, _LastMerge.of(self.job, base)
+        def change(base: Version | None) -> Draft | None:
+            nonlocal merge
+            merge, repeated, earlier = None, None, _LastMerge.of(self.job, base)
             if earlier.through > this.through:
                 # An overlapping load has merged these rows and later ones, which must not be undone.
-                return base
+                return None
             if earlier.through > mark:
                 # Some of these rows were merged before. Their keyless ones are replaced, not doubled.
-                repeated = written_at(earlier.run_time, STORED) & (column(INGESTION_TS, STORED) > time_literal(mark))
-            merged = upsert_staged(self.target, base, batch, MatchRule(self.cleaning.keys, guard, repeated))
-            return merged.snapshot.noting(this.as_note(self.job))
+                repeated = column(INGESTION_TS, STORED) > time_literal(mark)
+                if base.notes.keys() != note.keys():  # Other jobs have written keyless rows of their own.
+                    repeated &= written_at(earlier.run_time, STORED)
+            merge = prepare_merge(self.target, base, batch, MatchRule(self.cleaning.keys, guard, repeated), part)
+            merge = replace(merge, draft=replace(merge.draft or self.target.empty_draft(base.schema), notes=note))
+            return merge.draft
 
-        self.target.publish(change)
-        return merged
+        version = self.target.publish(change)
+        return merge, version
 
 
-def merge_batch(target: Table, rows: DataFrame, cleaning: Cleaning = CLEANING) -> DataFrame:
-    """Clean, stamp and merge rows without any watermark, and return the table. New columns are added."""
-    return target.read(upsert(target, stamp(cleaning.apply(rows), SILVER_TS), MatchRule(cleaning.keys)))
+def merge_batch(target: Table, rows: DataFrame, cleaning: Cleaning = CLEANING) -> Merge:
+    """Clean, stamp and merge rows without any watermark. New columns are added."""
+    batch = stamp(cleaning.apply(rows), SILVER_TS)
+    return upsert(target, batch, MatchRule(cleaning.keys), partition_of(rows.schema, cleaning))
 
 
-def merge_if_better(target: Table, rows: DataFrame, cleaning: Cleaning = CLEANING) -> None:
+def merge_if_better(target: Table, rows: DataFrame, cleaning: Cleaning = CLEANING) -> Merge:
     """Like ``merge_batch``, but a row replaces only a strictly worse one, and null is one key.
 
     The table then holds the best rows of all batches so far, in whatever order and however often they came.
     """
-    is_better = cleaning.precedence.rank(INCOMING) < cleaning.precedence.rank(STORED)
+    batch = stamp(cleaning.apply(rows), SILVER_TS)
+    is_better = cleaning.precedence.rank(rows.schema, INCOMING) < cleaning.precedence.rank(rows.schema, STORED)
     rule = MatchRule(cleaning.keys, replaces=is_better, null_keys_match=F.lit(True))
-    upsert(target, stamp(cleaning.apply(rows), SILVER_TS), rule)
+    return upsert(target, batch, rule, partition_of(rows.schema, cleaning))
 
 
 @dataclass(frozen=True)
 class SilverJob:
-    """A silver load as a control row describes it."""
+    """A silver load as a control row describes it. Without ``required`` columns of its own it takes the run's."""
 
     stage: ClassVar[str] = "silver"
 
@@ -234,11 +261,16 @@ class SilverJob:
     order_column: str | None
     dedupe_strategy: str | None = LATEST_EVENT
     scd_type: str = SCD_TYPE_1
+    required: Sequence[str] | None = None
+    tie_breaks: Sequence[str] | None = None
+    unreadable: str | None = None
 
     def reads(self) -> Sequence[TableName]:
         return (self.source,)
 
     def run(self, lake: Lake, required: Sequence[str] = REQUIRED) -> LoadReport:
+        if self.unreadable:
+            raise JobError(f"{self.unreadable} must be a JSON list of strings")
         if self.dedupe_strategy != LATEST_EVENT:
             raise JobError(f"dedupe strategy {self.dedupe_strategy!r} is not {LATEST_EVENT}")
         if self.scd_type != SCD_TYPE_1:
@@ -248,13 +280,14 @@ class SilverJob:
         return SilverLoad(self.name, lake.table(self.target), marks, cleaning).run(bronze)
 
     def _cleaning(self, bronze: T.StructType, required: Sequence[str]) -> Cleaning:
-        types = {field.name: field.dataType.simpleString() for field in bronze}
-        if types.get(self.business_key) not in ("string", "bigint", "int", "smallint", "tinyint"):
-            raise JobError(f"business key {self.business_key!r} is no integer or text column of the source")
-        if types.get(self.order_column) != "timestamp_ntz":
-            raise JobError(f"ordering column {self.order_column!r} is no timestamp column of the source")
+        for setting, name in (("business key", self.business_key), ("ordering column", self.order_column)):
+            if name not in bronze.names:
+                raise JobError(f"{setting} {name!r} is no column of the source")
         precedence = Precedence(tuple(dict.fromkeys((self.order_column, INGESTION_TS))), smallest=TIE_BREAKS)
-        return Cleaning((self.business_key,), precedence.within(types), tuple(required))
+        precedence = precedence.within(bronze.names)
+        if self.tie_breaks is not None:
+            precedence = replace(precedence, smallest=tuple(self.tie_breaks))
+        return Cleaning((self.business_key,), precedence, tuple(required if self.required is None else self.required))
 
 
 def seed_marks(lake: Lake, jobs: Sequence[SilverJob], from_column: str = INGESTION_TS) -> list[str]:
@@ -267,9 +300,11 @@ def seed_marks(lake: Lake, jobs: Sequence[SilverJob], from_column: str = INGESTI
 
     @cache
     def start(target: TableName) -> datetime:
-        if not lake.has(target) or from_column not in lake.table(target).schema.names:
+        try:
+            rows = lake.read(target)
+        except JobError:
             return BEGINNING
-        return lake.table(target).read().agg(F.max(from_column)).first()[0] or BEGINNING
+        return (from_column in rows.columns and rows.agg(F.max(from_column)).first()[0]) or BEGINNING
 
     marks = Watermarks(lake.table(watermarks.TABLE_NAME))
     seeded = marks.of_each([job.name for job in jobs])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import time_literal
 from cupel.operators.frames import local_frame
-from cupel.sources.tables import Snapshot, Table
+from cupel.sources.catalog import Version
+from cupel.sources.tables import Draft, Table
 
 TABLE_NAME = "config.watermark_table"
 SCHEMA = "pipeline_id string, last_ingestion_ts timestamp_ntz"
@@ -64,7 +65,7 @@ class Watermarks:
             return
         wanted = local_frame(self.table.spark, starts.items(), SCHEMA)
 
-        def with_missing(base: Snapshot | None) -> Snapshot:
+        def with_missing(base: Version | None) -> Draft:
             rows = self._rows(base)
             return self._stage(rows.union(wanted.join(rows, "pipeline_id", "left_anti")))
 
@@ -75,11 +76,11 @@ class Watermarks:
         new_row = local_frame(self.table.spark, [(job, mark)], SCHEMA)
         self.table.publish(lambda base: self._stage(self._rows(base).where(stays).union(new_row)))
 
-    def _rows(self, snapshot: Snapshot | None) -> DataFrame:
-        if snapshot is None:
+    def _rows(self, version: Version | None) -> DataFrame:
+        if version is None:
             return local_frame(self.table.spark, [], SCHEMA)
-        return self.table.read(snapshot).select("pipeline_id", "last_ingestion_ts")
+        return self.table.read(version).select("pipeline_id", "last_ingestion_ts")
 
-    def _stage(self, rows: DataFrame) -> Snapshot:
+    def _stage(self, rows: DataFrame) -> Draft:
         """One file is enough for a table that has about one row per job."""
-        return self.table.stage(rows.coalesce(1))
+        return self.table.stage_all(rows.coalesce(1))

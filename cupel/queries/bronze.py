@@ -16,8 +16,9 @@ from cupel.functions.times import seconds_between, time_literal
 from cupel.operators.frames import local_frame, union_all
 from cupel.plans.bronze import append_deliveries, infer_file_schemas, load_with_quarantine, split_by_required
 from cupel.plans.control import active, feeds
-from cupel.plans.jobs import REFUSED, SKIPPED, WRITTEN, Outcome, run_stage, side_by_side, unless_failed
+from cupel.plans.jobs import REFUSED, SKIPPED, WRITTEN, Outcome, run_stage, unless_failed
 from cupel.queries import sql_parts as sql
+from cupel.session import side_by_side, work_folder
 from cupel.sources.archive import Redelivery
 from cupel.sources.datasets import empty_lake, read_archive, read_table
 from cupel.sources.landing import INGESTION_TS, SOURCE_FILE, LandingSource, is_stamp
@@ -45,15 +46,20 @@ def bronze_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     configured = feeds(active(read_table(spark, data_dir, "bronze_ingestion_config")).dropna())
     archive = read_archive(spark, data_dir, [feed.path for feed in configured])
-    archived = {(file.folder, file.file_format) for file in archive.files}
-    jobs = [feed for feed in configured if (feed.path, feed.file_format) in archived]
-    lake, zone = empty_lake(spark), Redelivery(archive).land()
+    lake, files = empty_lake(spark), Redelivery(archive)
+    # A feed reads all that lies below its folder, so each folder and format lands in a zone of its own.
+    zones = {
+        kind: files.land(lambda file, kind=kind: (file.folder, file.file_format) == kind, work_folder(spark, "zone"))
+        for kind in {(file.folder, file.file_format) for file in archive.files}
+    }
+    jobs = [feed for feed in configured if (feed.path, feed.file_format) in zones]
 
     def delivered(outcome: Outcome) -> DataFrame:
-        rows = outcome.job.source(lake, zone).read() if outcome.rows is None else outcome.rows
-        return rows.withColumn("target_table", F.lit(outcome.job.target.table))
+        feed = outcome.job
+        rows = feed.source(lake, zones[feed.path, feed.file_format]).read() if outcome.rows is None else outcome.rows
+        return rows.withColumn("target_table", F.lit(feed.target.table))
 
-    outcomes = unless_failed(run_stage(lake, jobs, lambda feed: feed.run(lake, zone)))
+    outcomes = unless_failed(run_stage(lake, jobs, lambda feed: feed.run(lake, zones[feed.path, feed.file_format])))
     nothing = local_frame(spark, [], _INGESTED_SCHEMA)
     return union_all([nothing, *map(delivered, outcomes)]).select(*nothing.columns)
 
@@ -98,13 +104,12 @@ def bronze_write_modes(spark: SparkSession, data_dir: str, old_before: datetime
     """Write the newer bronze rows in each mode, to an absent table and to one that holds the older rows."""
     bronze, lake = read_table(spark, data_dir, "bronze_txns"), empty_lake(spark)
     is_old = F.col(INGESTION_TS) < time_literal(old_before)
-    (old_rows,) = lake.table("old_rows").stage(bronze.where(is_old)).paths
 
     def carry_out(case: tuple[str, bool]) -> tuple:
         mode, existed = case
         table = lake.table(f"{mode}_to_{'existing' if existed else 'absent'}")
         if existed:
-            table.copy_from(old_rows)
+            table.append(bronze.where(is_old))
         try:
             outcome = SKIPPED if table.write(bronze.where(~is_old), mode) is None else WRITTEN
         except TableExistsError:

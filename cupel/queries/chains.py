@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.times import time_literal
-from cupel.operators.frames import local_frame
+from cupel.operators.frames import local_frame, union_all
 from cupel.plans import watermarks
 from cupel.plans.chain import run_chain, run_report
-from cupel.plans.control import ChainTables, Control
+from cupel.plans.control import SCHEMAS, ChainTables, Control, feeds
 from cupel.plans.gold import FRAUD_METRICS, GOLD_TS, publish
-from cupel.plans.jobs import raise_first_failure, side_by_side
+from cupel.plans.jobs import raise_first_failure
+from cupel.plans.silver import LATEST_EVENT, SCD_TYPE_1, partition_of
 from cupel.plans.watermarks import Watermarks
 from cupel.queries import sql_parts as sql
 from cupel.queries.bronze import CARD_FOLDER
 from cupel.queries.control import read_control
 from cupel.queries.silver import MAIN_JOB, UNINTERRUPTED_LOAD_SQL, main_load
-from cupel.sources.archive import Redelivery
+from cupel.session import side_by_side, work_folder
+from cupel.sources.archive import Archive, Redelivery
+from cupel.sources.catalog import Version
 from cupel.sources.datasets import empty_lake, lake_with_copies, read_archive, read_table
 from cupel.sources.landing import INGESTION_TS
-from cupel.transactions import CORE_COLUMNS
+from cupel.transactions import CORE_COLUMNS, LAYOUT, REQUIRED
 
 
 def files_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,15 +89,17 @@ REPEATED_RUNS_SQL = f"""
 
 
 def run_all_configured_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all files and run every active job of the control tables; return what became of each."""
-    lake = lake_with_copies(spark, data_dir, "bronze_txns", "silver_txns", "watermark_table")
-    zone = Redelivery(read_archive(spark, data_dir)).land()
-    return run_report(spark, run_chain(lake, read_control(spark, data_dir), zone))
+    """Land the configured feeds and run every active job of the control tables; return what became of each."""
+    lake = lake_with_copies(spark, data_dir, "silver_txns", "watermark_table", sources=["bronze_txns"])
+    control = read_control(spark, data_dir)
+    configured = {(feed.path, feed.file_format) for feed in feeds(control.bronze)}
+    zone = Redelivery(read_archive(spark, data_dir)).land(lambda file: (file.folder, file.file_format) in configured)
+    return run_report(spark, run_chain(lake, control, zone))
 
 
 def bronze_to_gold_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after silver, then run it again: silver finds nothing new, and gold still catches up."""
-    lake = lake_with_copies(spark, data_dir, "bronze_txns", "silver_txns", "watermark_table")
+    lake = lake_with_copies(spark, data_dir, "silver_txns", "watermark_table", sources=["bronze_txns"])
     tables = ChainTables.named("bronze_txns", "silver_txns", "fraud_metrics")
     control = Control.for_card_feed(spark, CARD_FOLDER, tables)
     earlier_run, stopped_run, restart = ["gold"], ["silver"], ["silver", "gold"]
@@ -112,10 +117,12 @@ def silver_overlapping_runs(
     """Run two loads of one job at the same time, one of which sees fewer deliveries, while gold is published.
 
     Returns the final silver table with the stored mark. Whichever load publishes first, both equal those of
-    a single load. ``gold_was_consistent`` confirms that gold counted the rows of one whole version of silver.
+    a single load. ``gold_was_consistent`` confirms that gold, read from silver by name, has exactly the metrics
+    of silver as it stood before or after one of the loads.
     """
     lake = lake_with_copies(spark, data_dir, "silver_txns", "watermark_table")
     load, bronze, gold = main_load(lake), read_table(spark, data_dir, "bronze_txns"), lake.table("fraud_metrics")
+    before = load.target.current()
 
     def at_once(*steps: Callable) -> list:
         return side_by_side(spark, lambda step: step(), steps)
@@ -123,18 +130,126 @@ def silver_overlapping_runs(
     slow, prompt, published = at_once(
         lambda: load.merge(bronze.where(F.col(INGESTION_TS) < time_literal(slow_run_started))),
         lambda: load.merge(bronze),
-        lambda: publish(gold, FRAUD_METRICS.over(load.target.read())),
+        lambda: publish(gold, FRAUD_METRICS.over(spark.table(load.target.name))),
     )
-    at_once(lambda: load.store_mark(prompt), lambda: load.store_mark(slow))
+    # The slow load stores its older mark last.
+    load.store_mark(prompt)
+    load.store_mark(slow)
 
-    versions = range(1, load.target.current().version + 1)
-    sizes = side_by_side(spark, lambda version: load.target.read(load.target.at(version)).count(), versions)
-    counted = published.agg(F.sum("total_txn_count")).first()[0] or 0
+    def is_shown(version: Version) -> bool:
+        return FRAUD_METRICS.differences(published, FRAUD_METRICS.over(load.target.read(version))).isEmpty()
+
+    consistent = any(side_by_side(spark, is_shown, filter(None, (before, slow.version, prompt.version))))
     return load.target.read().select(
         *CORE_COLUMNS,
         time_literal(load.marks.of(load.job)).alias("new_mark"),
-        F.lit(counted in sizes).alias("gold_was_consistent"),
+        F.lit(consistent).alias("gold_was_consistent"),
     )
 
 
 OVERLAPPED_LOAD_SQL = f"SELECT *, true AS gold_was_consistent FROM ({UNINTERRUPTED_LOAD_SQL})"
+
+
+def catalog_layers_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all layers in the catalog, once as Parquet and once as ORC, load silver, and describe them by name."""
+    tables = ChainTables.named("cards.bronze.bronze_txns", "cards.silver.silver_txns", "cards.gold.fraud_metrics")
+
+    def publish_as(file_format: str) -> DataFrame:
+        lake, silver = empty_lake(spark, file_format, namespaces=True), read_table(spark, data_dir, "silver_txns")
+        setup = (
+            lambda: Control.for_card_feed(spark, CARD_FOLDER, tables).store(lake),
+            lambda: lake.table(watermarks.TABLE_NAME).overwrite(read_table(spark, data_dir, "watermark_table")),
+            lambda: lake.table(tables.bronze).append(read_table(spark, data_dir, "bronze_txns")),
+            lambda: lake.table(tables.silver).overwrite(silver, partition_of(silver.schema)),
+        )
+        side_by_side(spark, lambda step: step(), setup)
+        for stages in (["gold"], ["silver", "gold"]):
+            raise_first_failure(run_chain(lake, Control.load(lake), stages=stages))
+        return union_all(
+            spark.table(lake.table(name).name).agg(
+                F.lit(file_format).alias("storage_format"),
+                F.lit(layer).alias("layer"),
+                F.count("*").alias("row_count"),
+                F.sum("total_amount" if layer == "gold" else "amt").alias("total_amount"),
+            )
+            for layer, name in tables._asdict().items()
+        )
+
+    return union_all(side_by_side(spark, publish_as, ("parquet", "orc")))
+
+
+LAYER_FIGURES_SQL = f"""
+    SELECT * FROM (VALUES ('parquet'), ('orc')) AS formats(storage_format), (
+        SELECT 'bronze' AS layer, count(*) AS row_count, sum(amt) AS total_amount FROM bronze_txns
+        UNION ALL SELECT 'silver', count(*), sum(amt) FROM {sql.merged(sql.cleaned(sql.WAITING))}
+        UNION ALL SELECT 'gold', count(*), sum(total_amount) FROM ({MERGED_METRICS_SQL}))"""
+
+
+def _control_rows(number: int, feed: str, typing: dict, key: str, order: str, amount: str, *required: str) -> tuple:
+    """The three control rows that take the landing folder of a feed to its totals per merchant."""
+
+    def route(source: str, target: str) -> dict:
+        names = {"source_schema": source, "source_table_name": feed, "target_schema": target, "target_table_name": feed}
+        return {"pipeline_id": number, "is_active": 1, **names}
+
+    files = {"table_name": feed, "source_format": "csv", "source_path": f"landing/{feed}", "is_active": 1, **typing}
+    cleaning = {"business_key": key, "event_ts_column": order, "tie_breaks": [amount, "merchant"]}
+    cleaning |= {"required_columns": [key, *required], "dedupe_strategy": LATEST_EVENT, "scd_type": SCD_TYPE_1}
+    metrics = {"row_count": "count(*)", "total_amount": f"sum(try_cast({amount} AS double))"}
+    return (
+        files | {"target_schema": "bronze", "target_table": feed, "write_mode": "append"},
+        route("bronze", "silver") | cleaning,
+        route("silver", "gold") | {"group_by_columns": ["merchant"], "metrics": metrics},
+    )
+
+
+def mixed_feeds_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the declared card feed and the inferred settlement feed from one set of control tables, per delivery."""
+    described = {
+        "cards": ({"column_types": LAYOUT.types}, "trans_num", "event_ts", "amt", *REQUIRED),
+        "settlements": ({"infer_types": 1}, "payout_id", "revision", "fee", "merchant"),
+    }
+    rows = (_control_rows(number, feed, *rules) for number, (feed, rules) in enumerate(described.items(), start=1))
+    lake = empty_lake(spark, namespaces=True)
+    Control.from_records(spark, dict(zip(SCHEMAS, zip(*rows, strict=True), strict=True))).store(lake)
+    control = Control.load(lake)
+
+    settlement_files = read_table(spark, data_dir, "settlement_files").withColumn("file_format", F.lit("csv"))
+    archives = (
+        read_archive(spark, data_dir, [CARD_FOLDER]),
+        Archive(settlement_files, read_table(spark, data_dir, "settlement_lines")),
+    )
+    waiting = list(map(Redelivery, archives))
+    for now in sorted({file.modified_ts for archive in archives for file in archive.files}):
+        zone = work_folder(spark, "zone")
+        for files in waiting:
+            files.land(lambda file, now=now: file.modified_ts == now, zone)
+        outcomes = run_chain(lake, control, zone)
+        # Until a feed has delivered something, its later jobs have no table to read.
+        raise_first_failure(done for done in outcomes if all(lake.table(name).exists() for name in done.job.reads()))
+
+    gold = {feed: lake.table(f"gold.{feed}") for feed in described}
+    nothing = local_frame(spark, [], "feed string, merchant string, row_count long, total_amount double")
+    published = (table.read().withColumn("feed", F.lit(feed)) for feed, table in gold.items() if table.exists())
+    return union_all([nothing, *published]).drop(GOLD_TS)
+
+
+_PAYOUT_CELL = "any_value(text) FILTER (name = '{}')".format
+FEED_TOTALS_SQL = f"""
+    WITH {sql.LANDED_ROWS},
+    payouts AS (
+        SELECT modified_ts, {sql.double(_PAYOUT_CELL("payout_id"))} AS payout_id,
+               {_PAYOUT_CELL("merchant")} AS merchant,
+               {sql.double(_PAYOUT_CELL("revision"))} AS revision, {sql.double(_PAYOUT_CELL("fee"))} AS fee
+        FROM (SELECT *, unnest({sql.csv_fields("header_line")}) AS name, unnest({sql.csv_fields("line")}) AS text
+              FROM settlement_lines JOIN settlement_files USING (file_id))
+        WHERE text <> '' GROUP BY line_id, modified_ts)
+    SELECT 'cards' AS feed, merchant, count(*) AS row_count, sum(amt) AS total_amount
+    FROM {sql.cleaned("card_feed", order="ingestion_ts DESC, event_ts DESC, amt, merchant", also="trans_num NOT NULL")}
+    GROUP BY merchant
+    UNION ALL
+    SELECT 'settlements', merchant, count(*), sum(fee)
+    FROM (FROM payouts WHERE payout_id IS NOT NULL AND merchant IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY payout_id
+                                     ORDER BY modified_ts DESC, revision DESC, fee, merchant) = 1)
+    GROUP BY merchant"""

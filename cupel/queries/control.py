@@ -9,10 +9,10 @@ from cupel.plans import watermarks
 from cupel.plans.control import SCHEMAS, Control, job_id, silver_jobs
 from cupel.plans.silver import SILVER_TS, seed_marks
 from cupel.queries import sql_parts as sql
+from cupel.queries.bronze import CARD_FOLDER
+from cupel.reports.arrivals import missed_files
 from cupel.reports.loads import backlog
-from cupel.session import work_folder
-from cupel.sources.datasets import lake_with_copies, read_table
-from cupel.sources.lake import Lake
+from cupel.sources.datasets import empty_lake, lake_with_copies, read_archive, read_table
 
 
 def read_control(spark: SparkSession, data_dir: str) -> Control:
@@ -21,7 +21,7 @@ def read_control(spark: SparkSession, data_dir: str) -> Control:
 
 def control_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all control rows in a new lake, and list the active jobs from the stored tables."""
-    lake = Lake(spark, work_folder(spark, "lake"))
+    lake = empty_lake(spark, namespaces=True)
     read_control(spark, data_dir).store(lake)
     return Control.load(lake).active_jobs()
 
@@ -86,7 +86,7 @@ DERIVED_JOB_IDS_SQL = f"""
 
 def watermark_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start every silver job that has no watermark row at its target's last load; return all marks."""
-    lake = lake_with_copies(spark, data_dir, "silver_txns", "watermark_table")
+    lake = lake_with_copies(spark, data_dir, "watermark_table", sources=["silver_txns"])
     jobs = silver_jobs(read_table(spark, data_dir, "bronze_to_silver_config"))
     seeded = F.col("pipeline_id").isin(seed_marks(lake, jobs, from_column=SILVER_TS))
     return lake.table(watermarks.TABLE_NAME).read().withColumn("seeded", seeded.eqNullSafe(True))
@@ -120,3 +120,27 @@ BACKLOG_SQL = f"""
           FROM bronze_to_silver_config AS jobs WHERE source_table_name = 'bronze_txns')
     LEFT JOIN bronze_txns ON ingestion_ts > mark
     GROUP BY pipeline_id, mark"""
+
+
+def watermark_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files of the card feed a watermark would pass over because they arrived late, and what that loses."""
+    return missed_files(read_archive(spark, data_dir, [CARD_FOLDER]), read_table(spark, data_dir, "landing_arrivals"))
+
+
+MISSED_FILES_SQL = f"""
+    WITH {sql.LANDED_ROWS},
+    complete AS (SELECT source_file, trans_num FROM card_feed WHERE {sql.COMPLETE}),
+    files AS (
+        SELECT source_file, modified_ts, coalesce(arrived_ts, modified_ts) AS arrived_ts,
+               (SELECT count(*) FROM complete WHERE complete.source_file = landing_files.source_file) AS complete_rows
+        FROM landing_files LEFT JOIN landing_arrivals USING (file_id) WHERE folder = '{CARD_FOLDER}'),
+    judged AS (
+        SELECT *, modified_ts <= mark AS missed
+        FROM (SELECT *, (SELECT coalesce(max(modified_ts), {sql.BEGINNING}) FROM files AS earlier
+                         WHERE earlier.complete_rows > 0 AND earlier.arrived_ts < files.arrived_ts) AS mark
+              FROM files)),
+    lost AS (
+        FROM complete ANTI JOIN (FROM complete JOIN judged USING (source_file) WHERE NOT missed) USING (trans_num))
+    SELECT source_file, modified_ts, arrived_ts, mark AS mark_at_arrival, missed, complete_rows,
+           (SELECT count(DISTINCT trans_num) FROM lost WHERE lost.source_file = judged.source_file) AS lost_keys
+    FROM judged"""

@@ -16,9 +16,9 @@ from cupel.queries import sql_parts as sql
 from cupel.queries.silver import main_load
 from cupel.session import work_folder
 from cupel.sources.datasets import empty_lake, read_table
-from cupel.sources.exports import read_export, write_export
-from cupel.sources.landing import file_stamps
-from cupel.transactions import CLEANING
+from cupel.sources.exports import export_options, read_export, write_export
+from cupel.sources.landing import LandingSource
+from cupel.transactions import CLEANING, LAYOUT
 
 _VALUES = ("trans_num", "merchant", "category", "amt")
 
@@ -67,8 +67,9 @@ def corrupt_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrupt_to_gold_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the dirty feed through bronze and silver to gold, which then shows no trace of the faults."""
     lake, zone = empty_lake(spark), work_folder(spark, "feed")
-    feed = write_dirty_feed(read_table(spark, data_dir, "source_txns"), zone / "dirty")
-    bronze = lake.table("bronze_txns").append(feed.withColumns(file_stamps(zone)).drop("stage"))
+    write_dirty_feed(read_table(spark, data_dir, "source_txns"), zone / "dirty")
+    feed = LandingSource(spark, zone, "dirty", "csv", LAYOUT, export_options())
+    bronze = lake.table("bronze_txns").append(feed.read().drop("stage"))
     # An inflated copy of a refund is smaller than the original, but further from zero.
     original_first = Precedence(latest=("event_ts",), nearest_zero=("amt",))
     load = replace(main_load(lake), cleaning=replace(CLEANING, precedence=original_first))

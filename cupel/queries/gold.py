@@ -51,7 +51,7 @@ CATEGORY_METRICS_SQL = """
 
 def gold_run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every active gold job that can run, and list the tables as one row per group and metric."""
-    sources, lake = lake_with_copies(spark, data_dir, "silver_txns", "bronze_txns"), empty_lake(spark)
+    sources, lake = lake_with_copies(spark, data_dir, sources=["silver_txns", "bronze_txns"]), empty_lake(spark)
     jobs = gold_jobs(active(read_table(spark, data_dir, "silver_to_gold_config")))
     outcomes = unless_failed(run_stage(lake, jobs, lambda job: job.run(lake, sources)))
     nothing = local_frame(spark, [], "pipeline_id bigint, group_key string, metric string, metric_value double")
@@ -74,8 +74,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_copies(spark, data_dir, "silver_txns", "watermark_table")
     load, gold = main_load(lake), lake.table("fraud_metrics")
     refresh(gold, load.target)
-    load.run(read_table(spark, data_dir, "bronze_txns"))
-    touched = refresh(gold, load.target)
+    merge = load.run(read_table(spark, data_dir, "bronze_txns")).merge
+    touched = refresh(gold, load.target, merges=[merge] if merge else [])
     return touched.join(gold.read().drop(GOLD_TS), touched.columns, "left").fillna({"total_txn_count": 0})
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.model.backtest import backtest
 from cupel.model.evaluation import Comparison
 from cupel.model.features import LABEL, ModelData
 from cupel.model.logistic import fit_logistic
@@ -46,6 +47,11 @@ def network_resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, epochs, "epoch int, train_loss double, val_loss double")
 
 
+def fraud_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a network for each month on all earlier transactions, and measure it on that month."""
+    return backtest(read_table(spark, data_dir, "silver_txns"), empty_lake(spark).table("saved_models"))
+
+
 def weighted_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the logistic baseline and its training loss."""
     data, terms = model_data(spark, data_dir), []
@@ -68,7 +74,8 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bronze into a new silver table, train and save a network on it, and score its newest fifth."""
     bronze, lake = read_table(spark, data_dir, "bronze_txns"), empty_lake(spark)
-    data = ModelData(merge_batch(lake.table("silver_txns"), bronze, CLEANING.requiring("trans_num")))
+    merge_batch(lake.table("silver_txns"), bronze, CLEANING.requiring("trans_num"))
+    data = ModelData(lake.table("silver_txns").read())
     if not data.counts.can_train:
         return local_frame(spark, [], _SCORES_SCHEMA)
     model = train(data).model.save(lake.table("saved_models"))

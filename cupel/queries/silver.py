@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.errors import JobError
 from cupel.functions.columns import column
 from cupel.functions.times import time_literal
 from cupel.operators.dedupe import Precedence, best_per_key
@@ -26,6 +27,7 @@ from cupel.sources.datasets import empty_lake, lake_with_copies, read_table
 from cupel.sources.exports import read_export, replace_export
 from cupel.sources.lake import Lake, TableName
 from cupel.sources.landing import INGESTION_TS, SOURCE_FILE
+from cupel.sources.tables import KEPT_WRITES
 from cupel.transactions import CLEANING, CORE_COLUMNS
 
 # The job that loads bronze_txns into silver_txns.
@@ -172,6 +174,32 @@ RUN_LOG_SQL = f"""
     FROM runs LEFT JOIN written USING (seen) LEFT JOIN taken USING (run_no)"""
 
 
+def silver_storage_upkeep(spark: SparkSession, data_dir: str, kept_writes: int = KEPT_WRITES) -> DataFrame:
+    """Load each day's waiting deliveries in turn, and show what every load rewrote and what silver then stores.
+
+    A load writes the months that it changes as few, large files. What it supersedes is retired ``kept_writes``
+    loads later, so the table never stores more than ``kept_writes`` + 1 times its largest size.
+    """
+    load, bronze = _next_load(spark, data_dir)
+    silver, waiting, lines = load.target, bronze.where(is_after(load.marks.of(load.job))), []
+    days = waiting.select(F.col(INGESTION_TS).cast("date")).distinct().collect()
+    for number, (day,) in enumerate(sorted(days), start=1):
+        before = silver.current().parts.values()
+        report = load.run(bronze.where(~is_after(datetime.combine(day, time.max))))
+        retired = silver.retire(kept_writes, age=timedelta(0))
+        live = {folder: folder.size() for folder in silver.current().parts.values()}
+        written = [size for folder, size in live.items() if folder not in before]
+        rows, sizes = silver.read(), (sum(written), sum(live.values()), silver.location.size())
+        counts = rows.count(), len(live), len(written), len(rows.inputFiles())
+        lines.append((number, report.mark_after, *counts, *sizes, retired))
+    return local_frame(
+        spark,
+        lines,
+        """load_no int, mark timestamp_ntz, silver_rows long, parts int, written_parts int, live_files int,
+        written_bytes long, live_bytes long, stored_bytes long, retired_folders int""",
+    )
+
+
 def silver_backfill_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the transactions that the mark passed over without loading them, and return these."""
     load, bronze = _next_load(spark, data_dir)
@@ -187,14 +215,26 @@ MISSED_ROWS_SQL = f"""
 def silver_run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try out every silver job on an empty target of its own, and list each target's keys and times.
 
-    Only a job's source, key, ordering column and mark count here; it runs even if it is switched off.
+    Only a job's source, key, ordering column and mark count here; it runs even if it is switched off. The
+    listing is of integer and text keys with their times, so jobs with other types are reported and left out.
     """
-    lake = lake_with_copies(spark, data_dir, "bronze_txns", "watermark_table")
+    lake = lake_with_copies(spark, data_dir, "watermark_table", sources=["bronze_txns"])
     jobs = [
         SilverJob(job.name, job.source, TableName.parse(f"job_{job.name}"), job.business_key, job.order_column)
         for job in silver_jobs(read_table(spark, data_dir, "bronze_to_silver_config"))
     ]
-    outcomes = unless_failed(run_stage(lake, jobs, lambda job: job.run(lake).batch))
+    types = dict(read_table(spark, data_dir, "bronze_txns").dtypes)
+
+    def run(job: SilverJob) -> DataFrame | None:
+        if job.source.table != "bronze_txns":
+            raise JobError(f"the source is {job.source.table!r}, not bronze_txns")
+        if types.get(job.business_key) not in ("string", "bigint", "int"):
+            raise JobError(f"business key {job.business_key!r} is no integer or text column of the source")
+        if types.get(job.order_column) != "timestamp_ntz":
+            raise JobError(f"ordering column {job.order_column!r} is no timestamp column of the source")
+        return job.run(lake).batch
+
+    outcomes = unless_failed(run_stage(lake, jobs, run))
     loaded = [outcome.job for outcome in outcomes if outcome.status == WRITTEN]
     marks = Watermarks(lake.table(watermarks.TABLE_NAME)).of_each([job.name for job in loaded])
 
@@ -251,7 +291,8 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed card feed, whose later files have a ``channel``, into a silver table that has none."""
     silver = lake_with_copies(spark, data_dir, "silver_txns").table("silver_txns")
     feed = with_absent_columns(land_card_feed(spark, data_dir).read(), {"channel": "string"})
-    return merge_batch(silver, feed, CLEANING.breaking_ties_by("channel")).select(*CORE_COLUMNS, "channel")
+    merge_batch(silver, feed, CLEANING.breaking_ties_by("channel"))
+    return silver.read().select(*CORE_COLUMNS, "channel")
 
 
 WIDENED_SILVER_SQL = f"""
@@ -279,9 +320,11 @@ _DETAILS = ("card_id", "lat", "long", "city_pop", "unix_time", "merch_lat", "mer
 
 
 def silver_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export silver as CSV for training elsewhere, and return what the files give back."""
+    """Export silver as CSV in place of an earlier, empty export, and return what the files give back."""
     silver = read_table(spark, data_dir, "silver_txns")
-    folder = replace_export(silver, work_folder(spark, "exports"))
+    home = work_folder(spark, "exports")
+    replace_export(silver.limit(0), home)
+    folder = replace_export(silver, home)
     return read_export(spark, folder, silver.schema).select(*CORE_COLUMNS, *_DETAILS)
 
 

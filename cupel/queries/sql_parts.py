@@ -58,7 +58,7 @@ def loose_timestamp(text: str) -> str:
     return timestamp(f"trim({text}, ' ')", f"{_DATE}([ T]{_TIME})?")
 
 
-def _csv_fields(line: str) -> str:
+def csv_fields(line: str) -> str:
     return f"""list_transform(
         regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
         lambda field: if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field))"""
@@ -72,9 +72,9 @@ LANDED_CELLS = f"""
         FROM landing_lines JOIN landing_files USING (file_id)),
     split AS (
         SELECT *,
-               CASE WHEN file_format = 'csv' THEN {_csv_fields("header_line")}
+               CASE WHEN file_format = 'csv' THEN {csv_fields("header_line")}
                     WHEN is_object THEN json_keys(line) END AS names,
-               CASE WHEN file_format = 'csv' THEN {_csv_fields("line")}
+               CASE WHEN file_format = 'csv' THEN {csv_fields("line")}
                     WHEN is_object THEN json_extract_string(line, '$.*') END AS texts
         FROM marked),
     cells AS (
@@ -84,8 +84,8 @@ LANDED_CELLS = f"""
         WHERE name IS NOT NULL AND text <> '')"""
 
 HEADER_NAMES = f"""(
-    SELECT *, unnest({_csv_fields("header_line")}) AS name,
-           generate_subscripts({_csv_fields("header_line")}, 1) AS position
+    SELECT *, unnest({csv_fields("header_line")}) AS name,
+           generate_subscripts({csv_fields("header_line")}, 1) AS position
     FROM landing_files WHERE file_format = 'csv')"""
 
 CELL_FITS = f"""CASE

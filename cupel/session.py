@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from cupel.sources.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_JOBS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,3 +53,11 @@ def work_folder(spark: SparkSession, purpose: str) -> StoragePath:
     folder = shared_folder(spark) / f"cupel-{purpose}-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
     return folder
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit independent Spark work from several threads, which keeps executors busy between stages."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        # Each task gets its own copy of the caller's job group and tags; threads must not share one.
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]

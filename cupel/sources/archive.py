@@ -6,44 +6,46 @@ import posixpath
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cupel.errors import JobError
-from cupel.operators.frames import collect_bounded, local_frame, spread
+from cupel.functions.columns import is_first_in_task
+from cupel.operators.frames import pin, spread
 from cupel.session import work_folder
-from cupel.sources.landing import PIECE_PREFIX
-from cupel.sources.storage import StoragePath
-
-MAX_ARCHIVED_FILES = 250_000
-
-_STORAGE_THREADS = 16
+from cupel.sources.landing import MAX_BROADCAST_FILES, PIECE_PREFIX
+from cupel.sources.storage import STORAGE_THREADS, StoragePath
 
 
 class Archive:
     """``files`` has file_id, source_file, file_format, modified_ts and header_line; ``lines`` has line_id,
-    file_id and line. The list of files is size-checked and held in memory; the lines never are.
+    file_id and line.
     """
 
     def __init__(self, files: DataFrame, lines: DataFrame):
         self.spark = lines.sparkSession
-        self.files: Sequence[Row] = collect_bounded(files, MAX_ARCHIVED_FILES, "archived files")
-        self.file_table = local_frame(self.spark, self.files, files.schema)
-        self._lines = lines
+        pinned = pin(files)
+        self.file_table, self._joined_files, self._lines = pinned.rows, pinned.join_side(MAX_BROADCAST_FILES), lines
+
+    @cached_property
+    def files(self) -> Sequence[Row]:
+        """The list of files, for putting them back on storage."""
+        return self.file_table.collect()
 
-    def csv_headers(self) -> list[str]:
-        return sorted({file.header_line for file in self.files if file.file_format == "csv"})
+    def csv_headers(self) -> set[str]:
+        headers = self.file_table.where(F.col("file_format") == "csv").select("header_line")
+        return {header for (header,) in headers.distinct().collect()}
 
     def lines(self) -> DataFrame:
         """All lines, each with the columns of its file."""
-        return self._lines.join(F.broadcast(self.file_table), "file_id")
+        return self._lines.join(self._joined_files, "file_id")
 
     def lines_of(self, file_format: str) -> DataFrame:
         """The same for the files of one format, shared among all cores for parsing."""
-        files = self.file_table.where(F.col("file_format") == file_format)
-        return spread(self._lines, "line_id").join(F.broadcast(files), "file_id")
+        files = self._joined_files.where(F.col("file_format") == file_format)
+        return spread(self._lines, "line_id").join(files, "file_id")
 
 
 class Redelivery:
@@ -58,29 +60,30 @@ class Redelivery:
         self._waiting = {file.file_id: file for file in archive.files}
         self.zone = self._folder / "zone"
 
-    def land(self, is_due: Callable[[Row], bool] = lambda file: True) -> StoragePath:
-        """Move the files that are due, and not there yet, into the landing zone; return the zone."""
+    def land(self, is_due: Callable[[Row], bool] = lambda file: True, zone: StoragePath | None = None) -> StoragePath:
+        """Move the files that are due, and have not landed yet, into a zone, by default its own; return the zone."""
+        zone = zone or self.zone
         due = [self._waiting.pop(file.file_id) for file in list(self._waiting.values()) if is_due(file)]
         pieces = [self._pieces[file.file_id] for file in due]
-        with ThreadPoolExecutor(_STORAGE_THREADS) as pool:
-            list(pool.map(self._land_file, due, pieces))
-        return self.zone
+        with ThreadPoolExecutor(STORAGE_THREADS) as pool:
+            list(pool.map(partial(self._land_file, zone), due, pieces))
+        return zone
 
     @cached_property
     def _pieces(self) -> dict[int, list[StoragePath]]:
-        lines = self._archive.lines().withColumn("piece", F.spark_partition_id())
-        is_first = F.row_number().over(Window.partitionBy("file_id", "piece").orderBy("line_id")) == 1
-        needs_header = is_first & (F.col("file_format") == "csv")
-        text = F.when(needs_header, F.concat_ws("\n", "header_line", "line")).otherwise(F.col("line"))
-        ordered = lines.withColumn("text", text).sortWithinPartitions("file_id", "piece", "line_id")
+        needs_header = is_first_in_task(F.when(F.col("file_format") == "csv", F.col("file_id")))
+        line = F.struct("line_id", "line")
+        header = F.struct(F.lit(None).cast("long").alias("line_id"), F.col("header_line").alias("line"))
+        texts = F.when(F.col("needs_header"), F.array(header, line)).otherwise(F.array(line))
+        lines = self._archive.lines().withColumn("needs_header", needs_header).select("file_id", F.inline(texts))
         written = self._folder / "written"
-        ordered.select("file_id", "piece", "text").write.partitionBy("file_id", "piece").text(str(written))
+        lines.sortWithinPartitions("file_id", "line_id").drop("line_id").write.partitionBy("file_id").text(str(written))
         pieces = defaultdict(list)
-        for piece in written.glob("file_id=*/piece=*/part-*"):
-            pieces[int(piece.parent.parent.name.removeprefix("file_id="))].append(piece)
+        for piece in written.glob("file_id=*/part-*"):
+            pieces[int(piece.parent.name.removeprefix("file_id="))].append(piece)
         return pieces
 
-    def _land_file(self, file: Row, pieces: list[StoragePath]) -> None:
+    def _land_file(self, zone: StoragePath, file: Row, pieces: list[StoragePath]) -> None:
         """Gather the pieces first and move them together, so that a reader finds all or none."""
         if posixpath.normpath(file.source_file).split("/")[0] in ("", ".", ".."):
             raise JobError(f"{file.source_file!r} is not a path inside the landing zone")
@@ -92,4 +95,4 @@ class Redelivery:
             else:
                 named.write_text(f"{file.header_line}\n")
             named.set_modified(file.modified_ts)
-        gathered.move_to(self.zone / file.source_file)
+        gathered.move_to(zone / file.source_file)

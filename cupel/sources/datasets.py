@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.session import work_folder
+from cupel.operators.upsert import period_of
+from cupel.session import side_by_side, work_folder
 from cupel.sources.archive import Archive
 from cupel.sources.lake import Lake
 
@@ -26,14 +30,22 @@ def read_archive(spark: SparkSession, data_dir: str, folders: list[str] | None =
     return Archive(files, read_table(spark, data_dir, "landing_lines"))
 
 
-def empty_lake(spark: SparkSession) -> Lake:
-    """A new lake in the shared folder. Like a dataset, it knows tables by their last name alone."""
-    return Lake(spark, work_folder(spark, "lake"), namespaces=False)
+def empty_lake(spark: SparkSession, file_format: str = "parquet", *, namespaces: bool = False) -> Lake:
+    """A new lake in the shared folder, with schemas of its own. Like a dataset, it knows tables by last name."""
+    prefix = f"scratch_{uuid.uuid4().hex[:12]}"
+    return Lake(spark, work_folder(spark, "lake"), file_format, prefix=prefix, namespaces=namespaces)
 
 
-def lake_with_copies(spark: SparkSession, data_dir: str, *names: str) -> Lake:
-    """A new lake that starts with stored copies of the dataset's named tables."""
+def lake_with_copies(spark: SparkSession, data_dir: str, *names: str, sources: Sequence[str] = ()) -> Lake:
+    """A new lake with stored copies of the dataset's named tables. Its ``sources`` are only read, in place."""
     lake = empty_lake(spark)
-    for name in names:
-        lake.table(name).copy_from(_table_path(data_dir, name))
+
+    def add(name: str) -> None:
+        if name in sources:
+            lake.add_source(name, _table_path(data_dir, name))
+        else:
+            rows = read_table(spark, data_dir, name)
+            lake.table(name).overwrite(rows, period_of("event_ts") if "event_ts" in rows.columns else None)
+
+    side_by_side(spark, add, (*names, *sources))
     return lake

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from cupel.sources.storage import StoragePath
@@ -17,7 +17,9 @@ ROWS_PER_FILE = 500_000
 
 SECONDS, MICROSECONDS = "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-_NUMBER_DIGITS = 8
+# Where in its home the current export lies.
+CURRENT = "current"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -30,33 +32,37 @@ _DIALECT = {
 
 def write_export(rows: DataFrame, folder: str | StoragePath, time_format: str = MICROSECONDS) -> None:
     """Write a new folder of CSV files."""
-    rows.write.options(**_DIALECT, timestampNTZFormat=time_format, maxRecordsPerFile=ROWS_PER_FILE).csv(str(folder))
+    _writer(rows, time_format).csv(str(folder))
 
 
 def replace_export(rows: DataFrame, home: str | StoragePath) -> StoragePath:
-    """Write the export that takes the place of the earlier ones in ``home``, and return its folder.
+    """Put an export in place of the earlier one in ``home``, always in the same folder, and return that folder.
 
-    It gets the next number once it is complete, so whoever reads the earlier one is not disturbed, and a
-    write that fails leaves that one the newest.
+    The two are exchanged once the new one is complete, so a write that fails changes nothing. An earlier export
+    is removed if this run wrote it. Any other is left in a hidden folder, ``_replaced-...``, for its owner.
     """
     home = StoragePath.of(rows.sparkSession, home)
-    draft = home / f"draft-{uuid.uuid4().hex}"
-    write_export(rows, draft)
-    earlier = newest_export(rows.sparkSession, home)
-    folder = home / f"{int(earlier.name) + 1 if earlier else 1:0{_NUMBER_DIGITS}d}"
-    draft.move_to(folder)
-    return folder
-
-
-def newest_export(spark: SparkSession, home: str | StoragePath) -> StoragePath | None:
-    """The folder that ``replace_export`` wrote last."""
-    return StoragePath.of(spark, home).last_match("[0-9]" * _NUMBER_DIGITS)
+    current, draft, replaced = home / CURRENT, *(home / f"_{kind}-{uuid.uuid4().hex}" for kind in ("draft", "replaced"))
+    draft.make_new_folder()
+    _writer(rows, MICROSECONDS).mode("append").csv(str(draft))
+    if current.exists() and not current.remove_if_own():
+        current.move_to(replaced)
+    draft.move_to(current)
+    current.inherit_ownership(draft)
+    return current
+
+
+def export_options() -> dict[str, str]:
+    """The options with which Spark's reader, and thus a feed, gets every value of an export back."""
+    # The parser hands over an unquoted empty field as the null marker and a quoted one as empty text. A
+    # marker that no value can equal keeps the two apart; it never appears in a file.
+    return {name: str(value) for name, value in _DIALECT.items()} | {"multiLine": "true", "nullValue": uuid.uuid4().hex}
 
 
 def read_export(spark: SparkSession, folder: str | StoragePath, schema: T.StructType) -> DataFrame:
     """Read an export under its schema. A header or a value that does not fit fails the job."""
-    # The parser hands over an unquoted empty field as the null marker and a quoted one as empty text. A
-    # marker that no value can equal keeps the two apart; it never appears in a file.
-    null_marker = uuid.uuid4().hex
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=null_marker)
-    return reader.options(mode="FAILFAST", enforceSchema=False).schema(schema).csv(str(folder))
+    return spark.read.options(**export_options(), mode="FAILFAST", enforceSchema=False).schema(schema).csv(str(folder))
+
+
+def _writer(rows: DataFrame, time_format: str) -> DataFrameWriter:
+    return rows.write.options(**_DIALECT, timestampNTZFormat=time_format, maxRecordsPerFile=ROWS_PER_FILE)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.errors import JobError
 from cupel.functions.columns import quoted
 from cupel.operators.frames import with_utc_times
+from cupel.sources.catalog import PART, SESSION_CATALOG, create_schema
 from cupel.sources.storage import StoragePath
 from cupel.sources.tables import Table
 
@@ -32,26 +33,34 @@ class TableName(NamedTuple):
 
 
 class Lake:
-    """Tables by name, stored as ``root/catalog/schema/table``. Namespaces appear with their first table.
+    """Catalog tables whose files lie in ``root/schema/table``. Schemas appear with their first table.
 
-    With ``namespaces=False`` a table is known by its last name alone, whatever catalog and schema say.
+    All tables are in the session's own catalog. A name's other catalog becomes part of its schema, so that
+    ``cards.gold.spend`` is ``cards_gold.spend``, and ``prefix`` goes before every schema. With
+    ``namespaces=False`` the prefix is the only schema, and a table is known by its last name alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str | StoragePath, *, namespaces: bool = True):
-        self.spark = spark
-        self.root = StoragePath.of(spark, root)
-        self._namespaces = namespaces
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | StoragePath,
+        file_format: str = "parquet",
+        *,
+        prefix: str | None = None,
+        namespaces: bool = True,
+    ):
+        self.spark, self.root, self.file_format = spark, StoragePath.of(spark, root), file_format
+        self._prefix, self._namespaces = prefix, namespaces
 
     def path_of(self, name: TableName) -> str:
         """The table's folder relative to the root; equal for two names of the same table.
 
-        Names come from control rows. Escaping their special characters keeps them from pointing elsewhere.
+        Names come from control rows. Spelling out their special characters makes them valid in the catalog,
+        which ignores case, and keeps them from pointing elsewhere.
         """
-        parts = name if self._namespaces else [name.table]
-        return "/".join(re.sub(r"[^A-Za-z0-9_-]", lambda odd: f"~{ord(odd[0]):x}~", part) for part in parts if part)
-
-    def has(self, name: TableName) -> bool:
-        return bool(name.table) and self.table(name).exists()
+        qualifiers = (None if name.catalog == SESSION_CATALOG else name.catalog, name.schema) * self._namespaces
+        parts = "_".join(filter(None, (self._prefix, *qualifiers))) or "default", name.table or ""
+        return "/".join(re.sub(r"[^a-z0-9_]", lambda odd: f"_x{ord(odd[0]):x}_", part.lower()) for part in parts)
 
     def table(self, name: TableName | str) -> Table:
         """The table of this name, which need not exist yet."""
@@ -59,15 +68,17 @@ class Lake:
             name = TableName.parse(name)
         if not name.table:
             raise JobError("the table has no name")
-        return Table(self.spark, self.root / self.path_of(name))
+        path = self.path_of(name)
+        return Table(self.spark, *path.split("/"), self.root / path, self.file_format)
 
     def source(self, name: TableName) -> Table | DataFrame:
-        """What a job reads under this name: the lake's table or, failing that, one in Spark's catalog."""
+        """What a job reads under this name: the lake's table or, failing that, any other in Spark's catalogs."""
         table = self.table(name)
         if table.exists():
             return table
-        if self._namespaces and _catalog_has(self.spark, _identifier(*name)):
-            return with_utc_times(self.spark.table(_identifier(*name)))
+        for identifier in (table.name, *[_identifier(*name)] * self._namespaces):
+            if _catalog_has(self.spark, identifier):
+                return with_utc_times(self.spark.table(identifier).drop(PART))
         raise JobError(f"table {str(name)!r} does not exist")
 
     def read(self, name: TableName) -> DataFrame:
@@ -75,18 +86,21 @@ class Lake:
         source = self.source(name)
         return source.read() if isinstance(source, Table) else source
 
-    def expose(self, name: TableName) -> None:
-        """Let SQL users read a table as it is now, through a view of the same name in Spark's catalog.
-
-        This is for tables that are replaced as a whole, as gold tables are.
-        """
-        snapshot = self.table(name).current()
-        if snapshot is None or len(snapshot.paths) != 1:
-            raise JobError(f"table {str(name)!r} was not written as a whole")
-        if name.schema:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name.catalog, name.schema)}")
-        files = _identifier("parquet", *snapshot.paths)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_identifier(*name)} AS SELECT * FROM {files}")
+    def add_source(self, name: str, parquet_path: str) -> None:
+        """Let jobs read Parquet data from elsewhere under a name. They cannot write to it."""
+        table = self.table(name)
+        create_schema(self.spark, table.location.parent.name, table.location.parent)
+        self.spark.catalog.createTable(table.name, str(StoragePath.of(self.spark, parquet_path)), "parquet")
+
+    def attach(self) -> None:
+        """Enter all tables in the catalog. A session without a metastore starts with an empty one."""
+        for table in self.tables():
+            table.publish(lambda base: None)
+
+    def tables(self) -> list[Table]:
+        folders = self.root.glob("*/*")
+        found = (Table(self.spark, folder.parent.name, folder.name, folder, self.file_format) for folder in folders)
+        return [table for table in found if table.exists()]
 
 
 def _identifier(*parts: str | None) -> str:

@@ -3,152 +3,195 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
-from cupel.errors import JobError
-from cupel.functions.columns import column
-from cupel.functions.times import as_utc, time_literal
-from cupel.operators.frames import collect_bounded, local_frame, pin, with_utc_times
-from cupel.sources.layouts import MAX_HEADERS, Fields, Layout, csv_fields, json_fields
-from cupel.sources.storage import StoragePath
+from cupel.functions.columns import column, is_first_in_task
+from cupel.functions.times import as_utc
+from cupel.operators.frames import Pinned, local_frame, union_all, with_utc_times
+from cupel.sources.layouts import Fields, Layout, csv_fields, json_fields
+from cupel.sources.storage import STORAGE_THREADS, StoragePath, literal_pattern, path_of_uri, scanned_uri
 
 INGESTION_TS, SOURCE_FILE = "ingestion_ts", "source_file"
 # A large file may be stored as a folder of pieces with this prefix, each of them with the header.
 PIECE_PREFIX = "piece-"
-FILE_PATTERNS = {
-    "csv": "*.{csv,csv.gz}",
-    "json": "*.{json,json.gz,jsonl,jsonl.gz}",
-    "parquet": "*.parquet",
-    "orc": "*.orc",
-}
-LINE_FORMATS = ("csv", "json")
 
-# A file is broadcast as two numbers: the hash of its path and which header it has.
-MAX_BROADCAST_FILES = 5_000_000
-MAX_DELIVERIES = 10_000
+# So many files are opened one by one to read their headers. Those of more are found by the executors.
+MAX_OPENED_FILES = 2_000
+MAX_BROADCAST_FILES = 200_000
+
+# Reader options that pick files, whatever their format.
+_FILE_OPTIONS = ("pathglobfilter", "modifiedbefore", "modifiedafter", "recursivefilelookup")
+_TEXT_FORMATS = ("csv", "json", "xml")
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# What Spark and Hive call the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def file_stamps(zone: StoragePath) -> dict[str, Column]:
     """The modification time and the path, relative to the zone if inside it, of a scanned row's file."""
     relative = F.replace(F.col("_metadata.file_path"), F.lit(f"{zone.uri.rstrip('/')}/"))
     whole_file = F.regexp_replace(relative, rf"/{PIECE_PREFIX}[0-9]+\.[a-z]+\z", "")
-    return {
-        INGESTION_TS: as_utc(F.col("_metadata.file_modification_time")),
-        SOURCE_FILE: F.url_decode(F.replace(whole_file, F.lit("+"), F.lit("%2B"))),
-    }
+    return {INGESTION_TS: as_utc(F.col("_metadata.file_modification_time")), SOURCE_FILE: _unquoted(whole_file)}
+
+
+def is_stamp(name: str) -> bool:
+    """A delivered field with the name of a stamp gives way to the stamp."""
+    return name.lower() in (INGESTION_TS, SOURCE_FILE)
 
 
 class LandingSource:
-    """The files that a path or pattern names, or those of one format in a folder and directly below it.
+    """All files at or below a path or pattern, whatever they are called, but for Spark's hidden ones.
+
+    A relative ``path`` lies inside the landing ``zone``. Folders named ``name=value`` below it give their rows a
+    field each. The option ``pathGlobFilter`` picks files by name.
 
-    A relative ``path`` lies inside the landing ``zone``. CSV and JSON hold one record per line. Empty
-    lines are skipped, a line that repeats its file's header is taken for a header, and a broken JSON line
-    gives a row of nulls.
+    Without other ``options``, CSV and JSON are read strictly, one record per line. A CSV file's first line is
+    its header, every further line that is not empty is a row, and a broken JSON line gives a row of nulls. With
+    options, and in any other format, Spark's own reader takes the files apart.
     """
 
-    def __init__(self, spark: SparkSession, zone: str | StoragePath, path: str, file_format: str, layout: Layout):
-        if file_format not in FILE_PATTERNS:
-            raise JobError(f"unknown file format {file_format!r}; use one of {', '.join(FILE_PATTERNS)}")
-        self.spark, self.file_format, self.layout = spark, file_format, layout
+    def __init__(
+        self,
+        spark: SparkSession,
+        zone: str | StoragePath,
+        path: str,
+        file_format: str,
+        layout: Layout,
+        options: Mapping[str, str] | None = None,
+    ):
+        self.spark, self.file_format, self.layout = spark, file_format.lower(), layout
         self.zone = StoragePath.of(spark, zone)
         self.path = StoragePath.of(spark, path) if re.match(r"/|\w+:/", path) else self.zone / path
+        self.options = {name.lower(): value for name, value in (options or {}).items()}
+        self.options.setdefault("recursivefilelookup", "true")
+        self.file_options = {name: value for name, value in self.options.items() if name in _FILE_OPTIONS}
 
     def declared_schema(self) -> T.StructType:
         """The layout's declared columns and the two stamps."""
         types = {**self.layout.types, INGESTION_TS: "timestamp_ntz", SOURCE_FILE: "string"}
         return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in types.items()])
 
-    def has_files(self) -> bool:
-        pattern = FILE_PATTERNS[self.file_format]
-        return self.path.names_files() or any(map(self.path.last_match, (pattern, f"*/{pattern}")))
-
-    def read(self, delivered_at: datetime | None = None) -> DataFrame:
-        """The typed rows of all files, or of those modified at one time."""
-        if not self.has_files():
-            return local_frame(self.spark, [], self.declared_schema())
-        wanted = F.lit(True) if delivered_at is None else F.col(INGESTION_TS) == time_literal(delivered_at)
-        if self.file_format in LINE_FORMATS:
-            return self.decode(self._lines(self._load(self.spark.read, "text")).where(wanted))
-        return self._read_columnar().where(wanted)
-
-    def delivery_times(self) -> list[datetime]:
-        """The files' different modification times, oldest first. No file is opened."""
-        if not self.has_files():
-            return []
-        times = self._load(self.spark.read, "binaryFile").select(as_utc(F.col("modificationTime")))
-        return sorted(time for (time,) in collect_bounded(times.distinct(), MAX_DELIVERIES, "deliveries"))
-
-    def stream_lines(self, files_per_batch: int) -> DataFrame:
-        """The lines of files as they arrive, for ``decode`` to turn into rows batch by batch."""
-        if self.file_format not in LINE_FORMATS:
-            raise JobError(f"only {' and '.join(LINE_FORMATS)} files can be streamed")
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        # By default a stream skips a file that is a week older than the newest it has seen.
-        return self._lines(self._load(reader.option("maxFileAge", "36500d"), "text"))
+    def files(self) -> Files | None:
+        """The files that are there now, or None if there are none."""
+        return found if self.path.has_matches() and (found := Files(self, [str(self.path)])).uris else None
 
-    def decode(self, lines: DataFrame) -> DataFrame:
-        """Typed rows from the lines of whole files."""
-        if self.file_format == "csv":
-            fields = self._under_headers(lines)
-        else:
-            fields = json_fields(lines.where(F.col("line") != ""), self.layout)
-        values = {name: value for name, value in fields.values().items() if not is_stamp(name)}
-        return fields.rows.select(*(value.alias(name) for name, value in values.items()), INGESTION_TS, SOURCE_FILE)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, spark_format: str) -> DataFrame:
-        if self.path.names_files():
-            return reader.format(spark_format).load(str(self.path))
-        matching = reader.format(spark_format).option("pathGlobFilter", FILE_PATTERNS[self.file_format])
-        # Listing is faster than a pattern, but only a pattern leaves out deeper folders or waits for an absent one.
-        if isinstance(reader, DataStreamReader) or self.path.last_match("*/*/*"):
-            return matching.load(str(self.path / "*"))
-        return matching.option("recursiveFileLookup", True).load(str(self.path))
-
-    def _lines(self, text: DataFrame) -> DataFrame:
-        return text.select(
-            F.col("value").alias("line"),
-            F.xxhash64("_metadata.file_path").alias("_file"),
-            (F.col("_metadata.file_block_start") == 0).alias("_in_first_split"),
-            *(value.alias(name) for name, value in file_stamps(self.zone).items()),
-        )
-
-    def _under_headers(self, lines: DataFrame) -> Fields:
-        """Find each file's header in a first pass, and hand it to the file's lines in whichever split."""
-        filled = lines.where(F.col("line") != "")
-        first_lines = (
-            filled.where("_in_first_split")
-            .withColumn("_line_no", F.monotonically_increasing_id())
-            .groupBy("_file")
-            .agg(F.min_by("line", "_line_no").alias("header_line"))
-        )
-        files = pin(first_lines)
-        found = collect_bounded(files.rows.select("header_line").coalesce(1).distinct(), MAX_HEADERS, "headers")
-        headers = sorted(row.header_line for row in found)
-        listed = F.lit(headers).cast("array<string>")
-        numbered = files.rows.select("_file", F.array_position(listed, F.col("header_line")).alias("_header_no"))
-        records = (
-            filled.join(files._replace(rows=numbered).join_side(MAX_BROADCAST_FILES), "_file")
-            .withColumn("header_line", listed[F.col("_header_no") - 1])
-            .where(F.col("line") != F.col("header_line"))
-        )
-        return csv_fields(records, headers, self.layout)
-
-    def _read_columnar(self) -> DataFrame:
-        """Files that carry their own types are only renamed, brought to the declared types and stamped."""
-        files = with_utc_times(self._load(self.spark.read.option("mergeSchema", True), self.file_format))
-        values = {}
-        for name, sources in self.layout.sources_by_column(files.columns).items():
-            value = F.coalesce(*map(column, sources), F.lit(None))
-            if not is_stamp(name):
-                values[name] = value.try_cast(self.layout.types[name]) if name in self.layout.types else value
-        return files.select(*(value.alias(name) for name, value in (values | file_stamps(self.zone)).items()))
+    def read(self) -> DataFrame:
+        """The typed rows of all files."""
+        return found.read() if (found := self.files()) else local_frame(self.spark, [], self.declared_schema())
 
+    def deliveries(self) -> Iterator[Files]:
+        """The files that share a modification time, oldest first, from one listing. No file is opened."""
+        if self.path.has_matches():
+            listed = self.spark.read.load(str(self.path), "binaryFile", **self.file_options)
+            by_time = listed.groupBy("modificationTime").agg(F.collect_list("path")).orderBy("modificationTime")
+            for _, paths in by_time.toLocalIterator():
+                yield Files(self, list(map(literal_pattern, paths)))
 
-def is_stamp(name: str) -> bool:
-    """A delivered field with the name of a stamp gives way to the stamp."""
-    return name.lower() in (INGESTION_TS, SOURCE_FILE)
+    def stream_files(self, files_per_batch: int) -> DataFrame:
+        """The paths of files as they arrive, for ``read_files`` to turn into rows batch by batch."""
+        # By default a stream skips a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        # Only a pattern waits for a folder that is not there yet.
+        pattern = self.path.parent / f"{{{self.path.name}}}"
+        return reader.load(str(pattern), "binaryFile", _LISTING_SCHEMA, **self.file_options).select("path")
+
+    def read_files(self, listed: DataFrame) -> DataFrame:
+        """The typed rows of one batch of ``stream_files``."""
+        patterns = [literal_pattern(path) for (path,) in listed.collect()]
+        return Files(self, patterns).read() if patterns else local_frame(self.spark, [], self.declared_schema())
+
+
+class Files:
+    """Some files of a feed. Their list is held in memory, as Spark holds it for any scan."""
+
+    def __init__(self, source: LandingSource, patterns: list[str]):
+        self._source, self._spark, self._patterns = source, source.spark, patterns
+        self._text = source.spark.read.load(patterns, "text", **source.file_options)
+        self.uris = self._text.inputFiles()
+
+    def read(self) -> DataFrame:
+        """The typed rows, stamped."""
+        source = self._source
+        if source.file_format in ("csv", "json") and source.options == source.file_options:
+            fields = self._csv_lines() if source.file_format == "csv" else json_fields(self._lines(), source.layout)
+        else:
+            fields = self._records()
+        fields = fields.with_texts(self._folder_fields())
+        values = (value.alias(name) for name, value in fields.values().items() if not is_stamp(name))
+        return fields.rows.select(*values, INGESTION_TS, SOURCE_FILE)
+
+    def _stamped(self, scan: DataFrame, *columns: Column) -> DataFrame:
+        return scan.select(*columns, *(value.alias(name) for name, value in file_stamps(self._source.zone).items()))
+
+    def _lines(self, *columns: Column) -> DataFrame:
+        return self._stamped(self._text, F.col("value").alias("line"), *columns).where(F.col("line") != "")
+
+    @cached_property
+    def _headers(self) -> dict[str, str]:
+        """The first line that is not empty of each file that has one."""
+        if len(self.uris) <= MAX_OPENED_FILES:
+            with ThreadPoolExecutor(STORAGE_THREADS) as pool:
+                lines = pool.map(lambda uri: self._source.path.at(path_of_uri(uri)).first_line(), self.uris)
+            return {uri: line for uri, line in zip(map(scanned_uri, self.uris), lines, strict=True) if line}
+        first_splits = self._text.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        numbered = first_splits.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
+        return dict(numbered.groupBy("file_path").agg(F.min_by("value", "number")).toLocalIterator())
+
+    def _csv_lines(self) -> Fields:
+        """Hand each file's header to its lines in whichever split, and drop that one line."""
+        headers = local_frame(self._spark, self._headers.items(), "_file string, header_line string")
+        headers = Pinned(headers.withColumn("_file", F.xxhash64("_file")), len(self._headers))
+        lines = self._lines(F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start"))
+        like_header = (F.col("file_block_start") == 0) & (F.col("line") == F.col("header_line"))
+        records = lines.join(headers.join_side(MAX_BROADCAST_FILES), "_file")
+        records = records.where(~is_first_in_task(F.when(like_header, F.col("_file"))))
+        return csv_fields(records, set(self._headers.values()), self._source.layout)
+
+    def _records(self) -> Fields:
+        """Read through Spark's reader. It matches CSV fields by position, so each header gets a scan of its own."""
+        source, groups = self._source, defaultdict(list)
+        if source.file_format == "csv" and str(source.options.get("header", True)).lower() == "true":
+            for uri, header in self._headers.items():
+                groups[header].append(literal_pattern(path_of_uri(uri)))
+        rows = union_all(map(self._scan, groups.values() if len(groups) > 1 else [self._patterns]))
+        found = source.layout.sources_by_column(name for name in rows.columns if not is_stamp(name))
+        typed = {name: F.coalesce(*map(column, names), F.lit(None)) for name, names in found.items()}
+        return Fields(rows, {}, source.layout, typed)
+
+    def _scan(self, patterns: list[str]) -> DataFrame:
+        source = self._source
+        defaults = {"header": True, "mergeschema": True, "inferschema": source.layout.infer_others}
+        reader = self._spark.read.format(source.file_format).options(**defaults | source.options)
+        scan = reader.load(patterns)
+        if source.file_format in _TEXT_FORMATS:
+            # A guessed type could lose what the declared one keeps, such as the leading zeros of a key.
+            fields = [
+                T.StructField(field.name, T.StringType()) if source.layout.type_of(field.name) else field
+                for field in scan.schema
+            ]
+            scan = reader.schema(T.StructType(fields)).load(patterns)
+        return with_utc_times(self._stamped(scan, *(column(name) for name in scan.columns if not is_stamp(name))))
+
+    def _folder_fields(self) -> dict[str, Column]:
+        """The text of each field that a folder below the feed's own path names."""
+        own_path = re.sub(r"[^/]*[*?\[{].*", "", str(self._source.path))
+        folders = {path_of_uri(uri).removeprefix(own_path).rpartition("/")[0] for uri in self.uris}
+        names = dict.fromkeys(name for folder in sorted(folders) for name in re.findall(r"(?:^|/)([^/=]+)=", folder))
+
+        def text(name: str) -> Column:
+            escaped = F.regexp_extract(SOURCE_FILE, rf"(?:^|/)\Q{name}\E=([^/]*)/", 1)
+            return F.when(~escaped.isin("", _NULL_FOLDER), _unquoted(escaped))
+
+        return {unquote(name): text(name) for name in names}
+
+
+def _unquoted(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.parsing import inferred_kind, parse_as, parse_kind
+from cupel.functions.parsing import inferred_kind, kind_for_stored, parse_as, parse_kind
 from cupel.functions.records import csv_record, json_values, only_item
-from cupel.operators.frames import collect_bounded, with_fixed
+from cupel.operators.frames import Pinned, local_frame, with_fixed
 
-# A feed with more different headers or JSON keys than this is not a table; reading it is refused.
-MAX_HEADERS = 1_000
-MAX_COLUMNS = 10_000
+# JSON keys get a column each, the most frequent first, up to this many. All others stay together in OTHER_FIELDS,
+# as a JSON object.
+MAX_JSON_COLUMNS = 1_000
+OTHER_FIELDS = "other_fields"
+MAX_BROADCAST_HEADERS = 50_000
 
 
 def header_fields(header_line: str) -> list[str]:
@@ -29,6 +31,7 @@ class Layout:
 
     ``types`` declares columns by SQL type, and ``renames`` maps the files' names to the table's. Other
     fields are kept as text or, with ``infer_others``, as the narrowest type that fits all their values.
+    Inferred columns that are ``stored`` already keep their type, except that integers widen to doubles.
     ``fill_absent`` also yields the declared columns that no file has.
     """
 
@@ -36,6 +39,11 @@ class Layout:
     renames: Mapping[str, str] = field(default_factory=dict)
     infer_others: bool = False
     fill_absent: bool = True
+    stored: Mapping[str, str] = field(default_factory=dict)
+
+    def type_of(self, field_name: str) -> str | None:
+        """The declared type of the column that a field supplies."""
+        return _find(self.types, self.renames.get(field_name, field_name))
 
     def sources_by_column(self, field_names: Iterable[str]) -> dict[str, list[str]]:
         """The table's columns, declared ones first, each with the field names that supply it.
@@ -52,11 +60,12 @@ class Layout:
 
 @dataclass(frozen=True, eq=False)
 class Fields:
-    """Lines that have been taken apart: ``texts`` gives each column's raw text as an expression on ``rows``."""
+    """Records that have been taken apart, as expressions on ``rows``: raw ``texts``, and values already ``typed``."""
 
     rows: DataFrame
     texts: Mapping[str, Column]
     layout: Layout
+    typed: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
     def of(cls, lines: DataFrame, texts: Mapping[str, Column], layout: Layout) -> Fields:
@@ -64,24 +73,34 @@ class Fields:
         picked = {f"_text_{number}": text for number, text in enumerate(texts.values())}
         return cls(with_fixed(lines, picked), dict(zip(texts, map(F.col, picked), strict=True)), layout)
 
+    def with_texts(self, more: Mapping[str, Column]) -> Fields:
+        """Add fields, which stand in where the records have no value for the same column."""
+        texts = dict(self.texts)
+        for name, found in self.layout.sources_by_column([*self.typed, *self.texts, *more]).items():
+            if added := [more[one] for one in found if one in more]:
+                texts[name] = F.coalesce(texts.get(name, F.lit(None)), *added)
+        return replace(self, texts=texts)
+
     def values(self) -> dict[str, Column]:
-        """Each column's typed value. Empty, absent and mistyped values are null."""
-        declared = self.layout.types
-        others = [name for name in self.texts if name not in declared]
-        kinds = dict.fromkeys(others, "string")
-        if others and self.layout.infer_others:
-            inferred = self.rows.agg(*(inferred_kind(self.texts[name]) for name in others)).first()
-            kinds = dict(zip(others, inferred, strict=True))
-        return {
-            name: parse_as(text, declared[name]) if name in declared else parse_kind(text, kinds[name])
-            for name, text in self.texts.items()
-        }
+        """Each column's typed value. Empty, absent and mistyped texts are null."""
+        declared, values = self.layout.types, {}
+        kinds = dict.fromkeys((name for name in self.texts if name not in declared), "string")
+        if kinds and self.layout.infer_others:
+            kinds = dict(zip(kinds, self.rows.agg(*map(self._kind_of, kinds)).first(), strict=True))
+        for name, value in self.typed.items():
+            values[name] = value.try_cast(declared[name]) if name in declared else value
+        for name, text in self.texts.items():
+            parsed = parse_as(text, declared[name]) if name in declared else parse_kind(text, kinds[name])
+            values[name] = F.coalesce(values[name], parsed) if name in values else parsed
+        return values
 
+    def _kind_of(self, name: str) -> Column:
+        stored_type = _find(self.layout.stored, name)
+        return kind_for_stored(self.texts[name], stored_type) if stored_type else inferred_kind(self.texts[name])
 
-def per_header(values: Mapping[str, Column]) -> Column:
-    """The value that belongs to the row's ``header_line``."""
-    pairs = (part for header, value in values.items() for part in (F.lit(header), value))
-    return F.create_map(*pairs)[F.col("header_line")]
+
+def _find(types: Mapping[str, str], name: str) -> str | None:
+    return next((kind for known, kind in types.items() if known.lower() == name.lower()), None)
 
 
 def with_field_list(lines: DataFrame, width: int) -> DataFrame:
@@ -95,11 +114,12 @@ def with_field_list(lines: DataFrame, width: int) -> DataFrame:
     return parsed.withColumn("_fields", F.when(F.isnull("_record"), F.split(line, ",")).otherwise(F.array("_record.*")))
 
 
-def csv_fields(lines: DataFrame, headers: Sequence[str], layout: Layout) -> Fields:
+def csv_fields(lines: DataFrame, headers: Collection[str], layout: Layout) -> Fields:
     """Take apart rows of ``line`` and ``header_line``; ``headers`` lists the different header lines.
 
     A line is split once, by position, and its header then says at which position each column stands.
-    Files of any layout are thus read in the same scan. Surplus fields are ignored.
+    Files of any layout are thus read in the same scan. Surplus fields are ignored. The rows also get
+    ``_width``, the number of fields in their header.
     """
     # A field without a name is called by its position, the way data frame libraries do.
     names = {
@@ -108,21 +128,21 @@ def csv_fields(lines: DataFrame, headers: Sequence[str], layout: Layout) -> Fiel
     }
     sources = layout.sources_by_column(name for found in names.values() for name in found)
 
-    def positions(found: list[str]) -> Column:
-        places = (next((found.index(n) for n in wanted if n in found), -1) for wanted in sources.values())
-        return F.expr(f"array({', '.join(map(str, places))})")
+    def positions(found: list[str]) -> list[int]:
+        places = {name: position for position, name in reversed(list(enumerate(found)))}
+        return [next((places[name] for name in wanted if name in places), -1) for wanted in sources.values()]
 
-    split = with_field_list(lines, max(map(len, names.values()))).withColumn(
-        "_positions", per_header({header: positions(found) for header, found in names.items()})
-    )
+    shapes = [(header, len(found), positions(found)) for header, found in names.items()]
+    shapes = local_frame(lines.sparkSession, shapes, "header_line string, _width int, _positions array<int>")
+    placed = lines.join(Pinned(shapes, len(names)).join_side(MAX_BROADCAST_HEADERS), "header_line")
+    split = with_field_list(placed, max(map(len, names.values())))
     texts = {name: F.expr(f"get(_fields, _positions[{number}])") for number, name in enumerate(sources)}
     return Fields.of(split, texts, layout)
 
 
 def json_fields(lines: DataFrame, layout: Layout) -> Fields:
     """Take apart rows of ``line``. ``_record`` is null where a line is not one complete JSON object."""
-    different = lines.select(F.explode(F.json_object_keys("line")).alias("key")).distinct()
-    found = sorted(row.key for row in collect_bounded(different, MAX_COLUMNS, "different JSON keys"))
+    found, has_others = _json_keys(lines, layout)
     schema = T.StructType([T.StructField(key, T.StringType()) for key in found or ["none"]])
     # Fields are renamed by position, since keys that differ in case alone could not be told apart.
     numbered = T.StructType([T.StructField(f"field_{n}", T.StringType()) for n in range(len(schema))])
@@ -133,4 +153,25 @@ def json_fields(lines: DataFrame, layout: Layout) -> Fields:
         fields = [f"_record.field_{found.index(key)}" for key in keys]
         return F.expr(f"coalesce({', '.join(fields or ['string(NULL)'])})")
 
-    return Fields.of(split, {name: first_of(keys) for name, keys in layout.sources_by_column(found).items()}, layout)
+    texts = {name: first_of(keys) for name, keys in layout.sources_by_column(found).items()}
+    if has_others:
+        members = only_item(json_values(F.col("line"), T.MapType(T.StringType(), T.VariantType())))
+        others = F.map_filter(members, lambda key, _: ~key.isin(found))
+        texts[OTHER_FIELDS] = F.nullif(F.to_json(others), F.lit("{}"))
+    return Fields.of(split, texts, layout)
+
+
+def _json_keys(lines: DataFrame, layout: Layout) -> tuple[list[str], bool]:
+    """The keys that get a column, and whether there are others. A line that alone has too many claims none."""
+    key, keys = F.col("key"), F.col("keys")
+    is_declared = F.lower(key).isin([name.lower() for name in (*layout.types, *layout.renames)])
+    claimed = F.when(is_declared | ((F.size(keys) <= MAX_JSON_COLUMNS) & (key != OTHER_FIELDS)), key)
+    counted = (
+        with_fixed(lines.select("line"), {"keys": F.json_object_keys("line")})
+        .select(keys, F.explode(keys).alias("key"))
+        .groupBy(claimed.alias("key"))
+        .count()
+    )
+    best = counted.orderBy(key.isNotNull(), ~is_declared, F.desc("count"), key).limit(MAX_JSON_COLUMNS + 1).collect()
+    found = [row.key for row in best if row.key is not None][:MAX_JSON_COLUMNS]
+    return sorted(found), len(best) > len(found)

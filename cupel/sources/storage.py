@@ -11,10 +11,25 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+STORAGE_THREADS = 16
+
+# The folders that this run has made. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
+
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def scanned_uri(uri: str) -> str:
+    """Turn a file URI as Spark lists it into the form that a scan reports in ``_metadata.file_path``."""
+    return re.sub(r"^(\w+):///", r"\1:/", uri)
+
 
 def path_of_uri(uri: str) -> str:
-    """Turn a file URI as Spark reports it into the form that readers accept and ``StoragePath`` prints."""
-    return unquote(re.sub(r"^(\w+):///", r"\1:/", uri))
+    """Turn a file URI into the form that readers accept and ``StoragePath`` prints."""
+    return unquote(scanned_uri(uri))
 
 
 @dataclass(frozen=True)
@@ -39,6 +54,10 @@ class StoragePath:
     def __truediv__(self, child: str) -> StoragePath:
         return replace(self, text=f"{self.text.rstrip('/')}/{child.strip('/')}")
 
+    def at(self, text: str) -> StoragePath:
+        """Another full path on the same file system."""
+        return replace(self, text=text)
+
     @property
     def name(self) -> str:
         return self.text.rpartition("/")[2]
@@ -50,7 +69,11 @@ class StoragePath:
     @property
     def uri(self) -> str:
         """The path as a scan reports it in ``_metadata.file_path``."""
-        return self._handle.toUri().toString()
+        return self.java_uri.toString()
+
+    @property
+    def java_uri(self) -> Any:
+        return self._handle.toUri()
 
     @property
     def _handle(self) -> Any:
@@ -59,10 +82,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
-    def names_files(self) -> bool:
-        """Whether this is a file, or a pattern such as ``cards_*.txt`` whose first match is one."""
-        matches = self._fs.globStatus(self._handle)
-        return bool(matches) and matches[0].isFile()
+    def has_matches(self) -> bool:
+        """Whether this exists, or is a pattern such as ``cards_*.txt`` that matches something."""
+        return bool(self._fs.globStatus(self._handle))
 
     def glob(self, pattern: str) -> list[StoragePath]:
         """The paths below this folder that match the pattern, in order."""
@@ -91,18 +113,51 @@ class StoragePath:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def first_line(self) -> str | None:
+        """The first line that is not empty, as Spark's text reader gives it. The rest is not read."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+        codec, stream = codecs.getCodec(self._handle), self._fs.open(self._handle)
+        try:
+            unpacked = codec.createInputStream(stream) if codec else stream
+            lines = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(unpacked, "UTF-8"))
+            first = (lines.readLine() or "").removeprefix("\ufeff")
+            return first or next(filter(None, iter(lines.readLine, None)), None)
+        finally:
+            stream.close()
+
+    def make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self.text)
         self._fs.mkdirs(self._handle)
+        _OWN_FOLDERS.add(self.text)
+
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        self.make_new_folder()
         self._fs.deleteOnExit(self._handle)
 
+    def inherit_ownership(self, earlier_name: StoragePath) -> None:
+        """Note that a folder which this run has made now goes by this name."""
+        _OWN_FOLDERS.remove(earlier_name.text)
+        _OWN_FOLDERS.add(self.text)
+
+    def remove_if_own(self) -> bool:
+        """Remove this if it is, or lies directly in, a folder that this run has made; say whether it went."""
+        return not _OWN_FOLDERS.isdisjoint((self.text, self.parent.text)) and self._fs.delete(self._handle, True)
+
     def move_to(self, destination: StoragePath) -> None:
         """Rename this path. If the destination is an existing folder, the path ends up inside it."""
         self._fs.mkdirs(destination.parent._handle)
         if not self._fs.rename(self._handle, destination._handle):
             raise OSError(f"cannot move {self} to {destination}")
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._handle).getLength()
+
+    def modified(self) -> datetime:
+        milliseconds = self._fs.getFileStatus(self._handle).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC).replace(tzinfo=None)
+
     def set_modified(self, utc_time: datetime) -> None:
         self._fs.setTimes(self._handle, round(utc_time.replace(tzinfo=UTC).timestamp() * 1000), -1)

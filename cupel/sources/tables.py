@@ -1,17 +1,24 @@
-"""Stored tables on plain Parquet that change all at once.
+"""Writing catalog tables so that readers see a write whole or not at all.
 
-Spark writes new rows to a new folder, and a small numbered file then says which paths make up the table.
-Readers therefore never see half a write, a job that stops early changes nothing, and of two writers that
-overlap only one gets the next number; the other repeats its step on top of it. No file is ever changed or
-removed. Overlapping writers need a file system that renames a folder atomically.
+A write is prepared in a hidden folder and published by one rename, to the table's next number. It holds only
+the partitions that it adds or replaces, and the catalog is then pointed at them::
+
+    silver/card_txns/000000000001/storage_part=2024-03/
+    silver/card_txns/000000000001/storage_part=2024-04/    superseded, and retired after a while
+    silver/card_txns/000000000002/storage_part=2024-04/
+
+Of two applications that write at once, the second repeats its step on top of the first. That takes a file system
+which renames a folder atomically.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,189 +26,245 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cupel.errors import JobError, TableExistsError
-from cupel.operators.frames import local_frame
+from cupel.functions.times import utc_now
+from cupel.operators.frames import local_frame, union_all
+from cupel.sources.catalog import PART, WHOLE, CatalogEntry, Version
+from cupel.sources.schemas import conformed, keeps_types, widened
 from cupel.sources.storage import StoragePath
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error")
+# Superseded data stays for this many further writes and at least this long, for the readers that still use it.
+KEPT_WRITES, KEPT_TIME = 2, timedelta(days=1)
 
-_SNAPSHOT_FILE = "snapshot.json"
-_SIDE = "split_side"
-
-
-def _widen(schema: T.StructType, other: T.StructType) -> T.StructType:
-    """The schema followed by the columns that only ``other`` has. A column never changes its type."""
-    known = {known.name.lower(): known.dataType.simpleString() for known in schema}
-    for new in other:
-        found = new.dataType.simpleString()
-        if known.get(new.name.lower(), found) != found:
-            raise JobError(f"column {new.name!r} is {known[new.name.lower()]} in the table, not {found}")
-    return T.StructType([*schema, *(new for new in other if new.name.lower() not in known)])
+_DESCRIPTION, _DRAFT, _LOAD = "_table.json", "_draft-", "load-"
+_WRITES = "[0-9]" * 12
+_WRITERS: dict[str, threading.RLock] = {}
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """Rows on storage: the paths that hold them and the schema to read them with.
-
-    ``notes`` lets a job record its progress in the same step as its rows. Version 0 is not published.
-    """
+class Draft:
+    """A write that is not published yet. ``notes`` lets a job record its progress in the same step as its rows."""
 
+    folder: StoragePath
     schema: T.StructType
-    paths: tuple[str, ...] = ()
+    replaces_all: bool = False
     notes: Mapping[str, Any] = field(default_factory=dict)
-    version: int = 0
 
-    def plus(self, other: Snapshot) -> Snapshot:
-        """These rows and the other's. Columns that either lacks read as null."""
-        return replace(self, schema=_widen(self.schema, other.schema), paths=self.paths + other.paths)
+    def parts(self) -> list[StoragePath]:
+        return self.folder.glob(f"{PART}=*")
+
+
+def stored_part() -> Column:
+    """The partition in which a row of ``Table.read`` lies."""
+    return F.substring_index(F.substring_index("_metadata.file_path", f"/{PART}=", -1), "/", 1)
 
-    def noting(self, notes: Mapping[str, Any]) -> Snapshot:
-        return replace(self, notes={**self.notes, **notes})
+
+def part_name(folder: StoragePath) -> str:
+    return folder.name.removeprefix(f"{PART}=")
 
 
 class Table:
-    """A table in a folder of its own."""
+    """A table in the catalog, with its files in a folder of its own and in a format that names its columns."""
 
-    def __init__(self, spark: SparkSession, location: str | StoragePath):
-        self.spark = spark
-        self.location = StoragePath.of(spark, location)
-        self._versions = self.location / "versions"
+    def __init__(self, spark: SparkSession, schema: str, name: str, location: StoragePath, file_format: str):
+        self.spark, self.location, self.file_format = spark, location, file_format
+        self._entry = CatalogEntry(spark, schema, name, location)
+        self.name = self._entry.name
 
     def exists(self) -> bool:
-        return self.current() is not None
-
-    def current(self) -> Snapshot | None:
-        """The newest version, or None if the table is absent."""
-        newest = self._versions.last_match("[0-9]*")
-        return self.at(int(newest.name)) if newest else None
+        return self.location.last_match(_WRITES) is not None
 
-    def at(self, version: int) -> Snapshot:
-        stored = json.loads((self._version_folder(version) / _SNAPSHOT_FILE).read_text())
+    def current(self) -> Version | None:
+        """What the table consists of now, or None if it is absent."""
+        if (newest := self.location.last_match(_WRITES)) is None:
+            return None
+        stored, number = json.loads((newest / _DESCRIPTION).read_text()), int(newest.name)
+        folders = (newest if stored["since"] == number else self.location / _WRITES).glob(f"{PART}=*")
+        parts = {part_name(folder): folder for folder in folders if stored["since"] <= _write_of(folder) <= number}
         schema = T.StructType.fromJson(stored["schema"])
-        return Snapshot(schema, tuple(stored["paths"]), stored["notes"], version)
+        return Version(number, stored["since"], schema, stored["format"], parts, stored["notes"])
 
     @property
     def schema(self) -> T.StructType:
-        return self._newest().schema
+        return self._existing().schema
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of a snapshot, by default the newest. Later writes do not affect the result."""
-        snapshot = snapshot or self._newest()
-        if not snapshot.paths:
-            return local_frame(self.spark, [], snapshot.schema)
-        return self.spark.read.schema(snapshot.schema).parquet(*snapshot.paths)
-
-    def read_after(self, write: str | None) -> tuple[DataFrame, str | None]:
-        """The rows that were written after an earlier write, and the last write, to be passed next time.
-
-        If the table no longer holds that write, or there is none, these are all its rows.
-        """
-        snapshot = self._newest()
-        start = snapshot.paths.index(write) + 1 if write in snapshot.paths else 0
-        own = [path for path in snapshot.paths if path.startswith(f"{self.location}/")]
-        return self.read(replace(snapshot, paths=snapshot.paths[start:])), own[-1] if own else None
+    def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows as they are now, or were in ``version``, or some partitions. Later writes do not affect them."""
+        version = version or self._existing()
+        folders = [version.parts[name] for name in (version.parts if parts is None else parts)]
+        return self._load(folders, version.schema, version.file_format)
 
-    def stage(self, rows: DataFrame) -> Snapshot:
-        """Write rows into the table's folder without making them part of the table yet."""
-        folder = str(self._new_data_folder())
-        rows.write.parquet(folder)
-        return Snapshot(rows.schema.toNullable(), (folder,))
+    def read_after(self, load: str | None) -> tuple[DataFrame, str | None]:
+        """The rows written after an append, or all if the table no longer has it; and the last append."""
+        version = self._existing()
+        seen = _write_of(version.parts[load]) if load in version.parts else 0
+        later = (name for name, folder in version.parts.items() if _write_of(folder) > seen)
+        return self.read(version, later), next((name for name in reversed(version.parts) if _LOAD in name), None)
 
-    def publish(self, change: Callable[[Snapshot | None], Snapshot]) -> Snapshot:
-        """Make ``change(current)`` the next version; returning the argument itself changes nothing.
+    def read_draft(self, draft: Draft) -> DataFrame:
+        return self._load(draft.parts(), draft.schema, self.file_format)
 
-        If another writer publishes first, ``change`` is called again with that writer's version.
-        """
-        while True:
-            base = self.current()
-            proposed = change(base)
-            if proposed is base:
-                return base
-            successor = replace(proposed, version=base.version + 1 if base else 1)
-            if self._claim(successor):
-                return successor
-
-    def create(self, schema: T.StructType) -> Snapshot:
+    def create(self, schema: T.StructType) -> Version:
         """Create the table without rows, unless it exists."""
-        return self.publish(lambda base: base or Snapshot(schema.toNullable()))
-
-    def copy_from(self, parquet_path: str) -> Snapshot:
-        """Make the table a copy of unpartitioned Parquet data.
-
-        The copy shares the original's files until a write replaces them, and never changes them.
-        """
-        path = str(StoragePath.of(self.spark, parquet_path))
-        original = Snapshot(self.spark.read.parquet(path).schema, (path,))
-        return self.publish(lambda base: original)
+        return self.publish(lambda base: None if base else self.empty_draft(schema))
 
-    def write(self, rows: DataFrame, mode: str) -> DataFrame | None:
+    def write(self, rows: DataFrame, mode: str, part: Column | None = None) -> DataFrame | None:
         """Write under one of ``WRITE_MODES`` and return the rows as stored; None if they were ignored.
 
-        Every mode creates an absent table. ``append`` adds the columns that are new, and ``overwrite``
-        replaces the schema along with the rows.
+        Every mode creates an absent table. ``append`` adds the rows as a partition, adds new columns and widens
+        numbers. The other modes set the schema along with the rows, which ``part`` may divide into partitions.
         """
         if mode not in WRITE_MODES:
             raise JobError(f"unknown write mode {mode!r}; use one of {', '.join(WRITE_MODES)}")
+        if mode == "append":
+            return self.append_draft(self.stage(rows))
+        draft = None
 
-        def is_ignored(base: Snapshot | None) -> bool:
+        def change(base: Version | None) -> Draft | None:
+            nonlocal draft
             if base and mode == "error":
-                raise TableExistsError(f"table {self.location.name!r} exists already")
-            return base is not None and mode == "ignore"
-
-        def change(base: Snapshot | None) -> Snapshot:
-            if is_ignored(base):
-                return base
-            return base.plus(staged) if base and mode == "append" else staged
+                raise TableExistsError(f"table {self.name} exists already")
+            draft = None if base and mode == "ignore" else draft or self.stage_all(rows, part)
+            return draft
 
-        if is_ignored(self.current()):
-            return None
-        staged = self.stage(rows)
-        return self.read(staged) if staged.paths[0] in self.publish(change).paths else None
+        published = self.publish(change)
+        return draft and self.read(published)
 
     def append(self, rows: DataFrame) -> DataFrame:
         return self.write(rows, "append")
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        return self.write(rows, "overwrite")
-
-    def stage_split(self, rows: DataFrame, stays: Column, other: Table) -> tuple[Snapshot, Snapshot]:
+    def overwrite(self, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        return self.write(rows, "overwrite", part)
+
+    def append_draft(self, draft: Draft, unless: Callable[[Version], bool] = lambda base: False) -> DataFrame:
+        """Append staged rows, and return them from storage. A column that widens has the table written anew."""
+        chosen = None
+
+        def change(base: Version | None) -> Draft | None:
+            nonlocal chosen
+            schema = widened(base.schema, draft.schema) if base else draft.schema
+            if base and unless(base):
+                chosen = None
+            elif base and not keeps_types(base.schema, schema):
+                both = union_all(conformed(rows, schema) for rows in (self.read(base), self.read_draft(draft)))
+                chosen = self.stage_all(both)
+            elif not keeps_types(draft.schema, schema):
+                chosen = self.stage(conformed(self.read_draft(draft), schema))
+            else:
+                chosen = draft
+            return chosen and replace(chosen, schema=schema, notes={**(base.notes if base else {}), **draft.notes})
+
+        names = [part_name(folder) for folder in draft.parts()]
+        published = self.publish(change)
+        return self.read(published, names) if chosen is draft else self.read_draft(draft)
+
+    def empty_draft(self, schema: T.StructType) -> Draft:
+        folder = self.location / f"{_DRAFT}{uuid.uuid4().hex}"
+        folder.make_new_folder()
+        return Draft(folder, schema.toNullable())
+
+    def stage(self, rows: DataFrame, part: Column | str | None = None) -> Draft:
+        """Write rows as a new partition, or as those that ``part`` names, each of which replaces its namesake.
+
+        The names may hold letters, digits and dashes.
+        """
+        if PART in map(str.lower, rows.columns):
+            raise JobError(f"the column name {PART!r} is taken by the table's partitions")
+        if isinstance(part, Column):
+            return self.stage_partitions(rows.withColumn(PART, part))
+        draft = self.empty_draft(rows.schema)
+        rows.write.save(str(draft.folder / f"{PART}={part or _new_load_name()}"), self.file_format)
+        return draft
+
+    def stage_partitions(self, rows: DataFrame) -> Draft:
+        """Stage rows that carry their partition's name. A small one gets one file, and a large one many tasks."""
+        draft = self.empty_draft(rows.drop(PART).schema)
+        rows.hint("rebalance", PART).write.save(str(draft.folder), self.file_format, "append", partitionBy=PART)
+        return draft
+
+    def stage_split(self, rows: DataFrame, stays: Column, other: Table) -> tuple[Draft, Draft]:
         """In one pass, stage the rows for which ``stays`` is true here and all the rest in ``other``."""
-        folder = self._new_data_folder()
-        sided = rows.withColumn(_SIDE, F.when(stays, "here").otherwise("there"))
-        sided.write.partitionBy(_SIDE).parquet(str(folder))
-
-        def hand_over(side: str, table: Table) -> Snapshot:
-            written, destination = folder / f"{_SIDE}={side}", table._new_data_folder()
-            if not written.exists():
-                return Snapshot(rows.schema.toNullable())
-            written.move_to(destination)
-            return Snapshot(rows.schema.toNullable(), (str(destination),))
-
-        return hand_over("here", self), hand_over("there", other)
-
-    def append_staged(self, staged: Snapshot) -> Snapshot:
-        return self.publish(lambda base: base.plus(staged) if base else staged)
-
-    def _newest(self) -> Snapshot:
-        if (snapshot := self.current()) is None:
-            raise JobError(f"table {self.location.name!r} does not exist")
-        return snapshot
-
-    def _new_data_folder(self) -> StoragePath:
-        return self.location / "data" / uuid.uuid4().hex
-
-    def _version_folder(self, version: int) -> StoragePath:
-        return self._versions / f"{version:012d}"
-
-    def _claim(self, snapshot: Snapshot) -> bool:
-        """Rename a draft folder to the version's name. A draft that comes second lands inside the first."""
-        text = json.dumps(
-            {"schema": snapshot.schema.jsonValue(), "paths": snapshot.paths, "notes": dict(snapshot.notes)}
-        )
-        draft, final = self._versions / f".draft-{uuid.uuid4().hex}", self._version_folder(snapshot.version)
-        (draft / _SNAPSHOT_FILE).write_text(text)
-        try:
-            draft.move_to(final)
-        except OSError:
-            if not final.exists():
-                raise
-        return (final / _SNAPSHOT_FILE).read_text() == text
+        here, there, leaving = self.empty_draft(rows.schema), other.empty_draft(rows.schema), _new_load_name()
+        sided = rows.select("*", F.when(stays, _new_load_name()).otherwise(leaving).alias(PART))
+        sided.write.save(str(here.folder), self.file_format, "append", partitionBy=PART)
+        for folder in here.folder.glob(f"{PART}={leaving}"):
+            folder.move_to(there.folder / folder.name)
+        return here, there
+
+    def stage_all(self, rows: DataFrame, part: Column | None = None) -> Draft:
+        """Write the rows that are to replace the whole table."""
+        return replace(self.stage(rows, WHOLE if part is None else part), replaces_all=True)
+
+    def publish(self, change: Callable[[Version | None], Draft | None]) -> Version | None:
+        """Publish the draft that ``change`` makes for the current version, if any, and return the version then.
+
+        Threads take turns. If another application publishes first, ``change`` is called again.
+        """
+        with _WRITERS.setdefault(str(self.location), threading.RLock()):
+            self._entry.require_own()
+            while (draft := change(base := self.current())) and not self._claim(draft, base):
+                pass
+            published = self.current() if draft else base
+            self._entry.show(published)
+            return published
+
+    def superseded(self, writes: int = KEPT_WRITES, age: timedelta = KEPT_TIME) -> list[StoragePath]:
+        """The folders that the table has not used for so many writes and for so long, and drafts of that age."""
+        version, before = self._existing(), utc_now() - age
+        replaced_by, expired = {}, [draft for draft in self.location.glob(f"{_DRAFT}*") if draft.modified() <= before]
+        for folder in reversed(self.location.glob(f"{_WRITES}/{PART}=*")):
+            successors = [replaced_by.get(folder.name), version.since if _write_of(folder) < version.since else None]
+            replaced_by[folder.name] = _write_of(folder)
+            successor = min(filter(None, successors), default=None)
+            if successor and successor + writes <= version.number and self._folder(successor).modified() <= before:
+                expired.append(folder)
+        return expired
+
+    def retire(self, writes: int = KEPT_WRITES, age: timedelta = KEPT_TIME) -> int:
+        """Remove those ``superseded`` folders that this very run has written, and return how many they were."""
+        return sum(folder.remove_if_own() for folder in self.superseded(writes, age))
+
+    def _claim(self, draft: Draft, base: Version | None) -> bool:
+        """Rename the draft to the next number. If that is taken, it lands inside that folder and is moved back."""
+        number, continues = base.number + 1 if base else 1, base and not draft.replaces_all
+        if continues and base.file_format != self.file_format:
+            raise JobError(f"table {self.name} is stored as {base.file_format}, not {self.file_format}")
+        description = {
+            "draft": draft.folder.name,
+            "since": base.since if continues else number,
+            "schema": draft.schema.jsonValue(),
+            "format": self.file_format,
+            "notes": {**(base.notes if continues else {}), **draft.notes},
+        }
+        text, final = json.dumps(description), self._folder(number)
+        (draft.folder / _DESCRIPTION).remove_if_own()
+        (draft.folder / _DESCRIPTION).write_text(text)
+        if final.exists():
+            return False
+        draft.folder.move_to(final)
+        if overtaken := (final / _DESCRIPTION).read_text() != text:
+            (final / draft.folder.name).move_to(draft.folder)
+        else:
+            final.inherit_ownership(draft.folder)
+        return not overtaken
+
+    def _existing(self) -> Version:
+        if (version := self.current()) is None:
+            raise JobError(f"table {self.name} does not exist")
+        return version
+
+    def _folder(self, number: int) -> StoragePath:
+        return self.location / f"{number:012d}"
+
+    def _load(self, folders: list[StoragePath], schema: T.StructType, file_format: str) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.load(list(map(str, folders)), file_format, schema)
+
+
+def _new_load_name() -> str:
+    return f"{_LOAD}{uuid.uuid4().hex}"
+
+
+def _write_of(part: StoragePath) -> int:
+    return int(part.parent.name)

@@ -15,8 +15,7 @@ from cupel.model.features import is_scorable
 from cupel.model.scoring import FraudModel
 from cupel.operators.dedupe import Cleaning
 from cupel.operators.frames import stamp
-from cupel.operators.prefilter import may_match
-from cupel.operators.upsert import MatchRule, insert_missing, upsert
+from cupel.operators.upsert import MatchRule, Merge, insert_missing, period_of, upsert
 from cupel.plans.gold import FRAUD_METRICS, GOLD_TS, Metrics, refresh
 from cupel.plans.silver import SILVER_TS, merge_if_better
 from cupel.sources.landing import INGESTION_TS, LandingSource
@@ -32,16 +31,20 @@ def ingest_files(source: LandingSource, bronze: Table, files_per_batch: int = FI
     """Append each landed file to bronze exactly once, typed by the schema that the source declares."""
     bronze.create(source.declared_schema())
     return StreamJob(
-        source.stream_lines(files_per_batch),
-        lambda batch: append_once(bronze, batch._replace(rows=source.decode(batch.rows))),
+        source.stream_files(files_per_batch),
+        lambda batch: append_once(bronze, batch._replace(rows=source.read_files(batch.rows))),
     )
 
 
 def maintain_silver(bronze: DataFrame, silver: Table, cleaning: Cleaning = CLEANING) -> StreamJob:
     """Keep in silver the best row that the stream has brought for each key. The table is the only state."""
     silver.create(stamp(bronze, SILVER_TS).schema)
-    complete = bronze.where(cleaning.is_complete())
-    return StreamJob(complete, lambda batch: merge_if_better(silver, batch.rows, cleaning))
+
+    def to_silver(batch: Batch) -> Merge:
+        silver.retire()
+        return merge_if_better(silver, batch.rows, cleaning)
+
+    return StreamJob(bronze.where(cleaning.is_complete()), to_silver)
 
 
 def maintain_gold(
@@ -52,8 +55,8 @@ def maintain_gold(
     gold.create(stamp(metrics.over(silver.read()), GOLD_TS).schema)
 
     def to_gold(batch: Batch) -> None:
-        to_silver.sink(batch)
-        refresh(gold, silver, metrics)
+        gold.retire()
+        refresh(gold, silver, metrics, [to_silver.sink(batch)])
 
     return StreamJob(to_silver.rows, to_gold)
 
@@ -115,11 +118,12 @@ def raise_alerts(
 
     def to_alerts(batch: Batch) -> None:
         found = batch.rows.groupBy(*keys).agg(F.max("score").alias("score"), F.min(INGESTION_TS).alias(INGESTION_TS))
-        combined = found.join(may_match(alerts.read(), found, keys), keys, "left").select(
+        combined = found.join(alerts.read(), keys, "left").select(
             *keys,
             F.greatest("score", "max_score").alias("max_score"),
             F.least(INGESTION_TS, "first_ingestion_ts").alias("first_ingestion_ts"),
         )
-        upsert(alerts, combined, MatchRule(keys))
+        alerts.retire()
+        upsert(alerts, combined, MatchRule(keys), period_of("first_ingestion_ts"))
 
     return StreamJob(suspicious, to_alerts)

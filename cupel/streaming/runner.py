@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.sources.storage import StoragePath
-from cupel.sources.tables import Snapshot, Table
+from cupel.sources.tables import Table
 
 
 class Batch(NamedTuple):
@@ -52,12 +52,6 @@ def append_once(table: Table, batch: Batch) -> DataFrame:
 
     The batch's number is published together with its rows, so no stop can come between the two.
     """
-    note, staged = f"stream {batch.stream_id}", table.stage(batch.rows)
-
-    def change(base: Snapshot | None) -> Snapshot:
-        if base and base.notes.get(note, -1) >= batch.number:
-            return base
-        return (base.plus(staged) if base else staged).noting({note: batch.number})
-
-    table.publish(change)
-    return table.read(staged)
+    note = f"stream {batch.stream_id}"
+    draft = replace(table.stage(batch.rows), notes={note: batch.number})
+    return table.append_draft(draft, unless=lambda base: base.notes.get(note, -1) >= batch.number)

@@ -176,10 +176,26 @@ def _landing(draw: random.Random) -> tuple[list[dict], list[dict]]:
         )
         if "no lines" not in path:
             texts = [*DAMAGED_LINES[file_format], *(_line(draw, file_format, columns) for _ in range(40))]
+            texts += [files[-1]["header_line"]]
             lines += [{"file_id": file_id, "line": text} for text in texts + texts[-2:]]
     return files, [line | {"line_id": number} for number, line in enumerate(lines)]
 
 
+def _settlements(draw: random.Random) -> tuple[list[dict], list[dict]]:
+    """Whole numbers in the first delivery, and then anything under another header."""
+    deliveries = {
+        "payout_id,revision,merchant,fee": (("1", "2", "3", "04"), ("9", "10", ""), ("Mill", " "), ("5", "-1", "")),
+        "fee,merchant,payout_id,revision,rate": (("2.5", "n/a", "3"), ('"a,b"', ""), "45x", ("1", "1.5", "?")),
+    }
+    files, lines = [], []
+    for file_id, (header, values) in enumerate(deliveries.items()):
+        path, modified = f"landing/settlements/year=2024/month=0{6 + file_id}/payouts", LANDED_FILES[2 + file_id][1]
+        files.append({"file_id": file_id, "source_file": path, "modified_ts": modified, "header_line": header})
+        texts = ["", header * file_id, "7", *(",".join(map(draw.choice, values)) for _ in range(20))]
+        lines += [{"file_id": file_id, "line": text} for text in texts]
+    return files, [line | {"line_id": number} for number, line in enumerate(lines)]
+
+
 def write_awkward_dataset(folder: Path, control_from: Path, seed: int = 0) -> None:
     """Write all tables. The schemas, the usual jobs and the models come from another dataset."""
     draw = random.Random(seed)
@@ -197,6 +213,9 @@ def write_awkward_dataset(folder: Path, control_from: Path, seed: int = 0) -> No
         "landing_lines": lines,
         "watermark_table": [{"pipeline_id": job, "last_ingestion_ts": time} for job, time in marks],
     }
+    tables["settlement_files"], tables["settlement_lines"] = _settlements(draw)
+    arrivals = {1: datetime(2024, 6, 17, 0, 0, 1), 2: LANDED_FILES[3][1], 6: datetime(2024, 6, 1)}
+    tables["landing_arrivals"] = [{"file_id": file_id, "arrived_ts": time} for file_id, time in arrivals.items()]
     for name, changes in ODD_JOBS.items():
         usual = pq.read_table(control_from / f"{name}.parquet").to_pylist()
         tables[name] = usual + [usual[0] | {"pipeline_id": job} | change for job, change in enumerate(changes, 100)]

@@ -86,15 +86,14 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     """An empty lake, in a folder whose name has to be escaped in a URI."""
-    return Lake(spark, str(tmp_path / "the lake"))
+    return Lake(spark, str(tmp_path / "the lake's"))
 
 
-@pytest.fixture(params=["few files", "many files"])
-def any_table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Run a test as it is, and again with the joins that merges use for very large tables."""
-    if request.param == "many files":
-        monkeypatch.setattr("cupel.operators.prefilter.MIN_FILES", 0)
-        monkeypatch.setattr("cupel.operators.upsert.MAX_BROADCAST_LOSERS", 0)
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_table_size(request: pytest.FixtureRequest, configure: Callable[[str, str], None]) -> None:
+    """Run a test as it is, and again with the joins that merges get on very large tables."""
+    if request.param == "shuffled":
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def _dataset(scale: str) -> str:

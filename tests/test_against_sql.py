@@ -61,6 +61,9 @@ STATEMENTS = {
     models.validation_loss: models.VALIDATION_LOSS_SQL,
     models.validation_threshold_metrics: models.THRESHOLD_METRICS_SQL,
     models.validation_ranking_quality: models.RANKING_QUALITY_SQL,
+    control.watermark_missed_files: control.MISSED_FILES_SQL,
+    chains.catalog_layers_publish: chains.LAYER_FIGURES_SQL,
+    chains.mixed_feeds_to_gold: chains.FEED_TOTALS_SQL,
     streams.stream_bronze_ingest: streams.CARD_FEED_ROWS_SQL,
     streams.stream_files_to_gold: streams.BEST_LANDED_METRICS_SQL,
     streams.stream_silver_upsert: streams.BEST_ROWS_SQL,

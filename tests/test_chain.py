@@ -48,6 +48,13 @@ def test_a_misspelt_setting_is_refused(spark):
         Control.from_records(spark, {"bronze_ingestion_config": [{"writemode": "append"}]})
 
 
+def test_a_job_with_an_unreadable_setting_is_refused(spark, lake, tables):
+    tables["bronze_ingestion_config"][0]["reader_options"] = "sep=;"
+    tables["bronze_to_silver_config"][0]["required_columns"] = [1]
+    outcomes = run_chain(lake, Control.from_records(spark, tables), stages=["bronze", "silver"])
+    assert [outcome.reason.split()[0] for outcome in outcomes] == ["reader_options", "required_columns"]
+
+
 def test_jobs_without_ids_go_by_their_source_and_target(spark, tables):
     (job,) = silver_jobs(Control.from_records(spark, tables).silver.drop("pipeline_id"))
     assert job.name == "bronze.card_feed_to_silver.card_txns"

@@ -25,9 +25,11 @@ def test_the_chain_undoes_the_faults_of_a_corrupted_export(spark, lake, cupel, s
     write_export(read_table(spark, small_data, "source_txns").drop("memo"), str(tmp_path / "clean"))
     assert main(["corrupt", "--files", str(tmp_path / "clean"), "--to", str(tmp_path / "zone/cards"), *typing]) == 0
     assert cupel("setup", "--card-feed", "cards") == 0
-    assert cupel("run", "--zone", tmp_path / "zone", "--views", *typing) == 0
+    assert cupel("run", "--zone", tmp_path / "zone", *typing) == 0
     assert cupel("check") == 0
-    assert lake.table("bronze.card_feed").read().where("event_ts IS NULL").isEmpty()
+    assert spark.table("bronze.card_feed").where("event_ts IS NULL").isEmpty()
+    assert spark.table("config.bronze_to_silver_config").count() == spark.table("config.watermark_table").count() == 1
+    assert spark.table("silver.card_txns").count() == read_table(spark, small_data, "source_txns").count()
     assert_matches_sql(spark.table("gold.fraud_metrics").drop(GOLD_TS), CLEAN_METRICS_SQL, small_data)
 
 
@@ -65,12 +67,12 @@ def test_a_ready_made_job_runs_by_name(small_data, capsys):
     assert "there is no job" in capsys.readouterr().err
 
 
-def test_scores_come_from_the_model_that_was_trained_last(cupel, lake, small_data):
+def test_every_training_learns_anew_and_scores_come_from_the_last(spark, cupel, lake, small_data):
     silver = lake.table("silver.card_txns")
-    silver.copy_from(f"{small_data}/silver_txns.parquet")
-    for epochs in (1, 2):
-        assert cupel("train", "--epochs", epochs, "--progress", "models.progress") == 0
-    assert lake.table("models.progress").current().version == 2
+    for condition in ("id % 2 = 0", "true"):
+        silver.overwrite(read_table(spark, small_data, "silver_txns").where(condition))
+        assert cupel("train", "--epochs", 1, "--progress", "models.progress") == 0
+    assert spark.table("models.saved_models").select("w3").distinct().count() == 2
     assert cupel("score") == 0
     scores = lake.table("gold.fraud_scores").read()
     assert_same_rows(scores.groupBy("model_version").count(), [(2, silver.read().count())])

@@ -4,6 +4,7 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.errors import JobError
 from cupel.operators import frames
@@ -56,14 +57,33 @@ def test_a_refresh_touches_only_the_groups_that_changed(spark, lake, monkeypatch
     refresh(gold, silver, BY_MERCHANT)
     quiet = gold.read().where("merchant = 'Quiet'").collect()
 
-    merge_batch(silver, frame(spark, [txn("a", merchant="Right", is_fraud=None)]))
-    merge_batch(silver, frame(spark, [txn("b", 2.0)]))
-    assert_same_rows(refresh(gold, silver, BY_MERCHANT), [("Left", 0), ("Right", None), ("Mill", 0)])
+    merges = [
+        merge_batch(silver, frame(spark, [row])) for row in (txn("a", merchant="Right", is_fraud=None), txn("b", 2.0))
+    ]
+    assert_same_rows(refresh(gold, silver, BY_MERCHANT, merges), [("Left", 0), ("Right", None), ("Mill", 0)])
     assert_same_rows(gold.read().drop(GOLD_TS), [("Right", None, 1, 1.0), ("Mill", 0, 2, 3.0), ("Quiet", 0, 1, 1.0)])
     assert gold.read().where("merchant = 'Quiet'").collect() == quiet
     assert refresh(gold, silver, BY_MERCHANT).isEmpty()
 
 
+def test_gold_follows_a_write_that_it_was_not_told_of(spark, lake):
+    silver, gold = lake.table("silver"), lake.table("gold")
+    merge_batch(silver, frame(spark, [txn("a", 2.0), txn("b", 3.0, merchant="Other")]))
+    refresh(gold, silver, BY_MERCHANT)
+    silver.overwrite(silver.read().withColumn("amt", 2 * F.col("amt")))
+    refresh(gold, silver, BY_MERCHANT, [merge_batch(silver, frame(spark, [txn("c")]))])
+    assert_same_rows(gold.read().drop(GOLD_TS), [("Mill", 0, 2, 4.0), ("Other", 0, 1, 6.0)])
+
+
+def test_results_differ_where_a_group_or_a_number_does(spark):
+    schema = "merchant string, is_fraud int, txns long, largest double"
+    one = frames.local_frame(
+        spark, [("a", None, 1, 0.1 + 0.2), ("b", 0, 1, None), ("c", 0, 1, 1.0), ("d", 0, 1, None)], schema
+    )
+    other = frames.local_frame(spark, [("a", None, 1, 0.3), ("b", 0, 1, 1.0), ("c", 0, 2, 1.0)], schema)
+    assert_same_rows(BY_MERCHANT.differences(one, other), [(name, 0) for name in "bcd"])
+
+
 def test_a_new_definition_is_computed_in_full(spark, lake):
     silver, gold = lake.table("silver"), lake.table("gold")
     merge_batch(silver, frame(spark, [txn("a", 2.0), txn("b", 3.0)]))

@@ -1,8 +1,10 @@
 """Reading landed files and writing exports. The damaged lines are made up for the tests."""
 
 import gzip
+import json
 import math
 from datetime import UTC, datetime
+from itertools import islice, permutations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,13 +13,13 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from cupel.errors import JobError
-from cupel.operators import frames
 from cupel.operators.frames import local_frame
-from cupel.plans.bronze import load_with_quarantine, split_by_required
+from cupel.plans.bronze import Feed, load_with_quarantine, split_by_required
 from cupel.session import work_folder
-from cupel.sources import landing
+from cupel.sources import landing, layouts
 from cupel.sources.archive import Archive, Redelivery
-from cupel.sources.exports import newest_export, read_export, replace_export, write_export
+from cupel.sources.exports import export_options, read_export, replace_export, write_export
+from cupel.sources.lake import TableName
 from cupel.sources.landing import LandingSource
 from cupel.sources.layouts import Layout
 from tests.compare import assert_same_rows
@@ -31,13 +33,13 @@ def zone(tmp_path):
     return tmp_path / "zone 100% é+"
 
 
-def read(spark, zone, file_format="csv", layout=LAYOUT, path="feed"):
-    return LandingSource(spark, str(zone), path, file_format, layout).read()
+def read(spark, zone, file_format="csv", layout=LAYOUT, path="feed", **options):
+    return LandingSource(spark, str(zone), path, file_format, layout, options).read()
 
 
-def archive_of(spark, source_file, lines):
+def archive_of(spark, source_file, lines, header="id,amt"):
     schema = "file_id long, source_file string, file_format string, modified_ts timestamp_ntz, header_line string"
-    files = local_frame(spark, [(1, source_file, "csv", day(1), "id,amt")], schema)
+    files = local_frame(spark, [(1, source_file, "csv", day(1), header)], schema)
     numbered = [(number, 1, line) for number, line in enumerate(lines)]
     return Archive(files, local_frame(spark, numbered, "line_id long, file_id long, line string"))
 
@@ -46,7 +48,9 @@ def test_each_file_is_read_under_its_own_header_and_stamped(spark, zone):
     land(spark, zone / "feed/a b.csv", 'Unnamed: 0,amt,memo\n1,2.5," x,""y"" "\n\n2,n/a\n3,1,\\,surplus\n', 1)
     land(spark, zone / "feed/c.csv", "channel,amt,id\nweb,4,5\n", 2)
     land(spark, zone / "feed/notes.txt", "not,part\nof,the feed\n")
-    rows = read(spark, zone).select("id", "amt", "memo", "channel", "ingestion_ts", "source_file")
+    rows = read(spark, zone, pathGlobFilter="*.csv").select(
+        "id", "amt", "memo", "channel", "ingestion_ts", "source_file"
+    )
     expected = [
         (1, 2.5, ' x,"y" ', None, day(1), "feed/a b.csv"),
         (2, None, None, None, day(1), "feed/a b.csv"),
@@ -66,12 +70,29 @@ def test_files_may_be_compressed_or_come_from_a_spreadsheet(spark, zone):
 def test_the_header_reaches_every_split_of_a_large_file(spark, zone, configure, monkeypatch, many_files):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     if many_files:
-        monkeypatch.setattr(frames, "MAX_ROWS_IN_PLAN", 1)
+        monkeypatch.setattr(landing, "MAX_OPENED_FILES", 1)
+        monkeypatch.setattr(layouts, "MAX_BROADCAST_HEADERS", 1)
         monkeypatch.setattr(landing, "MAX_BROADCAST_FILES", 1)
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    land(spark, zone / "feed/a.csv", "id,amt\n" + "".join(f"{n},0.5\n" for n in range(1_000)))
+    land(spark, zone / "feed/a.csv", "\nid,amt\n" * 2 + "".join(f"{n},0.5\n" for n in range(1_000)) + "id,amt")
     land(spark, zone / "feed/b.csv", "amt,id\n" + "".join(f"0.5,{n}\n" for n in range(1_000, 2_000)))
-    assert_same_rows(read(spark, zone).select("id", "amt"), [(n, 0.5) for n in range(2_000)])
+    like_the_header = [(None, None)] * 2
+    assert_same_rows(read(spark, zone).select("id", "amt"), [(n, 0.5) for n in range(2_000)] + like_the_header)
+
+
+def test_any_number_of_different_headers_is_read(spark, zone):
+    for number, names in enumerate(islice(permutations(["id", *"abcdef"]), 1_001)):
+        (zone / "feed").mkdir(parents=True, exist_ok=True)
+        values = (str(number) if name == "id" else name for name in names)
+        (zone / "feed" / str(number)).write_text(f"{','.join(names)}\n{','.join(values)}")
+    assert_same_rows(read(spark, zone).select("id", "f"), [(number, "f") for number in range(1_001)])
+
+
+def test_one_very_wide_json_line_neither_blocks_its_feed_nor_loses_a_value(spark, zone):
+    wide = {f"key {number}": number for number in range(10_001)}
+    land(spark, zone / "feed/a.json", f'{{"id": 1, "memo": "sound"}}\n{json.dumps(wide | {"amt": 2})}')
+    sound, odd = read(spark, zone, "json").drop("ingestion_ts", "source_file").collect()
+    assert (sound, odd[:3], json.loads(odd.other_fields)) == ((1, None, "sound", None), (None, 2.0, None), wide)
 
 
 def test_a_broken_json_line_gives_a_row_of_nulls(spark, zone):
@@ -88,6 +109,29 @@ def test_undeclared_columns_can_be_inferred_from_all_files(spark, zone):
     assert_same_rows(rows.select("n", "x"), [(1, 1.0), (None, 2.5)])
 
 
+def test_an_inferred_feed_keeps_its_types_but_lets_integers_turn_into_decimals(spark, lake, zone):
+    for delivery, lines in enumerate(("1,1,1,", "2.5,n/a,,7\nx,3,,8", "4,4,4,4")):
+        land(spark, zone / f"{delivery}/a.csv", f"fee,count,sparse,note\n{lines}")
+        Feed("payouts", str(delivery), "csv", TableName.parse("payouts"), infer_types=True).run(lake, str(zone))
+    rows = spark.table("payouts").select("fee", "count", "sparse", "note")
+    assert [kind for _, kind in rows.dtypes] == ["double", "bigint", "bigint", "string"]
+    assert_same_rows(rows, [(1.0, 1, 1, None), (2.5, None, None, "7"), (None, 3, None, "8"), (4.0, 4, 4, "4")])
+
+
+def test_reader_options_apply_to_files_with_different_headers(spark, zone):
+    land(spark, zone / "feed/day=1/a.csv", 'id;memo\n1;"two\nlines"\n')
+    land(spark, zone / "feed/day=2/b.csv", "memo;id\n007;2\n")
+    rows = read(spark, zone, sep=";", multiLine="true").select("id", "memo", "day")
+    assert_same_rows(rows, [(1, "two\nlines", "1"), (2, "007", "2")])
+
+
+def test_a_feed_reads_an_export_unchanged(spark, zone, small_data):
+    silver = spark.read.parquet(f"{small_data}/silver_txns.parquet").drop("ingestion_ts", "source_file")
+    replace_export(silver, str(zone / "feed"))
+    rows = read(spark, zone, layout=Layout(dict(silver.dtypes)), **export_options())
+    assert_same_rows(rows.select(*silver.columns), silver)
+
+
 def test_a_single_columnar_file_is_renamed_and_typed(spark, zone):
     zone.mkdir()
     columns = {"Unnamed: 0": pa.array([1], pa.int32()), "at": [datetime(2024, 1, 1, tzinfo=UTC)]}
@@ -97,10 +141,15 @@ def test_a_single_columnar_file_is_renamed_and_typed(spark, zone):
     assert_same_rows(rows, [(1, None, datetime(2024, 1, 1), "one.parquet")])
 
 
-def test_a_feed_ends_one_level_below_its_folder(spark, zone):
-    for number, path in enumerate(("feed/a.csv", "feed/b.csv/piece-00000.csv", "feed/old/c.csv/piece-00000.csv")):
-        land(spark, zone / path, f"id\n{number}\n")
-    assert_same_rows(read(spark, zone).select("id", "source_file"), [(0, "feed/a.csv"), (1, "feed/b.csv")])
+def test_a_feed_is_all_files_below_its_folder_with_the_fields_that_folders_name(spark, zone):
+    paths = "b.CSV", "c.txt", "part-00000", "old/d.csv/piece-00000.csv", "year=2024/month=06/e", "month=a%2Fb/f"
+    for number, path in enumerate((*paths, "_SUCCESS")):
+        land(spark, zone / "feed" / path, f"id\n{number}\n")
+    rows = sorted(
+        read(spark, zone, layout=Layout(infer_others=True)).select("id", "year", "month", "source_file").collect()
+    )
+    assert [row[:3] for row in rows] == [*((n, None, None) for n in range(4)), (4, 2024, "06"), (5, None, "a/b")]
+    assert [row.source_file for row in rows] == [f"feed/{path}".removesuffix("/piece-00000.csv") for path in paths]
 
 
 def test_a_pattern_picks_files_whatever_their_extension(spark, zone):
@@ -127,6 +176,14 @@ def test_every_line_ends_up_in_bronze_or_in_quarantine(spark, lake):
     assert_same_rows(quarantine.read().drop("source_file"), expected)
 
 
+def test_fields_may_be_named_like_the_columns_of_the_quarantine(spark, lake):
+    bronze, quarantine = lake.table("bronze"), lake.table("quarantine")
+    archive = archive_of(spark, "a.csv", ["1,a,b,c,d", "x,a,b,c,d"], header="id,reason,line,line_id,bad_column")
+    load_with_quarantine(archive, bronze, quarantine, LAYOUT)
+    assert_same_rows(bronze.read().select("id", "reason", "line", "line_id", "bad_column"), [(1, *"abcd")])
+    assert_same_rows(quarantine.read(), [(1, "a.csv", "mistyped", "id", "x,a,b,c,d")])
+
+
 def test_a_required_column_must_be_in_the_schema(spark, lake):
     with pytest.raises(JobError, match="no column 'receipt'"):
         split_by_required(frame(spark, [txn("a")]), ["id", "receipt"], lake.table("accepted"), lake.table("rejected"))
@@ -152,7 +209,13 @@ def test_numbers_and_times_survive_an_export_exactly(spark, tmp_path):
 
 def test_a_new_export_takes_the_place_of_the_earlier_one(spark, tmp_path):
     old, new = frame(spark, [txn("old")]), frame(spark, [txn("new")])
-    earlier = replace_export(old, str(tmp_path))
-    assert replace_export(new, str(tmp_path)) == newest_export(spark, str(tmp_path))
-    assert_same_rows(read_export(spark, newest_export(spark, str(tmp_path)), new.schema), new)
-    assert_same_rows(read_export(spark, earlier, old.schema), old)
+    assert replace_export(old, str(tmp_path)) == replace_export(new, str(tmp_path))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["current"]
+    assert_same_rows(read_export(spark, str(tmp_path / "current"), new.schema), new)
+
+
+def test_an_export_deletes_nothing_that_it_did_not_write(spark, tmp_path):
+    land(spark, tmp_path / "current/theirs.csv", "id\n1\n")
+    new = frame(spark, [txn("new")])
+    assert_same_rows(read_export(spark, replace_export(new, str(tmp_path)), new.schema), new)
+    assert len(list(tmp_path.glob("_replaced-*/theirs.csv"))) == 1

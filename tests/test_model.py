@@ -9,13 +9,14 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cupel.errors import JobError
-from cupel.model import network, shards
+from cupel.model import evaluation, network, shards, training
+from cupel.model.backtest import backtest
 from cupel.model.features import FEATURES, ModelData
 from cupel.model.scoring import FraudModel, newest_model
 from cupel.model.training import Progress, train
 from cupel.queries import models
 from cupel.queries.features import model_data
-from cupel.queries.sql_parts import SPLIT
+from cupel.queries.sql_parts import SCORABLE, SPLIT
 from cupel.sources.datasets import read_table
 from tests.compare import assert_same_rows, fetch
 from tests.rows import frame, txn
@@ -128,11 +129,51 @@ def test_validation_labels_never_reach_the_weights(spark, small_data):
     assert usual.losses[-1].val_loss != flipped.losses[-1].val_loss
 
 
-@pytest.mark.parametrize(
-    ("rows", "cores", "count"), [(400, 8, 1), (40_000, 4_000, 7), (2_000_000, 8, 8), (10**12, 4_000, 10**6)]
-)
-def test_shards_stay_large_enough_to_learn_and_small_enough_to_hold(rows, cores, count):
-    assert shards.shard_count(rows, cores) == count
+@pytest.mark.parametrize(("rows", "count"), [(400, 1), (40_000, 3), (2_000_000, 22), (10**12, 10**6)])
+def test_shards_stay_large_enough_to_learn_and_small_enough_to_hold(rows, count):
+    assert shards.shard_count(rows) == count
+
+
+def test_the_model_depends_on_neither_the_cores_nor_the_splits(spark, medium_data, monkeypatch):
+    monkeypatch.setattr(shards, "MIN_SHARD_ROWS", 100)
+    monkeypatch.setattr(shards, "MAX_FETCHED_SHARDS", 2)
+    silver, losses = read_table(spark, medium_data, "silver_txns"), set()
+    for cores in (1, 4, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        losses.add(train(ModelData(silver.repartition(cores)), until_epoch=2).losses)
+    assert len(losses) == 1
+
+
+def test_many_shards_that_are_averaged_within_an_epoch_still_learn(spark, large_data, monkeypatch):
+    monkeypatch.setattr(training, "SYNC_BATCHES", 8)
+    inputs, labels, trains, weights = examples(large_data)
+    trained = train(model_data(spark, large_data), shard_count=8)
+    logits = network.logits(trained.model.parameters, (inputs - inputs.mean(axis=0)) / inputs.std(axis=0))
+    assert trained.losses[-1].val_loss == pytest.approx(costs(logits, labels, weights)[~trains].mean(), rel=1e-5)
+    assert trained.losses[-1].val_loss < 0.75 * math.log(2) * weights[~trains].mean()
+
+
+def test_a_backtest_trains_on_the_past_alone_and_saves_each_model(spark, large_data, lake):
+    months = fetch(
+        large_data,
+        f"""SELECT date_trunc('month', event_ts)::DATE, count(*), sum(is_fraud), sum(unix_time) FROM silver_txns
+            WHERE {SCORABLE} AND is_fraud IN (0, 1) AND event_ts IS NOT NULL GROUP BY 1 ORDER BY 1""",
+    )
+    tested = backtest(read_table(spark, large_data, "silver_txns"), lake.table("models")).collect()
+    saved = lake.table("models").read().orderBy("model_version").collect()
+    for number, (row, model) in enumerate(zip(tested, saved, strict=True), start=len(months) - len(tested)):
+        rows, frauds, seconds = (sum(month[at] for month in months[:number]) for at in (1, 2, 3))
+        month, val_rows, val_frauds, _ = months[number]
+        assert row[:4] == (month, rows, val_rows, pytest.approx(rows / frauds - 1))
+        assert model.scaler_mean[FEATURES.index("unix_time")] == pytest.approx(seconds / rows, abs=1)
+        if frauds >= 350:
+            assert row.val_loss < 0.8 * math.log(2) * (1 + (row.pos_weight - 1) * val_frauds / val_rows)
+    assert len(tested) == 3
+
+
+def test_any_number_of_models_can_be_compared(spark, small_data, monkeypatch):
+    monkeypatch.setattr(evaluation, "MODELS_PER_SCAN", 1)
+    assert_same_rows(models.validation_loss(spark, small_data), fetch(small_data, models.VALIDATION_LOSS_SQL))
 
 
 def test_many_shards_are_added_up_to_the_same_gradient(spark, small_data, monkeypatch):
@@ -201,7 +242,7 @@ def test_a_model_that_does_not_fit_is_refused(spark, small_data, damage, complai
 
 def test_a_saved_model_gets_the_next_version(spark, small_data, lake):
     table = lake.table("models")
-    table.copy_from(f"{small_data}/saved_models.parquet")
+    table.overwrite(read_table(spark, small_data, "saved_models"))
     newest = newest_model(table.read())
     saved = replace(newest, parameters=-newest.parameters).save(table)
     assert saved.version == newest.version + 1

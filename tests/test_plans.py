@@ -66,7 +66,7 @@ def test_faults_are_injected_in_one_scan_without_a_shuffle(spark, small_data, pl
 def test_landed_lines_are_parsed_once_and_never_shuffled(spark, tmp_path, plan_of):
     land(spark, tmp_path / "cards/a.csv", "id,merchant,category\n1,Mill,food\n")
     plan = plan_of(LandingSource(spark, str(tmp_path), "cards", "csv", LAYOUT).read().where(CLEANING.is_complete()))
-    assert (plan.count("from_csv("), operators(plan).count("Exchange")) == (1, 0)
+    assert (plan.count("Scan text  "), plan.count("from_csv("), operators(plan).count("Exchange")) == (1, 1, 0)
 
 
 @pytest.mark.parametrize(

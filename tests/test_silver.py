@@ -1,14 +1,17 @@
 """Incremental loads and their watermarks: repeated, stopped, overlapping and late."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
 from cupel.plans import watermarks
-from cupel.plans.jobs import side_by_side
+from cupel.plans.gold import FRAUD_METRICS
 from cupel.plans.silver import SILVER_TS, SilverJob, SilverLoad, seed_marks
 from cupel.plans.watermarks import BEGINNING, Watermarks
+from cupel.queries.silver import silver_storage_upkeep
 from cupel.reports.loads import delivery_log
+from cupel.session import side_by_side
 from cupel.sources.lake import TableName
 from tests.compare import assert_same_rows
 from tests.rows import day, frame, txn
@@ -74,6 +77,50 @@ def test_a_slow_load_undoes_neither_the_rows_nor_the_mark_of_one_that_overtook_i
     assert load.marks.of("1") == day(4)
 
 
+def test_at_every_step_of_overlapping_loads_gold_sees_one_whole_version(spark, load, monkeypatch):
+    load.run(frame(spark, [txn("a", 1.0), txn("b", 1.0, event=40, merchant="Bar")]))
+    second = [txn("a", 2.0, event=80, delivery=2, merchant="Bar"), txn("b", 2.0, event=1, delivery=2)]
+    third = [txn("a", 3.0, event=120, delivery=3, merchant="Inn"), txn("c", 5.0, event=40, delivery=3)]
+    seen, stage, sql = [], load.target.stage_partitions, spark.sql
+
+    def read_gold(result):
+        metrics = FRAUD_METRICS.over(spark.table(load.target.name))
+        seen.append(sorted(metrics.select("merchant", "total_txn_count", "total_amount").collect()))
+        return result
+
+    def overtaken(rows):
+        monkeypatch.setattr(load.target, "stage_partitions", lambda rows: read_gold(stage(rows)))
+        draft = load.target.stage_partitions(rows)
+        load.run(frame(spark, second + third))
+        return draft
+
+    monkeypatch.setattr(load.target, "stage_partitions", overtaken)
+    monkeypatch.setattr(spark, "sql", lambda statement: read_gold(sql(statement)))
+    assert read_gold(load.run(frame(spark, second))).batch is None
+    before, after = [("Bar", 1, 1.0), ("Mill", 1, 1.0)], [("Inn", 1, 3.0), ("Mill", 2, 7.0)]
+    assert seen == [before] * 3 + [after] * (len(seen) - 3)
+    assert load.marks.of("1") == day(3)
+
+
+def test_ten_corrections_of_one_month_rewrite_only_that_and_keep_storage_bounded(spark, load):
+    load.run(frame(spark, [txn(str(number), event=number) for number in range(365)]))
+    first, size = load.target.current().parts, load.target.location.size()
+    for delivery in range(2, 12):
+        load.merge(frame(spark, [txn(str(delivery), 9.0, event=delivery, delivery=delivery)]))
+        load.target.retire(writes=2, age=timedelta(0))
+    assert [name for name, _ in load.target.current().parts.items() - first.items()] == ["2024-03"]
+    assert len(load.target.location.glob("*/storage_part=*")) == len(first) + 2
+    assert load.target.location.size() < 1.5 * size
+    assert amounts(load).where("amt = 9").count() == 10
+
+
+def test_upkeep_leaves_one_file_per_month_and_at_most_three_copies(spark, small_data):
+    loads = silver_storage_upkeep(spark, small_data).collect()
+    assert all(row.live_files == row.parts and row.stored_bytes < 3.2 * row.live_bytes for row in loads)
+    assert min(row.written_parts for row in loads) == 0 < loads[-1].retired_folders
+    assert sum(row.written_bytes for row in loads) > loads[-1].stored_bytes
+
+
 def test_jobs_that_share_a_target_lose_no_update(spark, load):
     load.run(frame(spark, [txn(key, 0.0) for key in "abc"]))
     side_by_side(spark, lambda key: replace(load, job=key).run(frame(spark, [txn(key, 9.0)])), "abc")
@@ -115,8 +162,7 @@ def test_a_load_does_not_open_the_bronze_files_of_earlier_loads(spark, lake, loa
     bronze.append(frame(spark, FIRST))
     load.run(bronze)
     # The files are damaged on purpose, so that opening one fails the load.
-    for file in tmp_path.glob("*/bronze/feed/data/*/*.parquet"):
-        file.write_bytes(b"not parquet")
+    assert [file.write_bytes(b"not parquet") for file in tmp_path.glob("*/bronze/feed/*/*/*.parquet")]
     bronze.append(frame(spark, SECOND))
     assert load.run(bronze).rows_read == len(SECOND)
     assert load.run(bronze).rows_read == 0
@@ -128,6 +174,10 @@ def test_after_a_rewind_bronze_is_read_again_and_nothing_is_doubled(spark, lake,
     load.run(bronze)
     load.rewind(BEGINNING)
     assert load.run(bronze).rows_read == load.target.read().count() == len(FIRST)
+    load.run(bronze.append(frame(spark, SECOND)))
+    load.rewind(BEGINNING)
+    load.run(bronze)
+    assert_same_rows(amounts(load), [("a", 1.0), ("b", 1.0), ("c", 2.0), (None, 2.0)])
 
 
 def test_only_a_rewind_frees_a_job_from_a_file_time_in_the_future(spark, load):

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cupel.operators.history import version_history
 from cupel.operators.ordering import median_per_group
+from cupel.queries.bronze import land_card_feed
 from cupel.reports.deliveries import column_profile, duplicate_profile, lateness_profile
 from cupel.reports.keys import conflicting_latest_amounts, hot_keys
+from cupel.sources.datasets import read_table
 from cupel.transactions import CLEANING
 
 ROWS, PARTITIONS = 90_000, 16
@@ -43,13 +45,13 @@ def skewed_bronze(spark, exact_copies):
     )
 
 
-def task_metrics(spark, event_log, rows):
-    """Compute the rows, and return what the event log records for each of the tasks."""
+def task_metrics(spark, event_log, make_rows):
+    """Make and compute rows, and return what the event log records for each of the tasks."""
     (path,) = event_log.glob("[!.]*")
     end_marker, deadline, logged = uuid.uuid4().hex, time.monotonic() + 60, ""
     with path.open() as log:
         log.seek(0, os.SEEK_END)
-        rows.write.format("noop").mode("append").save()
+        make_rows().write.format("noop").mode("append").save()
         # The log lags behind but keeps its order, so it is complete once a later job shows up in it.
         spark.sparkContext.setJobDescription(end_marker)
         spark.range(1).collect()
@@ -73,7 +75,8 @@ def largest_share(spark, event_log, configure):
     configure("spark.sql.shuffle.partitions", str(PARTITIONS))
 
     def measure(operator, exact_copies):
-        tasks = task_metrics(spark, event_log, operator(skewed_bronze(spark, exact_copies)))
+        rows = operator(skewed_bronze(spark, exact_copies))
+        tasks = task_metrics(spark, event_log, lambda: rows)
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) / ROWS
 
     return measure
@@ -87,3 +90,10 @@ def test_the_measure_notices_a_hot_group(largest_share):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_no_task_receives_the_hot_group(largest_share, name, exact_copies):
     assert 0 < largest_share(OPERATORS[name], exact_copies) < 2 / PARTITIONS
+
+
+def test_a_feed_is_landed_and_read_with_one_scan_each_and_no_shuffle(spark, event_log, small_data):
+    tasks = task_metrics(spark, event_log, lambda: land_card_feed(spark, small_data).read())
+    archived = read_table(spark, small_data, "landing_lines").count()
+    assert archived < sum(task["Input Metrics"]["Records Read"] for task in tasks) < 2 * archived
+    assert not any(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)

@@ -67,7 +67,7 @@ def test_a_file_that_lands_late_with_an_old_time_is_still_loaded(spark, lake, tm
     job = jobs.ingest_files(LandingSource(spark, str(tmp_path), "cards", "csv", LAYOUT), bronze, files_per_batch=1)
     land(spark, tmp_path / "cards/new.csv", f"{HEADER}1,new\n", delivery=400)
     job.drain(str(tmp_path / "progress"))
-    land(spark, tmp_path / "cards/same.csv", f"{HEADER}2,same\n", delivery=400)
+    land(spark, tmp_path / "cards/deeper/same [1].csv", f"{HEADER}2,same\n", delivery=400)
     land(spark, tmp_path / "cards/old.csv", "channel,trans_num\nweb,old\n", delivery=1)
     job.drain(str(tmp_path / "progress"))
     assert_same_rows(bronze.read().select("trans_num", "channel"), [("new", None), ("same", None), ("old", "web")])

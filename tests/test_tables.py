@@ -1,6 +1,6 @@
 """Stored tables, and finding them by name."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cupel.errors import JobError, TableExistsError
 from cupel.operators.frames import local_frame
-from cupel.plans.jobs import side_by_side
-from cupel.sources.lake import TableName
+from cupel.session import side_by_side
+from cupel.sources.lake import Lake, TableName
 from tests.compare import assert_same_rows
 
 
@@ -18,7 +18,10 @@ def numbers(spark, *values):
 
 
 def stored(table):
-    return sorted(row.n for row in table.read().collect())
+    """The table's numbers, which plain Spark must find under its name too."""
+    own, by_name = (sorted(row.n for row in rows.collect()) for rows in (table.read(), table.spark.table(table.name)))
+    assert own == by_name
+    return own
 
 
 @pytest.mark.parametrize(("mode", "expected"), [("append", [1, 2]), ("overwrite", [2]), ("ignore", [1])])
@@ -48,7 +51,48 @@ def test_an_append_matches_columns_by_name_and_adds_new_ones(spark, lake):
     table.append(local_frame(spark, [(1, "a")], "n int, old string"))
     table.append(local_frame(spark, [("b", 2)], "new string, n int"))
     assert table.read().columns == ["n", "old", "new"]
-    assert_same_rows(table.read(), [(1, "a", None), (2, None, "b")])
+    assert_same_rows(spark.table("t").drop("storage_part"), [(1, "a", None), (2, None, "b")])
+
+
+def test_an_append_widens_numbers_in_either_direction(spark, lake):
+    table = lake.table("t")
+    for rows in (numbers(spark, 1), local_frame(spark, [(2.5,)], "n double"), numbers(spark, 3)):
+        assert table.append(rows).count() == 1
+    assert (stored(table), table.read().dtypes) == ([1, 2.5, 3], [("n", "double")])
+
+
+def test_a_table_is_an_ordinary_catalog_table_in_the_chosen_format(spark, lake):
+    Lake(spark, lake.root, "orc").table("cards.silver.t").overwrite(numbers(spark, 1))
+    described = {row.col_name: row.data_type for row in spark.sql("DESCRIBE EXTENDED cards_silver.t").collect()}
+    assert (described["Type"], described["Provider"]) == ("EXTERNAL", "orc")
+    assert spark.newSession().table("spark_catalog.cards_silver.t").collect() == [(1,)]
+    with pytest.raises(JobError, match="stored as orc"):
+        lake.table("cards.silver.t").append(numbers(spark, 2))
+
+
+def test_a_catalog_that_has_lost_a_table_gets_it_back(spark, lake):
+    lake.table("silver.t").append(numbers(spark, 1))
+    spark.sql("DROP TABLE silver.t")
+    lake.attach()
+    assert stored(lake.table("silver.t")) == [1]
+
+
+def test_somebody_elses_table_is_never_written_over(spark, lake):
+    numbers(spark, 1).write.saveAsTable("default.theirs")
+    with pytest.raises(JobError, match="made elsewhere"):
+        lake.table("theirs").overwrite(numbers(spark, 2))
+    assert spark.table("theirs").collect() == [(1,)]
+
+
+def test_only_superseded_data_that_this_run_wrote_is_retired(spark, lake, monkeypatch):
+    table = lake.table("t")
+    table.overwrite(numbers(spark, 1))
+    monkeypatch.setattr("cupel.sources.storage._OWN_FOLDERS", set())  # A new run begins.
+    for number in (2, 3, 4):
+        table.overwrite(numbers(spark, number))
+    assert (table.retire(writes=0), table.retire(1, timedelta(0))) == (0, 1)
+    assert [int(folder.parent.name) for folder in table.superseded(0, timedelta(0))] == [3, 1]
+    assert stored(table) == [4]
 
 
 def test_an_append_cannot_change_a_type_but_an_overwrite_can(spark, lake):
@@ -81,8 +125,8 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, lake):
 def test_overlapping_appends_all_arrive(spark, lake):
     table = lake.table("t")
     staged = [table.stage(numbers(spark, number)) for number in range(8)]
-    side_by_side(spark, table.append_staged, staged)
-    assert (stored(table), table.current().version) == (list(range(8)), 8)
+    side_by_side(spark, table.append_draft, staged)
+    assert (stored(table), table.current().number) == (list(range(8)), 8)
 
 
 def test_a_writer_that_is_overtaken_repeats_its_change(spark, lake):
@@ -92,13 +136,26 @@ def test_a_writer_that_is_overtaken_repeats_its_change(spark, lake):
     def doubled(base):
         if not seen:
             table.append(numbers(spark, 2))
-        seen.append(base.version)
-        return table.stage(table.read(base).select((2 * F.col("n")).alias("n")))
+        seen.append(base.number)
+        return table.stage_all(table.read(base).select((2 * F.col("n")).alias("n")))
 
     table.publish(doubled)
     assert (seen, stored(table)) == ([1, 2], [2, 4])
 
 
+def test_a_writer_that_loses_the_rename_itself_tries_again(spark, lake, monkeypatch):
+    table, move_to = lake.table("t"), type(lake.root).move_to
+
+    def overtaken(folder, destination):
+        monkeypatch.undo()
+        table.append(numbers(spark, 2))
+        move_to(folder, destination)
+
+    monkeypatch.setattr(type(lake.root), "move_to", overtaken)
+    table.append(numbers(spark, 1))
+    assert stored(table) == [1, 2]
+
+
 def test_reading_after_a_write_gives_the_later_rows_or_else_all(spark, lake):
     table = lake.table("t")
     table.append(numbers(spark, 1))
@@ -113,8 +170,8 @@ def test_reading_after_a_write_gives_the_later_rows_or_else_all(spark, lake):
 def test_a_split_may_leave_one_side_empty(spark, lake):
     here, there = lake.table("here"), lake.table("there")
     kept, handed_over = here.stage_split(numbers(spark, 1, None), F.col("n") > 5, there)
-    assert here.read(kept).isEmpty()
-    assert_same_rows(there.read(handed_over), [(1,), (None,)])
+    assert here.read_draft(kept).isEmpty()
+    assert_same_rows(there.read_draft(handed_over), [(1,), (None,)])
 
 
 def test_no_name_points_outside_the_lake_or_at_another_table(spark, lake, tmp_path):

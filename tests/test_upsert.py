@@ -1,17 +1,18 @@
 """Keeping the best row per key, and merging it into a stored table."""
 
+import math
 from dataclasses import replace
+from datetime import date
+from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cupel.operators import prefilter
-from cupel.operators.dedupe import Precedence
+from cupel.operators.dedupe import Precedence, best_per_key
 from cupel.operators.frames import local_frame
-from cupel.operators.upsert import MatchRule, insert_missing, not_older, upsert, upsert_staged
+from cupel.operators.upsert import MatchRule, insert_missing, not_older, upsert
 from cupel.sources.datasets import empty_lake
 from cupel.transactions import CLEANING
 from tests.compare import assert_same_rows
@@ -35,6 +36,10 @@ def unless_older():
     return MatchRule(["key"], not_older("time"))
 
 
+def by_time():
+    return F.coalesce(F.col("time").cast("string"), F.lit("none"))
+
+
 def batch(spark, *rows):
     return local_frame(spark, rows, "key string, time int, value string")
 
@@ -48,6 +53,25 @@ def test_cleaning_keeps_the_first_complete_row_in_order_of_precedence(spark, row
     assert_same_rows(CLEANING.apply(frame(spark, rows)), frame(spark, best.values()))
 
 
+@pytest.mark.parametrize(
+    ("kind", "ascending"),
+    [
+        ("string", ["", " ", "a", "a\0", "a ", "b", "～", "\U0001f600"]),
+        ("long", [-(2**63), 0, 2**63 - 1]),
+        ("double", [-math.inf, -0.5, 2.0]),
+        ("decimal(38, 0)", [Decimal(10**37), Decimal(10**37 + 1)]),
+        ("date", [date(1969, 1, 1), date(2024, 1, 1)]),
+        ("boolean", [False, True]),
+    ],
+)
+def test_versions_can_be_ordered_by_any_type(spark, kind, ascending):
+    pairs = enumerate(zip([None, *ascending], ascending, strict=False))
+    rows = [(key, value, rank) for key, pair in pairs for rank, value in enumerate(pair)]
+    versions = local_frame(spark, rows, f"key int, value {kind}, rank int")
+    best = best_per_key(versions, ["key"], Precedence(latest=("value",), smallest=("rank",)))
+    assert [row.rank for row in best.collect()] == [1] * len(ascending)
+
+
 def test_nearest_zero_prefers_a_refund_to_its_inflated_copy(spark):
     cleaning = replace(CLEANING, precedence=Precedence(latest=("event_ts",), nearest_zero=("amt",)))
     assert cleaning.apply(frame(spark, [txn("a", -100.0), txn("a", None), txn("a", -2.0)])).first().amt == -2.0
@@ -65,73 +89,65 @@ def test_successive_upserts_match_a_dictionary(spark, batches, keep_newer):
     table, keyed, keyless = empty_lake(spark).table("t"), {}, []
     for number, times in enumerate(batches):
         rows = [(key, time, f"batch {number}") for key, time in times.items()]
-        upsert(table, batch(spark, *rows).coalesce(2), unless_older() if keep_newer else BY_KEY)
+        upsert(table, batch(spark, *rows).coalesce(2), unless_older() if keep_newer else BY_KEY, by_time())
         for key, time, value in rows:
             if key is None:
                 keyless.append((key, time, value))
             elif not (keep_newer and key in keyed and (time or 0) < (keyed[key][1] or 0)):
                 keyed[key] = (key, time, value)
-    assert_same_rows(table.read(), [*keyed.values(), *keyless])
+    assert_same_rows(spark.table(table.name).drop("storage_part"), [*keyed.values(), *keyless])
 
 
-def test_only_files_with_a_replaced_row_are_written_again(spark, lake):
+def test_only_partitions_that_change_are_written_again(spark, lake):
     table = lake.table("t")
-    upsert(table, batch(spark, ("a", 1, "old"), ("b", 1, "old"), ("c", 1, "old")), BY_KEY)
-    first_files = set(table.read().inputFiles())
-    upsert(table, batch(spark, ("d", 1, "new")), BY_KEY)
-    assert first_files < set(table.read().inputFiles())
-    upsert(table, batch(spark, ("b", 1, "new")), BY_KEY)
-    assert len(first_files - set(table.read().inputFiles())) == 1
-    assert_same_rows(table.read().drop("time"), [("a", "old"), ("b", "new"), ("c", "old"), ("d", "new")])
+    upsert(table, batch(spark, ("a", 1, "old"), ("b", 2, "old"), ("c", 2, "old"), ("d", 3, "old")), BY_KEY, by_time())
+
+    def written_by(*rows):
+        before = table.current().parts.items()
+        upsert(table, batch(spark, *rows), unless_older(), by_time())
+        return sorted(name for name, _ in table.current().parts.items() - before)
+
+    assert written_by(("b", 2, "new")) == ["2"]
+    assert written_by(("d", 1, "stale")) == []
+    assert written_by(("a", 4, "moved"), ("d", 2, "stale")) == ["1", "4"]
+    assert_same_rows(
+        spark.table("t").select("key", "value"), [("a", "moved"), ("b", "new"), ("c", "old"), ("d", "old")]
+    )
 
 
 @pytest.mark.usefixtures("any_table_size")
-def test_rows_are_found_in_every_split_of_a_file(spark, lake, configure, tmp_path):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.files.maxPartitionBytes", "8000")
-    original, table = str(tmp_path / "original"), lake.table("t")
-    stored = spark.range(0, 6_000, 1, 1).selectExpr("id AS key", "1 AS time")
-    stored.write.option("parquet.block.size", 1).parquet(original)
-    incoming = table.stage(spark.range(0, 9_000, 3).selectExpr("id AS key", "int(id % 2 * 2) AS time"))
-    merged = upsert_staged(table, table.copy_from(original), incoming, unless_older())
+def test_rows_are_replaced_in_a_table_that_was_written_in_any_way(spark, lake):
+    table, stored = lake.table("t"), spark.range(6_000).selectExpr("id AS key", "1 AS time")
+    table.overwrite(stored.where("key % 3 = 1"), by_time())
+    table.append(stored.where("key % 3 != 1"))
+    incoming = spark.range(0, 9_000, 3).selectExpr("id AS key", "int(id % 2 * 2) AS time")
+    merge = upsert(table, incoming, unless_older(), by_time())
 
     expected = {key: 2 if key % 6 == 3 else 1 for key in range(6_000)}
     expected |= {key: key % 2 * 2 for key in range(6_000, 9_000, 3)}
-    assert_same_rows(table.read(merged.snapshot), expected.items())
-    assert (merged.updated, merged.protected) == (1_000, 1_000)
-    assert spark.read.parquet(original).where("time = 1").count() == 6_000
-
+    assert_same_rows(table.read(), expected.items())
+    assert (merge.updated, merge.protected) == (1_000, 1_000)
 
-def test_a_row_is_replaced_in_a_copied_file_of_any_name(spark, lake, tmp_path):
-    original, table = tmp_path / "100% é+ old.parquet", lake.table("t")
-    pq.write_table(batch(spark, ("a", 1, "old"), ("b", 1, "old")).toArrow(), original)
-    table.copy_from(str(original))
-    upsert(table, batch(spark, ("a", 1, "new")), BY_KEY)
-    assert_same_rows(table.read().drop("time"), [("a", "new"), ("b", "old")])
 
-
-def test_the_prefilter_keeps_every_match_and_few_other_rows(spark, lake, monkeypatch):
-    monkeypatch.setattr(prefilter, "MIN_FILES", 0)
-    monkeypatch.setattr(prefilter, "FILTER_WORDS", 256)
-    stored = lake.table("t").append(spark.range(50_000).selectExpr("nullif(id, 0) AS key"))
-    wanted = stored.where("key IS NULL OR key < 1800")
-    kept = {row.key for row in prefilter.may_match(stored, wanted, ["key"]).collect()}
-    assert kept >= {None, *range(1, 1_800)}
-    assert len(kept) < 1_800 + 0.04 * 50_000
+def test_a_column_that_widens_does_so_in_every_partition(spark, lake):
+    table = lake.table("t")
+    upsert(table, local_frame(spark, [("a", 1, 1), ("b", 2, 2)], "key string, time int, fee long"), BY_KEY, by_time())
+    upsert(table, local_frame(spark, [("b", 2, 2.5)], "key string, time int, fee double"), BY_KEY, by_time())
+    assert_same_rows(spark.table("t").select("key", "fee"), [("a", 1.0), ("b", 2.5)])
 
 
 def test_a_replaced_row_is_replaced_whole(spark, lake):
     table = lake.table("t")
-    upsert(table, batch(spark, ("a", 1, "old"), ("b", 1, "old")).coalesce(1), BY_KEY)
-    upsert(table, local_frame(spark, [("web", "a")], "channel string, key string"), BY_KEY)
+    upsert(table, batch(spark, ("a", 1, "old"), ("b", 1, "old")).coalesce(1), BY_KEY, by_time())
+    upsert(table, local_frame(spark, [("web", "a")], "channel string, key string"), BY_KEY, by_time())
     assert_same_rows(table.read(), [("a", None, None, "web"), ("b", 1, "old", None)])
 
 
 @pytest.mark.usefixtures("any_table_size")
 def test_null_keys_can_be_made_to_match(spark, lake):
     table, rule = lake.table("t"), MatchRule(["key", "time"], null_keys_match=F.lit(True))
-    upsert(table, batch(spark, (None, 1, "old"), ("", 1, "old"), (None, None, "old")), rule)
-    upsert(table, batch(spark, (None, 1, "new")), rule)
+    upsert(table, batch(spark, (None, 1, "old"), ("", 1, "old"), (None, None, "old")), rule, by_time())
+    upsert(table, batch(spark, (None, 1, "new")), rule, by_time())
     assert_same_rows(table.read(), [(None, 1, "new"), ("", 1, "old"), (None, None, "old")])
 
 
