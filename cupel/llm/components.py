@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.frames import store
-from cupel.operators.frames import materialize
+from cupel.llm.frames import join_side, store
+from cupel.operators.frames import Pinned
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Pinned:
     """Turn links (``node``, ``other``) into one link from each node to the smallest node of its component.
 
     That smallest node has no row itself, so the result can be extended with new links and passed in again.
@@ -17,18 +17,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     and none gathers a node's neighbours: they are reduced to their minimum before the shuffle.
     """
     node, other, parent = F.col("node"), F.col("other"), F.col("parent")
-    links = links.where(node != other).select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
+    links = links.where(node != other).select(
+        F.greatest(node, other).alias("node"), F.least(node, other).alias("other")
+    )
     while True:
-        parents = materialize(links.groupBy("node").agg(F.min("other").alias("parent")))
+        parents = store(links.groupBy("node").agg(F.min("other").alias("other")))
         # A node keeps its smallest neighbour and hands the others over to it. Then every link skips a generation.
         handed_over = other != parent
         links, moved = store(
-            links.join(parents, "node")
-            .join(parents.toDF("parent", "grandparent"), "parent", "left")
-            .groupBy(F.when(handed_over, other).otherwise(node).alias("node"), F.coalesce("grandparent", parent).alias("other"))
-            .agg(F.bool_or(handed_over | F.isnotnull("grandparent")).alias("moved")),
+            links.join(join_side(parents).toDF("node", "parent"), "node")
+            .join(join_side(parents).toDF("parent", "grandparent"), "parent", "left")
+            .select(
+                F.when(handed_over, other).otherwise(node).alias("node"),
+                F.coalesce("grandparent", parent).alias("other"),
+                (handed_over | F.isnotnull("grandparent")).alias("moved"),
+            ),
             counting=F.col("moved"),
         )
-        links = links.drop("moved")
         if not moved:
-            return links
+            return parents

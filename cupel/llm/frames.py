@@ -11,6 +11,7 @@ from cupel.operators.frames import Pinned, materialize
 # Join sides of a few short columns are broadcast up to this many rows. Larger ones are shuffled, and since they
 # are read from a stored table, Spark can split the partitions of a hot key.
 MAX_BROADCAST_ROWS = 500_000
+SHORT_ROW_BYTES = 64
 
 
 def store(rows: DataFrame, counting: Column | None = None) -> Pinned:
@@ -21,6 +22,11 @@ def store(rows: DataFrame, counting: Column | None = None) -> Pinned:
     return Pinned(stored, seen.get["total"])
 
 
+def store_wide(rows: DataFrame, extra_bytes: Column) -> Pinned:
+    """Like ``store``, for rows with a value of any length. Each counts as the short rows that it outweighs."""
+    return store(rows, counting=1 + F.floor(extra_bytes / SHORT_ROW_BYTES))
+
+
 def join_side(stored: Pinned) -> DataFrame:
     return stored.join_side(MAX_BROADCAST_ROWS)
 
@@ -32,8 +38,8 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The columns that were packed, and then the added ones, which replace any of the same name."""
-    replaced = {name.lower() for name in added}
-    kept = (F.col("row")[name].alias(name) for name in packed.schema["row"].dataType.names if name.lower() not in replaced)
+    names, replaced = packed.schema["row"].dataType.names, {name.lower() for name in added}
+    kept = (F.col("row")[name].alias(name) for name in names if name.lower() not in replaced)
     # In a single projection, a name inside a lambda would refer to the caller's column of that name.
     computed = packed.select("row", *(value.alias(f"added_{number}") for number, value in enumerate(added.values())))
     return computed.select(*kept, *(F.col(f"added_{number}").alias(name) for number, name in enumerate(added)))

@@ -29,7 +29,7 @@ from cupel.llm.arrays import (
     scramble,
     struct_array,
 )
-from cupel.llm.frames import document_key, join_side, pack, store, unpack
+from cupel.llm.frames import document_key, join_side, pack, store_wide, unpack
 from cupel.llm.linking import group_near_copies
 from cupel.operators.frames import materialize, spread
 
@@ -38,7 +38,7 @@ GRAM_CHARACTERS = 4
 # A gram counts once in each stretch of 2 ** STRETCH_BITS characters. Counted by frequency, or once per line,
 # the grams of all long lines of a language would look alike.
 STRETCH_BITS = 9
-# Fingerprints further apart than this share a block by chance. Those of unrelated lines differ in about 110 bits.
+# Fingerprints further apart than this share a block by chance. Those of unrelated lines differ in about 120 bits.
 MAX_DISTANCE = 64
 _FEATURE_BITS = 38
 
@@ -82,12 +82,12 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: i
         return within_edits(mine, theirs, int(tolerance * max(len(mine), len(theirs))))
 
     groups = group_near_copies(items, _block_keys(blocks), F.lit(MAX_DISTANCE / 2), with_texts, is_link)
-    removed = store(
+    removed = store_wide(
         items.join(join_side(groups), "digest")
         .where(F.col("place") != F.col("first"))
         .groupBy("place.key")
         .agg(F.collect_set("place.line").alias("removed")),
-        counting=F.size("removed"),
+        4 * F.size("removed"),
     )
     n_lines, gone = F.array_size("lines"), F.col("removed")
     staying = F.transform(F.array_except(F.sequence(F.lit(0), n_lines - 1), gone), lambda line: F.get("lines", line))
@@ -101,7 +101,9 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: i
 
 def _block_keys(blocks: int) -> Column:
     size = FINGERPRINT_BYTES // blocks
-    return F.array(*(F.xxhash64(F.lit(block), F.substring("sketch", block * size + 1, size)) for block in range(blocks)))
+    return F.array(
+        *(F.xxhash64(F.lit(block), F.substring("sketch", block * size + 1, size)) for block in range(blocks))
+    )
 
 
 def _normal(character: str) -> str:

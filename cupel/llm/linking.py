@@ -22,14 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.components import connected_components
-from cupel.llm.frames import join_side, store
+from cupel.llm.frames import join_side, store, store_wide
 from cupel.llm.screening import closest_in_tiles, passes
 from cupel.operators.frames import Pinned, materialize
 from cupel.operators.ordering import top_per_group
 
 TILE_SIDE = 2048
-FIRST_PARTNERS = 2
-PARTNER_GROWTH = 16
+FIRST_PARTNERS = 3
+PARTNER_GROWTH = 32
 # A task turns this many pairs of texts into Python objects at a time.
 PAIRS_AT_ONCE = 64
 
@@ -55,22 +55,20 @@ def group_near_copies(
     )
     members = _members(nodes.select("node", F.explode(buckets).alias("bucket")))
     firsts = store(members.groupBy("node").agg(F.min("first").alias("other")))
-    suspects = nodes.join(join_side(firsts), "node", "left_semi")
-    places = Pinned(suspects.select("node", "place"), firsts.count)
-    sketches = Pinned(materialize(suspects.select("node", "sketch", "size", slack.alias("slack"))), firsts.count)
-    texts = with_texts(join_side(places)).select("node", "text").dropDuplicates(["node"])
-    evidence = materialize(texts.join(sketches.rows, "node"))
+    suspects = nodes.select("node", "place", "sketch", "size", slack.alias("slack"))
+    suspects = store_wide(suspects.join(join_side(firsts), "node", "left_semi"), F.length("sketch"))
+    evidence = materialize(with_texts(join_side(suspects)).select("node", "text", "sketch", "size", "slack"))
 
-    labels = connected_components(_verified(firsts.rows.where("node != other"), evidence, is_link).rows)
+    labels = connected_components(_verified(firsts, evidence, is_link).rows)
     partners = FIRST_PARTNERS
     while True:
         members, undecided = _undecided(members, labels)
         if not undecided:
             break
-        pairs, held_back = _closest_pairs(members.join(sketches.rows, "node"), partners)
+        pairs, held_back = _closest_pairs(members.join(join_side(suspects), "node"), partners)
         links = _verified(pairs, evidence, is_link)
         if links.count:
-            labels = connected_components(labels.unionByName(links.rows))
+            labels = connected_components(labels.rows.unionByName(links.rows))
         if not held_back:
             break
         partners *= PARTNER_GROWTH
@@ -83,7 +81,9 @@ def _members(entries: DataFrame) -> DataFrame:
     return materialize(entries.join(join_side(store(tally.where("nodes > 1").drop("nodes"))), "bucket"))
 
 
-def _verified(pairs: DataFrame, evidence: DataFrame, is_link: Callable[[str, str], bool]) -> Pinned:
+def _verified(pairs: Pinned, evidence: DataFrame, is_link: Callable[[str, str], bool]) -> Pinned:
+    """The pairs that are links. Both texts are sent to their pair, so a node with many partners is no hot key."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = [
@@ -93,23 +93,32 @@ def _verified(pairs: DataFrame, evidence: DataFrame, is_link: Callable[[str, str
             ]
             yield batch.select(["node", "other"]).filter(pa.array(linked, pa.bool_()))
 
-    sides = evidence.select("node", F.struct("text", "sketch", "size", "slack"))
-    both = pairs.join(sides.toDF("other", "theirs"), "other").join(sides.toDF("node", "mine"), "node")
-    return store(both.mapInArrow(verify, "node long, other long"))
+    pair = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    ends = pairs.rows.where("node != other").select(*pair, F.explode(F.array("node", "other")).alias("end"))
+    sides = evidence.select("node", F.struct("text", "sketch", "size", "slack")).toDF("end", "side")
 
+    def side_of(end: str) -> Column:
+        return F.any_value(F.when(F.col("end") == F.col(end), F.col("side")), True)
 
-def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("other", "node")).drop("other")
+    both = (
+        sides.join(join_side(Pinned(ends, 2 * pairs.count)), "end")
+        .groupBy("node", "other")
+        .agg(side_of("node").alias("mine"), side_of("other").alias("theirs"))
+    )
+    return store(both.mapInArrow(verify, "node long, other long"))
 
 
-def _undecided(members: DataFrame, labels: DataFrame) -> Pinned:
+def _undecided(members: DataFrame, labels: Pinned) -> Pinned:
     """The members of buckets with several components. An ``outsider`` is not of its bucket's largest."""
-    labelled = _with_components(members.select("bucket", "node"), labels)
+    component = F.coalesce("other", "node").alias("component")
+    labelled = members.join(join_side(labels), "node", "left").select("bucket", "node", component)
     mixed = store(
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.sum("count").alias("nodes"), F.max("count").alias("most"), F.max_by("component", "count").alias("largest"))
+        .agg(
+            F.sum("count").alias("nodes"), F.max("count").alias("most"), F.max_by("component", "count").alias("largest")
+        )
         .where("nodes > most")
     )
     if not mixed.count:
@@ -124,8 +133,8 @@ def _undecided(members: DataFrame, labels: DataFrame) -> Pinned:
     )
 
 
-def _closest_pairs(members: DataFrame, partners: int) -> tuple[DataFrame, int]:
-    """Each outsider with its closest partners in other components, and whether it had to hold any back.
+def _closest_pairs(members: DataFrame, partners: int) -> tuple[Pinned, bool]:
+    """Each outsider with its closest partners in other components, and whether any may have further ones.
 
     A bucket is a grid of tiles. An outsider asks in one row of it and every node is offered in one column, so
     each such pair meets in exactly one tile.
@@ -133,7 +142,7 @@ def _closest_pairs(members: DataFrame, partners: int) -> tuple[DataFrame, int]:
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield closest_in_tiles(batch.column(0), partners + 1)
+            yield closest_in_tiles(batch.column(0), partners)
 
     rows, columns = F.col("tile_rows"), F.col("tile_columns")
     row, column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.xxhash64("node"), columns)
@@ -151,20 +160,16 @@ def _closest_pairs(members: DataFrame, partners: int) -> tuple[DataFrame, int]:
         .mapInArrow(screen, "node long, other long, distance long")
         .distinct()
     )
-    ranked, held_back = store(
-        top_per_group(candidates, ["node"], [F.col("distance"), F.col("other")], partners + 1, "rank"),
-        counting=F.col("rank") > partners,
-    )
-    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return ranked.where(F.col("rank") <= partners).select(*ends).distinct(), held_back
+    ranked = store(top_per_group(candidates, ["node"], [F.col("distance"), F.col("other")], partners, "rank"))
+    return ranked, not ranked.rows.where(F.col("rank") == partners).isEmpty()
 
 
-def _first_places(nodes: DataFrame, labels: DataFrame) -> Pinned:
-    linked = store(labels.union(labels.select("other", "other").distinct()))
-    grouped = materialize(
+def _first_places(nodes: DataFrame, labels: Pinned) -> Pinned:
+    linked = Pinned(labels.rows.union(labels.rows.select("other", "other").distinct()), 2 * labels.count)
+    grouped, count = store(
         nodes.join(join_side(linked), "node", "left")
         .where(F.isnotnull("other") | (F.col("copies") > 1))
         .select("digest", "place", F.coalesce("other", "node").alias("component"))
     )
     firsts = store(grouped.groupBy("component").agg(F.min("place").alias("first")))
-    return store(grouped.join(join_side(firsts), "component").select("digest", "first"))
+    return Pinned(grouped.join(join_side(firsts), "component").select("digest", "first"), count)

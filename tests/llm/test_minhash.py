@@ -51,7 +51,7 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
     linked = {*links, *(link[::-1] for link in links)}
     groups = groups_by_brute_force(range(400), lambda one, other: (one, other) in linked)
     found = connected_components(local_frame(spark, links + links[:9], "node long, other long"))
-    assert_same_rows(found, [(node, group) for node, group in enumerate(groups) if node != group])
+    assert_same_rows(found.rows, [(node, group) for node, group in enumerate(groups) if node != group])
 
 
 @pytest.mark.parametrize("large_tables", [False, True])
@@ -81,8 +81,9 @@ def test_a_pair_exactly_at_the_threshold_links_and_links_form_chains(spark):
 def test_odd_rows(spark):
     long = prose(0, 60_000)
     rows = [
-        *((1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (6, "two\tWORDS "), (7, "two"), (8, "É"), (9, "é")),
-        *((None, "two"), (None, "no id"), (10, "again"), (10, "again"), (10, "other"), (11, long), (12, f"{long} more")),
+        *((1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (6, "two\tWORDS ")),
+        *((7, "two"), (8, "É"), (9, "é"), (None, "two"), (None, "no id")),
+        *((10, "again"), (10, "again"), (10, "other"), (11, long), (12, f"{long} more")),
         (13, f"{prose(0, 30_000)} {prose(1, 30_000)}"),
     ]
     docs = with_clashing_columns(texts_frame(spark, rows))
