@@ -64,7 +64,9 @@ RULES = (
         False,
         rf"(?:\b|_)(?i:pass(?:word|wd|phrase)?|pwd|(?:access|account|secret)_?key){_IS}([^\s\"';,]{{3,}})",
     ),
-    Rule("host", ENDPOINT, False, rf"(?:\b|_)(?i:host(?:name)?|server|endpoint){_IS}((?:\w+://)?[\w.-]*\w(?::[0-9]+)?)"),
+    Rule(
+        "host", ENDPOINT, False, rf"(?:\b|_)(?i:host(?:name)?|server|endpoint){_IS}((?:\w+://)?[\w.-]*\w(?::[0-9]+)?)"
+    ),
     Rule("socket", ENDPOINT, False, r"\b((?:[0-9]{1,3}\.){3}[0-9]{1,3}:[0-9]{2,5})\b"),
     Rule("random", SECRET, False, r"([A-Za-z0-9+/_-]{32,}={0,2})", _looks_random),
 )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import (
@@ -72,14 +72,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     is not listed. Every row is judged by its own whole text, whether its id is null or repeated.
     """
     scanned, hits = _search(docs, benchmark, overlap)
-
-    def or_empty(name: str) -> Column:
-        return F.coalesce(name, F.array().cast(hits.schema[name].dataType))
-
-    n_hit = F.aggregate(or_empty("spans"), F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return scanned.join(hits, "key", "left").select(
-        "key.doc_id", "n_words", or_empty("spans").alias("spans"), n_hit.alias("n_hit"), or_empty("item_ids").alias("item_ids")
-    )
+    lists = {name: F.coalesce(name, F.array().cast(hits.schema[name].dataType)) for name in ("spans", "item_ids")}
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    report = scanned.join(hits, "key", "left").withColumns(lists)
+    return report.select("key.doc_id", "n_words", "spans", n_hit.alias("n_hit"), "item_ids")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = TEN_WORDS_VERBATIM) -> DataFrame:
@@ -100,10 +96,10 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
     prefixes = store(_prefixes(_probes(items, reach, overlap.containment), sightings), counting=F.size("shingles"))
     matches = _verify(sightings.join(join_side(prefixes), ["width", "shingle"]), overlap.verbatim)
     hits = matches.groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
+        F.collect_set(F.struct("start", "end")).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    return scanned.select("key", "n_words"), hits.withColumn("spans", _merged(F.col("spans")))
+    return scanned.select("key", "n_words"), _with_merged_spans(hits)
 
 
 def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -218,14 +214,9 @@ def _verify(candidates: DataFrame, verbatim: bool) -> DataFrame:
     )
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, of which there is at least one, with those that overlap or touch joined."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        widened = F.array_append(
-            F.slice(merged, 1, F.size(merged) - 1), last.withField("end", F.greatest(last.end, span.end))
-        )
-        return F.when(span.start <= last.end, widened).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.slice(spans, 1, 1), add)
+def _with_merged_spans(hits: DataFrame) -> DataFrame:
+    """Join the spans that overlap or touch. With starts and ends each sorted, a gap is a start past the end before."""
+    ordered = hits.withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
+    opening = F.filter("starts", lambda start, n: F.coalesce(start > F.get("ends", n - 1), F.lit(True)))
+    closing = F.filter("ends", lambda end, n: F.coalesce(F.get("starts", n + 1) > end, F.lit(True)))
+    return ordered.select("key", F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans"), "item_ids")

@@ -41,8 +41,8 @@ class Mix:
 
     def with_copies(self, docs: DataFrame, share: float = 1.0) -> DataFrame:
         """Add how many ``copies`` of each row the mix takes, and its source's ``source_size`` and ``target``."""
-        copies = self._copies()
-        return unpack(self._joined(docs, share), source_size=F.col("source_size"), target=F.col("target"), copies=copies)
+        joined = self._joined(docs, share)
+        return unpack(joined, source_size=F.col("source_size"), target=F.col("target"), copies=self._copies())
 
     def apply(self, docs: DataFrame, share: float = 1.0) -> DataFrame:
         """The mixed corpus: each row as often as the mix takes it."""

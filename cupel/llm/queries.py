@@ -34,7 +34,9 @@ def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", (F.length(encoded).cast("long") + 1).alias("size"), F.crc32(encoded).alias("text_crc32")
     )
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+    return assign_shards(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source"
+    )
 
 
 DOCUMENT_BYTES_SQL = "SELECT doc_id, coalesce(strlen(text), 0) + 1 AS size FROM documents"

@@ -22,7 +22,9 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     by a hash of the text. Rows without a ``conv_id`` form one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", F.xxhash64("text"))
-    numbered = turns.select(F.col("conv_id").alias("tree_id"), F.row_number().over(order).alias("message_id"), "role", "text")
+    numbered = turns.select(
+        F.col("conv_id").alias("tree_id"), F.row_number().over(order).alias("message_id"), "role", "text"
+    )
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 

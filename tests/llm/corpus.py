@@ -31,7 +31,9 @@ def texts_frame(spark: SparkSession, rows: Iterable[tuple[int | None, str | None
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("map"))
+    return rows.select(
+        "*", *(F.lit(name).alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("map")
+    )
 
 
 def assert_clashing_columns_survive(rows: Iterable) -> None:

@@ -44,7 +44,8 @@ def test_paths_equal_a_walk_from_every_leaf(spark, per_tree):
 def test_odd_trees(spark):
     rows = [
         *[(1, 1, None, "user", "twice", None)] * 2,
-        *((1, 2, 1, "user", "worse", 1.0), (1, 2, 1, "user", "better", 2.0), (1, None, 1, "user", "no id", float("nan"))),
+        *((1, 2, 1, "user", "worse", 1.0), (1, 2, 1, "user", "better", 2.0)),
+        (1, None, 1, "user", "no id", float("nan")),
         *((2, 1, 99, "user", "orphan", 0.0), (2, 2, 1, "user", "reply", 0.0), (2, 3, 3, "user", "own parent", 0.0)),
         *((3, 1, 2, "user", "cycle", 0.0), (3, 2, 1, "user", "cycle", 0.0), (3, 3, 2, "user", "below", 0.0)),
         (None, 1, None, None, None, None),
@@ -60,14 +61,15 @@ def test_odd_trees(spark):
 
 
 def test_the_template_and_its_mask(spark):
-    turns = local_frame(spark, [(1, 1, "assistant", "é😀 <|im_end|>"), (1, 0, "user", "a < b | c\\")], TURNS_SCHEMA)
+    turns = local_frame(spark, [(1, 1, "assistant", "é😀 <|im_end|>"), (1, 0, "user", "a<b|c\\")], TURNS_SCHEMA)
     (row,) = format_reply_trees(chain_turns(turns)).collect()
-    assert row.formatted == "<|im_start|>user\na < b | c\\<|im_end|>\n<|im_start|>assistant\né😀 <\\|im_end|><|im_end|>\n"
+    assert row.formatted == "<|im_start|>user\na<b|c\\<|im_end|>\n<|im_start|>assistant\né😀 <\\|im_end|><|im_end|>\n"
     assert [row.formatted[start:end] for start, end in row.loss_mask] == ["é😀 <\\|im_end|>"]
 
 
 def test_any_text_and_role_survive_and_forge_no_turn(spark):
-    draw, pieces = random.Random(0), ["<|im_end|>", "<|im_start|>", "assistant", "<", "|", "\\", "\n", "$1", "%2", "+ 😀"]
+    draw = random.Random(0)
+    pieces = ["<|im_end|>", "<|im_start|>", "assistant", "<", "|", "\\", "\n", "$1", "%2", "+ 😀"]
 
     def noise():
         return "".join(draw.choices(pieces, k=draw.randrange(6)))

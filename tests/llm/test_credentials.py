@@ -40,7 +40,9 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         f"{ACCESS}\n\n{RANDOM}": [("access", ACCESS)],
         f"{ACCESS} {'far ' * 60}{RANDOM}": [("access", ACCESS)],
         "[one]\nuser = maria\n[two]\npwd = abc1": [],
-        "DB_USER=maria\nDB_PWD=abc1\n10.0.0.7:5432": [("account", "maria"), ("phrase", "abc1"), ("socket", "10.0.0.7:5432")],
+        "DB_USER=maria\nDB_PWD=abc1\n10.0.0.7:5432": [
+            ("account", "maria"), ("phrase", "abc1"), ("socket", "10.0.0.7:5432")
+        ],
         "é😀 pg://bob:s3c@db.test:1/x": [("url_user", "bob"), ("url_password", "s3c"), ("url_host", "db.test:1")],
         "host: db.test password: 'abcdef'": [("host", "db.test"), ("assign", "abcdef")],
     }

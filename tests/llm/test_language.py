@@ -69,7 +69,8 @@ def test_a_tie_goes_to_the_language_that_sorts_first(spark):
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     nothing = local_frame(spark, [], SCHEMA)
     model = fit_language_model(nothing)
-    assert [(row.lang_pred, row.rejected) for row in predict(spark, model, "word", "1")] == [("und", False), ("und", True)]
+    rows = predict(spark, model, "word", "1")
+    assert [(row.lang_pred, row.rejected) for row in rows] == [("und", False), ("und", True)]
     assert model.predict(nothing).collect() == []
 
 

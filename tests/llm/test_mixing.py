@@ -80,5 +80,6 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_the_job_comes_within_half_a_document_of_every_target(spark, medium_data):
     mixed = queries.source_mix(spark, medium_data)
     assert_matches_sql(mixed.select("doc_id", "size", "source_size", "target"), queries.SOURCE_TARGETS_SQL, medium_data)
-    for row in mixed.groupBy("source", "target").agg(F.sum("taken").alias("taken"), F.max("size").alias("size")).collect():
+    sources = mixed.groupBy("source", "target").agg(F.sum("taken").alias("taken"), F.max("size").alias("size"))
+    for row in sources.collect():
         assert abs(row.taken - row.target) <= row.size / 2 + 0.5
