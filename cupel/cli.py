@@ -114,7 +114,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake(spark, args.lake, args.format)
+    return Lake(spark, args.lake, args.format, prefix=args.prefix)
 
 
 def _csv_files(spark: SparkSession, args: argparse.Namespace) -> LandingSource:
@@ -161,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
     lake = option("--lake", required=True, help="the folder that holds the tables")
     lake.add_argument("--format", default="parquet", help="the file format of the tables (default: parquet)")
+    lake.add_argument("--prefix", help="goes before the name of every schema in the catalog")
     files = option("--files", required=True, help="the CSV files to read")
     files.add_argument("--option", type=_setting, action="append", default=[], help="a reader option, NAME=VALUE")
     source = table("--table", STANDARD_TABLES.silver, "the table to read")

@@ -97,7 +97,9 @@ class GoldJob:
             raise
 
 
-def refresh(gold: Table, silver: Table, metrics: Metrics = FRAUD_METRICS, merges: Sequence[Merge] = ()) -> DataFrame:
+def refresh(
+    gold: Table, silver: Table, metrics: Metrics = FRAUD_METRICS, merges: Sequence[Merge | None] = ()
+) -> DataFrame:
     """Bring gold up to date with silver, and return the groups that had to be computed.
 
     Gold notes after which write to silver it was computed. If ``merges`` are all the writes since, only the
@@ -109,7 +111,7 @@ def refresh(gold: Table, silver: Table, metrics: Metrics = FRAUD_METRICS, merges
     rows, groups = silver.read(source), [column(name) for name in metrics.group_by]
     definition = [str(silver.location), list(metrics.group_by), dict(metrics.aggregates)]
     *shown_definition, shown_number = shown.notes.get(_SOURCE_NOTE, [None]) if shown else [None]
-    merges = [merge for merge in merges if merge.draft]
+    merges = [merge for merge in merges if merge and merge.draft]
 
     def replace_gold(result: DataFrame) -> DataFrame:
         draft = replace(gold.stage_all(result), notes={_SOURCE_NOTE: [*definition, source.number]})

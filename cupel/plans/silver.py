@@ -300,10 +300,9 @@ def seed_marks(lake: Lake, jobs: Sequence[SilverJob], from_column: str = INGESTI
 
     @cache
     def start(target: TableName) -> datetime:
-        try:
-            rows = lake.read(target)
-        except JobError:
+        if not target.table or not (lake.table(target).exists() or lake.table(target).is_foreign()):
             return BEGINNING
+        rows = lake.read(target)
         return (from_column in rows.columns and rows.agg(F.max(from_column)).first()[0]) or BEGINNING
 
     marks = Watermarks(lake.table(watermarks.TABLE_NAME))

@@ -75,7 +75,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     load, gold = main_load(lake), lake.table("fraud_metrics")
     refresh(gold, load.target)
     merge = load.run(read_table(spark, data_dir, "bronze_txns")).merge
-    touched = refresh(gold, load.target, merges=[merge] if merge else [])
+    touched = refresh(gold, load.target, merges=[merge])
     return touched.join(gold.read().drop(GOLD_TS), touched.columns, "left").fillna({"total_txn_count": 0})
 
 

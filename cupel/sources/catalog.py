@@ -10,7 +10,6 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from cupel.errors import JobError
 from cupel.functions.columns import quoted
 from cupel.sources.storage import StoragePath
 
@@ -48,10 +47,9 @@ class CatalogEntry:
         self._spark, self._schema, self._table, self._location = spark, schema, table, location
         self.name = self._qualified(table)
 
-    def require_own(self) -> None:
-        """Refuse a name under which somebody else keeps a table."""
-        if (entry := self._metadata()) is not None and not entry.properties().contains(_LAYOUT):
-            raise JobError(f"table {self.name} was made elsewhere; it can be a source, but not a target")
+    def is_foreign(self) -> bool:
+        """Whether the name is that of a table which this library did not make."""
+        return (entry := self._metadata()) is not None and not entry.properties().contains(_LAYOUT)
 
     def show(self, version: Version | None) -> None:
         """Switch readers to a version in one step. Only a table whose shape has changed is defined anew."""

@@ -100,7 +100,8 @@ class LandingSource:
         # By default a stream skips a file that is a week older than the newest it has seen.
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # Only a pattern waits for a folder that is not there yet.
-        pattern = self.path.parent / f"{{{self.path.name}}}"
+        name = self.path.name
+        pattern = self.path if "{" in name else self.path.parent / ("{" + name.replace(",", r"\,") + "}")
         return reader.load(str(pattern), "binaryFile", _LISTING_SCHEMA, **self.file_options).select("path")
 
     def read_files(self, listed: DataFrame) -> DataFrame:

@@ -74,6 +74,9 @@ class Table:
     def exists(self) -> bool:
         return self.location.last_match(_WRITES) is not None
 
+    def is_foreign(self) -> bool:
+        return self._entry.is_foreign()
+
     def current(self) -> Version | None:
         """What the table consists of now, or None if it is absent."""
         if (newest := self.location.last_match(_WRITES)) is None:
@@ -201,7 +204,8 @@ class Table:
         Threads take turns. If another application publishes first, ``change`` is called again.
         """
         with _WRITERS.setdefault(str(self.location), threading.RLock()):
-            self._entry.require_own()
+            if self.is_foreign():
+                raise JobError(f"table {self.name} was made elsewhere; it can be a source, but not a target")
             while (draft := change(base := self.current())) and not self._claim(draft, base):
                 pass
             published = self.current() if draft else base

@@ -84,9 +84,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def lake(spark: SparkSession, tmp_path: Path) -> Lake:
+def lake(spark: SparkSession, tmp_path: Path) -> Iterator[Lake]:
     """An empty lake, in a folder whose name has to be escaped in a URI."""
-    return Lake(spark, str(tmp_path / "the lake's"))
+    empty = Lake(spark, str(tmp_path / "the lake's"))
+    yield empty
+    for table in empty.tables():
+        spark.sql(f"DROP TABLE IF EXISTS {table.name}")
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
