@@ -77,8 +77,8 @@ def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     training, validation = lake.table("training_set"), lake.table("validation_set")
     earlier, later = training.stage_split(data.feature_table(), F.col("split_name") == "train", validation)
     lake.table("scaler").overwrite(data.scaler.as_frame(spark).coalesce(1))
-    training.append_staged(earlier)
-    validation.append_staged(later)
+    training.append_draft(earlier)
+    validation.append_draft(later)
     return training.read().union(validation.read())
 
 

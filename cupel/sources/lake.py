@@ -37,7 +37,7 @@ class Lake:
 
     All tables are in the session's own catalog. A name's other catalog becomes part of its schema, so that
     ``cards.gold.spend`` is ``cards_gold.spend``, and ``prefix`` goes before every schema. With
-    ``namespaces=False`` the prefix is the only schema, and a table is known by its last name alone.
+    ``namespaces=False`` the prefix is the only schema, and a table is known by its last name alone, in its exact case.
     """
 
     def __init__(
@@ -60,7 +60,8 @@ class Lake:
         """
         qualifiers = (None if name.catalog == SESSION_CATALOG else name.catalog, name.schema) * self._namespaces
         parts = "_".join(filter(None, (self._prefix, *qualifiers))) or "default", name.table or ""
-        return "/".join(re.sub(r"[^a-z0-9_]", lambda odd: f"_x{ord(odd[0]):x}_", part.lower()) for part in parts)
+        parts = map(str.lower, parts) if self._namespaces else parts
+        return "/".join(re.sub(r"[^a-z0-9_]", lambda odd: f"_x{ord(odd[0]):x}_", part) for part in parts)
 
     def table(self, name: TableName | str) -> Table:
         """The table of this name, which need not exist yet."""
