@@ -119,18 +119,10 @@ def prepare_merge(table: Table, base: Version | None, incoming: DataFrame, rule:
         return conformed(rows.withColumn(PART, stored_part() if parts else F.lit("")), schema).alias(STORED)
 
     offered, wins = incoming.withColumn(PART, part).alias(INCOMING), rule.incoming_wins()
-    fates = stored(list(base.parts)).join(offered, rule.matches())
-    fates = fates.select(F.when(wins, "updated").otherwise("protected").alias("fate"), column(PART, STORED))
-    tally = defaultdict(Counter)
-    for fate, name, rows in fates.union(offered.select(F.lit("offered"), PART)).groupBy("fate", PART).count().collect():
-        tally[fate][name] = rows
-    updated, protected, gaining = tally["updated"], tally["protected"], tally["offered"]
-
-    winners = offered
-    if protected:
-        winning = offered.join(stored(list(protected)), rule.matches() & ~wins, "left_anti").drop(PART)
-        winners = table.read_draft(table.stage(winning)).withColumn(PART, part)
-        gaining = [name for (name,) in winners.select(PART).distinct().collect()]
+    tally = _tally(stored(list(base.parts)), offered, rule)
+    updated, protected, gaining = tally["updated"], tally["protected"], tally["offered"] - tally["refused"]
+
+    winners = offered.join(stored(list(protected)), rule.matches() & ~wins, "left_anti") if protected else offered
     gives_way = rule.matches() & wins
     changed = union_all([winners, stored(list(updated)).join(offered, gives_way, "left_semi")]).drop(PART)
     merge = Merge(base.number, None, changed, updated.total(), protected.total())
@@ -146,3 +138,23 @@ def prepare_merge(table: Table, base: Version | None, incoming: DataFrame, rule:
         if not (emptied := draft.folder / f"{PART}={name}").exists():
             emptied.make_new_folder()
     return replace(merge, draft=draft)
+
+
+def _tally(stored: DataFrame, offered: DataFrame, rule: MatchRule) -> dict[str, Counter]:
+    """For each partition, the stored rows ``updated`` and ``protected`` and the others ``offered`` and ``refused``."""
+    no_key = F.lit(None).cast("long")
+
+    def fate(name: str, side: str, key: Column = no_key) -> Column:
+        return F.struct(F.lit(name).alias("fate"), column(PART, side), key.alias("key"))
+
+    # A row with a null key may be refused by several stored ones, and must not count for more than one.
+    refused = fate("refused", INCOMING, F.xxhash64(*(column(key, INCOMING) for key in rule.keys)))
+    if_winning, if_losing = F.array(fate("updated", STORED)), F.array(fate("protected", STORED), refused)
+    met = F.when(rule.incoming_wins(), if_winning).otherwise(if_losing)
+    fates = stored.join(offered, rule.matches()).select(F.inline(met))
+    rows = F.count_if(F.isnull("key")) + (0 if rule.replaces is None else F.count_distinct("key"))
+    counted = fates.union(offered.select(F.lit("offered"), PART, no_key)).groupBy("fate", PART).agg(rows)
+    tally = defaultdict(Counter)
+    for name, part, count in counted.collect():
+        tally[name][part] = count
+    return tally
