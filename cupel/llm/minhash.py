@@ -103,9 +103,12 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
         .where(~F.col("stays") | (F.col("count") > 1))
     )
     rows = pack(docs, key=document_key(), tie=row_hash(docs))
+    unique = rows.join(join_side(verdicts), "key", "left_anti").select("row")
+    if verdicts.rows.where("stays").isEmpty():
+        return unpack(unique)
     repeated = rows.join(join_side(verdicts).where("stays"), "key", "left_semi")
     once = repeated.groupBy("key").agg(F.min_by("row", "tie").alias("row"))
-    return unpack(rows.join(join_side(verdicts), "key", "left_anti").select("row").union(once.select("row")))
+    return unpack(unique.union(once.select("row")))
 
 
 def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
