@@ -8,19 +8,21 @@ lexicon is dealt at random into subsets that are hashed apart, so that an edit c
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.frames import pack, store, unpack
+from cupel.operators.frames import materialize, with_fixed
 
 # A lexicon up to this size is sent to every task, at about 16 bytes a term. A larger one is joined.
 MAX_BROADCAST_TERMS = 2_000_000
 TERMS_PER_SLOT = 8
 # Texts with fewer lexicon terms would match by chance, so they are hashed as they are.
 MIN_TERMS = 5
-SEPARATOR = "-"
 
 
 @dataclass(frozen=True)
@@ -35,41 +37,34 @@ class Lexicon:
     ) -> DataFrame:
         """Add the fingerprint of each whole text: per subset, a hash of the sorted distinct terms that fall in it.
 
-        The hashes are hexadecimal, joined by dashes, and empty where no term fell. They depend on the text
+        It is written ``subset:hash,...`` and leaves out the subsets in which no term fell. It depends on the text
         alone, so equal texts get equal fingerprints. A text with fewer than five lexicon terms gets one hash of
         all its characters and matches only its copies; null counts as empty.
         """
         if subsets < 1:
             raise ValueError("there must be at least one subset")
-        rows = pack(docs, text=F.coalesce(text, F.lit("")))
-        rows = self._look_up(rows) if self.size <= MAX_BROADCAST_TERMS else self._join(rows)
-        rows = rows.withColumn("kept", F.sort_array(F.transform("kept", lambda term: F.xxhash64(F.lit(seed), term))))
-
-        def subset_hash(subset: Column) -> Column:
-            return F.xxhash64(F.filter("kept", lambda term: F.pmod(term, F.lit(subsets)) == subset))
-
-        of_nothing = F.xxhash64(F.array().cast("array<long>"))
-        hashes = F.transform(F.sequence(F.lit(0), F.lit(subsets - 1)).cast("array<long>"), subset_hash)
-        written = F.array_join(F.transform(hashes, lambda value: F.when(value != of_nothing, F.hex(value))), SEPARATOR, "")
-        return unpack(rows, **{name: F.when(F.size("kept") >= MIN_TERMS, written).otherwise(F.md5("text"))})
-
-    def _look_up(self, rows: DataFrame) -> DataFrame:
-        """Filter each text's terms in place against a hash table that a scalar subquery builds. No text moves."""
-        slots = self.size // TERMS_PER_SLOT + 1
-        filled = self.terms.groupBy(F.pmod("term", F.lit(slots)).alias("id")).agg(F.collect_list("term").alias("terms"))
-        every_slot = rows.sparkSession.range(slots).join(filled, "id", "left")
-        table = every_slot.select(F.sort_array(F.collect_list(F.struct("id", "terms")))["terms"]).scalar()
-
-        def is_known(term: Column) -> Column:
-            return F.array_contains(F.get("table", F.pmod(term, F.lit(slots)).cast("int")), term)
-
-        return rows.withColumn("table", table).select(*rows.columns, F.filter(_terms("text"), is_known).alias("kept"))
+        whole = F.coalesce(text, F.lit(""))
+        if self.size > MAX_BROADCAST_TERMS:
+            joined = self._join(pack(docs, text=whole, digest=F.unhex(F.md5(whole))))
+            return unpack(joined, **{name: _fingerprint(F.col("text"), F.col("kept"), subsets, seed)})
+
+        slots, suffix = self.size // TERMS_PER_SLOT + 1, uuid.uuid4().hex
+        fixed, table = f"text_{suffix}", f"lexicon_{suffix}"
+        kept = F.filter(_terms(F.col(fixed)), lambda term: F.array_contains(F.get(table, _slot(term, slots)), term))
+        # A lambda cannot hold a subquery. Above fixed columns Spark moves it there, and does not copy it into rows.
+        rows = with_fixed(docs, {fixed: whole}).withColumn(table, self._hash_table(slots))
+        return rows.withColumn(name, _fingerprint(F.col(fixed), kept, subsets, seed)).drop(fixed, table)
+
+    def _hash_table(self, slots: int) -> Column:
+        """The terms of each slot as one value, against which texts are filtered in place, with no shuffle."""
+        filled = self.terms.groupBy(_slot(F.col("term"), slots).alias("id")).agg(F.collect_list("term").alias("terms"))
+        every_slot = self.terms.sparkSession.range(slots).join(filled, "id", "left")
+        return every_slot.select(F.sort_array(F.collect_list(F.struct("id", "terms")))["terms"]).scalar()
 
     def _join(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("digest", F.unhex(F.md5("text")))
-        known = keyed.select("digest", F.explode(_terms("text")).alias("term")).join(self.terms, "term", "left_semi")
-        kept = store(known.groupBy("digest").agg(F.collect_set("term").alias("kept")))
-        return keyed.join(kept.rows, "digest", "left")
+        terms = rows.select("digest", F.explode(_terms(F.col("text"))).alias("term"))
+        kept = terms.join(self.terms, "term", "left_semi").groupBy("digest").agg(F.collect_set("term").alias("kept"))
+        return rows.join(materialize(kept), "digest", "left")
 
 
 def fit_lexicon(docs: DataFrame, *, min_idf: float = math.log(5), max_idf: float = math.log(10_000)) -> Lexicon:
@@ -82,21 +77,48 @@ def fit_lexicon(docs: DataFrame, *, min_idf: float = math.log(5), max_idf: float
     if min_idf > max_idf:
         raise ValueError("the band is empty")
     documents = docs.count()
-    frequencies = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
+    frequencies = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     in_band = F.log(F.lit(float(documents)) / F.col("count")).between(min_idf, max_idf)
     return Lexicon(*store(frequencies.where(in_band & (F.col("count") > 1)).select("term")))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of equal hashes among the subsets in which either fingerprint has terms, from 0 to 1."""
-    votes = F.zip_with(
-        F.split(one, SEPARATOR),
-        F.split(other, SEPARATOR),
-        lambda mine, theirs: F.when((mine != "") | (theirs != ""), mine.eqNullSafe(theirs)),
-    )
-    return F.try_divide(F.array_size(F.filter(votes, lambda vote: vote)), F.array_size(F.array_compact(votes)))
+    compared = F.map_zip_with(F.str_to_map(one), F.str_to_map(other), lambda _, mine, theirs: mine == theirs)
+    return F.size(F.map_filter(compared, lambda _, equal: equal)) / F.size(compared)
 
 
-def _terms(text: str) -> Column:
+def _terms(text: Column) -> Column:
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _slot(term: Column, slots: int) -> Column:
+    return F.pmod(term, F.lit(slots)).cast("int")
+
+
+def _fingerprint(text: Column, kept: Column, subsets: int, seed: int) -> Column:
+    """A subset is a range of the terms' seeded hashes, so one sort puts each subset's terms side by side."""
+
+    def written(ordered: Column) -> Column:
+        def subset_at(index: Column) -> Column:
+            return F.shiftright((F.shiftright(F.get(ordered, index), 32) + (1 << 31)) * subsets, 32)
+
+        def entries(starts: Column) -> Column:
+            def entry(start: Column, number: Column) -> Column:
+                run = F.slice(ordered, start + 1, F.coalesce(F.get(starts, number + 1), F.size(ordered)) - start)
+                return F.concat_ws(":", subset_at(start), F.hex(F.xxhash64(run)))
+
+            return F.array_join(F.transform(starts, entry), ",")
+
+        indexes = F.sequence(F.lit(0), F.size(ordered) - 1)
+        run_starts = F.filter(indexes, lambda index: ~subset_at(index).eqNullSafe(subset_at(index - 1)))
+        return F.when(F.size(ordered) >= MIN_TERMS, _once(run_starts, entries))
+
+    drawn = F.transform(kept, lambda term: F.xxhash64(F.lit(seed), term))
+    return F.coalesce(_once(F.sort_array(drawn), written), F.concat(F.lit("text:"), F.md5(text)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once however often ``use`` refers to it, which Spark does not do for lambdas by itself."""
+    return F.transform(F.array(value), use)[0]

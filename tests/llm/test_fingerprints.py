@@ -69,4 +69,4 @@ def test_an_empty_table_gives_an_empty_lexicon(spark):
 def test_texts_are_split_once_and_the_lexicon_is_never_copied_into_rows(spark, lexicon, capsys):
     plan = plan_of(lexicon.with_fingerprints(spark.range(3).selectExpr("string(id) AS text")), capsys)
     assert plan.count("regexp_extract_all(") == 1
-    assert "AS table" not in plan and "Python" not in plan
+    assert "AS lexicon" not in plan and "Python" not in plan
