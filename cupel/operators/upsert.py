@@ -54,13 +54,13 @@ class MatchRule:
 class Merge:
     """An upsert on top of the write numbered ``base``, with a ``draft`` unless it changes nothing.
 
-    ``changed`` has the rows that it writes and those that they replace. ``updated`` and ``protected`` count the
-    stored rows that gave way or stood their ground.
+    ``changed`` has the rows that it writes and those that they replace; it is None for a table's first rows.
+    ``updated`` and ``protected`` count the stored rows that gave way or stood their ground.
     """
 
     base: int
     draft: Draft | None
-    changed: DataFrame
+    changed: DataFrame | None = None
     updated: int = 0
     protected: int = 0
 
@@ -79,11 +79,11 @@ def not_older(time_column: str) -> Column:
 
 def upsert(table: Table, batch: DataFrame, rule: MatchRule, part: Column) -> Merge:
     """Merge a batch with one row per key into the table, creating it and adding or widening columns as needed."""
-    incoming, merge = table.read_draft(table.stage(batch)), None
+    staged, merge = stage_batch(table, batch, part), None
 
     def change(base: Version | None) -> Draft | None:
         nonlocal merge
-        merge = prepare_merge(table, base, incoming, rule, part)
+        merge = prepare_merge(table, base, staged, rule, part)
         return merge.draft
 
     table.publish(change)
@@ -107,12 +107,17 @@ def insert_missing(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataF
     return table.read(table.publish(change), names)
 
 
-def prepare_merge(table: Table, base: Version | None, incoming: DataFrame, rule: MatchRule, part: Column) -> Merge:
-    """Write what ``base`` becomes with the stored rows ``incoming``, for the caller to publish."""
-    schema = widened(base.schema, incoming.schema) if base else incoming.schema
-    incoming = conformed(incoming, schema).select(*map(column, schema.names))
-    if base is None or not base.parts:
-        return Merge(base.number if base else 0, table.stage(incoming, part), incoming)
+def stage_batch(table: Table, batch: DataFrame, part: Column) -> Draft:
+    """Compute a batch once. A table's first is written in partitions, so that it can be published as it is."""
+    return table.stage(batch, None if (version := table.current()) and version.parts else part)
+
+
+def prepare_merge(table: Table, base: Version | None, staged: Draft, rule: MatchRule, part: Column) -> Merge:
+    """Write what ``base`` becomes with a staged batch, for the caller to publish."""
+    schema = widened(base.schema, staged.schema) if base else staged.schema
+    if not (base and base.parts) and keeps_types(staged.schema, schema):
+        return Merge(base.number if base else 0, replace(staged, schema=schema))
+    incoming = conformed(table.read_draft(staged), schema).select(*map(column, schema.names))
 
     def stored(parts: Sequence[str]) -> DataFrame:
         rows = table.read(base, parts)

@@ -111,7 +111,7 @@ def refresh(
     rows, groups = silver.read(source), [column(name) for name in metrics.group_by]
     definition = [str(silver.location), list(metrics.group_by), dict(metrics.aggregates)]
     *shown_definition, shown_number = shown.notes.get(_SOURCE_NOTE, [None]) if shown else [None]
-    merges = [merge for merge in merges if merge and merge.draft]
+    merges = [merge for merge in merges if merge and merge.draft and merge.changed is not None]
 
     def replace_gold(result: DataFrame) -> DataFrame:
         draft = replace(gold.stage_all(result), notes={_SOURCE_NOTE: [*definition, source.number]})

@@ -27,6 +27,7 @@ from cupel.operators.upsert import (
     not_older,
     period_of,
     prepare_merge,
+    stage_batch,
     upsert,
 )
 from cupel.plans import watermarks
@@ -193,24 +194,26 @@ class SilverLoad:
         figures = F.count("*").alias("read"), F.count_if(~complete).alias("dropped"), newest.alias("through")
         scanned, kept = Observation(), Observation()
         reduced = stamp(reduce(waiting.observe(scanned, *figures)), SILVER_TS, run_time)
-        batch = self.target.read_draft(self.target.stage(reduced.observe(kept, F.count("*").alias("rows"))))
-        if not kept.get["rows"]:
+        part = partition_of(bronze.schema, self.cleaning, self.period)
+        staged = stage_batch(self.target, reduced.observe(kept, F.count("*").alias("rows")), part)
+        if not staged.parts() or not kept.get["rows"]:
             # Spark drops what it observed along with a branch that turned out to be empty.
-            self.target.create(batch.schema)
+            self.target.create(staged.schema)
             return LoadReport(run_time, mark, mark, *waiting.agg(*figures[:2]).first())
 
         through = datetime.fromisoformat(scanned.get["through"])
         report = LoadReport(run_time, mark, mark, scanned.get["read"], scanned.get["dropped"])
-        merge, version = self._publish(batch, mark, _LastMerge(through, run_time, last_write))
+        merge, version = self._publish(staged, part, mark, _LastMerge(through, run_time, last_write))
         if merge is None:
             log.warning("silver job %s has already merged files later than %s; nothing was loaded", self.job, through)
             return report
+        batch = self.target.read(version) if merge.changed is None else self.target.read_draft(staged)
         return replace(report, mark_after=through, batch=batch, merge=merge, version=version)
 
-    def _publish(self, batch: DataFrame, mark: datetime, this: _LastMerge) -> tuple[Merge | None, Version]:
+    def _publish(self, batch: Draft, part: Column, mark: datetime, this: _LastMerge) -> tuple[Merge | None, Version]:
         """Upsert the batch, noting in the same step how far the job has merged. No merge if overtaken."""
         guard = not_older(self.cleaning.precedence.latest[0]) if self.keep_newer else None
-        part, note, merge = partition_of(batch.schema, self.cleaning, self.period), this.as_note(self.job), None
+        note, merge = this.as_note(self.job), None
 
         def change(base: Version | None) -> Draft | None:
             nonlocal merge
