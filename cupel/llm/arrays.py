@@ -81,13 +81,12 @@ def roll(values: np.ndarray, size: int) -> np.ndarray:
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in slices of bounded size, null as empty. A text is never cut: a long one is a slice alone."""
-    texts = pc.fill_null(texts, "")
-    bounds = offsets(pc.binary_length(texts).to_numpy())
+    bounds = offsets(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
         fitting = np.searchsorted(bounds, bounds[start] + CHUNK_BYTES, side="right") - 1 - start
         length = min(max(fitting, 1), CHUNK_ROWS)
-        yield texts.slice(start, length)
+        yield texts.slice(start, length).fill_null("")
         start += length
 
 

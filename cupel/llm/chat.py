@@ -25,7 +25,7 @@ def format_reply_trees(
 
     Returns ``tree_id``, ``leaf_id``, ``path_score``, the ``formatted`` text and its ``loss_mask``: the ``start``
     and exclusive ``end``, in code points, of each text of the ``learned_roles``. A null text or role is written
-    as an empty one. Nothing is cut, however long.
+    as an empty one. Nothing is cut, however long. Further columns are ignored, and an empty table gives no rows.
     """
     path = ["tree_id", "leaf_id", "path_score"]
     head = F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))

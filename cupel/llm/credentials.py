@@ -83,8 +83,8 @@ def find_secrets(docs: DataFrame, *, reach: int = 200) -> DataFrame:
     identifier or an endpoint if both lie in one scope, at most ``reach`` characters apart. Strong parts are
     always reported. Weak ones need a partner, and give way to any part of an earlier rule that they overlap.
 
-    A null or empty text has no findings. Every row is judged by its own whole text, whether its id is null or
-    repeated.
+    A null or empty text has no findings. Every row is judged by its own whole text, however long, whether its
+    id is null or repeated. Further columns are ignored, and an empty table gives no rows.
     """
     scanned, found = _search(docs, reach)
     findings = F.coalesce("findings", F.array().cast(found.schema["findings"].dataType))

@@ -69,7 +69,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     in words), ``n_hit`` (the words in them) and the sorted, distinct ``item_ids``.
 
     A null or empty text has no words and matches nothing, on either side. An item without an id marks words but
-    is not listed. Every row is judged by its own whole text, whether its id is null or repeated.
+    is not listed. Every row is judged by its own whole text, however long, whether its id is null or repeated.
+    A repeated item counts once, further columns are ignored, and either table may be empty.
     """
     scanned, hits = _search(docs, benchmark, overlap)
     lists = {name: F.coalesce(name, F.array().cast(hits.schema[name].dataType)) for name in ("spans", "item_ids")}

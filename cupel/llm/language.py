@@ -68,7 +68,8 @@ class LanguageModel:
         Adds ``lang_pred``, the language of the nearest centroid, and ``score``, the cosine to it. Ties go to
         the language that sorts first. ``distance`` is 1 less that cosine's share of the best one that a text of
         so many n-grams could reach, which is fair to short texts. A text is ``rejected`` if that exceeds the
-        language's radius. One that is null or has no letter is ``und``, scores 0 and is rejected.
+        language's radius. One that is null or has no letter is ``und``, scores 0 and is rejected. Further
+        columns pass through, and an empty table gives no rows.
         """
         ceilings = _ceilings(self.centroids)
         classify = per_text(

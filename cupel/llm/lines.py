@@ -57,6 +57,7 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: i
     Lines end at a line feed. Those without a letter, such as blank ones and rows of figures, always stay. A null
     text stays null and has no lines, an empty one has one, and one that loses all becomes empty. Different texts
     under one id are separate documents; rows that repeat id and text are one, and get the same result.
+    Lines count whole, however long. Further columns pass through, and an empty table gives no rows.
     """
     if not 0 < similarity <= 1 or blocks < 1 or FINGERPRINT_BYTES % blocks:
         raise ValueError(f"similarity must lie between 0 and 1, and blocks must divide {FINGERPRINT_BYTES}")

@@ -79,6 +79,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     A text that is null or has no words has no shingles, links with nothing and is kept. Texts count whole,
     however long. Different texts under one id are separate documents, and rows that repeat id and text get the
     same result. A null id ranks last, so ``component_id`` is null only if no document of the group has an id.
+    Further columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, resemblance)
     return grouped.select(

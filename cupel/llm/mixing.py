@@ -77,7 +77,8 @@ def plan_mix(
 
     A null source is a source of its own. Nothing is taken of a source without tokens or without a positive
     weight; repeated weights add up. A null or negative size counts as 0, and such a document is drawn like any
-    other. Rows that share an id, or have none, are taken together.
+    other. Rows that share an id, or have none, are taken together. An empty table gives an empty mix, and
+    applying a mix leaves all columns as they are.
     """
     if max_epochs < 1 or not shares or min(shares) < 0:
         raise ValueError("a mix needs at least one epoch and one share, and no share may be negative")

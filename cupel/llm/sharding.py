@@ -21,7 +21,8 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
 
     A null source is a source of its own. Rows that share an id, or have none, each get a slot and are dealt to
     different shards; their other columns break the tie. With fewer rows than shards, some shards stay empty.
-    Texts play no other part, so they may be null, empty, long or absent.
+    Texts play no other part, so they may be null, empty, long or absent. Further columns pass through, and an
+    empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -48,7 +48,8 @@ def count_tokens(
 
     Two separators in a row enclose a document of 0 tokens. A document may span any number of blocks, but not
     two files. A file that is listed twice counts once, and one that is empty or lacks a path or length has no
-    documents. Bytes at the end that make no whole token are ignored.
+    documents. Bytes at the end that make no whole token are ignored, as are further columns. An empty list
+    gives no rows.
     """
     if token_bytes not in (1, 2, 4, 8) or not 0 <= separator < 256**token_bytes or not 0 < block_tokens < 1 << 31:
         raise ValueError("tokens take 1, 2, 4 or 8 bytes, the separator must fit one, and blocks need a token")
