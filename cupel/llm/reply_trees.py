@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.frames import store
-from cupel.operators.frames import materialize, union_all
+from cupel.llm.frames import join_side, store
+from cupel.operators.frames import Pinned, materialize, union_all
 from cupel.operators.ordering import top_per_group
 
 
@@ -42,31 +42,30 @@ def best_paths(messages: DataFrame, *, per_tree: int | None = 1) -> DataFrame:
     versions = messages.select(
         _node("message_id").alias("node"),
         F.struct(score.alias("score"), F.xxhash64("role", "text").alias("content"), "parent_id").alias("version"),
+        "tree_id",
         "role",
         "text",
     )
-    chosen = materialize(versions.groupBy("node").agg(F.max("version").alias("version")))
+    chosen = store(versions.groupBy("node").agg(F.max("version").alias("version")))
     jumps = _jumps(chosen)
-    members = _leaves(jumps, per_tree)
-    for level, jump in reversed(list(enumerate(jumps[:-1]))):
-        members = _with_ancestors(members, jump, 1 << level)
-    contents = members.join(chosen, "node").join(versions, ["node", "version"])
-    return contents.select("node.tree_id", "leaf_id", "path_score", "depth", "role", "text")
+    members = store(_members(materialize(_leaves(jumps, per_tree)), jumps).join(join_side(chosen), "node"))
+    contents = versions.join(join_side(members), ["node", "version"])
+    return contents.select("tree_id", "leaf_id", "path_score", "depth", "role", "text")
 
 
 def _node(message_id: str) -> Column:
     return F.struct(F.col("tree_id").alias("tree_id"), F.col(message_id).alias("message_id"))
 
 
-def _jumps(chosen: DataFrame) -> list[DataFrame]:
+def _jumps(chosen: Pinned) -> list[DataFrame]:
     """Table k holds the nodes whose root the earlier ones did not reach, each with its ancestor 2^k levels ``up``.
 
     ``length`` and ``score`` add up the messages from the node to just below that ancestor. Where ``up`` is null
     they cover the whole path from the root.
     """
     up = F.col("up")
-    claims = chosen.select("node", "node.tree_id", "version.*").withColumn("claimed", _node("parent_id"))
-    parents = chosen.select(F.col("node").alias("up"))
+    claims = chosen.rows.select("node", "node.tree_id", "version.*").withColumn("claimed", _node("parent_id"))
+    parents = join_side(chosen).select(F.col("node").alias("up"))
     replies = claims.where(F.isnotnull("parent_id")).join(parents, F.col("claimed") == up, "left")
     linked = union_all([claims.where(F.isnull("parent_id")), replies])
     first = linked.select("node", F.when(up != F.col("node"), up).alias("up"), F.lit(1).alias("length"), "score")
@@ -74,7 +73,8 @@ def _jumps(chosen: DataFrame) -> list[DataFrame]:
     jumps = [jump]
     while unfinished:
         above = union_all([jump, *(earlier.where(up.isNull()) for earlier in jumps[:-1])])
-        doubled = jump.join(above.toDF("up", "further", "more_length", "more_score"), "up").select(
+        climbing = join_side(Pinned(jump.where(up.isNotNull()), unfinished))
+        doubled = climbing.join(above.toDF("up", "further", "more_length", "more_score"), "up").select(
             "node",
             F.col("further").alias("up"),
             (F.col("length") + F.col("more_length")).alias("length"),
@@ -104,6 +104,15 @@ def _leaves(jumps: list[DataFrame], per_tree: int | None) -> DataFrame:
     return leaves.drop("tree_id", "rank")
 
 
+def _members(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Fill in the paths above the leaves by ever shorter jumps. A path sits out those that are too long for it."""
+    members = leaves.limit(0)
+    for level, jump in reversed(list(enumerate(jumps[:-1]))):
+        entering = leaves.where(F.shiftright("depth", level) == 1)
+        members = _with_ancestors(members.unionByName(entering), jump, 1 << level)
+    return members.unionByName(leaves.where(F.col("depth") == 0))
+
+
 def _with_ancestors(members: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
     """Add to each path the ancestors that lie ``distance`` levels above its known members."""
     itself = F.struct("node", "depth")
