@@ -1,8 +1,12 @@
 """Removing repeated lines across a corpus, also where they differ a little.
 
 Lines are normalised: lower case, every digit 0, and single spaces for all that is no letter, mark or digit.
-Each gets a 256-bit SimHash (Charikar, 2002) of its character 4-grams. Cut into n blocks, two fingerprints that
-differ in fewer than n bits must agree on a block (Manku et al., 2007), and many that differ in more do too.
+Each gets a SimHash (Charikar, 2002) of its character 5-grams, made of 64-bit blocks. Two fingerprints of n blocks
+that differ in fewer than n bits must agree on a block (Manku et al., 2007), so blocks are the join keys.
+
+If all grams voted on all bits, one changed word would flip a few bits in every block of a short line. So each block
+weighs the grams differently: its bits are the majority of a few of them, picked from the whole line by their hashes.
+An edit then leaves the blocks alone whose voters it does not touch.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,7 @@ from cupel.llm.arrays import (
     fold_characters,
     list_array,
     offsets,
+    owners,
     per_text,
     positions,
     roll,
@@ -33,37 +39,45 @@ from cupel.llm.frames import document_key, join_side, pack, store_wide, unpack
 from cupel.llm.linking import group_near_copies
 from cupel.operators.frames import materialize, spread
 
-FINGERPRINT_BYTES = 32
-GRAM_CHARACTERS = 4
+BLOCK_BYTES = 8
+BLOCKS = 8
+VOTERS = 7
+GRAM_CHARACTERS = 5
 # A gram counts once in each stretch of 2 ** STRETCH_BITS characters. Counted by frequency, or once per line,
 # the grams of all long lines of a language would look alike.
 STRETCH_BITS = 9
-# Fingerprints further apart than this share a block by chance. Those of unrelated lines differ in about 120 bits.
-MAX_DISTANCE = 64
+# Fingerprints that differ in a greater share of their bits have a block in common by chance.
+MAX_DIFFERING_SHARE = 0.25
 _FEATURE_BITS = 38
+# A column of this many bits takes about as long as one step along a diagonal.
+_BITS_PER_STEP = 2000
 
 
-def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: int = 8) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, *, similarity: float = 0.8, blocks: int = BLOCKS, voters: int = VOTERS
+) -> DataFrame:
     """Keep the first line of each connected group of similar ones, and add ``n_lines`` and ``n_removed``.
 
     Lines are linked if they are equal once normalised. They are also linked if their fingerprints agree on one
     of the ``blocks`` and in three quarters of all bits, and 1 - edit distance / longer length reaches
     ``similarity``. First means in the document with the smallest ``doc_id``, null last, and earliest in it.
 
-    The fingerprint decides how small a difference has to be. Eight blocks find one changed character in about
-    a third of the lines of 100 characters and most lines of 300. Sixteen find nearly all of both, but make
-    unrelated lines meet, so they suit up to a million lines or so.
+    By default a line of 100 characters meets its original nearly always after a changed character, and about nine
+    times in ten after a changed word. Longer lines do so more often, shorter ones less. More ``blocks`` find more.
+    More ``voters`` per block keep unrelated lines from meeting, so raise both for billions of lines.
 
     Lines end at a line feed. Those without a letter, such as blank ones and rows of figures, always stay. A null
     text stays null and has no lines, an empty one has one, and one that loses all becomes empty. Different texts
     under one id are separate documents; rows that repeat id and text are one, and get the same result.
     Lines count whole, however long. Further columns pass through, and an empty table gives no rows.
     """
-    if not 0 < similarity <= 1 or blocks < 1 or FINGERPRINT_BYTES % blocks:
-        raise ValueError(f"similarity must lie between 0 and 1, and blocks must divide {FINGERPRINT_BYTES}")
+    if not 0 < similarity <= 1 or blocks < 1 or voters < 1 or voters % 2 == 0:
+        raise ValueError("similarity must lie between 0 and 1, and at least one block needs an odd number of voters")
     rows = pack(docs, key=document_key(), text=F.col("text"))
     lines = F.split("text", "\n")
-    fingerprint = per_text(fingerprint_lines, "array<struct<line int, content long, sketch binary>>")
+    fingerprint = per_text(
+        partial(fingerprint_lines, blocks=blocks, voters=voters), "array<struct<line int, content long, sketch binary>>"
+    )
     occurrences = materialize(spread(rows.select("key", "text"), "key").select("key", F.inline(fingerprint("text"))))
     items = occurrences.select(
         F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "line").alias("place"),
@@ -82,7 +96,8 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: i
         mine, theirs = (points[1:-1].tolist() for points in fold_characters([one, other], _normal).lists())
         return within_edits(mine, theirs, int(tolerance * max(len(mine), len(theirs))))
 
-    groups = group_near_copies(items, _block_keys(blocks), F.lit(MAX_DISTANCE / 2), with_texts, is_link)
+    slack = F.lit(MAX_DIFFERING_SHARE * blocks * BLOCK_BYTES * 8 / 2)
+    groups = group_near_copies(items, _block_keys(blocks), slack, with_texts, is_link)
     removed = store_wide(
         items.join(join_side(groups), "digest")
         .where(F.col("place") != F.col("first"))
@@ -101,10 +116,8 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: i
 
 
 def _block_keys(blocks: int) -> Column:
-    size = FINGERPRINT_BYTES // blocks
-    return F.array(
-        *(F.xxhash64(F.lit(block), F.substring("sketch", block * size + 1, size)) for block in range(blocks))
-    )
+    starts = range(1, blocks * BLOCK_BYTES, BLOCK_BYTES)
+    return F.array(*(F.xxhash64(F.lit(start), F.substring("sketch", start, BLOCK_BYTES)) for start in starts))
 
 
 def _normal(character: str) -> str:
@@ -112,63 +125,65 @@ def _normal(character: str) -> str:
     return character.lower()[0] if kind in "LM" else "0" if kind == "N" else " "
 
 
-def fingerprint_lines(texts: pa.Array) -> pa.Array:
+def fingerprint_lines(texts: pa.Array, blocks: int = BLOCKS, voters: int = VOTERS) -> pa.Array:
     """For each text, the number, a hash of the content and the SimHash of each line that has a letter."""
     split = [text.split("\n") for text in texts.to_pylist()]
     lines_per_text = np.array([len(lines) for lines in split])
     points, lengths = fold_characters([line for lines in split for line in lines], _normal)
     starts, at = offsets(lengths)[:-1], positions(lengths).view(np.uint64)
     has_letter = np.maximum.reduceat(points, starts) > ord("0")
-    content = np.add.reduceat(scramble((at << np.uint64(32)) + points), starts).view(np.int64)
-    sketches = _simhashes(_features(points, lengths, at))[has_letter]
+    content = np.add.reduceat(scramble((at << np.uint64(32)) + points), starts)
+    sketches = _simhashes(_features(points, lengths, at, content), blocks, voters)[has_letter]
     found = struct_array(
         line=positions(lines_per_text).astype(np.int32)[has_letter],
-        content=content[has_letter],
+        content=content.view(np.int64)[has_letter],
         sketch=pa.array([sketch.tobytes() for sketch in sketches], pa.binary()),
     )
     return list_array(found, np.add.reduceat(has_letter, offsets(lines_per_text)[:-1]))
 
 
-def _features(points: np.ndarray, lengths: np.ndarray, at: np.ndarray) -> Ragged:
-    """Each line's distinct pairs of gram and stretch, hashed. One sort serves all lines."""
-    hashes = (roll(points, GRAM_CHARACTERS) + (at >> np.uint64(STRETCH_BITS) << np.uint64(32))) * GOLDEN
+def _features(points: np.ndarray, lengths: np.ndarray, at: np.ndarray, content: np.ndarray) -> Ragged:
+    """Each line's distinct pairs of gram and stretch, hashed and sorted. A line shorter than a gram is one itself."""
+    hashes = scramble(roll(points, GRAM_CHARACTERS) + (at >> np.uint64(STRETCH_BITS) << np.uint64(32)))
+    is_gram = at.view(np.int64) <= np.repeat(np.maximum(lengths - GRAM_CHARACTERS, 0), lengths)
+    short = lengths < GRAM_CHARACTERS
+    hashes[offsets(lengths)[:-1][short]] = content[short]
     line_keys = np.arange(len(lengths) + 1, dtype=np.uint64) << np.uint64(_FEATURE_BITS)
     keys = np.repeat(line_keys[:-1], lengths) | (hashes >> np.uint64(64 - _FEATURE_BITS))
-    overhanging = offsets(lengths)[1:, None] - np.arange(1, GRAM_CHARACTERS)
-    keys[overhanging.clip(0)] = line_keys[-1]
-    features = distinct(keys)[:-1]
+    features = distinct(keys[is_gram])
     return Ragged(features << np.uint64(64 - _FEATURE_BITS), np.diff(np.searchsorted(features, line_keys)))
 
 
-def _simhashes(features: Ragged) -> np.ndarray:
-    """A row of bytes per line, in which a bit is set if it is set in the hashes of most of the line's features.
+def _simhashes(features: Ragged, blocks: int, voters: int) -> np.ndarray:
+    """A row of blocks per line, in which a bit is set if it is set in the hashes of most of the block's voters.
 
-    Masking one bit of every byte lets a 64-bit sum count eight bits at once, for up to 255 features at a time.
+    The blocks stand at equal distances on the circle of hashes, and the features that follow each are its voters.
     """
-    lines, words = len(features.counts), FINGERPRINT_BYTES // 8
-    pieces = -(-features.counts // 255)
-    piece_starts = np.repeat(offsets(features.counts)[:-1], pieces) + 255 * positions(pieces)
-    sums, hashes = np.empty((len(piece_starts), words, 8), np.uint64), features.values
-    for word in range(words):
-        hashes = scramble(hashes)
-        for bit in range(8):
-            lowest_bits = (hashes >> np.uint64(bit)) & np.uint64(0x0101010101010101)
-            sums[:, word, bit] = np.add.reduceat(lowest_bits, piece_starts)
-    votes = np.zeros((lines, 8 * FINGERPRINT_BYTES), np.int32)
-    per_piece = sums.view(np.uint8).reshape(-1, 8 * FINGERPRINT_BYTES)
-    votes[pieces > 0] = np.add.reduceat(per_piece, offsets(pieces)[:-1][pieces > 0], dtype=np.int32)
-    return np.packbits(2 * votes > features.counts[:, None], axis=1)
+    values, counts = features
+    arcs = ((values >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).view(np.int64)
+    per_arc = np.bincount(owners(counts) * blocks + arcs, minlength=len(counts) * blocks).reshape(-1, blocks)
+    first, line_starts = per_arc.cumsum(axis=1) - per_arc, offsets(counts)[:-1, None]
+    # Layer n holds the bits that have had n votes or more.
+    reached = np.zeros((voters // 2 + 2, len(counts), blocks), np.uint64)
+    reached[0] = ~np.uint64(0)
+    for voter in range(voters):
+        vote = scramble(values[line_starts + (first + voter) % counts[:, None]] + np.arange(blocks, dtype=np.uint64))
+        reached[1:] |= reached[:-1] & vote
+    return reached[-1]
 
 
 def within_edits(one: Sequence, other: Sequence, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn one sequence into the other.
 
     Follows each diagonal as far as it gets with so many edits (Ukkonen, 1985), so long sequences that differ
-    little are compared in about the time it takes to read them.
+    little are compared in about the time it takes to read them. That costs the square of the edits, so once it
+    has taken as long as ``edit_distance`` would, that takes over.
     """
     mine, theirs = len(one), len(other)
     reached = {0: -1}
     for edits in range(limit + 1):
+        if edits**2 > theirs * (1 + mine // _BITS_PER_STEP):
+            return edit_distance(one, other) <= limit
         before, reached, spare = reached, {}, limit - edits
         for shift in range(max(-edits, -mine, theirs - mine - spare), min(edits, theirs, theirs - mine + spare) + 1):
             end = min(mine, theirs - shift)
@@ -179,3 +194,19 @@ def within_edits(one: Sequence, other: Sequence, limit: int) -> bool:
                 return True
             reached[shift] = at
     return False
+
+
+def edit_distance(one: Sequence, other: Sequence) -> int:
+    """The Levenshtein distance. Two integers hold the steps up and down of a whole column of it (Myers, 1999)."""
+    places: dict[object, int] = {}
+    for at, symbol in enumerate(one):
+        places[symbol] = places.get(symbol, 0) | 1 << at
+    every = (1 << len(one)) - 1
+    rises, falls = every, 0
+    for symbol in other:
+        equal = places.get(symbol, 0) | falls
+        level = (((equal & rises) + rises) ^ rises) | equal
+        grown = (falls | every ^ (level | rises)) << 1 | 1
+        shrunk = (rises & level) << 1
+        rises, falls = (shrunk | every ^ (level | grown)) & every, grown & level & every
+    return len(other) + rises.bit_count() - falls.bit_count()

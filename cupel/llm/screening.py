@@ -1,7 +1,8 @@
 """Screening pairs by the Hamming distance of their bit sketches, before any text is compared.
 
-Each item has a ``sketch`` of a power of two times eight bytes, a ``size`` and a ``slack``. A pair passes if
-neither the distance of the sketches nor the difference of the sizes exceeds the two slacks together.
+Each item has a ``sketch`` of whole 64-bit words, a ``size`` and a ``slack``; a shorter sketch's length must divide a
+longer one's. A pair passes if neither the distance of the sketches nor the difference of the sizes exceeds the two
+slacks together.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import defaultdict
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cupel.llm import queries
-from cupel.llm.lines import fingerprint_lines, remove_repeated_lines, within_edits
+from cupel.llm.lines import edit_distance, fingerprint_lines, remove_repeated_lines, within_edits
 from tests.compare import assert_same_rows, fetch
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -17,10 +19,11 @@ from tests.llm.corpus import (
     prose,
     texts_frame,
     with_clashing_columns,
+    with_words_replaced,
 )
 
 
-def edit_distance(one, other):
+def distance_by_table(one, other):
     row = list(range(len(other) + 1))
     for mine in one:
         above, row = row, [row[0] + 1]
@@ -29,16 +32,17 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def sketches_of(lines):
-    return [line["sketch"] for line in fingerprint_lines(pa.array(["\n".join(lines)]))[0].as_py()]
+def sketches_of(lines, **shape):
+    return [line["sketch"] for line in fingerprint_lines(pa.array(["\n".join(lines)]), **shape)[0].as_py()]
 
 
-def bits_apart(one, other):
-    return (int.from_bytes(one) ^ int.from_bytes(other)).bit_count()
+def differing_share(one, other):
+    return (int.from_bytes(one) ^ int.from_bytes(other)).bit_count() / (8 * len(one))
 
 
-def share_a_block(one, other, size):
-    return any(one[at : at + size] == other[at : at + size] for at in range(0, 32, size))
+def meet(one, other):
+    share_a_block = any(one[at : at + 8] == other[at : at + 8] for at in range(0, len(one), 8))
+    return share_a_block and differing_share(one, other) <= 0.25
 
 
 def with_typos(line, draw, typos):
@@ -50,19 +54,38 @@ def with_typos(line, draw, typos):
 @settings(max_examples=1_500)
 @given(st.text("abc", max_size=9), st.text("abc", max_size=9), st.integers(0, 9))
 def test_the_edit_test_equals_the_full_table(one, other, limit):
-    assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
+    assert edit_distance(one, other) == distance_by_table(one, other)
+    assert within_edits(one, other, limit) == (distance_by_table(one, other) <= limit)
+
+
+def test_long_lines_with_thousands_of_edits_are_judged_exactly():
+    line = prose(0, 5_000)
+    edited = with_typos(line, random.Random(0), 6_000)
+    assert within_edits(line, edited, 6_000) and not within_edits(line, edited, 5_999)
 
 
 def test_fingerprints_of_unrelated_lines_stay_apart_however_long():
     for words in (10, 100, 5_000):
-        assert bits_apart(*sketches_of([prose(1, words), prose(2, words)])) > 80
+        assert differing_share(*sketches_of([prose(1, words), prose(2, words)])) > 0.35
+
+
+def test_a_fingerprint_does_not_depend_on_the_lines_around_it():
+    lines = ["a", "ab", "abcd", "abcde", prose(0, 3), "b", prose(1, 200), "a"]
+    assert sketches_of(lines) == [sketches_of([line])[0] for line in lines]
+    assert len(set(sketches_of(lines))) == len(set(lines))
 
 
-@pytest.mark.parametrize(("characters", "block_bytes", "share"), [(100, 4, 0.25), (300, 4, 0.7), (100, 2, 0.9)])
-def test_the_stated_share_of_lines_with_a_typo_meets_the_original(characters, block_bytes, share):
+@pytest.mark.parametrize(
+    ("characters", "blocks", "after_typo", "after_word"),
+    [(100, 8, 0.97, 0.8), (300, 8, 0.99, 0.99), (100, 16, 0.99, 0.9)],
+)
+def test_the_stated_share_of_edited_lines_meets_the_original(characters, blocks, after_typo, after_word):
     draw, lines = random.Random(0), [prose(n, 90)[:characters] for n in range(300)]
-    pairs = zip(sketches_of(lines), sketches_of([with_typos(line, draw, 1) for line in lines]), strict=True)
-    assert sum(share_a_block(*pair, block_bytes) for pair in pairs) > share * len(lines)
+    mistyped = [with_typos(line, draw, 1) for line in lines]
+    reworded = [with_words_replaced(line, draw.randrange(10), by=prose(-n, 1)) for n, line in enumerate(lines)]
+    for edited, share in ((mistyped, after_typo), (reworded, after_word)):
+        met = map(meet, sketches_of(lines, blocks=blocks), sketches_of(edited, blocks=blocks))
+        assert sum(met) > share * len(lines)
 
 
 @pytest.mark.parametrize(("blocks", "similarity"), [(8, 0.8), (16, 0.97)])
@@ -71,10 +94,10 @@ def test_the_first_line_of_each_group_stays(spark, blocks, similarity):
     lines = [with_typos(prose(draw.randrange(12), 20), draw, draw.randrange(4)) for _ in range(120)]
 
     def is_link(one, other):
-        meet = share_a_block(one[1], other[1], 32 // blocks) and bits_apart(one[1], other[1]) <= 64
-        return meet and 1 - edit_distance(one[0], other[0]) / max(len(one[0]), len(other[0])) >= similarity
+        longer = max(len(one[0]), len(other[0]))
+        return meet(one[1], other[1]) and 1 - distance_by_table(one[0], other[0]) / longer >= similarity
 
-    groups = groups_by_brute_force(list(zip(lines, sketches_of(lines), strict=True)), is_link)
+    groups = groups_by_brute_force(list(zip(lines, sketches_of(lines, blocks=blocks), strict=True)), is_link)
     assert 12 <= len(set(groups)) < len(set(lines)) - 10
     staying = [[lines[at] for at in range(start, start + 4) if groups[at] == at] for start in range(0, 120, 4)]
     docs = texts_frame(spark, [(n, "\n".join(lines[4 * n : 4 * n + 4])) for n in range(30)])
@@ -106,7 +129,23 @@ def test_a_table_without_lines(spark, rows):
     assert_same_rows(remove_repeated_lines(texts_frame(spark, rows)), [(*row, 0, 0) for row in rows])
 
 
-def test_the_job_leaves_no_line_twice_and_nearly_every_line_once(spark, medium_data):
+def similar_groups(lines):
+    """The groups under an edit similarity of 0.8, found without fingerprints: from lines that share many words."""
+    holders, groups = defaultdict(set), {line: frozenset([line]) for line in lines}
+    for line in lines:
+        words = line.split()
+        for at in range(len(words)):
+            holders[" ".join(words[at : at + 3])].add(line)
+    vocabulary = {line: set(line.split()) for line in lines}
+    for one, other in {pair for some in holders.values() for pair in combinations(sorted(some), 2)}:
+        mine, theirs, longer = vocabulary[one], vocabulary[other], max(len(one), len(other))
+        if 2 * len(mine & theirs) >= max(len(mine), len(theirs)) and 5 * edit_distance(one, other) <= longer:
+            joined = groups[one] | groups[other]
+            groups |= dict.fromkeys(joined, joined)
+    return set(groups.values())
+
+
+def test_the_job_leaves_a_line_of_every_group_and_few_more(spark, medium_data):
     def normalised_lines(texts):
         lines = (line for text in texts for line in text.split("\n") if any(map(str.isalpha, line)))
         return [" ".join(re.findall(r"[^\W_]+", re.sub(r"\d", "0", line.lower()))) for line in lines]
@@ -114,4 +153,7 @@ def test_the_job_leaves_no_line_twice_and_nearly_every_line_once(spark, medium_d
     before = set(normalised_lines(text for (text,) in fetch(medium_data, "SELECT text FROM documents")))
     after = normalised_lines(row.text for row in queries.fuzzy_line_dedup(spark, medium_data).collect())
     assert set(after) < before
-    assert 0.98 * len(before) < len(after) == len(set(after))
+    assert len(after) == len(set(after))
+    groups, staying = similar_groups(before), set(after)
+    assert all(group & staying for group in groups)
+    assert len(before) - len(after) >= 0.9 * (len(before) - len(groups))
