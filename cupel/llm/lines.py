@@ -12,9 +12,8 @@ An edit then leaves the blocks alone whose voters it does not touch.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +48,8 @@ STRETCH_BITS = 9
 # Fingerprints that differ in a greater share of their bits have a block in common by chance.
 MAX_DIFFERING_SHARE = 0.25
 _FEATURE_BITS = 38
-# A column of this many bits takes about as long as one step along a diagonal.
-_BITS_PER_STEP = 2000
+# The quick alignment looks this many characters ahead for a word.
+_LOOKAHEAD = 12
 
 
 def remove_repeated_lines(
@@ -93,7 +92,7 @@ def remove_repeated_lines(
     tolerance = 1 - Fraction(str(similarity))
 
     def is_link(one: str, other: str) -> bool:
-        mine, theirs = (points[1:-1].tolist() for points in fold_characters([one, other], _normal).lists())
+        mine, theirs = _normalised(one), _normalised(other)
         return within_edits(mine, theirs, int(tolerance * max(len(mine), len(theirs))))
 
     slack = F.lit(MAX_DIFFERING_SHARE * blocks * BLOCK_BYTES * 8 / 2)
@@ -120,11 +119,16 @@ def _block_keys(blocks: int) -> Column:
     return F.array(*(F.xxhash64(F.lit(start), F.substring("sketch", start, BLOCK_BYTES)) for start in starts))
 
 
+@cache
 def _normal(character: str) -> str:
     kind = unicodedata.category(character)[0]
     return character.lower()[0] if kind in "LM" else "0" if kind == "N" else " "
 
 
+def _normalised(line: str) -> str:
+    return " ".join(line.translate({ord(character): _normal(character) for character in set(line)}).split())
+
+
 def fingerprint_lines(texts: pa.Array, blocks: int = BLOCKS, voters: int = VOTERS) -> pa.Array:
     """For each text, the number, a hash of the content and the SimHash of each line that has a letter."""
     split = [text.split("\n") for text in texts.to_pylist()]
@@ -172,33 +176,33 @@ def _simhashes(features: Ragged, blocks: int, voters: int) -> np.ndarray:
     return reached[-1]
 
 
-def within_edits(one: Sequence, other: Sequence, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and replacements turn one sequence into the other.
+def within_edits(one: str, other: str, limit: int) -> bool:
+    """Whether at most ``limit`` insertions, deletions and replacements turn one text into the other.
 
-    Follows each diagonal as far as it gets with so many edits (Ukkonen, 1985), so long sequences that differ
-    little are compared in about the time it takes to read them. That costs the square of the edits, so once it
-    has taken as long as ``edit_distance`` would, that takes over.
+    Any alignment within the limit proves it, so most near copies are settled in the time it takes to read them.
     """
-    mine, theirs = len(one), len(other)
-    reached = {0: -1}
-    for edits in range(limit + 1):
-        if edits**2 > theirs * (1 + mine // _BITS_PER_STEP):
-            return edit_distance(one, other) <= limit
-        before, reached, spare = reached, {}, limit - edits
-        for shift in range(max(-edits, -mine, theirs - mine - spare), min(edits, theirs, theirs - mine + spare) + 1):
-            end = min(mine, theirs - shift)
-            at = min(max(before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -1)), end)
-            while at < end and one[at] == other[at + shift]:
-                at += 1
-            if max(mine - at, theirs - at - shift) <= spare:
-                return True
-            reached[shift] = at
-    return False
-
-
-def edit_distance(one: Sequence, other: Sequence) -> int:
+    if abs(len(one) - len(other)) > limit:
+        return False
+    return _edits_between_words(one, other) <= limit or edit_distance(one, other) <= limit
+
+
+def _edits_between_words(one: str, other: str) -> int:
+    """The cost of matching each word to its next occurrence nearby and rewriting all that lies between."""
+    edits = skipped = done = 0
+    other += " "
+    for word in one.split(" "):
+        length = len(word) + 1
+        at = other.find(f"{word} ", done, done + 2 * skipped + length + _LOOKAHEAD)
+        if at < 0:
+            skipped += length
+        else:
+            edits, skipped, done = edits + max(skipped, at - done), 0, at + length
+    return edits + max(skipped, len(other) - done)
+
+
+def edit_distance(one: str, other: str) -> int:
     """The Levenshtein distance. Two integers hold the steps up and down of a whole column of it (Myers, 1999)."""
-    places: dict[object, int] = {}
+    places: dict[str, int] = {}
     for at, symbol in enumerate(one):
         places[symbol] = places.get(symbol, 0) | 1 << at
     every = (1 << len(one)) - 1

@@ -52,7 +52,7 @@ def with_typos(line, draw, typos):
 
 
 @settings(max_examples=1_500)
-@given(st.text("abc", max_size=9), st.text("abc", max_size=9), st.integers(0, 9))
+@given(st.text("abc ", max_size=12), st.text("abc ", max_size=12), st.integers(0, 9))
 def test_the_edit_test_equals_the_full_table(one, other, limit):
     assert edit_distance(one, other) == distance_by_table(one, other)
     assert within_edits(one, other, limit) == (distance_by_table(one, other) <= limit)
