@@ -63,7 +63,7 @@ def remove_repeated_lines(
 
     By default a line of 100 characters meets its original nearly always after a changed character, and about nine
     times in ten after a changed word. Longer lines do so more often, shorter ones less. More ``blocks`` find more.
-    More ``voters`` per block keep unrelated lines from meeting, so raise both for billions of lines.
+    More ``voters`` per block keep unrelated lines from meeting, so raise both beyond ten million lines.
 
     Lines end at a line feed. Those without a letter, such as blank ones and rows of figures, always stay. A null
     text stays null and has no lines, an empty one has one, and one that loses all becomes empty. Different texts
