@@ -19,15 +19,17 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     rank over source size spaces each source evenly, and that order is cut into shards whose row counts are at
     most one apart. The rows come back in this order, which does not depend on how the input is partitioned.
 
-    A null source is a source of its own. Rows that share an id, or have none, each get a slot and are dealt to
-    different shards; their other columns break the tie. With fewer rows than shards, some shards stay empty.
-    Texts play no other part, so they may be null, empty, long or absent. Further columns pass through, and an
-    empty table gives no rows.
+    A null source is a source of its own. Rows without an id are shuffled by a hash of their other columns. Rows
+    that share an id each get a slot and are dealt to different shards; their other columns break the tie. With
+    fewer rows than shards, some shards stay empty. Texts play no other part, so they may be null, empty, long or
+    absent. Further columns pass through, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     slices = shuffle_partitions(docs)
-    rows = pack(docs, stratum=source_key(), draw=unit_draw(seed, "shuffle", F.col("doc_id")), tie=row_hash(docs))
+    by_id, by_content = (unit_draw(seed, "shuffle", value) for value in (F.col("doc_id"), row_hash(docs)))
+    draw = F.when(F.isnull("doc_id"), by_content).otherwise(by_id)
+    rows = pack(docs, stratum=source_key(), draw=draw, tie=row_hash(docs))
     rows = rows.withColumn("bucket", F.floor(F.col("draw") * slices * BUCKETS_PER_PARTITION))
     buckets = materialize(with_offsets(rows.groupBy("stratum", "bucket").count(), "bucket", "stratum"))
 

@@ -57,6 +57,13 @@ def test_odd_rows_all_get_a_slot_and_repeats_are_parted(spark):
     assert len({row.shard for row in placed if row.doc_id == 2}) == 3
 
 
+def test_rows_without_an_id_are_shuffled_like_any_others(spark):
+    docs = local_frame(spark, [(None, "a", str(number)) for number in range(200)], SCHEMA)
+    one, other = (assign_shards(docs, 4, seed=seed).collect() for seed in (0, 1))
+    assert_gapless_and_even(one, 4)
+    assert len(set(one) & set(other)) < 10
+
+
 @pytest.mark.parametrize("rows", [0, 3])
 def test_fewer_rows_than_shards_leave_shards_empty(spark, rows):
     placed = assign_shards(local_frame(spark, [(n, "a", "") for n in range(rows)], SCHEMA), 16).collect()
