@@ -27,7 +27,7 @@ from cupel.llm.arrays import (
     run_starts,
     struct_array,
 )
-from cupel.llm.frames import join_side, pack, store, unit_draw, unpack
+from cupel.llm.frames import pack, unit_draw, unpack
 from cupel.operators.frames import spread
 from cupel.operators.ordering import top_per_group
 
@@ -101,15 +101,19 @@ def fit_language_model(
     *,
     centroids_per_language: int = 4,
     sample_per_language: int = 1000,
+    sample_languages: int = 256,
     tolerance: float = 0.7,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows that have a label and at least one letter.
 
     Document frequencies are counted over all these rows. Centroids come from spherical k-means on a seeded
-    sample of at most ``sample_per_language`` distinct whole texts per language, one task for each. A language's
-    radius lies the share ``tolerance`` of the way from its texts' median distance to 1, the distance of a text
-    that has nothing in common with it. The model takes 256 kB per centroid, whatever the size of the corpus.
+    sample: at most ``sample_per_language`` distinct whole texts for each of the ``sample_languages`` most
+    frequent labels, ties going to the label that sorts first. One task clusters each. Every task that predicts
+    holds the model, at 256 kB per centroid, so these bounds limit its size even where the labels are full of junk.
+
+    A language's radius lies the share ``tolerance`` of the way from its texts' median distance to 1, the distance
+    of a text that has nothing in common with it.
 
     With nothing to learn from, the model calls every text ``und`` and rejects only those without a letter.
     """
@@ -120,7 +124,7 @@ def fit_language_model(
         return _cluster(sample, centroids_per_language, tolerance)
 
     fitted = (
-        _sample_vectors(labelled, idf, sample_per_language, seed)
+        _sample_vectors(labelled, idf, sample_languages, sample_per_language, seed)
         .groupBy("lang")
         .applyInArrow(cluster, "lang string, centroid binary, radius double")
     )
@@ -177,15 +181,16 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + totals[FEATURES]) / (1 + totals[:FEATURES]))).astype(np.float32)
 
 
-def _sample_vectors(labelled: DataFrame, idf: np.ndarray, limit: int, seed: int) -> DataFrame:
+def _sample_vectors(labelled: DataFrame, idf: np.ndarray, languages: int, limit: int, seed: int) -> DataFrame:
     """The vectors of each language's texts with the smallest draws. Few others get as far as a shuffle."""
 
     def vectorize(texts: pa.Array) -> pa.Array:
         features, weights, counts = _vectorize(texts, idf)
         return list_array(struct_array(feature=features, weight=weights), counts)
 
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
     drawn = (
-        labelled.join(join_side(store(labelled.groupBy("lang").count())), "lang")
+        labelled.join(F.broadcast(frequent), "lang")
         .withColumn("draw", unit_draw(seed, "language", F.col("text")))
         .where(F.col("draw") * F.col("count") < 2 * limit)
         .dropDuplicates(["lang", "draw"])

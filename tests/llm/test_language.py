@@ -49,6 +49,12 @@ def test_unknown_scripts_and_gibberish_are_rejected_but_short_texts_are_not(spar
     assert {row.lang_pred for row in rows} <= {"round", "sharp"} == set(model.languages)
 
 
+def test_stray_labels_do_not_grow_the_model_beyond_its_bound(spark, labelled):
+    strays = local_frame(spark, [(1_000 + n, prose(n, 10), f"typo {n:02}") for n in range(40)], SCHEMA)
+    bounded = fit_language_model(labelled.where("lang != 'void'").union(strays), sample_languages=3)
+    assert set(bounded.languages) == {"round", "sharp", "typo 00"}
+
+
 def test_odd_rows(spark, model):
     long = f"{prose(0, 50, SHARP)} {prose(1, 100_000, ROUND)}"
     rows = [(1, None), (2, ""), (3, "12 + 3 = ½!"), (None, "olum"), (4, long), (5, "ekix"), (5, "ekix")]
