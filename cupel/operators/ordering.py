@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -34,6 +34,30 @@ def top_per_group(
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= limit)
 
 
+def running_over_time(
+    rows: DataFrame, time: str, combine: Mapping[str, Callable[[str], Column]], *, with_own: bool = True
+) -> DataFrame:
+    """Replace each named column by its aggregate over all earlier rows and, ``with_own``, the row itself.
+
+    No two rows may have the same ``time``, and null is the earliest. An aggregate must take its own results as
+    input, as sums, maxima and unions of sketches do. Days are worked on side by side, each starting from what the
+    earlier ones add up to, so only one row per day meets in a single task. ``rows`` is read twice.
+    """
+    dated = rows.withColumns({"_day": F.to_date(column(time)), "_is_row": F.lit(True)})
+    daily = dated.groupBy("_day").agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
+    days = Window.orderBy("_day")
+    at_day_end = daily.withColumns({name: aggregate(name).over(days) for name, aggregate in combine.items()})
+    carried = at_day_end.withColumns({name: F.lag(name).over(days) for name in combine})
+    in_day = Window.partitionBy("_day").orderBy(F.asc_nulls_first("_is_row"), column(time))
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow if with_own else -1)
+    return (
+        dated.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: aggregate(name).over(so_far) for name, aggregate in combine.items()})
+        .where("_is_row")
+        .drop("_day", "_is_row")
+    )
+
+
 def value_at_rank(rows: DataFrame, value: Column, rank: int, total: int, *, sort_limit: int = SORT_LIMIT) -> Any:
     """The ``rank``-th smallest value (from 1) among ``total`` rows. Values may be structs, but not null.
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
 from cupel.functions.times import time_literal
-from cupel.operators.frames import local_frame
+from cupel.operators.frames import local_frame, materialize
+from cupel.operators.ordering import running_over_time
 from cupel.sources.landing import INGESTION_TS
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -31,15 +32,10 @@ def distinct_per_delivery(bronze: DataFrame) -> DataFrame:
     sketches = bronze.groupBy(INGESTION_TS).agg(
         F.count("*").alias("row_count"), sketch("trans_num").alias("txns"), sketch("card_id").alias("cards")
     )
-    # This window sees one sketch per delivery.
-    so_far = Window.orderBy(INGESTION_TS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sketches.select(
-        INGESTION_TS,
-        "row_count",
-        F.hll_sketch_estimate("txns").alias("approx_txns"),
-        F.hll_sketch_estimate("cards").alias("approx_cards"),
-        F.hll_sketch_estimate(F.hll_union_agg("txns").over(so_far)).alias("approx_txns_so_far"),
-    )
+    estimates = (F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in ("txns", "cards"))
+    deliveries = materialize(sketches.select(INGESTION_TS, "row_count", *estimates, "txns"))
+    so_far = running_over_time(deliveries, INGESTION_TS, {"txns": F.hll_union_agg})
+    return so_far.withColumn("approx_txns_so_far", F.hll_sketch_estimate("txns")).drop("txns")
 
 
 def heavy_keys(bronze: DataFrame, key: str, share: float) -> DataFrame:

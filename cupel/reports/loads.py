@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import all_of, all_present, column
 from cupel.functions.times import time_literal
 from cupel.operators.dedupe import Cleaning, Precedence, best_per_key
-from cupel.operators.frames import collect_bounded, local_frame, union_all
+from cupel.operators.frames import collect_bounded, local_frame, materialize, union_all
+from cupel.operators.ordering import running_over_time
 from cupel.plans.control import MAX_JOBS, job_id
 from cupel.plans.silver import is_after
 from cupel.plans.watermarks import BEGINNING, with_marks
@@ -115,7 +116,7 @@ def delivery_log(bronze: DataFrame, silver: DataFrame, mark: datetime, cleaning:
 
     A key is inserted by the first delivery that brings it, unless ``silver`` has it already, and updated
     by all others. A delivery without a complete row leaves the mark behind it, so the next run reads and
-    drops its rows again. The windows over all runs see one row per delivery.
+    drops its rows again.
     """
     waiting, complete = bronze.where(is_after(mark)), cleaning.is_complete()
     sent_before = F.min(INGESTION_TS).over(Window.partitionBy(*cleaning.keys)) < F.col(INGESTION_TS)
@@ -129,26 +130,23 @@ def delivery_log(bronze: DataFrame, silver: DataFrame, mark: datetime, cleaning:
         F.count("*").alias("rows"), F.count_if(~complete).alias("incomplete")
     )
 
-    so_far = Window.orderBy(INGESTION_TS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    since_mark = Window.partitionBy("mark_before").orderBy(INGESTION_TS)
-    newest_complete = F.max(F.when(F.col("rows") > F.col("incomplete"), F.col(INGESTION_TS)))
-    marks = {
-        "mark_before": newest_complete.over(so_far.rowsBetween(Window.unboundedPreceding, -1)),
-        "mark_after": newest_complete.over(so_far),
-    }
-    return (
-        delivered.join(written, INGESTION_TS, "left")
-        .fillna(0, ["rows_inserted", "rows_updated"])
-        .withColumns({name: F.coalesce(newest, time_literal(mark)) for name, newest in marks.items()})
-        .select(
-            F.row_number().over(so_far).alias("run_no"),
-            *marks,
-            F.sum("rows").over(since_mark).alias("rows_read"),
-            F.sum("incomplete").over(since_mark).alias("rows_dropped"),
-            "rows_inserted",
-            "rows_updated",
-            (F.sum("rows_inserted").over(so_far) + silver.select(F.count("*")).scalar()).alias("silver_rows"),
-        )
+    runs = materialize(delivered.join(written, INGESTION_TS, "left").fillna(0, ["rows_inserted", "rows_updated"]))
+    runs = runs.withColumns(
+        {"moves_mark": F.col("rows") > F.col("incomplete"), "run_no": F.lit(1), "added": F.col("rows_inserted")}
+    )
+    summed = running_over_time(runs, INGESTION_TS, dict.fromkeys(("run_no", "rows", "incomplete", "added"), F.sum))
+    # A run reads all that was delivered so far, less what was ``done`` when the mark last moved.
+    done = F.when(F.col("moves_mark"), F.struct(F.col(INGESTION_TS).alias("mark"), "rows", "incomplete"))
+    mark_before = F.coalesce("done.mark", time_literal(mark))
+    return running_over_time(summed.withColumn("done", done), INGESTION_TS, {"done": F.max}, with_own=False).select(
+        F.col("run_no").cast("int"),
+        mark_before.alias("mark_before"),
+        F.when(F.col("moves_mark"), F.col(INGESTION_TS)).otherwise(mark_before).alias("mark_after"),
+        (F.col("rows") - F.zeroifnull("done.rows")).alias("rows_read"),
+        (F.col("incomplete") - F.zeroifnull("done.incomplete")).alias("rows_dropped"),
+        "rows_inserted",
+        "rows_updated",
+        (F.col("added") + silver.select(F.count("*")).scalar()).alias("silver_rows"),
     )
 
 

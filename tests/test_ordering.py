@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import defaultdict
+from datetime import datetime, timedelta
 from itertools import zip_longest
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cupel.model.evaluation import ranking_quality
 from cupel.operators.frames import local_frame
 from cupel.operators.history import version_history
-from cupel.operators.ordering import median_per_group, running_totals, value_at_rank
+from cupel.operators.ordering import median_per_group, running_over_time, running_totals, value_at_rank
 from cupel.transactions import CLEANING
 from tests.compare import assert_same_rows
 from tests.rows import best_first, frame, txn
@@ -19,6 +20,17 @@ from tests.rows import best_first, frame, txn
 SLICE_SIZES = [5, 1_000_000]
 
 
+@pytest.mark.parametrize("with_own", [True, False])
+def test_running_figures_carry_over_from_day_to_day(spark, with_own):
+    draw = random.Random(0)
+    times = [None, *(datetime(2024, 3, 8) + timedelta(hours=hour) for hour in sorted(draw.sample(range(400), 40)))]
+    values = [draw.choice([None, draw.randrange(-50, 99)]) for _ in times]
+    seen = [[value for value in values[: at + with_own] if value is not None] for at in range(len(times))]
+    expected = [(times[at], sum(some) if some else None, max(some, default=None)) for at, some in enumerate(seen)]
+    rows = local_frame(spark, zip(times, values, values, strict=True), "at timestamp_ntz, total long, most long")
+    assert_same_rows(running_over_time(rows, "at", {"total": F.sum, "most": F.max}, with_own=with_own), expected)
+
+
 @pytest.mark.parametrize("rank", [1, 150, 480, 600])
 def test_value_at_rank_equals_sorting(spark, rank):
     draw = random.Random(rank)
