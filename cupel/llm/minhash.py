@@ -12,10 +12,10 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,8 @@ from cupel.llm.linking import group_near_copies
 from cupel.operators.frames import materialize, spread
 
 WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
-PERMUTED_BITS = 20
+# The permutations act on this many leading bits of a shingle's hash, so their tables stay in the processor's cache.
+PERMUTED_BITS = 16
 SHINGLES_AT_ONCE = 512
 # Bands are as wide as they can be while a pair at the threshold agrees on one about this often.
 BAND_HIT_RATE = 0.3
@@ -142,17 +143,25 @@ def _shingle_set(text: str, width: int) -> set[tuple[bytes, ...]]:
 
 
 def circulant_signer(coordinates: int, seed: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from a set of 64-bit hashes to its signature: for each shift, the least permuted value."""
-    random = np.random.RandomState(seed)
-    scatter, shifted = (random.permutation(1 << PERMUTED_BITS).astype(np.int32) for _ in range(2))
-    wrapped = np.concatenate([shifted, shifted[: coordinates - 1]])
+    """A function from a set of 64-bit hashes to its signature: for each shift, the member that is permuted first.
+
+    Of members with the same leading bits the smaller comes first. A coordinate is that member's whole hash, not
+    its permuted value, so only sets with a common member can agree, however many and however large they are.
+    """
+    random, cells = np.random.RandomState(seed), 1 << PERMUTED_BITS
+    scatter, shifted = (random.permutation(cells).astype(np.uint16) for _ in range(2))
+    unscatter, unshift = (np.argsort(permutation).astype(np.uint16) for permutation in (scatter, shifted))
+    wrapped, steps = np.resize(shifted, cells + coordinates - 1), np.arange(coordinates) % cells
 
     def sign(hashes: np.ndarray) -> np.ndarray:
-        shifts, signature = sliding_window_view(wrapped, coordinates), np.full(coordinates, len(scatter), np.int32)
-        places = scatter[(hashes >> np.uint64(64 - PERMUTED_BITS)).view(np.int64)]
-        for start in range(0, len(places), SHINGLES_AT_ONCE):
-            np.minimum(signature, shifts[places[start : start + SHINGLES_AT_ONCE]].min(axis=0), out=signature)
-        return signature
+        if not len(hashes):
+            return np.zeros(coordinates, np.uint64)
+        members = np.sort(hashes)
+        leading = (members >> np.uint64(64 - PERMUTED_BITS)).view(np.int64)
+        shifts = np.ndarray((cells, coordinates), wrapped.dtype, wrapped, strides=wrapped.strides * 2)
+        pieces = (scatter[leading[at : at + SHINGLES_AT_ONCE]] for at in range(0, len(members), SHINGLES_AT_ONCE))
+        least = reduce(np.minimum, (shifts[places].min(axis=0) for places in pieces))
+        return members[leading.searchsorted(unscatter[unshift[least] - steps])]
 
     return sign
 

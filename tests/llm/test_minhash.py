@@ -37,6 +37,24 @@ def test_signatures_agree_as_often_as_the_sets_do():
     assert np.mean(sign(hashes[:2_400]) == sign(hashes[600:])) == pytest.approx(0.6, abs=0.03)
 
 
+@pytest.mark.parametrize(("sets", "size"), [(20_000, 1), (2, 2_000_000)])
+def test_disjoint_sets_never_agree_however_many_or_large(sets, size):
+    disjoint, sign = np.random.default_rng(0).integers(0, 2**64, (sets, size), np.uint64), circulant_signer(64, 0)
+    signatures = np.array([sign(hashes) for hashes in disjoint])
+    assert all(len(set(coordinate)) == sets for coordinate in signatures.T.tolist())
+    assert np.isin(signatures[0], disjoint[0]).all()
+
+
+@pytest.mark.parametrize("union", [20, 400, 100_000])
+def test_a_pair_at_the_threshold_shares_as_many_bands_as_planned(union):
+    bands, width, draw = THREE_WORDS.bands, THREE_WORDS.band_width, np.random.default_rng(0)
+    sign, shared = circulant_signer(bands * width, 0), []
+    for _ in range(200):
+        hashes = draw.integers(0, 2**64, union, np.uint64)
+        shared.append((sign(hashes) == sign(hashes[: union * 85 // 100])).reshape(bands, width).all(axis=1).sum())
+    assert min(shared) > 0 and np.mean(shared) == pytest.approx(bands * 0.85**width, rel=0.06)
+
+
 @pytest.mark.parametrize("threshold", [0.2, 0.8, 0.85, 1])
 def test_the_bands_meet_the_miss_rate(threshold):
     resemblance = Resemblance(threshold=threshold)
