@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.reply_trees import best_paths
+from cupel.llm.reply_trees import PATH, best_paths
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -27,21 +27,18 @@ def format_reply_trees(
     and exclusive ``end``, in code points, of each text of the ``learned_roles``. A null text or role is written
     as an empty one. Nothing is cut, however long. Further columns are ignored, and an empty table gives no rows.
     """
-    path = ["tree_id", "leaf_id", "path_score"]
     head = F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
-    in_order = Window.partitionBy(*path).orderBy("depth")
+    in_order = Window.partitionBy(*PATH).orderBy("depth")
     turn_length = F.length("head") + F.length("body") + len(TURN_END)
     end = F.sum(turn_length).over(in_order) - len(TURN_END)
     turns = (
         best_paths(messages, per_tree=per_tree)
-        .select(*path, "depth", "role", head.alias("head"), _escaped(F.coalesce("text", F.lit(""))).alias("body"))
-        .withColumn("repeat", F.lag("depth").over(in_order).eqNullSafe(F.col("depth")))
-        .where(~F.col("repeat"))
+        .select(*PATH, "depth", "role", head.alias("head"), _escaped(F.coalesce("text", F.lit(""))).alias("body"))
         .withColumn("end", end)
     )
     written = F.sort_array(F.collect_list(F.struct("depth", F.concat("head", "body", F.lit(TURN_END)).alias("turn"))))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    return turns.groupBy(*path).agg(
+    return turns.groupBy(*PATH).agg(
         F.array_join(written["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*learned_roles), span))).alias("loss_mask"),
     )

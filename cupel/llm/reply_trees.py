@@ -14,6 +14,8 @@ from cupel.llm.frames import join_side, store
 from cupel.operators.frames import Pinned, materialize, union_all
 from cupel.operators.ordering import top_per_group
 
+PATH = ("tree_id", "leaf_id", "path_score")
+
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each turn answers the last.
@@ -36,12 +38,12 @@ def best_paths(messages: DataFrame, *, per_tree: int | None = 1) -> DataFrame:
 
     A null or NaN score counts as 0, and null is an id like any other, except as a parent. A message whose parent
     is null, absent or itself is a root. Messages on or below a cycle are on no path. Of rows that share both
-    ids, the one with the best score counts.
+    ids, the one with the best score counts; the greater parent id and then a hash of role and text break ties.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     versions = messages.select(
         _node("message_id").alias("node"),
-        F.struct(score.alias("score"), F.xxhash64("role", "text").alias("content"), "parent_id").alias("version"),
+        F.struct(score.alias("score"), "parent_id").alias("version"),
         "tree_id",
         "role",
         "text",
@@ -49,8 +51,10 @@ def best_paths(messages: DataFrame, *, per_tree: int | None = 1) -> DataFrame:
     chosen = store(versions.groupBy("node").agg(F.max("version").alias("version")))
     jumps = _jumps(chosen)
     members = store(_members(materialize(_leaves(jumps, per_tree)), jumps).join(join_side(chosen), "node"))
-    contents = versions.join(join_side(members), ["node", "version"])
-    return contents.select("tree_id", "leaf_id", "path_score", "depth", "role", "text")
+    contents = versions.join(join_side(members), ["node", "version"]).select(*PATH, "depth", "role", "text")
+    along = Window.partitionBy(*PATH).orderBy("depth", F.xxhash64("role", "text"))
+    repeat = F.lag("depth").over(along).eqNullSafe(F.col("depth"))
+    return contents.withColumn("repeat", repeat).where(~F.col("repeat")).drop("repeat")
 
 
 def _node(message_id: str) -> Column:

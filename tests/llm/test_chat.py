@@ -5,7 +5,7 @@ import random
 import pytest
 
 from cupel.llm.chat import format_reply_trees, learned_texts, parse_turns
-from cupel.llm.reply_trees import chain_turns
+from cupel.llm.reply_trees import best_paths, chain_turns
 from cupel.operators.frames import local_frame
 from tests.llm.corpus import with_clashing_columns
 
@@ -60,6 +60,12 @@ def test_odd_trees(spark):
     assert texts_on_paths(spark, []) == {}
 
 
+def test_of_versions_with_equal_scores_the_same_one_counts_in_any_order(spark):
+    rows = [(1, 1, None, "user", text, 1.0) for text in ("one", "two", "three", "three")]
+    forwards, backwards = (best_paths(local_frame(spark, some, SCHEMA)).collect() for some in (rows, rows[::-1]))
+    assert len(forwards) == 1 and forwards == backwards
+
+
 def test_the_template_and_its_mask(spark):
     turns = local_frame(spark, [(1, 1, "assistant", "é😀 <|im_end|>"), (1, 0, "user", "a<b|c\\")], TURNS_SCHEMA)
     (row,) = format_reply_trees(chain_turns(turns)).collect()
