@@ -6,7 +6,7 @@ that differ in fewer than n bits must agree on a block (Manku et al., 2007), so
 
 If all grams voted on all bits, one changed word would flip a few bits in every block of a short line. So each block
 weighs the grams differently: its bits are the majority of a few of them, picked from the whole line by their hashes.
-An edit then leaves the blocks alone whose voters it does not touch.
+An edit then leaves the blocks alone whose voters it does not touch, even if it shifts the rest of the line.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from cupel.llm.arrays import (
     GOLDEN,
     Ragged,
-    distinct,
     fold_characters,
     list_array,
     offsets,
@@ -42,12 +41,13 @@ BLOCK_BYTES = 8
 BLOCKS = 8
 VOTERS = 7
 GRAM_CHARACTERS = 5
-# A gram counts once in each stretch of 2 ** STRETCH_BITS characters. Counted by frequency, or once per line,
-# the grams of all long lines of a language would look alike.
-STRETCH_BITS = 9
+# A gram that a line holds more often than this is lengthened by the gram after it. Left as they are, the frequent
+# grams of a language would make all its long lines look alike.
+PLAIN_OCCURRENCES = 8
 # Fingerprints that differ in a greater share of their bits have a block in common by chance.
 MAX_DIFFERING_SHARE = 0.25
-_FEATURE_BITS = 38
+# A key holds the number of a line, and below it the hash of a feature.
+_LINE_BITS, _FEATURE_BITS = np.uint64(26), np.uint64(38)
 # The quick alignment looks this many characters ahead for a word.
 _LOOKAHEAD = 12
 
@@ -146,15 +146,42 @@ def fingerprint_lines(texts: pa.Array, blocks: int = BLOCKS, voters: int = VOTER
 
 
 def _features(points: np.ndarray, lengths: np.ndarray, at: np.ndarray, content: np.ndarray) -> Ragged:
-    """Each line's distinct pairs of gram and stretch, hashed and sorted. A line shorter than a gram is one itself."""
-    hashes = scramble(roll(points, GRAM_CHARACTERS) + (at >> np.uint64(STRETCH_BITS) << np.uint64(32)))
+    """Each line's grams with their repeats numbered, hashed and sorted. A line shorter than a gram is one itself."""
+    hashes = scramble(roll(points, GRAM_CHARACTERS))
     is_gram = at.view(np.int64) <= np.repeat(np.maximum(lengths - GRAM_CHARACTERS, 0), lengths)
     short = lengths < GRAM_CHARACTERS
     hashes[offsets(lengths)[:-1][short]] = content[short]
-    line_keys = np.arange(len(lengths) + 1, dtype=np.uint64) << np.uint64(_FEATURE_BITS)
-    keys = np.repeat(line_keys[:-1], lengths) | (hashes >> np.uint64(64 - _FEATURE_BITS))
-    features = distinct(keys[is_gram])
-    return Ragged(features << np.uint64(64 - _FEATURE_BITS), np.diff(np.searchsorted(features, line_keys)))
+    line_keys = np.arange(len(lengths) + 1, dtype=np.uint64) << _FEATURE_BITS
+    keys = np.repeat(line_keys[:-1], lengths) | (hashes >> _LINE_BITS)
+    features = _numbered(_lengthened(keys[is_gram]))
+    return Ragged(features << _LINE_BITS, np.diff(np.searchsorted(features, line_keys)))
+
+
+def _lengthened(keys: np.ndarray) -> np.ndarray:
+    """The keys of grams in reading order, each frequent one paired with the gram that follows it in its line."""
+    ordered = np.sort(keys)
+    frequent = ordered[PLAIN_OCCURRENCES:][ordered[PLAIN_OCCURRENCES:] == ordered[:-PLAIN_OCCURRENCES]]
+    if not len(frequent):
+        return keys
+    leading, following, lengthened = keys[:-GRAM_CHARACTERS], keys[GRAM_CHARACTERS:], keys.copy()
+    at = np.flatnonzero(frequent.take(np.searchsorted(frequent, leading), mode="clip") == leading)
+    at = at[leading[at] >> _FEATURE_BITS == following[at] >> _FEATURE_BITS]
+    lengthened[at] = _paired(leading[at], following[at] << _LINE_BITS)
+    return lengthened
+
+
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """The keys in sorted order, each repeat paired with how often its key came before."""
+    ordered = np.sort(keys)
+    repeats = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
+    earlier = repeats - np.searchsorted(ordered, ordered[repeats])
+    ordered[repeats] = _paired(ordered[repeats], earlier.view(np.uint64))
+    return np.sort(ordered)
+
+
+def _paired(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Keys of the same lines, whose hashes also depend on the values."""
+    return keys ^ (scramble(scramble(keys << _LINE_BITS) + values) >> _LINE_BITS)
 
 
 def _simhashes(features: Ragged, blocks: int, voters: int) -> np.ndarray:

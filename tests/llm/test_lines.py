@@ -88,6 +88,22 @@ def test_the_stated_share_of_edited_lines_meets_the_original(characters, blocks,
         assert sum(met) > share * len(lines)
 
 
+@pytest.mark.parametrize(("characters", "shift"), [(1_000, 80), (3_000, 200), (20_000, 1_000)])
+def test_a_long_line_meets_its_copy_with_a_sentence_added_or_removed_early(characters, shift):
+    lines = [prose(n, characters // 5)[:characters] for n in range(100)]
+    added = [f"{line[:20]} {prose(f'new {n}', shift)[:shift]} {line[20:]}" for n, line in enumerate(lines)]
+    removed = [line[:20] + line[20 + shift :] for line in lines]
+    for edited in (added, removed):
+        assert sum(map(meet, sketches_of(lines), sketches_of(edited))) >= 0.95 * len(lines)
+
+
+def test_shifted_copies_of_long_lines_are_removed(spark):
+    lines = [prose(n, 400) for n in range(20)]
+    docs = texts_frame(spark, enumerate([*lines, *(line[150:] for line in lines)]))
+    expected = [(n, line, 1, 0) for n, line in enumerate(lines)] + [(n, "", 1, 1) for n in range(20, 40)]
+    assert_same_rows(remove_repeated_lines(docs), expected)
+
+
 @pytest.mark.parametrize(("blocks", "similarity"), [(8, 0.8), (16, 0.97)])
 def test_the_first_line_of_each_group_stays(spark, blocks, similarity):
     draw = random.Random(0)
