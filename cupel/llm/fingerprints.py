@@ -3,6 +3,9 @@
 Very common terms say little about a document, and very rare ones are mostly typos and identifiers. What is left
 is hashed, so texts that differ only in such terms, in word order or in layout get the same fingerprint. The
 lexicon is dealt at random into subsets that are hashed apart, so that an edit changes few of the hashes.
+
+A large group of near copies makes all its own terms common. Texts of which the lexicon keeps so little are hashed
+with a secondary lexicon that has the common terms too.
 """
 
 from __future__ import annotations
@@ -15,22 +18,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.frames import pack, store, unpack
-from cupel.operators.frames import materialize, with_fixed
+from cupel.llm.frames import join_side, pack, store, unpack
+from cupel.operators.frames import Pinned, materialize, with_fixed
 
 # A lexicon up to this size is sent to every task, at about 16 bytes a term. A larger one is joined.
 MAX_BROADCAST_TERMS = 2_000_000
 TERMS_PER_SLOT = 8
-# Texts with fewer lexicon terms would match by chance, so they are hashed as they are.
-MIN_TERMS = 5
+# A lexicon stands for a text if it has this many of its terms, as fewer would match by chance, and this share of
+# them, as otherwise a few edited words would make up the whole fingerprint.
+MIN_TERMS, MIN_SHARE = 5, 0.2
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The 64-bit hashes (``term``) of the terms within the band, and how many they are."""
+    """The 64-bit hashes (``term``) of the terms within the band, how many they are, and those too common for it."""
 
     terms: DataFrame
     size: int
+    common: Pinned
 
     def with_fingerprints(
         self, docs: DataFrame, text: str = "text", name: str = "fingerprint", *, subsets: int = 32, seed: int = 0
@@ -38,48 +43,58 @@ class Lexicon:
         """Add the fingerprint of each whole text: per subset, a hash of the sorted distinct terms that fall in it.
 
         It is written ``subset:hash,...`` and leaves out the subsets in which no term fell. It depends on the text
-        alone, so equal texts get equal fingerprints. A text with fewer than five lexicon terms gets one hash of
-        all its characters and matches only its copies; null counts as empty.
+        alone, so equal texts get equal fingerprints. Where the band holds fewer than five of a text's terms, or
+        less than a fifth of them, the common terms count too, and where that is still too little, all terms do.
+        A text with fewer than five terms in all gets one hash of its characters and matches only its copies; null
+        counts as empty.
         """
         if subsets < 1:
             raise ValueError("there must be at least one subset")
         whole = F.coalesce(text, F.lit(""))
-        if self.size > MAX_BROADCAST_TERMS:
+        if self.size + self.common.count > MAX_BROADCAST_TERMS:
             joined = self._join(pack(docs, text=whole, digest=F.unhex(F.md5(whole))))
-            return unpack(joined, **{name: _fingerprint(F.col("text"), F.col("kept"), subsets, seed)})
+            kept = _kept(F.col("text"), lambda _: F.col("in_band"), lambda _: F.col("common"))
+            return unpack(joined, **{name: _fingerprint(F.col("text"), kept, subsets, seed)})
 
-        slots, suffix = self.size // TERMS_PER_SLOT + 1, uuid.uuid4().hex
-        fixed, table = f"text_{suffix}", f"lexicon_{suffix}"
-        kept = F.filter(_terms(F.col(fixed)), lambda term: F.array_contains(F.get(table, _slot(term, slots)), term))
+        suffix = uuid.uuid4().hex
+        fixed, band, common = f"text_{suffix}", f"lexicon_{suffix}", f"lexicon_common_{suffix}"
+        kept = _kept(F.col(fixed), _look_up(band, self.size), _look_up(common, self.common.count))
+        tables = {band: _hash_table(self.terms, self.size), common: _hash_table(*self.common)}
         # A lambda cannot hold a subquery. Above fixed columns Spark moves it there, and does not copy it into rows.
-        rows = with_fixed(docs, {fixed: whole}).withColumn(table, self._hash_table(slots))
-        return rows.withColumn(name, _fingerprint(F.col(fixed), kept, subsets, seed)).drop(fixed, table)
-
-    def _hash_table(self, slots: int) -> Column:
-        """The terms of each slot as one value, against which texts are filtered in place, with no shuffle."""
-        filled = self.terms.groupBy(_slot(F.col("term"), slots).alias("id")).agg(F.collect_list("term").alias("terms"))
-        every_slot = self.terms.sparkSession.range(slots).join(filled, "id", "left")
-        return every_slot.select(F.sort_array(F.collect_list(F.struct("id", "terms")))["terms"]).scalar()
+        rows = with_fixed(docs, {fixed: whole}).withColumns(tables)
+        return rows.withColumn(name, _fingerprint(F.col(fixed), kept, subsets, seed)).drop(fixed, *tables)
 
     def _join(self, rows: DataFrame) -> DataFrame:
         terms = rows.select("digest", F.explode(_terms(F.col("text"))).alias("term"))
-        kept = terms.join(self.terms, "term", "left_semi").groupBy("digest").agg(F.collect_set("term").alias("kept"))
-        return rows.join(materialize(kept), "digest", "left")
+        known = self.terms.withColumn("band", F.lit(True)).union(self.common.rows.withColumn("band", F.lit(False)))
+        in_band, common = (F.collect_set(F.when(F.col("band") == side, F.col("term"))) for side in (True, False))
+        kept = terms.join(materialize(known), "term").groupBy("digest").agg(in_band, common)
+        return rows.join(materialize(kept.toDF("digest", "in_band", "common")), "digest", "left")
 
 
 def fit_lexicon(docs: DataFrame, *, min_idf: float = math.log(5), max_idf: float = math.log(10_000)) -> Lexicon:
-    """The terms whose IDF, ln(documents / documents with the term), lies in the band, counted over all rows.
+    """The terms whose IDF, ln(documents / documents with the term), lies in the band, counted over all distinct texts.
 
     A term is a lower-cased run of letters, marks and digits. By default it must be in at most a fifth and at
-    least a ten-thousandth of the documents, so the lexicon stops growing with the corpus. A term of a single
-    document is never taken. Null and empty texts count as documents without terms, and repeated rows each count.
+    least a ten-thousandth of the documents, so the lexicon stops growing with the corpus. More common terms are
+    kept apart. A term of a single document is never taken. Rows with equal texts are one document, and null and
+    empty texts are one without terms.
     """
     if min_idf > max_idf:
         raise ValueError("the band is empty")
-    documents = docs.count()
-    frequencies = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-    in_band = F.log(F.lit(float(documents)) / F.col("count")).between(min_idf, max_idf)
-    return Lexicon(*store(frequencies.where(in_band & (F.col("count") > 1)).select("term")))
+    texts = docs.select("text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    tally, documents = store(texts.groupBy("digest").agg(F.count("*").alias("copies")))
+    # The copies of a text share one vote, which spares shuffling the texts to tell them apart.
+    frequencies = (
+        texts.join(join_side(store(tally.where("copies > 1"))), "digest", "left")
+        .select(F.explode(_terms(F.col("text"))).alias("term"), "copies")
+        .groupBy("term")
+        .agg(F.rint(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("count"))
+    )
+    idf = F.log(F.lit(float(documents)) / F.col("count"))
+    known = materialize(frequencies.where((F.col("count") > 1) & (idf <= max_idf)))
+    in_band, common = (store(known.where(side).select("term")) for side in (idf >= min_idf, idf < min_idf))
+    return Lexicon(*in_band, common)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -93,8 +108,38 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _slot(term: Column, slots: int) -> Column:
-    return F.pmod(term, F.lit(slots)).cast("int")
+def _kept(text: Column, in_band: Callable[[Column], Column], common: Callable[[Column], Column]) -> Column:
+    """The first that are enough to stand for a text: its terms in the band, those and the common ones, or all."""
+
+    def chosen(terms: Column) -> Column:
+        def if_enough(some: Column) -> Column:
+            return F.when(F.size(some) >= F.greatest(F.lit(MIN_TERMS), MIN_SHARE * F.size(terms)), some)
+
+        def widened(narrow: Column) -> Column:
+            return F.coalesce(if_enough(narrow), _once(F.concat(narrow, common(terms)), if_enough), terms)
+
+        return _once(in_band(terms), widened)
+
+    return _once(_terms(text), chosen)
+
+
+def _hash_table(terms: DataFrame, size: int) -> Column:
+    """The terms of each slot as one value, against which texts are filtered in place, with no shuffle."""
+    filled = terms.groupBy(_slot(F.col("term"), size).alias("id")).agg(F.collect_list("term").alias("terms"))
+    every_slot = terms.sparkSession.range(_slots(size)).join(filled, "id", "left")
+    return every_slot.select(F.sort_array(F.collect_list(F.struct("id", "terms")))["terms"]).scalar()
+
+
+def _look_up(table: str, size: int) -> Callable[[Column], Column]:
+    return lambda terms: F.filter(terms, lambda term: F.array_contains(F.get(table, _slot(term, size)), term))
+
+
+def _slots(size: int) -> int:
+    return size // TERMS_PER_SLOT + 1
+
+
+def _slot(term: Column, size: int) -> Column:
+    return F.pmod(term, F.lit(_slots(size))).cast("int")
 
 
 def _fingerprint(text: Column, kept: Column, subsets: int, seed: int) -> Column:

@@ -48,6 +48,33 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     assert 1 > small > 0.9 > large > 0.1 > other
 
 
+def test_exact_copies_do_not_change_the_lexicon(spark, lexicon):
+    crowded = fit_lexicon(texts_frame(spark, enumerate([*TEXTS, *[TEXTS[0]] * 100, *[TEXTS[1]] * 6])))
+    assert_same_rows(crowded.terms, lexicon.terms)
+
+
+@pytest.mark.parametrize("broadcast_terms", [fingerprints.MAX_BROADCAST_TERMS, 0])
+def test_near_copies_that_hold_a_third_of_the_rows_are_alike(spark, monkeypatch, broadcast_terms):
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", broadcast_terms)
+    copies = [f"{TEXTS[0]} visitor{number}" for number in range(100)]
+    crowded = fit_lexicon(texts_frame(spark, enumerate([*TEXTS, *copies])))
+    words = TEXTS[0].split()
+    others = [term for term in TEXTS[1].split() if term not in words]
+    reworded = (" ".join(others[:replaced] + words[replaced:]) for replaced in (1, 6))
+    texts = [copies[0], copies[1], copies[0].upper(), copies[0].replace(" ", "  "), *reworded, TEXTS[2]]
+    printed = crowded.with_fingerprints(texts_frame(spark, enumerate(texts))).orderBy("doc_id")
+    compared = printed.select(likeness(F.lit(printed.first().fingerprint), "fingerprint"))
+    *same, one_word, six_words, unrelated = (value for (value,) in compared.collect())
+    assert same == [1] * 4
+    assert 1 > one_word > 0.9 > six_words > 0.6 and unrelated < 0.1
+
+
+def test_a_text_of_unknown_terms_is_compared_by_all_of_them(spark, lexicon):
+    text, other = (" ".join(f"{stem}{number}" for number in range(120)) for stem in ("new", "other"))
+    upper, longer, unrelated = likeness_to_first(spark, lexicon, text, text.upper(), f"{text} more", other)
+    assert upper == 1 > longer > 0.9 and unrelated == 0
+
+
 def test_odd_rows_get_the_same_fingerprints_from_a_joined_lexicon(spark, lexicon, monkeypatch):
     rows = [(1, None), (2, ""), (3, "?"), (4, "the térm1"), (5, "térm1 the"), (None, TEXTS[0]), *[(6, TEXTS[0])] * 2]
     docs = with_clashing_columns(texts_frame(spark, rows)).withColumn("fingerprint", F.lit(0))
