@@ -24,11 +24,12 @@ from cupel.llm.arrays import (
     offsets,
     owners,
     per_text,
+    positions,
     run_starts,
     struct_array,
 )
-from cupel.llm.frames import pack, unit_draw, unpack
-from cupel.operators.frames import spread
+from cupel.llm.frames import join_side, pack, store, unit_draw, unpack
+from cupel.operators.frames import Pinned, spread
 from cupel.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -38,6 +39,8 @@ FEATURES = 1 << FEATURE_BITS
 CLUSTERING_ROUNDS = 10
 # A language gets a further centroid for this many sampled texts, so that none merely repeats a single text.
 TEXTS_PER_CENTROID = 25
+# Full and sparse centroids round differently, so their cosines tie when they are this close.
+TIE_MARGIN = 1e-6
 
 
 class Vectors(NamedTuple):
@@ -53,14 +56,37 @@ class Vectors(NamedTuple):
         return np.stack([weights @ centroids.take(features, axis=0) for features, weights in pairs]).clip(0, 1)
 
 
+class SparseCentroids(NamedTuple):
+    """Centroids without their zeros: from each feature's start on, the centroids that hold it and its weights there."""
+
+    starts: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
+    ceilings: Ragged
+
+    def nearest(self, vectors: Vectors) -> tuple[np.ndarray, ...]:
+        """Each vector's nearest centroid, and its cosine and distance to that."""
+        ceilings, sizes = self.ceilings
+        nearest, cosine = np.zeros(len(vectors.counts), np.intp), np.zeros(len(vectors.counts))
+        pairs = zip(*(Ragged(values, vectors.counts).lists() for values in vectors[:2]), strict=True)
+        for row, (features, weights) in enumerate(pairs):
+            held = self.starts[features + 1] - self.starts[features]
+            entries = np.repeat(self.starts[features], held) + positions(held)
+            cosines = np.bincount(self.holders[entries], self.weights[entries] * np.repeat(weights, held), len(sizes))
+            nearest[row], cosine[row] = cosines.argmax(), min(cosines.max(), 1)
+        ceiling = ceilings[offsets(sizes)[nearest] + vectors.counts.clip(1, sizes[nearest]) - 1]
+        return nearest, cosine, (1 - cosine / ceiling).clip(0, 1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weight of each feature, and for each column of ``centroids`` its language and rejection radius."""
+    """The weight of each feature, and the language and rejection radius of each of ``centroids``, then of ``rare``."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
     radii: np.ndarray
+    rare: SparseCentroids | None = None
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Classify each whole ``text``; no other column is looked at, so equal texts get equal results.
@@ -87,9 +113,16 @@ class LanguageModel:
     def _classify(self, texts: pa.Array, ceilings: np.ndarray) -> pa.Array:
         vectors = _vectorize(texts, self.idf)
         nearest, cosine, distance = _nearest(vectors, self.centroids, ceilings)
+        languages = np.array(self.languages, object)
+        if self.rare is not None:
+            rival, its_cosine, its_distance = self.rare.nearest(vectors)
+            rival += self.centroids.shape[1]
+            tied = np.abs(its_cosine - cosine) <= TIE_MARGIN
+            wins = np.where(tied, languages[rival] < languages[nearest], its_cosine > cosine)
+            nearest[wins], cosine[wins], distance[wins] = rival[wins], its_cosine[wins], its_distance[wins]
         has_letters = vectors.counts > 0
         return struct_array(
-            lang_pred=np.where(has_letters, np.array(self.languages, object)[nearest], UNDETERMINED),
+            lang_pred=np.where(has_letters, languages[nearest], UNDETERMINED),
             score=cosine,
             distance=distance,
             rejected=~has_letters | (distance > self.radii[nearest]),
@@ -108,32 +141,57 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of all rows that have a label and at least one letter.
 
     Document frequencies are counted over all these rows. Centroids come from spherical k-means on a seeded
-    sample: at most ``sample_per_language`` distinct whole texts for each of the ``sample_languages`` most
-    frequent labels, ties going to the label that sorts first. One task clusters each. Every task that predicts
-    holds the model, at 256 kB per centroid, so these bounds limit its size even where the labels are full of junk.
+    sample: at most ``sample_per_language`` distinct whole texts for every label. One task clusters each.
+
+    Every task that predicts holds the model. The ``sample_languages`` most frequent labels, ties going to the one
+    that sorts first, get up to ``centroids_per_language`` centroids of 256 kB. Each further label gets one sparse
+    centroid, at 12 bytes for each distinct n-gram of its sample, so a stray label costs little and none is left out.
 
     A language's radius lies the share ``tolerance`` of the way from its texts' median distance to 1, the distance
     of a text that has nothing in common with it.
 
     With nothing to learn from, the model calls every text ``und`` and rejects only those without a letter.
     """
+    if sample_languages < 1:
+        raise ValueError("at least one language needs full centroids")
     labelled = docs.select("text", "lang").where(F.isnotnull("lang"))
     idf = _inverse_frequencies(spread(labelled.select("text"), "text"))
+    labels = store(labelled.groupBy("lang").count())
+    frequent = {row.lang for row in labels.rows.orderBy(F.desc("count"), "lang").limit(sample_languages).collect()}
 
     def cluster(sample: pa.Table) -> pa.Table:
-        return _cluster(sample, centroids_per_language, tolerance)
+        return _cluster(sample, centroids_per_language if sample["lang"][0].as_py() in frequent else 1, tolerance)
 
     fitted = (
-        _sample_vectors(labelled, idf, sample_languages, sample_per_language, seed)
+        _sample_vectors(labelled, idf, labels, sample_per_language, seed)
         .groupBy("lang")
-        .applyInArrow(cluster, "lang string, centroid binary, radius double")
+        .applyInArrow(cluster, "lang string, features binary, weights binary, radius double")
     )
     rows = sorted(fitted.collect())
     if not rows:
         return LanguageModel(idf, np.zeros((FEATURES, 1), np.float32), (UNDETERMINED,), np.ones(1))
-    languages, centroids, radii = zip(*rows, strict=True)
-    columns = [np.frombuffer(centroid, np.float32) for centroid in centroids]
-    return LanguageModel(idf, np.stack(columns, axis=1), languages, np.array(radii))
+    # The frequent labels may all be on texts without a letter.
+    full = frequent & {row.lang for row in rows} or {rows[0].lang}
+    languages, features, weights, radii = zip(*sorted(rows, key=lambda row: row.lang not in full), strict=True)
+    features = [np.frombuffer(stored, np.int32) for stored in features]
+    weights = [np.frombuffer(stored, np.float32) for stored in weights]
+    columns = sum(language in full for language in languages)
+    centroids = np.zeros((FEATURES, columns), np.float32)
+    for column in range(columns):
+        centroids[features[column], column] = weights[column]
+    rare = _sparse_centroids(features[columns:], weights[columns:]) if columns < len(rows) else None
+    return LanguageModel(idf, centroids, languages, np.array(radii), rare)
+
+
+def _sparse_centroids(features: list[np.ndarray], weights: list[np.ndarray]) -> SparseCentroids:
+    sizes, entries = np.array([len(held) for held in features]), np.concatenate(features)
+    order = np.argsort(entries, kind="stable")
+    return SparseCentroids(
+        offsets(np.bincount(entries, minlength=FEATURES)),
+        owners(sizes).astype(np.int32)[order],
+        np.concatenate(weights)[order],
+        Ragged(np.concatenate([_ceilings(centroid) for centroid in weights]), sizes),
+    )
 
 
 def _letter_or_space(character: str) -> str:
@@ -181,16 +239,15 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + totals[FEATURES]) / (1 + totals[:FEATURES]))).astype(np.float32)
 
 
-def _sample_vectors(labelled: DataFrame, idf: np.ndarray, languages: int, limit: int, seed: int) -> DataFrame:
+def _sample_vectors(labelled: DataFrame, idf: np.ndarray, labels: Pinned, limit: int, seed: int) -> DataFrame:
     """The vectors of each language's texts with the smallest draws. Few others get as far as a shuffle."""
 
     def vectorize(texts: pa.Array) -> pa.Array:
         features, weights, counts = _vectorize(texts, idf)
         return list_array(struct_array(feature=features, weight=weights), counts)
 
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
     drawn = (
-        labelled.join(F.broadcast(frequent), "lang")
+        labelled.join(join_side(labels), "lang")
         .withColumn("draw", unit_draw(seed, "language", F.col("text")))
         .where(F.col("draw") * F.col("count") < 2 * limit)
         .dropDuplicates(["lang", "draw"])
@@ -204,7 +261,7 @@ def _cluster(sample: pa.Table, most: int, tolerance: float) -> pa.Table:
     stored = sample.sort_by("rank")["vector"].combine_chunks()
     counts = stored.value_lengths().to_numpy()
     vectors = Vectors(*(field.to_numpy() for field in stored.flatten().flatten()), counts[counts > 0])
-    schema = pa.schema({"lang": pa.string(), "centroid": pa.binary(), "radius": pa.float64()})
+    schema = pa.schema({"lang": pa.string(), "features": pa.binary(), "weights": pa.binary(), "radius": pa.float64()})
     if not len(vectors.counts):
         return schema.empty_table()
     seeds = min(most, max(len(vectors.counts) // TEXTS_PER_CENTROID, 1))
@@ -217,7 +274,9 @@ def _cluster(sample: pa.Table, most: int, tolerance: float) -> pa.Table:
         centroids = _centroids(vectors, assigned)
     typical = np.median(_nearest(vectors, centroids, _ceilings(centroids))[2])
     shared = {"lang": sample["lang"][0].as_py(), "radius": typical + tolerance * (1 - typical)}
-    return pa.Table.from_pylist([{**shared, "centroid": centroid.tobytes()} for centroid in centroids.T], schema)
+    entries = ((np.flatnonzero(centroid).astype(np.int32), centroid[centroid != 0]) for centroid in centroids.T)
+    rows = [{**shared, "features": features.tobytes(), "weights": weights.tobytes()} for features, weights in entries]
+    return pa.Table.from_pylist(rows, schema)
 
 
 def _centroids(vectors: Vectors, assigned: np.ndarray) -> np.ndarray:

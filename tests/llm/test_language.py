@@ -1,5 +1,6 @@
 """Language identification, on held-out documents and on languages that are made up for the tests."""
 
+import pickle
 import random
 import string
 
@@ -52,7 +53,31 @@ def test_unknown_scripts_and_gibberish_are_rejected_but_short_texts_are_not(spar
 def test_stray_labels_do_not_grow_the_model_beyond_its_bound(spark, labelled):
     strays = local_frame(spark, [(1_000 + n, prose(n, 10), f"typo {n:02}") for n in range(40)], SCHEMA)
     bounded = fit_language_model(labelled.where("lang != 'void'").union(strays), sample_languages=3)
-    assert set(bounded.languages) == {"round", "sharp", "typo 00"}
+    full = bounded.centroids.shape[1]
+    assert set(bounded.languages[:full]) == {"round", "sharp", "typo 00"}
+    assert bounded.languages[full:] == tuple(f"typo {n:02}" for n in range(1, 40))
+    assert len(pickle.dumps(bounded.rare)) < 3 * bounded.centroids[:, 0].nbytes
+
+
+def test_each_of_hundreds_of_languages_is_predicted_and_kept(spark):
+    scripts = {f"script {n:03}": [chr(0x4E00 + 4 * n + step) for step in range(4)] for n in range(300)}
+    rows = [(n, prose(n, 80, letters), lang) for n, (lang, letters) in enumerate(scripts.items())]
+    model = fit_language_model(local_frame(spark, rows, SCHEMA))
+    judged = predict(spark, model, *(prose("new", 40, letters) for letters in scripts.values()))
+    assert [(row.lang_pred, row.rejected) for row in judged] == [(lang, False) for lang in scripts]
+
+
+def test_a_sparse_centroid_judges_as_a_full_one_does(spark, labelled):
+    texts = prose("new", 40, SHARP), prose("new", 40, ROUND), "Ek kri.", "αυτό είναι", prose(0, 2_000), "42", None
+    models = (fit_language_model(labelled, centroids_per_language=1, sample_languages=bound) for bound in (1, 2))
+    for sparse, full in zip(*(predict(spark, model, *texts) for model in models), strict=True):
+        assert sparse.asDict() == pytest.approx(full.asDict(), abs=1e-5)
+
+
+def test_rare_labels_are_learnt_when_the_frequent_ones_have_no_letters(spark):
+    rows = [(1, "1", "void"), (2, "2", "void"), (3, "olum", "round"), (4, "ekix", "sharp")]
+    model = fit_language_model(local_frame(spark, rows, SCHEMA), sample_languages=1)
+    assert [row.lang_pred for row in predict(spark, model, "olum", "ekix")] == ["round", "sharp"]
 
 
 def test_odd_rows(spark, model):
