@@ -82,6 +82,7 @@ def find_secrets(docs: DataFrame, *, reach: int = 200) -> DataFrame:
     rule, and ``partner``: where the nearest complementary part starts, or null. A secret complements an
     identifier or an endpoint if both lie in one scope, at most ``reach`` characters apart. Strong parts are
     always reported. Weak ones need a partner, and give way to any part of an earlier rule that they overlap.
+    ``match_start`` is where the rule's whole match begins: at the name of an assignment, rather than its value.
 
     A null or empty text has no findings. Every row is judged by its own whole text, however long, whether its
     id is null or repeated. Further columns are ignored, and an empty table gives no rows.
@@ -111,12 +112,12 @@ def _search(docs: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     """The keys of all documents, and the findings of those that have any. Texts are read once."""
     if reach < 1:
         raise ValueError("reach must be at least one character")
-    find_parts = F.arrow_udf(_find_parts, "array<struct<rule int, start int, end int, scope int>>")
+    find_parts = F.arrow_udf(_find_parts, "array<struct<rule int, start int, end int, scope int, match_start int>>")
     scanned = materialize(docs.select(document_key().alias("key"), find_parts("text").alias("parts")))
     about = {name: F.lit([getattr(rule, name) for rule in RULES])[F.col("rule")] for name in ("kind", "role", "strong")}
     parts = scanned.select("key", F.inline("parts")).withColumns(about)
     reported = _with_partners(parts, reach).where(F.col("strong") | F.isnotnull("partner"))
-    finding = F.struct("start", "end", *about, "partner").alias("finding")
+    finding = F.struct("start", "end", *about, "partner", "match_start").alias("finding")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", finding)))
     return scanned.select("key"), reported.groupBy("key").agg(in_order["finding"].alias("findings"))
 
@@ -125,11 +126,11 @@ def _find_parts(texts: pa.Array) -> pa.Array:
     """The parts of each text. One automaton first passes over the texts in which nothing could be reported."""
     telling = "|".join(rule.pattern for rule in RULES if rule.strong or rule.role == SECRET)
     suspects = pc.if_else(pc.match_substring_regex(texts, telling), texts, None)
-    part = pa.struct({name: pa.int32() for name in ("rule", "start", "end", "scope")})
+    part = pa.struct({name: pa.int32() for name in ("rule", "start", "end", "scope", "match_start")})
     return pa.array([_parts_of(text) if text else [] for text in suspects.to_pylist()], pa.list_(part))
 
 
-def _parts_of(text: str) -> list[tuple[int, int, int, int]]:
+def _parts_of(text: str) -> list[tuple[int, int, int, int, int]]:
     breaks = [match.end() for match in re.finditer(SCOPE_BREAK, text)]
     parts, taken = [], bytearray(len(text))
     for number, rule in enumerate(RULES):
@@ -137,7 +138,7 @@ def _parts_of(text: str) -> list[tuple[int, int, int, int]]:
             start, end = match.span(match.lastindex)
             if rule.accepts(text[start:end]) and (rule.strong or taken.find(1, start, end) < 0):
                 taken[start:end] = b"\1" * (end - start)
-                parts.append((number, start, end, bisect_right(breaks, start)))
+                parts.append((number, start, end, bisect_right(breaks, start), match.start()))
     return parts
 
 

@@ -18,9 +18,9 @@ STRONG_RULES = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in STRONG_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -93,8 +93,23 @@ def test_an_empty_table_has_no_secrets(spark):
 def test_the_job_digests_the_strong_findings(spark, medium_data):
     expected = []
     for doc_id, text in fetch(medium_data, "SELECT doc_id, text FROM documents"):
-        spans = strong_spans(text)
+        spans = strong_spans(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in STRONG_RULES)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert_same_rows(queries.linked_secrets(spark, medium_data).drop("spans"), expected)
+
+
+def test_the_job_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("é😀 Token = 'abcdef' passwd=short", (1, 0, 0), "assign:3:18", ""),
+        (f"secret={'ab12' * 6} host=db.test", (1, 0, 1), "assign:0:31,hex:7:31", ",host:37:44"),
+        (f"{ACCESS}TOKEN={ACCESS}", (1, 2, 0), "access:0:25,assign:20:46,access:26:46", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    texts_frame(spark, enumerate(case[0] for case in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(strong.encode()).hexdigest(), strong + weak)
+        for doc_id, (_, counts, strong, weak) in enumerate(cases)
+    ]
+    assert_same_rows(queries.linked_secrets(spark, str(tmp_path)), expected)
