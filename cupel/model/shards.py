@@ -18,9 +18,12 @@ from cupel.operators.frames import cached
 
 # The largest shard takes about 70 MB in memory.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4_096, 1_000_000
-# The results of more shards than this are added up by a shuffle before they are fetched. As decimals, they give
-# the same sum in whatever order they arrive.
-MAX_FETCHED_SHARDS = 32
+# The results of more shards than this are added up by a shuffle, and only their sum is fetched.
+MAX_FETCHED_SHARDS = 4
+# Up to this many are added in the order of the shards, slice by slice. More are added as decimals, which give the
+# same sum in whatever order they arrive.
+MAX_ORDERED_SHARDS = 32
+_SLICE_VALUES = 1_024
 _SUMMED_AS = "decimal(38, 22)"
 
 
@@ -41,17 +44,37 @@ class Shards:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = [np.column_stack([values.to_numpy() for values in batch.columns]) for batch in batches]
             if blocks:
-                vector = work(Shard.of(TaskContext.get().partitionId(), np.concatenate(blocks)))
-                yield pa.record_batch({"position": np.arange(len(vector), dtype=np.int32), "value": vector})
-
-        entries = self._rows.drop("draw").mapInArrow(run, "position int, value double")
-        if self.count > MAX_FETCHED_SHARDS:
+                shard = Shard.of(TaskContext.get().partitionId(), np.concatenate(blocks))
+                vector = work(shard).astype(np.float64, copy=False)
+                starts = np.arange(0, len(vector), _SLICE_VALUES, dtype=np.int32)
+                values = pa.ListArray.from_arrays(pa.array([*starts, len(vector)], pa.int32()), vector)
+                yield pa.record_batch({"start": starts, "shard": np.full_like(starts, shard.number), "values": values})
+
+        slices = self._rows.drop("draw").mapInArrow(run, "start int, shard int, values array<double>")
+        if self.count <= MAX_FETCHED_SHARDS:
+            entries = _entries(slices)
+        elif self.count <= MAX_ORDERED_SHARDS:
+            entries = _entries(_added_in_order(slices))
+        else:
             total = F.sum(F.col("value").cast(_SUMMED_AS)).cast("double")
-            entries = entries.groupBy("position").agg(total.alias("value"))
+            entries = _entries(slices).groupBy("position").agg(total.alias("value"))
         fetched = entries.toArrow()
         return np.bincount(fetched["position"].to_numpy(), weights=fetched["value"].to_numpy())
 
 
+def _entries(slices: DataFrame) -> DataFrame:
+    """Each ``value`` of the slices with its ``position`` in the whole vector."""
+    return slices.selectExpr("start", "posexplode(values)").selectExpr("start + pos AS position", "col AS value")
+
+
+def _added_in_order(slices: DataFrame) -> DataFrame:
+    """One slice for each start: the sum of those of all shards, from the first shard to the last."""
+    ordered = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
+    zeros = F.array_repeat(F.lit(0.0), F.size(F.col("ordered")[0]))
+    total = F.aggregate("ordered", zeros, lambda sums, values: F.zip_with(sums, values, lambda one, other: one + other))
+    return slices.groupBy("start").agg(ordered.alias("ordered")).select("start", total.alias("values"))
+
+
 def shard_count(train_rows: int) -> int:
     """How many shards to train on. The cluster has no say in it, so that it has none in the model.
 

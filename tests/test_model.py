@@ -20,6 +20,7 @@ from cupel.queries.sql_parts import SCORABLE, SPLIT
 from cupel.sources.datasets import read_table
 from tests.compare import assert_same_rows, fetch
 from tests.rows import frame, txn
+from tests.test_skew import task_metrics
 
 
 def examples(data_dir):
@@ -184,6 +185,23 @@ def test_many_shards_are_added_up_to_the_same_gradient(spark, small_data, monkey
     np.testing.assert_allclose(divided.optimizer.first_moment, whole.optimizer.first_moment, atol=1e-14)
 
 
+@pytest.mark.parametrize(("count", "tolerance"), [(12, 0), (33, 1e-13)])
+def test_the_vectors_of_many_shards_are_fetched_as_one(spark, event_log, count, tolerance):
+    length, totals = 50_000, []
+    rows = spark.range(0, count, 1, count).selectExpr("id AS draw", "0d AS label", "1d AS trains")
+
+    def vector(number):
+        return np.random.default_rng(number).normal(size=length)
+
+    def add_up():
+        totals.append(shards.Shards(rows, count).sum(lambda shard: vector(shard.number)))
+        return spark.range(0)
+
+    fetched_bytes = sum(task["Result Size"] for task in task_metrics(spark, event_log, add_up))
+    np.testing.assert_allclose(totals[0], sum(map(vector, range(count))), rtol=0, atol=tolerance)
+    assert fetched_bytes < 3 * totals[0].nbytes
+
+
 @pytest.mark.parametrize("dataset", ["small_data", "large_data"])
 def test_the_network_beats_a_constant_score(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
