@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import JobError
 from cupel.functions.columns import all_of, all_present, column
-from cupel.operators.frames import union_all
+from cupel.operators.frames import Pinned, union_all
 from cupel.sources.catalog import PART, Version
 from cupel.sources.schemas import conformed, keeps_types, widened
 from cupel.sources.tables import Draft, Table, part_name, stored_part
@@ -24,6 +24,14 @@ from cupel.sources.tables import Draft, Table, part_name, stored_part
 # The aliases under which conditions see the two rows that share a key.
 STORED, INCOMING = "stored", "incoming"
 
+# The keys of a batch that is stored in at most so many bytes are broadcast. Of a larger batch, only those that
+# replace a row are, and only up to a number.
+MAX_BROADCAST_BATCH_BYTES = 4 << 20
+MAX_BROADCAST_REPLACED = 1_000_000
+
+# Working columns beside a table's own: a hash of a stored row's file, and all key columns in one.
+_FILE, _KEY = f"{PART}_file", f"{PART}_key"
+
 # How much of YYYY-MM-DD names a period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
@@ -119,44 +127,76 @@ def prepare_merge(table: Table, base: Version | None, staged: Draft, rule: Match
         return Merge(base.number if base else 0, replace(staged, schema=schema))
     incoming = conformed(table.read_draft(staged), schema).select(*map(column, schema.names))
 
-    def stored(parts: Sequence[str]) -> DataFrame:
-        rows = table.read(base, parts)
-        return conformed(rows.withColumn(PART, stored_part() if parts else F.lit("")), schema).alias(STORED)
+    def stored(parts: Sequence[str], files: Column | None = None) -> DataFrame:
+        rows, place = table.read(base, parts), {PART: F.lit(""), _FILE: F.lit(0)}
+        if parts:
+            rows = rows if files is None else rows.where(files)
+            place = {PART: stored_part(), _FILE: F.hash("_metadata.file_path")}
+        return conformed(rows.withColumns(place), schema).alias(STORED)
 
     offered, wins = incoming.withColumn(PART, part).alias(INCOMING), rule.incoming_wins()
-    tally = _tally(stored(list(base.parts)), offered, rule)
+    is_small = staged.folder.size() <= MAX_BROADCAST_BATCH_BYTES
+    side = F.broadcast(offered) if is_small else offered.hint("merge")
+    matches = _matches(stored(list(base.parts)), side, rule)
+    if not is_small:
+        # Kept beside the batch, they are joined only once and retired along with it.
+        folder = str(staged.folder / f"matches-{base.number}")
+        matches.write.parquet(folder)
+        matches = table.spark.read.schema(matches.schema).parquet(folder)
+    tally = _tally(matches, offered, rule)
     updated, protected, gaining = tally["updated"], tally["protected"], tally["offered"] - tally["refused"]
 
     winners = offered.join(stored(list(protected)), rule.matches() & ~wins, "left_anti") if protected else offered
     gives_way = rule.matches() & wins
-    changed = union_all([winners, stored(list(updated)).join(offered, gives_way, "left_semi")]).drop(PART)
+    changed = union_all([winners, stored(list(updated)).join(offered, gives_way, "left_semi")]).drop(PART, _FILE)
     merge = Merge(base.number, None, changed, updated.total(), protected.total())
     if not gaining:
         return merge
 
     retyped = not keeps_types(base.schema, schema)
     touched = [name for name in base.parts if retyped or name in updated or name in gaining]
-    rows = union_all([winners, stored(touched).join(offered, gives_way, "left_anti")])
-    # A row that stays may change its partition only if all are written, as when a table is first divided.
-    draft = table.stage(rows.drop(PART), part) if len(touched) == len(base.parts) else table.stage_partitions(rows)
+    if not is_small:
+        side = Pinned(_replacing(offered, matches, rule), merge.updated).join_side(MAX_BROADCAST_REPLACED)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        # A row that stays may change its partition only if all are written, as when a table is first divided.
+        return (rows.withColumn(PART, part) if len(touched) == len(base.parts) else rows).drop(_FILE)
+
+    draft = table.stage_partitions(placed(union_all([winners, stored(touched).join(side, gives_way, "left_anti")])))
     for name in touched:
         if not (emptied := draft.folder / f"{PART}={name}").exists():
             emptied.make_new_folder()
     return replace(merge, draft=draft)
 
 
-def _tally(stored: DataFrame, offered: DataFrame, rule: MatchRule) -> dict[str, Counter]:
+def _incoming_key(rule: MatchRule) -> Column:
+    return F.struct(*(column(key, INCOMING) for key in rule.keys))
+
+
+def _matches(stored: DataFrame, offered: DataFrame, rule: MatchRule) -> DataFrame:
+    """For each two rows that meet: their key, their partitions, the stored file and whether the incoming ``wins``."""
+    parts = (column(PART, side).alias(f"{side}_part") for side in (STORED, INCOMING))
+    met = stored.join(offered, rule.matches())
+    return met.select(_incoming_key(rule).alias(_KEY), *parts, _FILE, rule.incoming_wins().alias("wins"))
+
+
+def _replacing(offered: DataFrame, matches: DataFrame, rule: MatchRule) -> DataFrame:
+    """The incoming rows that replace any stored ones, each with a list of the files in which those lie."""
+    replaced = matches.where("wins").groupBy(_KEY).agg(F.collect_set(_FILE).alias(_FILE))
+    return offered.join(replaced.hint("merge"), _incoming_key(rule) == F.col(_KEY)).drop(_KEY).alias(INCOMING)
+
+
+def _tally(matches: DataFrame, offered: DataFrame, rule: MatchRule) -> dict[str, Counter]:
     """For each partition, the stored rows ``updated`` and ``protected`` and the others ``offered`` and ``refused``."""
     no_key = F.lit(None).cast("long")
 
     def fate(name: str, side: str, key: Column = no_key) -> Column:
-        return F.struct(F.lit(name).alias("fate"), column(PART, side), key.alias("key"))
+        return F.struct(F.lit(name).alias("fate"), F.col(f"{side}_part").alias(PART), key.alias("key"))
 
     # A row with a null key may be refused by several stored ones, and must not count for more than one.
-    refused = fate("refused", INCOMING, F.xxhash64(*(column(key, INCOMING) for key in rule.keys)))
+    refused = fate("refused", INCOMING, F.xxhash64(_KEY))
     if_winning, if_losing = F.array(fate("updated", STORED)), F.array(fate("protected", STORED), refused)
-    met = F.when(rule.incoming_wins(), if_winning).otherwise(if_losing)
-    fates = stored.join(offered, rule.matches()).select(F.inline(met))
+    fates = matches.select(F.inline(F.when(F.col("wins"), if_winning).otherwise(if_losing)))
     rows = F.count_if(F.isnull("key")) + (0 if rule.replaces is None else F.count_distinct("key"))
     counted = fates.union(offered.select(F.lit("offered"), PART, no_key)).groupBy("fate", PART).agg(rows)
     tally = defaultdict(Counter)
