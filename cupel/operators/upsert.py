@@ -3,6 +3,9 @@
 A join on the key columns alone finds the partitions that hold a replaced row. Those, and the ones that gain a
 row, are written again by anti-join and union; all others stay as they are. Both sides have one row per key, so
 no join here can be skewed.
+
+The rows of small files are gathered with the incoming ones into new files. Those of a full file stay together:
+they go straight from the scan to the writer, unless too many rows are replaced to broadcast.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from cupel.functions.columns import all_of, all_present, column
 from cupel.operators.frames import Pinned, union_all
 from cupel.sources.catalog import PART, Version
 from cupel.sources.schemas import conformed, keeps_types, widened
-from cupel.sources.tables import Draft, Table, part_name, stored_part
+from cupel.sources.tables import Draft, Table, full_file_bytes, gathered, part_name, stored_part
 
 # The aliases under which conditions see the two rows that share a key.
 STORED, INCOMING = "stored", "incoming"
@@ -162,7 +165,17 @@ def prepare_merge(table: Table, base: Version | None, staged: Draft, rule: Match
         # A row that stays may change its partition only if all are written, as when a table is first divided.
         return (rows.withColumn(PART, part) if len(touched) == len(base.parts) else rows).drop(_FILE)
 
-    draft = table.stage_partitions(placed(union_all([winners, stored(touched).join(side, gives_way, "left_anti")])))
+    # A partition that no incoming row names may still have to be divided, so none of its files counts as full.
+    full_bytes = full_file_bytes(table.spark)
+    large = [name for name in touched if name in tally["offered"] and base.parts[name].size() >= full_bytes]
+    large = large if is_small or merge.updated <= MAX_BROADCAST_REPLACED else []
+    is_full = (F.col("_metadata.file_size") >= full_bytes) & stored_part().isin(large)
+    loose = stored(touched, ~is_full if large else None).join(side, gives_way, "left_anti")
+    rows = gathered(placed(union_all([winners, loose])))
+    if large:
+        staying = stored(large, is_full).join(side, gives_way, "left_anti")
+        rows = rows.unionByName(placed(staying))
+    draft = table.stage_partitions(rows)
     for name in touched:
         if not (emptied := draft.folder / f"{PART}={name}").exists():
             emptied.make_new_folder()

@@ -14,6 +14,7 @@ which renames a folder atomically.
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -59,6 +60,21 @@ def stored_part() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_path", f"/{PART}=", -1), "/", 1)
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Shuffle rows by their partition's name, so that a small one gets one file, and a large one many tasks."""
+    return rows.hint("rebalance", PART)
+
+
+def full_file_bytes(spark: SparkSession) -> int:
+    """The size from which a file gains little by being merged with others.
+
+    ``gathered`` aims at the session's advisory size for each task, of which a file keeps about half.
+    """
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.match(r"(\d+)([kmgtp]?)", advised.strip().lower()).groups()
+    return max(int(number) * 1024 ** "bkmgtp".index(unit) // 8, 1)
+
+
 def part_name(folder: StoragePath) -> str:
     return folder.name.removeprefix(f"{PART}=")
 
@@ -174,15 +190,15 @@ class Table:
         if PART in map(str.lower, rows.columns):
             raise JobError(f"the column name {PART!r} is taken by the table's partitions")
         if isinstance(part, Column):
-            return self.stage_partitions(rows.withColumn(PART, part))
+            return self.stage_partitions(gathered(rows.withColumn(PART, part)))
         draft = self.empty_draft(rows.schema)
         rows.write.save(str(draft.folder / f"{PART}={part or _new_load_name()}"), self.file_format)
         return draft
 
     def stage_partitions(self, rows: DataFrame) -> Draft:
-        """Stage rows that carry their partition's name. A small one gets one file, and a large one many tasks."""
+        """Stage rows that carry their partition's name. Each task writes a file for every partition that it holds."""
         draft = self.empty_draft(rows.drop(PART).schema)
-        rows.hint("rebalance", PART).write.save(str(draft.folder), self.file_format, "append", partitionBy=PART)
+        rows.write.save(str(draft.folder), self.file_format, "append", partitionBy=PART)
         return draft
 
     def stage_split(self, rows: DataFrame, stays: Column, other: Table) -> tuple[Draft, Draft]:

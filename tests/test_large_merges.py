@@ -50,6 +50,12 @@ def test_the_keys_of_a_large_batch_are_not_collected(spark, event_log):
     assert sum(task["Result Size"] for task in tasks) < key_bytes
 
 
+def test_the_rows_of_full_files_are_not_shuffled(spark, event_log, configure):
+    configure(ADVISED_BYTES, "8m")
+    tasks, size = merge_tasks(spark, event_log, ROWS - 100, ROWS + 100)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 0.25 * size
+
+
 @pytest.mark.parametrize("advised", ["8b", "64m"])
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_null_repeated_and_protected_keys_in_a_large_merge(spark, configure, monkeypatch, advised, broadcast_keys):
