@@ -5,7 +5,7 @@ row, are written again by anti-join and union; all others stay as they are. Both
 no join here can be skewed.
 
 The rows of small files are gathered with the incoming ones into new files. Those of a full file stay together:
-they go straight from the scan to the writer, unless too many rows are replaced to broadcast.
+they go straight from the scan to the writer, or through one shuffle if too many rows are replaced to broadcast.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ STORED, INCOMING = "stored", "incoming"
 # replace a row are, and only up to a number.
 MAX_BROADCAST_BATCH_BYTES = 4 << 20
 MAX_BROADCAST_REPLACED = 1_000_000
+# Files are dealt to tasks by a hash, so spare tasks keep them from piling up in one.
+_TASKS_PER_FILE = 4
 
 # Working columns beside a table's own: a hash of a stored row's file, and all key columns in one.
 _FILE, _KEY = f"{PART}_file", f"{PART}_key"
@@ -168,12 +170,14 @@ def prepare_merge(table: Table, base: Version | None, staged: Draft, rule: Match
     # A partition that no incoming row names may still have to be divided, so none of its files counts as full.
     full_bytes = full_file_bytes(table.spark)
     large = [name for name in touched if name in tally["offered"] and base.parts[name].size() >= full_bytes]
-    large = large if is_small or merge.updated <= MAX_BROADCAST_REPLACED else []
     is_full = (F.col("_metadata.file_size") >= full_bytes) & stored_part().isin(large)
     loose = stored(touched, ~is_full if large else None).join(side, gives_way, "left_anti")
     rows = gathered(placed(union_all([winners, loose])))
     if large:
-        staying = stored(large, is_full).join(side, gives_way, "left_anti")
+        if is_small or merge.updated <= MAX_BROADCAST_REPLACED:
+            staying = stored(large, is_full).join(side, gives_way, "left_anti")
+        else:
+            staying = _staying_by_file(stored(large, is_full), side, gives_way)
         rows = rows.unionByName(placed(staying))
     draft = table.stage_partitions(rows)
     for name in touched:
@@ -199,6 +203,19 @@ def _replacing(offered: DataFrame, matches: DataFrame, rule: MatchRule) -> DataF
     return offered.join(replaced.hint("merge"), _incoming_key(rule) == F.col(_KEY)).drop(_KEY).alias(INCOMING)
 
 
+def _staying_by_file(stored: DataFrame, replacing: DataFrame, gives_way: Column) -> DataFrame:
+    """The stored rows that nothing replaces. They are shuffled by file, and so need no second shuffle to be written.
+
+    This is an outer join because Spark would move an anti-join below the shuffle, and add one by key.
+    """
+    tasks = _TASKS_PER_FILE * len(stored.inputFiles())
+    stored = stored.repartitionById(tasks, F.col(_FILE)).alias(STORED)
+    replacing = replacing.withColumn(_FILE, F.explode(_FILE)).repartitionById(tasks, F.col(_FILE)).alias(INCOMING)
+    same_file = column(_FILE, STORED) == column(_FILE, INCOMING)
+    joined = stored.join(replacing.hint("shuffle_hash"), same_file & gives_way, "left")
+    return joined.where(column(_FILE, INCOMING).isNull()).select(f"{STORED}.*")
+
+
 def _tally(matches: DataFrame, offered: DataFrame, rule: MatchRule) -> dict[str, Counter]:
     """For each partition, the stored rows ``updated`` and ``protected`` and the others ``offered`` and ``refused``."""
     no_key = F.lit(None).cast("long")

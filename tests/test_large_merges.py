@@ -56,6 +56,14 @@ def test_the_rows_of_full_files_are_not_shuffled(spark, event_log, configure):
     assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 0.25 * size
 
 
+def test_rows_are_shuffled_once_if_too_many_are_replaced_to_broadcast(spark, event_log, configure, monkeypatch):
+    configure(ADVISED_BYTES, "8m")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(merging, "MAX_BROADCAST_REPLACED", 99, raising=False)
+    tasks, size = merge_tasks(spark, event_log, ROWS - 100, ROWS + 100)
+    assert 0.9 * size < sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 1.4 * size
+
+
 @pytest.mark.parametrize("advised", ["8b", "64m"])
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_null_repeated_and_protected_keys_in_a_large_merge(spark, configure, monkeypatch, advised, broadcast_keys):
