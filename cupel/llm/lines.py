@@ -21,15 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import (
-    GOLDEN,
-    Ragged,
+    distinct,
     fold_characters,
     list_array,
     offsets,
-    owners,
     per_text,
     positions,
     roll,
+    run_starts,
     scramble,
     struct_array,
 )
@@ -136,47 +135,56 @@ def fingerprint_lines(texts: pa.Array, blocks: int = BLOCKS, voters: int = VOTER
     starts, at = offsets(lengths)[:-1], positions(lengths).view(np.uint64)
     has_letter = np.maximum.reduceat(points, starts) > ord("0")
     content = np.add.reduceat(scramble((at << np.uint64(32)) + points), starts)
-    sketches = _simhashes(_features(points, lengths, at, content), blocks, voters)[has_letter]
+    sketches = _simhashes(_features(points, lengths, content), len(lengths), blocks, voters)[has_letter]
     found = struct_array(
         line=positions(lines_per_text).astype(np.int32)[has_letter],
         content=content.view(np.int64)[has_letter],
-        sketch=pa.array([sketch.tobytes() for sketch in sketches], pa.binary()),
+        sketch=pa.array(sketches.view(f"V{blocks * BLOCK_BYTES}").ravel().tolist(), pa.binary()),
     )
     return list_array(found, np.add.reduceat(has_letter, offsets(lines_per_text)[:-1]))
 
 
-def _features(points: np.ndarray, lengths: np.ndarray, at: np.ndarray, content: np.ndarray) -> Ragged:
-    """Each line's grams with their repeats numbered, hashed and sorted. A line shorter than a gram is one itself."""
-    hashes = scramble(roll(points, GRAM_CHARACTERS))
-    is_gram = at.view(np.int64) <= np.repeat(np.maximum(lengths - GRAM_CHARACTERS, 0), lengths)
+def _features(points: np.ndarray, lengths: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """The sorted keys of all lines' grams, with their repeats numbered. A line shorter than a gram is one itself."""
+    keys, bounds = scramble(roll(points, GRAM_CHARACTERS)), offsets(lengths)
+    is_gram = np.ones(len(points), bool)
+    is_gram[np.maximum(bounds[1:, None] - np.arange(1, GRAM_CHARACTERS), bounds[:-1, None])] = False
+    is_gram[bounds[:-1]] = True
     short = lengths < GRAM_CHARACTERS
-    hashes[offsets(lengths)[:-1][short]] = content[short]
-    line_keys = np.arange(len(lengths) + 1, dtype=np.uint64) << _FEATURE_BITS
-    keys = np.repeat(line_keys[:-1], lengths) | (hashes >> _LINE_BITS)
-    features = _numbered(_lengthened(keys[is_gram]))
-    return Ragged(features << _LINE_BITS, np.diff(np.searchsorted(features, line_keys)))
+    keys[bounds[:-1][short]] = content[short]
+    keys >>= _LINE_BITS
+    keys |= np.repeat(np.arange(len(lengths), dtype=np.uint64) << _FEATURE_BITS, lengths)
+    return np.sort(np.concatenate([_numbered(ordered) for ordered in _plain_and_lengthened(keys[is_gram])]))
 
 
-def _lengthened(keys: np.ndarray) -> np.ndarray:
-    """The keys of grams in reading order, each frequent one paired with the gram that follows it in its line."""
-    ordered = np.sort(keys)
-    frequent = ordered[PLAIN_OCCURRENCES:][ordered[PLAIN_OCCURRENCES:] == ordered[:-PLAIN_OCCURRENCES]]
-    if not len(frequent):
-        return keys
-    leading, following, lengthened = keys[:-GRAM_CHARACTERS], keys[GRAM_CHARACTERS:], keys.copy()
-    at = np.flatnonzero(frequent.take(np.searchsorted(frequent, leading), mode="clip") == leading)
-    at = at[leading[at] >> _FEATURE_BITS == following[at] >> _FEATURE_BITS]
-    lengthened[at] = _paired(leading[at], following[at] << _LINE_BITS)
-    return lengthened
-
+def _plain_and_lengthened(keys: np.ndarray) -> list[np.ndarray]:
+    """From grams in reading order, the sorted keys of those that stay as they are, and then of the others.
 
-def _numbered(keys: np.ndarray) -> np.ndarray:
-    """The keys in sorted order, each repeat paired with how often its key came before."""
+    A frequent gram is paired with the gram that follows it in its line, if there is one.
+    """
     ordered = np.sort(keys)
+    frequent = distinct(ordered[PLAIN_OCCURRENCES:][ordered[PLAIN_OCCURRENCES:] == ordered[:-PLAIN_OCCURRENCES]])
+    if not len(frequent):
+        return [ordered]
+    # The last 16 bits of a key rule out most grams, at far less cost than a search.
+    suspect = np.zeros(1 << 16, bool)
+    suspect[frequent.astype(np.uint16)] = True
+    at = np.flatnonzero(suspect.take(keys[:-GRAM_CHARACTERS].view(np.int64) & 0xFFFF))
+    leading, following = keys[at], keys[at + GRAM_CHARACTERS]
+    which = np.searchsorted(frequent, leading)
+    pairs = (frequent.take(which, mode="clip") == leading) & (leading >> _FEATURE_BITS == following >> _FEATURE_BITS)
+    taken = np.bincount(which[pairs], minlength=len(frequent))
+    plain = np.delete(ordered, np.repeat(np.searchsorted(ordered, frequent), taken) + positions(taken))
+    return [plain, np.sort(_paired(leading[pairs], following[pairs] << _LINE_BITS))]
+
+
+def _numbered(ordered: np.ndarray) -> np.ndarray:
+    """Pair each repeat among sorted keys, in place, with how often its key came before."""
     repeats = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
-    earlier = repeats - np.searchsorted(ordered, ordered[repeats])
-    ordered[repeats] = _paired(ordered[repeats], earlier.view(np.uint64))
-    return np.sort(ordered)
+    repeated = ordered[repeats]
+    earlier = positions(np.diff(run_starts(repeated), append=len(repeats))) + 1
+    ordered[repeats] = _paired(repeated, earlier.view(np.uint64))
+    return ordered
 
 
 def _paired(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -184,21 +192,21 @@ def _paired(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return keys ^ (scramble(scramble(keys << _LINE_BITS) + values) >> _LINE_BITS)
 
 
-def _simhashes(features: Ragged, blocks: int, voters: int) -> np.ndarray:
+def _simhashes(features: np.ndarray, lines: int, blocks: int, voters: int) -> np.ndarray:
     """A row of blocks per line, in which a bit is set if it is set in the hashes of most of the block's voters.
 
     The blocks stand at equal distances on the circle of hashes, and the features that follow each are its voters.
     """
-    values, counts = features
-    arcs = ((values >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).view(np.int64)
-    per_arc = np.bincount(owners(counts) * blocks + arcs, minlength=len(counts) * blocks).reshape(-1, blocks)
-    first, line_starts = per_arc.cumsum(axis=1) - per_arc, offsets(counts)[:-1, None]
+    arcs = np.array([-(-(block << 32) // blocks) for block in range(blocks)], np.uint64) << (_FEATURE_BITS - 32)
+    at = np.searchsorted(features, np.arange(lines, dtype=np.uint64)[:, None] << _FEATURE_BITS | arcs)
+    starts, ends = at[:, :1], np.append(at[1:, 0], len(features))[:, None]
     # Layer n holds the bits that have had n votes or more.
-    reached = np.zeros((voters // 2 + 2, len(counts), blocks), np.uint64)
+    reached = np.zeros((voters // 2 + 2, lines, blocks), np.uint64)
     reached[0] = ~np.uint64(0)
-    for voter in range(voters):
-        vote = scramble(values[line_starts + (first + voter) % counts[:, None]] + np.arange(blocks, dtype=np.uint64))
-        reached[1:] |= reached[:-1] & vote
+    for _ in range(voters):
+        at = np.where(at == ends, starts, at)
+        reached[1:] |= reached[:-1] & scramble((features[at] << _LINE_BITS) + np.arange(blocks, dtype=np.uint64))
+        at += 1
     return reached[-1]
 
 

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -69,6 +70,17 @@ def test_fingerprints_of_unrelated_lines_stay_apart_however_long():
         assert differing_share(*sketches_of([prose(1, words), prose(2, words)])) > 0.35
 
 
+def test_a_gram_is_sorted_about_twice_and_seldom_searched_for(monkeypatch):
+    lines = [prose(n, 60) for n in range(100)] + [prose(0, 1_000), "again and " * 20]
+    sort, search, sorted_values, sought_values = np.sort, np.searchsorted, [], []
+    monkeypatch.setattr(np, "sort", lambda values: sorted_values.append(values.size) or sort(values))
+    monkeypatch.setattr(np, "searchsorted", lambda among, some: sought_values.append(some.size) or search(among, some))
+    assert len(sketches_of(lines)) == len(lines)
+    characters = sum(map(len, lines))
+    assert sum(sorted_values) < 2.2 * characters
+    assert sum(sought_values) < 0.2 * characters
+
+
 def test_a_fingerprint_does_not_depend_on_the_lines_around_it():
     lines = ["a", "ab", "abcd", "abcde", prose(0, 3), "b", prose(1, 200), "a"]
     assert sketches_of(lines) == [sketches_of([line])[0] for line in lines]
