@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import (
-    distinct,
+    Ragged,
     fold_characters,
     list_array,
     offsets,
@@ -47,6 +47,8 @@ PLAIN_OCCURRENCES = 8
 MAX_DIFFERING_SHARE = 0.25
 # A key holds the number of a line, and below it the hash of a feature.
 _LINE_BITS, _FEATURE_BITS = np.uint64(26), np.uint64(38)
+# About this many features are sorted for each voter. The number decides the speed, never the result.
+_CANDIDATES_PER_VOTER = 2
 # The quick alignment looks this many characters ahead for a word.
 _LOOKAHEAD = 12
 
@@ -74,12 +76,13 @@ def remove_repeated_lines(
     rows = pack(docs, key=document_key(), text=F.col("text"))
     lines = F.split("text", "\n")
     fingerprint = per_text(
-        partial(fingerprint_lines, blocks=blocks, voters=voters), "array<struct<line int, content long, sketch binary>>"
+        partial(fingerprint_lines, blocks=blocks, voters=voters),
+        "array<struct<line int, digest binary, sketch binary>>",
     )
     occurrences = materialize(spread(rows.select("key", "text"), "key").select("key", F.inline(fingerprint("text"))))
     items = occurrences.select(
         F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "line").alias("place"),
-        F.struct("content", F.hash("sketch").alias("check")).alias("digest"),
+        "digest",
         "sketch",
         F.lit(0).alias("size"),
     )
@@ -123,59 +126,96 @@ def _normal(character: str) -> str:
     return character.lower()[0] if kind in "LM" else "0" if kind == "N" else " "
 
 
+class _NormalForms(dict):
+    """A table for ``str.translate`` that works out each character when it first meets it."""
+
+    def __missing__(self, point: int) -> int:
+        return self.setdefault(point, ord(_normal(chr(point))))
+
+
+_NORMAL_FORMS = _NormalForms()
+
+
 def _normalised(line: str) -> str:
-    return " ".join(line.translate({ord(character): _normal(character) for character in set(line)}).split())
+    return " ".join(line.translate(_NORMAL_FORMS).split())
 
 
 def fingerprint_lines(texts: pa.Array, blocks: int = BLOCKS, voters: int = VOTERS) -> pa.Array:
-    """For each text, the number, a hash of the content and the SimHash of each line that has a letter."""
+    """For each text, the number, a digest of the content and the SimHash of each line that has a letter."""
     split = [text.split("\n") for text in texts.to_pylist()]
     lines_per_text = np.array([len(lines) for lines in split])
     points, lengths = fold_characters([line for lines in split for line in lines], _normal)
-    starts, at = offsets(lengths)[:-1], positions(lengths).view(np.uint64)
-    has_letter = np.maximum.reduceat(points, starts) > ord("0")
-    content = np.add.reduceat(scramble((at << np.uint64(32)) + points), starts)
-    sketches = _simhashes(_features(points, lengths, content), len(lengths), blocks, voters)[has_letter]
+    has_letter = np.maximum.reduceat(points, offsets(lengths)[:-1]) > ord("0")
+    grams, counts = _grams(points, lengths)
+    features = _likely_voters(_features(grams, counts), counts, blocks, voters)
+    sketches = _simhashes(features, len(counts), blocks, voters)
+    # Spark sorts and joins by one binary value much faster than by a struct.
+    digests = np.column_stack([_contents(grams, counts), sketches.sum(axis=1)])
     found = struct_array(
         line=positions(lines_per_text).astype(np.int32)[has_letter],
-        content=content.view(np.int64)[has_letter],
-        sketch=pa.array(sketches.view(f"V{blocks * BLOCK_BYTES}").ravel().tolist(), pa.binary()),
+        digest=_binary_rows(digests[has_letter]),
+        sketch=_binary_rows(sketches[has_letter]),
     )
     return list_array(found, np.add.reduceat(has_letter, offsets(lines_per_text)[:-1]))
 
 
-def _features(points: np.ndarray, lengths: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """The sorted keys of all lines' grams, with their repeats numbered. A line shorter than a gram is one itself."""
-    keys, bounds = scramble(roll(points, GRAM_CHARACTERS)), offsets(lengths)
+def _binary_rows(words: np.ndarray) -> pa.Array:
+    return pa.array(words.view(f"V{words.shape[1] * words.itemsize}").ravel().tolist(), pa.binary())
+
+
+def _grams(points: np.ndarray, lengths: np.ndarray) -> Ragged:
+    """The hashes of each line's grams, in reading order. A line shorter than a gram is one itself."""
+    hashes, bounds = scramble(roll(points, GRAM_CHARACTERS)), offsets(lengths)
     is_gram = np.ones(len(points), bool)
     is_gram[np.maximum(bounds[1:, None] - np.arange(1, GRAM_CHARACTERS), bounds[:-1, None])] = False
     is_gram[bounds[:-1]] = True
-    short = lengths < GRAM_CHARACTERS
-    keys[bounds[:-1][short]] = content[short]
-    keys >>= _LINE_BITS
-    keys |= np.repeat(np.arange(len(lengths), dtype=np.uint64) << _FEATURE_BITS, lengths)
-    return np.sort(np.concatenate([_numbered(ordered) for ordered in _plain_and_lengthened(keys[is_gram])]))
+    short = np.flatnonzero(lengths < GRAM_CHARACTERS)
+    if len(short):
+        starts, sizes = bounds[short], lengths[short]
+        at = positions(sizes)
+        placed = (at << 32) + points[np.repeat(starts, sizes) + at]
+        hashes[starts] = np.add.reduceat(scramble(placed.view(np.uint64)), offsets(sizes)[:-1])
+    return Ragged(hashes[is_gram], np.maximum(lengths - GRAM_CHARACTERS + 1, 1))
+
 
+def _contents(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each line: the sum of its grams, each times an odd, random weight for its position."""
+    weights = scramble(np.arange(counts.max(), dtype=np.uint64)) | np.uint64(1)
+    return np.add.reduceat(weights.take(positions(counts)) * grams, offsets(counts)[:-1])
 
-def _plain_and_lengthened(keys: np.ndarray) -> list[np.ndarray]:
-    """From grams in reading order, the sorted keys of those that stay as they are, and then of the others.
 
-    A frequent gram is paired with the gram that follows it in its line, if there is one.
+def _features(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A key for each gram, line after line, but in any order within its line.
+
+    A frequent gram is paired with the gram that follows it in its line, if there is one. Then repeats are numbered.
     """
-    ordered = np.sort(keys)
-    frequent = distinct(ordered[PLAIN_OCCURRENCES:][ordered[PLAIN_OCCURRENCES:] == ordered[:-PLAIN_OCCURRENCES]])
-    if not len(frequent):
-        return [ordered]
-    # The last 16 bits of a key rule out most grams, at far less cost than a search.
-    suspect = np.zeros(1 << 16, bool)
-    suspect[frequent.astype(np.uint16)] = True
-    at = np.flatnonzero(suspect.take(keys[:-GRAM_CHARACTERS].view(np.int64) & 0xFFFF))
-    leading, following = keys[at], keys[at + GRAM_CHARACTERS]
-    which = np.searchsorted(frequent, leading)
-    pairs = (frequent.take(which, mode="clip") == leading) & (leading >> _FEATURE_BITS == following >> _FEATURE_BITS)
-    taken = np.bincount(which[pairs], minlength=len(frequent))
-    plain = np.delete(ordered, np.repeat(np.searchsorted(ordered, frequent), taken) + positions(taken))
-    return [plain, np.sort(_paired(leading[pairs], following[pairs] << _LINE_BITS))]
+    keys = grams >> _LINE_BITS
+    keys |= np.repeat(np.arange(len(counts), dtype=np.uint64) << _FEATURE_BITS, counts)
+    most = _most_occurrences(keys, counts)
+    frequent = _frequent(keys, np.flatnonzero(most > PLAIN_OCCURRENCES))
+    keys[frequent] = _numbered(np.sort(_paired(keys[frequent], keys[frequent + GRAM_CHARACTERS] << _LINE_BITS)))
+    most[frequent] = 0
+    repeating = np.flatnonzero(most > 1)
+    keys[repeating] = _numbered(np.sort(keys[repeating]))
+    return keys
+
+
+def _most_occurrences(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each key can occur at most, by a tally of its last bits. That rules out most repeats without a sort."""
+    sizes = 1 << np.log2(6 * counts).astype(np.int64)  # Each line gets three to six slots a gram.
+    slots = np.repeat(sizes - 1, counts)
+    slots &= keys.view(np.int64)
+    slots += np.repeat(offsets(sizes)[:-1], counts)
+    tally = np.zeros(sizes.sum(), np.uint32)
+    np.add.at(tally, slots, np.uint32(1))
+    return tally.take(slots)
+
+
+def _frequent(keys: np.ndarray, suspects: np.ndarray) -> np.ndarray:
+    """Those suspected places whose gram is frequent in its line, and is followed there by another."""
+    _, which, occurrences = np.unique(keys[suspects], return_inverse=True, return_counts=True)
+    at = suspects[(occurrences[which] > PLAIN_OCCURRENCES) & (suspects < len(keys) - GRAM_CHARACTERS)]
+    return at[keys[at] >> _FEATURE_BITS == keys[at + GRAM_CHARACTERS] >> _FEATURE_BITS]
 
 
 def _numbered(ordered: np.ndarray) -> np.ndarray:
@@ -192,13 +232,31 @@ def _paired(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return keys ^ (scramble(scramble(keys << _LINE_BITS) + values) >> _LINE_BITS)
 
 
+def _likely_voters(features: np.ndarray, counts: np.ndarray, blocks: int, voters: int) -> np.ndarray:
+    """The features that follow a block closely, sorted. A line with too few of them at any block keeps all."""
+    reach = np.minimum((_CANDIDATES_PER_VOTER * voters * blocks / counts) * 2**32, 2**32 - 1).astype(np.uint32)
+    # The product wraps around at each block, which leaves the share of the way to the next.
+    near = (features >> (_FEATURE_BITS - 32)).astype(np.uint32) * np.uint32(blocks) <= np.repeat(reach, counts)
+    ordered = np.sort(features.compress(near))
+    found = np.diff(_block_starts(ordered, len(counts), blocks).ravel(), append=len(ordered)).reshape(-1, blocks)
+    lacking = found.min(axis=1) < voters
+    merged = np.concatenate([ordered, np.sort(features[np.repeat(lacking, counts) & ~near])])
+    merged.sort(kind="stable")  # This kind merges two sorted runs in one pass.
+    return merged
+
+
+def _block_starts(features: np.ndarray, lines: int, blocks: int) -> np.ndarray:
+    """For each line, where its blocks stand among sorted features: at equal distances on the circle of hashes."""
+    arcs = np.array([-(-(block << 32) // blocks) for block in range(blocks)], np.uint64) << (_FEATURE_BITS - 32)
+    return np.searchsorted(features, np.arange(lines, dtype=np.uint64)[:, None] << _FEATURE_BITS | arcs)
+
+
 def _simhashes(features: np.ndarray, lines: int, blocks: int, voters: int) -> np.ndarray:
     """A row of blocks per line, in which a bit is set if it is set in the hashes of most of the block's voters.
 
-    The blocks stand at equal distances on the circle of hashes, and the features that follow each are its voters.
+    The features that follow a block on the circle of hashes are its voters.
     """
-    arcs = np.array([-(-(block << 32) // blocks) for block in range(blocks)], np.uint64) << (_FEATURE_BITS - 32)
-    at = np.searchsorted(features, np.arange(lines, dtype=np.uint64)[:, None] << _FEATURE_BITS | arcs)
+    at = _block_starts(features, lines, blocks)
     starts, ends = at[:, :1], np.append(at[1:, 0], len(features))[:, None]
     # Layer n holds the bits that have had n votes or more.
     reached = np.zeros((voters // 2 + 2, lines, blocks), np.uint64)

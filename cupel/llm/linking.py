@@ -7,7 +7,7 @@ texts. Only the connected groups are wanted, so a pair that is already connected
 2. Each node is tested against one other, the first in any of its buckets. That joins most near copies.
 3. Where a bucket still holds several components, the nodes outside its largest are screened against all its
    nodes, in tiles of bounded size, and tested against their closest few. This repeats with ever more partners
-   until none is held back.
+   until none is held back. A pair that has failed its test is not tested again.
 
 The groups are the same as if every pair of every bucket had been tested. A bucket of near copies costs in
 proportion to its size. One full of items that do not link costs a comparison of sketches for each pair.
@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.llm.arrays import distinct, list_array, run_starts
 from cupel.llm.components import connected_components
 from cupel.llm.frames import join_side, store, store_wide
 from cupel.llm.screening import closest_in_tiles, passes
@@ -32,6 +34,8 @@ FIRST_PARTNERS = 3
 PARTNER_GROWTH = 32
 # A task turns this many pairs of texts into Python objects at a time.
 PAIRS_AT_ONCE = 64
+# A task looks for equal ones among about this many bucket keys at a time.
+KEYS_AT_ONCE = 250_000
 
 
 def group_near_copies(
@@ -45,28 +49,34 @@ def group_near_copies(
 
     ``items`` has a ``place`` that locates the item's text, a ``digest``, a ``sketch``, a ``size`` and whatever
     the array ``buckets`` and the number ``slack`` are computed from; all but the place follow from the digest.
+    A bucket is a 64-bit hash.
     ``with_texts`` adds the ``text`` to rows that have a ``place``, and is called once.
     """
     shared = (F.any_value(name).alias(name) for name in items.columns if name not in ("place", "digest"))
-    nodes = materialize(
+    nodes, entries = store(
         items.groupBy("digest")
         .agg(F.min("place").alias("place"), F.count("*").alias("copies"), *shared)
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", F.monotonically_increasing_id()),
+        counting=F.size(buckets),
     )
-    members = _members(nodes.select("node", F.explode(buckets).alias("bucket")))
-    firsts = store(members.groupBy("node").agg(F.min("first").alias("other")))
+    members = _members(nodes, buckets, entries)
+    bucket_firsts = store(members.groupBy("bucket").agg(F.min("node").alias("first")))
+    firsts = store(members.join(join_side(bucket_firsts), "bucket").groupBy("node").agg(F.min("first").alias("other")))
     suspects = nodes.select("node", "place", "sketch", "size", slack.alias("slack"))
     suspects = store_wide(suspects.join(join_side(firsts), "node", "left_semi"), F.length("sketch"))
     evidence = materialize(with_texts(join_side(suspects)).select("node", "text", "sketch", "size", "slack"))
 
-    labels = connected_components(_verified(firsts, evidence, is_link).rows)
+    links, failed = _verified(firsts, evidence, is_link)
+    labels = connected_components(links.rows)
     partners = FIRST_PARTNERS
     while True:
         members, undecided = _undecided(members, labels)
         if not undecided:
             break
         pairs, held_back = _closest_pairs(members.join(join_side(suspects), "node"), partners)
-        links = _verified(pairs, evidence, is_link)
+        untested = _oriented(pairs.rows).join(join_side(failed), ["node", "other"], "left_anti")
+        links, others = _verified(Pinned(untested, pairs.count), evidence, is_link)
+        failed = Pinned(failed.rows.union(others.rows), failed.count + others.count)
         if links.count:
             labels = connected_components(labels.rows.unionByName(links.rows))
         if not held_back:
@@ -75,14 +85,44 @@ def group_near_copies(
     return _first_places(nodes, labels)
 
 
-def _members(entries: DataFrame) -> DataFrame:
-    """The entries of the buckets that have several, each with its bucket's ``first`` node."""
-    tally = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("nodes"))
-    return materialize(entries.join(join_side(store(tally.where("nodes > 1").drop("nodes"))), "bucket"))
+def _members(nodes: DataFrame, buckets: Column, entries: int) -> DataFrame:
+    """The nodes of each bucket that has several. ``entries`` is the number of all nodes' buckets together."""
+    shared = store(repeated_hashes(nodes.select(buckets.alias("hashes")), 1 + entries // KEYS_AT_ONCE).toDF("bucket"))
+    return materialize(nodes.select("node", F.explode(buckets).alias("bucket")).join(join_side(shared), "bucket"))
 
 
-def _verified(pairs: Pinned, evidence: DataFrame, is_link: Callable[[str, str], bool]) -> Pinned:
-    """The pairs that are links. Both texts are sent to their pair, so a node with many partners is no hot key."""
+def repeated_hashes(arrays: DataFrame, ranges: int) -> DataFrame:
+    """Each ``hash`` that occurs more than once in a column of arrays of 64-bit ``hashes``.
+
+    Nearly all occur once, so a row and a group for each would be wasted. They are shuffled in lists instead, by
+    equal ``ranges`` of their values. A batch sends a hash twice at most, so a frequent one is no hot key.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.sort(batch["hashes"].flatten().to_numpy().astype(np.int64))
+            hashes = np.delete(hashes, np.flatnonzero(hashes[2:] == hashes[:-2]))
+            parts = ((hashes >> 32) + (1 << 31)) * ranges >> 32
+            starts = run_starts(parts)
+            lists = list_array(hashes, np.diff(starts, append=len(hashes)))
+            yield pa.record_batch([parts[starts], lists], ["part", "hashes"])
+
+    def repeated(part: pa.Table) -> pa.Table:
+        hashes = np.sort(part["hashes"].combine_chunks().flatten().to_numpy())
+        return pa.table({"hash": distinct(hashes[1:][hashes[1:] == hashes[:-1]])})
+
+    return arrays.mapInArrow(deal, "part long, hashes array<long>").groupBy("part").applyInArrow(repeated, "hash long")
+
+
+def _oriented(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+
+
+def _verified(pairs: Pinned, evidence: DataFrame, is_link: Callable[[str, str], bool]) -> tuple[Pinned, Pinned]:
+    """The pairs that are links, and the others, whose count is an upper bound.
+
+    Both texts are sent to their pair, so a node with many partners is no hot key.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,10 +131,9 @@ def _verified(pairs: Pinned, evidence: DataFrame, is_link: Callable[[str, str],
                 for start in range(0, len(batch), PAIRS_AT_ONCE)
                 for pair in batch.slice(start, PAIRS_AT_ONCE).to_pylist()
             ]
-            yield batch.select(["node", "other"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["node", "other"]).append_column("linked", pa.array(linked, pa.bool_()))
 
-    pair = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    ends = pairs.rows.where("node != other").select(*pair, F.explode(F.array("node", "other")).alias("end"))
+    ends = _oriented(pairs.rows).where("node != other").withColumn("end", F.explode(F.array("node", "other")))
     sides = evidence.select("node", F.struct("text", "sketch", "size", "slack")).toDF("end", "side")
 
     def side_of(end: str) -> Column:
@@ -105,7 +144,11 @@ def _verified(pairs: Pinned, evidence: DataFrame, is_link: Callable[[str, str],
         .groupBy("node", "other")
         .agg(side_of("node").alias("mine"), side_of("other").alias("theirs"))
     )
-    return store(both.mapInArrow(verify, "node long, other long"))
+    tested, links = store(both.mapInArrow(verify, "node long, other long, linked boolean"), counting=F.col("linked"))
+    return (
+        Pinned(tested.where("linked").drop("linked"), links),
+        Pinned(tested.where("NOT linked").drop("linked"), pairs.count - links),
+    )
 
 
 def _undecided(members: DataFrame, labels: Pinned) -> Pinned:

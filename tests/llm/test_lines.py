@@ -1,5 +1,6 @@
 """Removing repeated lines, against comparing every pair of them."""
 
+import hashlib
 import random
 import re
 from collections import defaultdict
@@ -81,6 +82,30 @@ def test_a_gram_is_sorted_about_twice_and_seldom_searched_for(monkeypatch):
     assert sum(sought_values) < 0.2 * characters
 
 
+def test_only_grams_that_may_repeat_or_vote_are_sorted(monkeypatch):
+    lines = [prose(n, 60) for n in range(100)]
+    sort, sorted_values = np.sort, []
+    monkeypatch.setattr(np, "sort", lambda values: sorted_values.append(values.size) or sort(values))
+    assert len(sketches_of(lines)) == len(lines)
+    assert sum(sorted_values) < 0.7 * sum(map(len, lines))
+
+
+@pytest.mark.parametrize(
+    ("blocks", "voters", "expected"), [(8, 7, "c7514409e7a9"), (3, 1, "7910ba22b7f6"), (13, 9, "f1055d2de700")]
+)
+def test_fingerprints_are_those_that_sorting_all_grams_gives(blocks, voters, expected):
+    lines = ["a", "é1", "a" * 13, "a" * 500, prose(0, 12_000), *(prose(n, n) for n in range(1, 300))]
+    lines += ["again and " * times for times in range(1, 20)]
+    sketches = sketches_of(lines, blocks=blocks, voters=voters)
+    assert hashlib.sha256(b"".join(sketches)).hexdigest()[:12] == expected
+
+
+def test_digests_tell_the_same_grams_in_another_order_apart():
+    lines = [" word ".join(["", *order, ""]) for order in ("abba", "baab", "abab", "ABBA")]
+    digests = [line["digest"] for line in fingerprint_lines(pa.array(["\n".join(lines)]))[0].as_py()]
+    assert len(set(digests)) == 3 and digests[0] == digests[3]
+
+
 def test_a_fingerprint_does_not_depend_on_the_lines_around_it():
     lines = ["a", "ab", "abcd", "abcde", prose(0, 3), "b", prose(1, 200), "a"]
     assert sketches_of(lines) == [sketches_of([line])[0] for line in lines]

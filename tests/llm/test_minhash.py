@@ -1,6 +1,7 @@
 """Near-duplicate groups, against comparing every pair of shingle sets."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -90,6 +91,33 @@ def test_a_crowd_around_the_threshold_loses_no_link_and_gains_none(spark, monkey
     assert 5 < len(set(assert_equals_brute_force(spark, draw.sample(texts, len(texts))))) < 60
 
 
+@pytest.mark.parametrize("ranges", [1, 7, 5_000])
+def test_repeated_hashes_are_found_within_and_across_batches(spark, configure, ranges):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    draw = random.Random(0)
+    pool = [draw.randrange(-(2**63), 2**63) for _ in range(2_000)]
+    rows = [([-(2**63), 2**63 - 1],), ([],)] * 2 + [([0, *draw.sample(pool, 3)],) for _ in range(500)]
+    counts = Counter(value for (values,) in rows for value in values)
+    found = linking.repeated_hashes(local_frame(spark, rows, "hashes array<long>"), ranges)
+    assert_same_rows(found, [(value,) for value, count in counts.items() if count > 1])
+
+
+def test_each_pair_of_a_bucket_without_links_is_tested_exactly_once(spark):
+    tests = spark.sparkContext.accumulator(0)
+
+    def is_link(one, other):
+        tests.add(1)
+        return False
+
+    def with_texts(wanted):
+        return wanted.withColumn("text", F.col("place").cast("string"))
+
+    rows = [(n, n, bytes(8), 0) for n in range(10)]
+    items = local_frame(spark, rows, "place long, digest long, sketch binary, size long")
+    assert linking.group_near_copies(items, F.array(F.lit(0)), F.lit(1.0), with_texts, is_link).rows.collect() == []
+    assert tests.value == 10 * 9 // 2
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_links_form_chains(spark):
     words = [f"w{n}" for n in range(402)]
     texts = [" ".join(words[: shingles + 2]) for shingles in (400, 340, 289, 245)]
